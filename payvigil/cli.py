@@ -1,0 +1,148 @@
+"""The command line: run the monitor, maintain its tables, or run a ready-made job."""
+
+from __future__ import annotations
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from payvigil.maintenance import backfill
+from payvigil.operators.messages import encode
+from payvigil.plans.registry import all_jobs
+from payvigil.session import create_session
+from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
+from payvigil.sources.database import Database
+from payvigil.sources.database_stores import DatabaseProfiles, DatabaseScores
+from payvigil.sources.message_log import FolderLog, KafkaLog, MessageLog
+from payvigil.sources.stores import ProfileStore, ProfileTable, ScoreStore, ScoreTable, reject_table
+from payvigil.streaming.monitor import run_monitor
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command, in the active session if there is one."""
+    arguments = _parser().parse_args(argv)
+    if arguments.command == "jobs":
+        for name, job in all_jobs().items():
+            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+    else:
+        arguments.action(SparkSession.getActiveSession() or create_session(), arguments)
+
+
+def _monitor(spark: SparkSession, arguments: Namespace) -> None:
+    """Score the message stream and keep the profiles current."""
+    checkpoints = arguments.checkpoints or f"{arguments.tables}/checkpoints"
+    run_monitor(
+        _log(spark, arguments).subscribe(arguments.start, checkpoints),
+        *_stores(spark, arguments),
+        reject_table(spark, f"{arguments.tables}/rejects"),
+        checkpoints,
+        *_scoring_settings(arguments),
+        interval=None if arguments.once else arguments.interval,
+    )
+
+
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Rebuild the scores and profiles from all retained messages."""
+    backfill(
+        _log(spark, arguments).read(),
+        *_stores(spark, arguments),
+        reject_table(spark, f"{arguments.tables}/rejects"),
+        *_scoring_settings(arguments),
+    )
+
+
+def _publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Send a Parquet table of payments to the message log."""
+    _log(spark, arguments).publish(encode(spark.read.parquet(arguments.payments)))
+
+
+def _reset(spark: SparkSession, arguments: Namespace) -> None:
+    """Empty the score and profile tables."""
+    for store in _stores(spark, arguments):
+        store.reset()
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Gather the small Parquet files that a stream leaves. Stop the monitor first."""
+    ScoreTable(spark, f"{arguments.tables}/scores").files.compact()
+    reject_table(spark, f"{arguments.tables}/rejects").compact()
+
+
+def _run(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a ready-made job on a data folder."""
+    result = all_jobs()[arguments.job](spark, arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=40)
+
+
+def _log(spark: SparkSession, arguments: Namespace) -> MessageLog:
+    if arguments.log_folder:
+        return FolderLog(spark, arguments.log_folder)
+    options = dict(option.split("=", 1) for option in arguments.kafka_option)
+    return KafkaLog(spark, arguments.kafka_servers, arguments.topic, options)
+
+
+def _stores(spark: SparkSession, arguments: Namespace) -> tuple[ScoreStore, ProfileStore]:
+    if database := Database.from_settings(spark):
+        return DatabaseScores(database), DatabaseProfiles(database)
+    folder = arguments.tables
+    return ScoreTable(spark, f"{folder}/scores"), ProfileTable(spark, f"{folder}/profiles")
+
+
+def _scoring_settings(arguments: Namespace) -> tuple[RiskRules, Windowing]:
+    rules = RiskRules(**{name: getattr(arguments, name) for name in asdict(DEFAULT_RULES)})
+    return rules, Windowing(arguments.window_seconds, arguments.delay_seconds)
+
+
+def _parser() -> ArgumentParser:
+    log = ArgumentParser(add_help=False)
+    source = log.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka-servers", metavar="HOST:PORT,...")
+    source.add_argument("--log-folder", metavar="PATH")
+    log.add_argument("--topic", default="payments")
+    log.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+
+    tables = ArgumentParser(add_help=False)
+    tables.add_argument(
+        "--tables",
+        required=True,
+        metavar="PATH",
+        help="folder for rejects, and for scores and profiles unless spark.payvigil.jdbc.url is set",
+    )
+
+    scoring = ArgumentParser(add_help=False)
+    scoring.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOWING.seconds)
+    scoring.add_argument("--delay-seconds", type=int, default=DEFAULT_WINDOWING.delay_seconds)
+    for name, default in asdict(DEFAULT_RULES).items():
+        option = "--" + name.replace("_", "-")
+        scoring.add_argument(option, type=float, default=default, help=f"default {default}")
+
+    parser = ArgumentParser(prog="payvigil", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(action: Callable[..., None], *groups: ArgumentParser) -> ArgumentParser:
+        name = action.__name__.lstrip("_")
+        subparser = commands.add_parser(name, help=action.__doc__, parents=groups)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    monitor = command(_monitor, log, tables, scoring)
+    monitor.add_argument("--checkpoints", metavar="PATH", help="default: inside --tables")
+    monitor.add_argument("--start", choices=["earliest", "latest"], default="latest")
+    monitor.add_argument("--interval", default="10 seconds", help="time between micro-batches")
+    monitor.add_argument("--once", action="store_true", help="stop when the log is drained")
+    command(_backfill, log, tables, scoring)
+    command(_publish, log).add_argument("--payments", required=True, metavar="PATH")
+    command(_reset, tables)
+    command(_compact, tables)
+    run = command(_run)
+    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--data", required=True, metavar="PATH")
+    run.add_argument("--output", metavar="PATH", help="new folder for the result; else it is shown")
+    commands.add_parser("jobs", help="List the ready-made jobs.")
+    return parser

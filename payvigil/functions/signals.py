@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payvigil.functions.values import is_positive_finite
+from payvigil.functions.values import clamp, is_positive_finite
 from payvigil.schemas import SIGNAL_COLUMNS
 from payvigil.settings import RiskRules
 
@@ -35,8 +35,7 @@ def poisson_signal(tx_count: Column, mean: float) -> Column:
     reach = math.ceil(mean + 10 * math.sqrt(mean)) + 20
     masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(reach))
     below = [min(chance, 1.0) for chance in accumulate(masses, initial=0.0)]
-    position = F.greatest(F.least(tx_count, F.lit(len(below))), F.lit(0)).cast("int")
-    return F.get(F.lit([*below, 1.0]), position)
+    return F.get(F.lit([*below, 1.0]), clamp(tx_count, 0, len(below)).cast("int"))
 
 
 def amount_signal(sum_amount: Column, rules: RiskRules) -> Column:

@@ -34,6 +34,11 @@ def is_positive_finite(number: Column) -> Column:
     return is_finite(number) & (number > 0)
 
 
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """A number moved into a closed range; null becomes the lower end."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
+
+
 def amount_band(amount: Column) -> Column:
     """A band about 6% wide, numbered so that a greater amount never has a smaller band."""
     return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BANDS_PER_LOG_UNIT)

@@ -1,7 +1,8 @@
-"""A per-payment fraud model: logistic regression on piecewise-linear features of a payer's habits.
+"""A per-payment fraud model: logistic regression on departures from the payer's habits.
 
-MLlib fits the weights. Applying them is a plain column expression, so scoring stays in generated
-code, and an analyst can read the saved weights.
+One pass counts the labelled payments per combination of traits, and MLlib fits the weights to
+those counts, which equals a fit to every payment. Applying the weights is a plain column
+expression, so scoring stays in generated code, and an analyst can read the saved model.
 """
 
 from __future__ import annotations
@@ -11,95 +12,101 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvigil.functions.signals import logistic
-from payvigil.learning.features import feature_columns, model_habits, with_minute_count
+from payvigil.functions.values import sum_or_zero, sum_where
+from payvigil.learning.features import TRAITS, feature_expressions, model_habits, with_traits
 from payvigil.operators.activity import usable
-from payvigil.operators.behaviour import with_habits
-from payvigil.session import cached
 from payvigil.sources.files import SharedPath
 from payvigil.workspace import materialize
 
 LABEL = "is_fraud_simulated"
 
 
+def count_examples(payments: DataFrame, *split: Column) -> DataFrame:
+    """The ``count`` of labelled payments for each label and combination of traits."""
+    return payments.where(F.isnotnull(LABEL)).groupBy(*TRAITS, LABEL, *split).count()
+
+
 @dataclass(frozen=True)
 class Coefficients:
-    """The learnt part of a model. With ``sees_minute`` it also uses the minute's other payments."""
+    """The log odds of fraud as a weighted sum of named features."""
 
     intercept: float
     weights: Mapping[str, float]
-    sees_minute: bool
 
     @classmethod
-    def fit(cls, examples: DataFrame, sees_minute: bool) -> Coefficients:
-        """Learn from prepared payments with a label. Without both labels, all scores are equal."""
-        features = feature_columns(sees_minute)
-        points = examples.where(F.isnotnull(LABEL)).select(
-            F.col(LABEL).cast("double").alias("label"), F.array(*features.values()).alias("values")
+    def fit(cls, examples: DataFrame) -> Coefficients:
+        """Learn from a stored table of counted examples. Without both labels, nothing is weighed."""
+        rows, fraud = examples.agg(sum_or_zero("count"), sum_where(F.col(LABEL), "count")).first()
+        if fraud in (0, rows):
+            return cls(math.log((fraud + 1) / (rows - fraud + 1)), {})
+        features = feature_expressions()
+        points = examples.select(
+            array_to_vector(F.array(*map(F.expr, features.values()))).alias("features"),
+            F.col(LABEL).cast("double").alias("label"),
+            "count",
         )
-        with cached(points):
-            rows, fraud = points.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-            if fraud in (0, rows):
-                return cls(math.log((fraud + 1) / (rows - fraud + 1)), {}, sees_minute)
-            # Newton steps need far fewer passes over the data than gradient descent does.
-            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
-            fitted = regression.fit(points.withColumn("features", array_to_vector("values")))
-        weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
-        return cls(fitted.intercept, weights, sees_minute)
+        fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20).fit(points)
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
 
     def margin(self) -> Column:
-        """The log odds of fraud for a prepared payment."""
-        features = feature_columns(self.sees_minute)
-        terms = (features[name] * weight for name, weight in self.weights.items())
-        return sum(terms, F.lit(self.intercept))
+        """The log odds for a row of traits."""
+        features = feature_expressions()
+        terms = (f"{float(weight)}D * {features[name]}" for name, weight in self.weights.items())
+        return F.expr(" + ".join([f"{float(self.intercept)}D", *terms]))
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> Coefficients:
-        return cls(**json.loads(text))
+    def log_loss(self) -> Column:
+        """An aggregate over counted examples: the mean log loss, where lower is better."""
+        loss = F.log1p(F.exp(F.when(F.col(LABEL), -1).otherwise(1) * self.margin()))
+        return F.sum(loss * F.col("count")) / F.sum("count")
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """The habits of all known users, and the coefficients that weigh departures from them."""
+    """The habits of all known users, and the coefficients that weigh departures from them.
+
+    A model that ``sees_minute`` also notices bursts, but needs all payments of a minute at once.
+    """
 
     habits: DataFrame
+    examples: DataFrame
     coefficients: Coefficients
+    sees_minute: bool
 
     @classmethod
     def train(cls, payments: DataFrame, sees_minute: bool = False) -> FraudModel:
         """Learn habits from all usable payments, and coefficients from the labelled ones."""
         payments = usable(payments)
         habits = materialize(model_habits(payments))
-        return cls(habits, Coefficients.fit(prepare(payments, habits, sees_minute), sees_minute))
+        examples = materialize(count_examples(with_traits(payments, habits, sees_minute)))
+        return cls(habits, examples, Coefficients.fit(examples), sees_minute)
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1, to usable payments. Their labels play no part."""
-        prepared = prepare(payments, self.habits, self.coefficients.sees_minute)
-        score = logistic(self.coefficients.margin())
-        return prepared.select(*payments.columns, score.alias("fraud_score"))
+        score = logistic(self.coefficients.margin()).alias("fraud_score")
+        return with_traits(payments, self.habits, self.sees_minute).select(*payments.columns, score)
 
     def save(self, path: str | SharedPath) -> None:
-        """Write the model to a new folder."""
+        """Write the model to a new folder, with the example counts for later retraining."""
         folder = SharedPath(self.habits.sparkSession, path)
         self.habits.write.parquet(str(folder / "habits"))
-        (folder / "coefficients.json").create_text(self.coefficients.to_json())
+        self.examples.write.parquet(str(folder / "examples"))
+        summary = {"sees_minute": self.sees_minute, **asdict(self.coefficients)}
+        (folder / "model.json").create_text(json.dumps(summary, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | SharedPath) -> FraudModel:
+        """A model that :meth:`save` wrote."""
         folder = SharedPath(spark, path)
-        coefficients = Coefficients.from_json((folder / "coefficients.json").read_text())
-        return cls(spark.read.parquet(str(folder / "habits")), coefficients)
-
-
-def prepare(payments: DataFrame, habits: DataFrame, sees_minute: bool = False) -> DataFrame:
-    """Add to usable payments the columns from which the features are computed."""
-    prepared = with_habits(payments, habits)
-    return with_minute_count(prepared, payments) if sees_minute else prepared
+        summary = json.loads((folder / "model.json").read_text())
+        return cls(
+            spark.read.parquet(str(folder / "habits")),
+            spark.read.parquet(str(folder / "examples")),
+            Coefficients(summary["intercept"], summary["weights"]),
+            summary["sees_minute"],
+        )

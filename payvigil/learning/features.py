@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payvigil.functions.values import clamp
 from payvigil.operators.activity import activity_windows, with_window_start
-from payvigil.operators.behaviour import user_habits
+from payvigil.operators.behaviour import user_habits, with_habits
 from payvigil.operators.joins import lookup
 from payvigil.schemas import WINDOW_KEY
 
-# Where a model's response may bend: natural logarithms of ratios and amounts, and plain counts.
-_RATIO_KNOTS = (-4, -2, -1, 0.5, 1, 1.5, 3, 5)
-_AMOUNT_KNOTS = (0, 1.5, 3, 5, 6.5)
-_PACE_KNOTS = (1.5, 3, 5, 8)
+
+@dataclass(frozen=True)
+class _Scale:
+    """A measure is rounded to ``step``; a model's response to it may bend at the ``knots``."""
+
+    step: float
+    knots: tuple[float, ...]
+
+    def level(self, measure: Column) -> Column:
+        return clamp(F.rint(measure / self.step) * self.step, self.knots[0], self.knots[-1])
+
+
+_SCALES = {
+    "log_ratio": _Scale(0.25, (-4, -2, -1, 0.5, 1, 1.5, 3, 5)),
+    "log_amount": _Scale(0.5, (0, 1.5, 3, 5, 6.5)),
+    "pace": _Scale(0.5, (1.5, 3, 5, 8)),
+}
+_FLAGS = ["is_away", "is_other_device", "is_refund", "is_stranger"]
+
+# The traits have fewer than 120,000 combinations, however many payments there are.
+TRAITS = [*_SCALES, *_FLAGS]
 
 
 def model_habits(payments: DataFrame) -> DataFrame:
@@ -25,12 +43,6 @@ def model_habits(payments: DataFrame) -> DataFrame:
     return user_habits(payments).join(pace, "user_id")
 
 
-def with_minute_count(rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add ``tx_count``: how many of ``payments`` share a row's user and minute."""
-    counts = activity_windows(payments).select(*WINDOW_KEY, "tx_count")
-    return lookup(with_window_start(rows), counts, WINDOW_KEY)
-
-
 def log_amount_ratio() -> Column:
     """The logarithm of an amount over the payer's typical one; 0 unless both are positive."""
     return F.coalesce(F.ln("amount") - F.ln("typical_amount"), F.lit(0.0))
@@ -41,31 +53,35 @@ def pace_ratio() -> Column:
     return F.col("tx_count") / F.coalesce("usual_pace", F.lit(1.0))
 
 
-def feature_columns(sees_minute: bool) -> dict[str, Column]:
-    """Features from 0 to 1 of a payment joined to its payer's habits. None is ever null."""
-    log_amount = F.coalesce(F.ln("amount"), F.lit(0.0))
-    stranger = F.isnull("typical_amount").cast("double")
-    amount_ramps = _ramps("amount", log_amount, _AMOUNT_KNOTS)
-    features = {
-        "away": F.col("is_away").cast("double"),
-        "other_device": F.col("is_other_device").cast("double"),
-        "away_on_other_device": (F.col("is_away") & F.col("is_other_device")).cast("double"),
-        "refund": (F.col("amount") <= 0).cast("double"),
-        "stranger": stranger,
-        **_ramps("ratio", log_amount_ratio(), _RATIO_KNOTS),
-        **amount_ramps,
-        **{f"stranger_{name}": stranger * ramp for name, ramp in amount_ramps.items()},
-    }
+def with_traits(payments: DataFrame, habits: DataFrame, sees_minute: bool = False) -> DataFrame:
+    """Add the ``TRAITS``, none ever null, to usable payments.
+
+    With ``sees_minute``, ``pace`` counts the payer's other payments of the same minute. Without,
+    it is constant, and a payment's traits depend on nothing but itself and the habits.
+    """
+    rows, pace = with_habits(payments, habits), F.lit(1.0)
     if sees_minute:
-        features |= _ramps("pace", pace_ratio(), _PACE_KNOTS)
+        counts = activity_windows(payments).select(*WINDOW_KEY, "tx_count")
+        rows, pace = lookup(with_window_start(rows), counts, WINDOW_KEY), pace_ratio()
+    measures = {"log_ratio": log_amount_ratio(), "log_amount": F.ln("amount"), "pace": pace}
+    return rows.withColumns(
+        {
+            **{name: scale.level(measures[name]) for name, scale in _SCALES.items()},
+            "is_refund": F.col("amount") <= 0,
+            "is_stranger": F.isnull("typical_amount"),
+        }
+    )
+
+
+def feature_expressions() -> dict[str, str]:
+    """The SQL, by name, of features from 0 to 1 of the traits: flags, and ramps between knots."""
+    features = {name: f"double({name})" for name in _FLAGS}
+    features["is_away_on_other_device"] = "double(is_away AND is_other_device)"
+    for name, scale in _SCALES.items():
+        for low, high in pairwise(scale.knots):
+            ramp = f"least(greatest(({name} - {low}) / {high - low}, 0), 1)"
+            features[f"{name}_{low}_to_{high}"] = ramp
+            if name == "log_amount":
+                # Without habits to compare with, the plain amount has to say more.
+                features[f"stranger_{name}_{low}_to_{high}"] = f"double(is_stranger) * {ramp}"
     return features
-
-
-def _ramps(name: str, value: Column, knots: Sequence[float]) -> dict[str, Column]:
-    """One feature per pair of knots, rising from 0 to 1 between them."""
-    return {
-        f"{name}_{low}_to_{high}": F.least(
-            F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0)
-        )
-        for low, high in pairwise(knots)
-    }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payvigil.functions.values import clamp
 from payvigil.learning.features import log_amount_ratio, model_habits, pace_ratio
 from payvigil.operators.activity import activity_windows, usable
 from payvigil.operators.behaviour import with_habits
@@ -49,4 +50,4 @@ def window_outliers(payments: DataFrame) -> DataFrame:
 
 
 def _bin(excess: Column, width: float) -> Column:
-    return F.least(F.greatest(F.floor(excess / width), F.lit(0)), F.lit(_OUTERMOST_BIN))
+    return clamp(F.floor(excess / width), 0, _OUTERMOST_BIN)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payvigil.functions import signals
 from payvigil.functions.clock import MINUTE, day_start, plus_seconds, utc_day
 from payvigil.functions.signals import is_alert
-from payvigil.functions.values import amount_band, is_finite
+from payvigil.functions.values import amount_band, clean_code, is_finite
 from payvigil.operators.activity import usable, with_window_start
 from payvigil.operators.joins import lookup
 from payvigil.operators.lookups import first_listings
@@ -91,6 +91,27 @@ def _join_runs(runs: DataFrame, lane: Column) -> DataFrame:
     )
 
 
+def alerts_across_currencies(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """The alerts whose sum adds up several known currencies, and the one spent most in each."""
+    mixes = (
+        with_window_start(usable(payments))
+        .groupBy(*WINDOW_KEY, clean_code("currency").alias("currency"))
+        .agg(F.sum("amount").alias("spent"))
+        .dropna(subset="currency")
+        .groupBy(WINDOW_KEY)
+        .agg(
+            F.count("*").alias("currencies"),
+            F.min(F.struct(-F.col("spent"), "currency"))["currency"].alias("main_currency"),
+            F.max("spent").alias("main_amount"),
+        )
+        .where(F.col("currencies") > 1)
+    )
+    alerts = score_payments(payments, rules).where(is_alert())
+    return alerts.select(*WINDOW_KEY, "tx_count", "sum_amount", "fraud_probability").join(
+        mixes, WINDOW_KEY
+    )
+
+
 def with_alerts(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The usable payments with ``is_flagged``, and their window's count and score if so."""
     alerts = (

@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.functions.clock import DAY, MINUTE, period_end, period_start, plus_seconds
+from payvigil.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_end,
+    period_start,
+    plus_seconds,
+    seconds_between,
+)
 from payvigil.functions.values import sum_where
 from payvigil.operators.activity import activity_windows, usable, with_window_start
 from payvigil.operators.joins import lookup
@@ -80,6 +88,23 @@ def loss_by_delay(payments: DataFrame, delays: Sequence[int], seconds: int = MIN
     return lost.agg(F.inline(F.array(*map(losses, delays)))).withColumn("lost_share", share)
 
 
+def latency_by_hour(payments: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """Per hour: how long after their end its periods can be scored, in seconds.
+
+    Only a later payment moves the watermark, so quiet hours wait longer than the set delay, and a
+    sender's clock that runs ahead closes periods early.
+    """
+    seconds = windowing.seconds
+    closings = _closing_times(usable(payments), [windowing.delay_seconds], seconds)
+    wait = seconds_between(plus_seconds("window_start", seconds), "first_closed_at")
+    return closings.groupBy(period_start("window_start", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("closed_periods"),
+        F.count_if(wait < windowing.delay_seconds).alias("closed_early"),
+        F.avg(wait).alias("mean_wait_seconds"),
+        F.max(wait).alias("max_wait_seconds"),
+    )
+
+
 def _closing_times(payments: DataFrame, delays: Sequence[int], seconds: int) -> DataFrame:
     """Per window and delay: the first arrival of an event time at least that far past its end."""
     slot = period_start("event_time", math.gcd(seconds, *delays))

@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import MINUTE, period_start
-from payvigil.functions.values import is_labelled_fraud
+from payvigil.functions.values import clamp, is_labelled_fraud, sum_or_zero
+from payvigil.operators.activity import usable
 from payvigil.operators.joins import lookup
+from payvigil.session import cached
 from payvigil.workspace import LoopState, materialize
 
-# Polyak's heavy-ball step and momentum for a system whose eigenvalues lie between 1/2 and 1.
-# They shrink the error about sixfold per step, where plain iteration may only halve it.
-_STEP = 4 / (1 + math.sqrt(0.5)) ** 2
-_MOMENTUM = ((1 - math.sqrt(0.5)) / (1 + math.sqrt(0.5))) ** 2
+# Going a little beyond each step speeds up the slow parts of the error more than it hurts the rest.
+_OVERSHOOT = 1.15
+# What a broadcast merchant takes besides its name.
+_ROW_BYTES = 64
 
 
 def _at_named_merchants(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("user_id").isNotNull() & (F.col("merchant") != ""))
 
 
+def find_crowds(payments: DataFrame, least_users: int = 3, factor: float = 2.5) -> DataFrame:
+    """The minutes in which a merchant has ``factor`` times the payers of its mean active minute.
+
+    Accounts that act together give themselves away like this before any label exists.
+    """
+    minutes = (
+        _at_named_merchants(usable(payments))
+        .groupBy("merchant", period_start("event_time", MINUTE).alias("minute_start"))
+        .agg(
+            F.count_distinct("user_id").alias("users"),
+            F.count("*").alias("payment_count"),
+            F.sum("amount").alias("total_amount"),
+        )
+    )
+    usual = minutes.groupBy("merchant").agg(F.avg("users").alias("usual_users"))
+    busy = minutes.where(F.col("users") >= least_users)
+    return lookup(busy, usual, ["merchant"]).where(F.col("users") >= factor * F.col("usual_users"))
+
+
 def find_rings(payments: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Group the users who are linked, through any chain, by fraud at one merchant at one time.
 
@@ -83,47 +102,58 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def propagate_risk(
-    payments: DataFrame, relative_error: float = 1e-4, absolute_error: float = 1e-9
+    payments: DataFrame,
+    relative_error: float = 1e-4,
+    absolute_error: float = 1e-9,
+    broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Each user's ``network_risk``: half their own fraud rate, half the risk of their merchants.
 
-    A merchant's risk is in turn the mean network risk behind its payments. Applying these
-    equations at least halves any error, so the largest change that they make bounds the error
-    that remains. The job stops when that bound is within tolerance for every user.
+    A merchant's risk is in turn the mean network risk behind its payments. Only the merchants'
+    risks are carried from step to step. If they fit in ``broadcast_bytes``, the user-merchant
+    ties stay partitioned by user and are never shuffled again; no user has more ties than there
+    are merchants. Otherwise both joins shuffle, in a form that splits hot keys.
     """
     ties = materialize(
         _at_named_merchants(payments)
         .groupBy("user_id", "merchant")
         .agg(F.count("*").alias("payments"), F.count_if(is_labelled_fraud()).alias("fraud"))
     )
-    own_rate, guess, risk = F.col("own_rate"), F.col("guess"), F.col("network_risk")
-    users = (
-        ties.groupBy("user_id")
-        .agg(
+    size = sum_or_zero(F.octet_length("merchant") + _ROW_BYTES)
+    fits = ties.select("merchant").distinct().agg(size).first()[0] <= broadcast_bytes
+    if fits:
+        ties = ties.repartition("user_id")
+    guess, risk, own_rate = F.col("guess"), F.col("risk"), F.sum("fraud") / F.sum("payments")
+
+    def user_risks(merchants: DataFrame, value: Column) -> DataFrame:
+        paired = lookup(ties, F.broadcast(merchants) if fits else merchants, ["merchant"])
+        return paired.groupBy("user_id").agg(
             F.sum("payments").alias("payment_count"),
-            (F.sum("fraud") / F.sum("payments")).alias("own_rate"),
+            own_rate.alias("own_rate"),
+            ((own_rate + _mean_over_payments(value)) / 2).alias("network_risk"),
         )
-        .withColumns({"guess": own_rate, "last_guess": own_rate})
-    )
+
+    def merchant_risks(users: DataFrame) -> DataFrame:
+        key = ["user_id"]
+        paired = ties.join(users.hint("shuffle_hash"), key) if fits else lookup(ties, users, key)
+        mean = _mean_over_payments(F.col("network_risk"))
+        return paired.groupBy("merchant").agg(mean.alias("risk"))
+
+    # Further plain steps would never raise the changes relative to the risks, and would halve
+    # them absolutely. So thirty times this relative change, plus a trace, bounds the error.
+    unsettled = F.abs(risk - guess) > risk * (relative_error / 32) + absolute_error / 2
     state = LoopState(payments.sparkSession)
-    while True:
-        merchants = _mean_over_ties(ties, users.select("user_id", "guess"), "merchant")
-        exposure = _mean_over_ties(ties, merchants, "user_id")
-        users = state.advance(
-            users.join(exposure, "user_id")
-            .withColumn("network_risk", (own_rate + F.col("mean")) / 2)
-            .drop("mean")
-        )
-        error, least = users.agg(F.max(F.abs(risk - guess)), F.min(risk)).first()
-        if error is None or error <= max(relative_error * (least - error), absolute_error):
-            bounded = F.greatest(F.least(risk, F.lit(1.0)), F.lit(0.0))
-            return users.select("user_id", "payment_count", own_rate, bounded.alias("network_risk"))
-        better = guess + _STEP * (risk - guess) + _MOMENTUM * (guess - F.col("last_guess"))
-        users = users.withColumns({"guess": better, "last_guess": guess})
-
-
-def _mean_over_ties(ties: DataFrame, values: DataFrame, side: str) -> DataFrame:
-    """For each user or merchant, the ``mean`` over its payments of the other side's value."""
-    other_side, value = values.columns
-    mean = F.sum(F.col(value) * F.col("payments")) / F.sum("payments")
-    return lookup(ties, values, [other_side]).groupBy(side).agg(mean.alias("mean"))
+    with cached(ties):
+        own_rates = ties.groupBy("user_id").agg(own_rate.alias("network_risk"))
+        guesses = state.advance(merchant_risks(own_rates).toDF("merchant", "guess"))
+        while True:
+            step = merchant_risks(user_risks(guesses, guess))
+            merchants = state.advance(step.join(guesses, "merchant"))
+            if merchants.where(unsettled).isEmpty():
+                return user_risks(merchants, clamp(risk, 0.0, 1.0))
+            better = guess + _OVERSHOOT * (risk - guess)
+            guesses = merchants.select("merchant", better.alias("guess"))
+
+
+def _mean_over_payments(value: Column) -> Column:
+    return F.sum(value * F.col("payments")) / F.sum("payments")

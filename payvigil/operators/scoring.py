@@ -135,6 +135,29 @@ def score_as_of(
     return score(based, rules).select(*SCORES.columns, "applied_deltas", "baseline_amount")
 
 
+def score_cold_starts(
+    windows: DataFrame, profiles: DataFrame, rules: RiskRules = DEFAULT_RULES
+) -> DataFrame:
+    """The windows of users without a usable baseline, scored as they are and with a stand-in.
+
+    Such a user can spend any amount unnoticed. The stand-in is the mean of all usable baselines.
+    """
+    known = profiles.where(is_positive_finite(F.col("avg_transaction_amount")))
+    strangers = lookup(windows, known.select("user_id"), ["user_id"], "left_anti")
+    as_they_are = score(strangers.withColumn("baseline_amount", F.lit(0.0)), rules)
+    stand_in = known.agg(F.avg("avg_transaction_amount")).scalar()
+    remembered = as_they_are.withColumns(
+        {"usual": F.struct("fraud_probability", "risk_level"), "baseline_amount": stand_in}
+    )
+    return score(remembered, rules).select(
+        *WINDOW_KEY,
+        *("tx_count", "sum_amount", "usual.*"),
+        F.col("baseline_amount").alias("fallback_baseline"),
+        F.col("fraud_probability").alias("fallback_probability"),
+        F.col("risk_level").alias("fallback_level"),
+    )
+
+
 def with_poisson_score(scores: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Add the signal, score and level that a true Poisson test of velocity would give."""
     count, mean = F.col("tx_count"), rules.velocity_threshold

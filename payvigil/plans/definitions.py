@@ -22,3 +22,8 @@ def definition(name: str) -> str:
         return f"(\n{statement.replace('{input}', include[2]) if include[2] else statement})"
 
     return _INCLUDE.sub(subquery, file.read_text())
+
+
+def has_definition(name: str) -> bool:
+    """Whether there is a ``<name>.sql``."""
+    return any(Path(__file__).parent.glob(f"*/{name}.sql"))

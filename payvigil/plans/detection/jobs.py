@@ -23,6 +23,11 @@ def habit_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.departures_from_habit(read_table(spark, data_dir, "payments"))
 
 
+def merchant_crowds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the minutes in which unusually many accounts pay one merchant, without using labels."""
+    return network.find_crowds(read_table(spark, data_dir, "payments"))
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are linked by fraud at the same merchant in the same minute."""
     return network.find_rings(read_table(spark, data_dir, "payments"))

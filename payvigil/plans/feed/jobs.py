@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payvigil.maintenance import split_messages
 from payvigil.operators.audits import audit_log
 from payvigil.operators.duplicates import first_arrivals, redelivery_impact
-from payvigil.operators.lateness import loss_by_delay
+from payvigil.operators.lateness import latency_by_hour, loss_by_delay
 from payvigil.operators.messages import decode, encode, payload_bytes
 from payvigil.schemas import RECEIVED_PAYMENT_SCHEMA
 from payvigil.sources.datasets import read_table
@@ -64,3 +64,8 @@ def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the payments that each candidate watermark delay would lose, to help choose one."""
     return loss_by_delay(read_table(spark, data_dir, "payments"), CANDIDATE_DELAYS)
+
+
+def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per hour, how long a finished minute waits for the watermark before it is scored."""
+    return latency_by_hour(read_table(spark, data_dir, "payments"))

@@ -50,7 +50,7 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "profile-upkeep")
     profiles = bench.stored_profiles()
     monitor.start_profile_upkeep(
-        bench.backlog("payment_messages"), profiles, bench.rejects(), bench.checkpoint
+        bench.backlog_in_batches("payment_messages"), profiles, bench.rejects(), bench.checkpoint
     ).awaitTermination()
     return profiles.read()
 
@@ -161,7 +161,8 @@ def stream_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of volume, rejects and lag for each partition of the message stream."""
     bench = Workbench(spark, data_dir, "feed-health")
-    health, messages = intake.health_table(spark, bench.output), bench.backlog("payment_messages")
+    health = intake.health_table(spark, bench.output)
+    messages = bench.backlog_in_batches("payment_messages")
     intake.start_health_report(messages, health, bench.checkpoint).awaitTermination()
     return health.read()
 

@@ -54,21 +54,21 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "model-scoring")
     path, scored = bench.folder / "model", bench.table("scored", SCORED_SCHEMA)
     FraudModel.train(bench.read("payments")).save(path)
-    start_model_scoring(
-        bench.backlog("payment_messages"), path, scored, bench.rejects(), bench.checkpoint
-    ).awaitTermination()
+    messages, rejects = bench.backlog_in_batches("payment_messages"), bench.rejects()
+    start_model_scoring(messages, path, scored, rejects, bench.checkpoint).awaitTermination()
     return scored.read()
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream day by day, swapping in a retrained model whenever it proves better."""
     bench = Workbench(spark, data_dir, "model-refresh")
-    scorer = RefreshingScorer(spark, bench.folder)
-    scorer.initialise(bench.read("payments"))
+    FraudModel.train(bench.read("payments")).save(bench.folder / "model")
+    scorer = RefreshingScorer(spark, bench.folder / "model", bench.folder / "refreshed")
+    scored, rejects = bench.table("scored", f"{SCORED_SCHEMA}, model_version int"), bench.rejects()
     messages, days = bench.day_by_day("payment_messages")
     for _ in days:
-        scorer.start(messages, bench.checkpoint).awaitTermination()
-    return scorer.scored.read()
+        scorer.start(messages, scored, rejects, bench.checkpoint).awaitTermination()
+    return scored.read()
 
 
 def unlabelled_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

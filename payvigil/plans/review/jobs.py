@@ -29,6 +29,11 @@ def alert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rank_by_amount(materialize(details))
 
 
+def mixed_currency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the alerts whose amounts need a second look, because the scorer converts no currency."""
+    return alerts.alerts_across_currencies(read_table(spark, data_dir, "payments"))
+
+
 def merchant_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each merchant's business falls in risky windows, compared with all."""
     payments = alerts.with_alerts(read_table(spark, data_dir, "payments"))

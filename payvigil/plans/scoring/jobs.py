@@ -69,6 +69,14 @@ def scores_poisson_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the alerts that a population baseline would add for users who have none of their own."""
+    return scoring.score_cold_starts(
+        scoring.valid_windows(read_table(spark, data_dir, "closed_windows")),
+        read_table(spark, data_dir, "stored_profiles"),
+    )
+
+
 def trimmed_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute baselines that past fraud cannot inflate, by trimming outsized amounts."""
     return trim_baselines(read_table(spark, data_dir, "payments"))

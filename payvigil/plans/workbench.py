@@ -22,6 +22,7 @@ from payvigil.workspace import job_folder
 
 # The column by which the rows of each feed arrive.
 _ARRIVAL_TIMES = {"payments": "received_at", "payment_messages": "broker_time"}
+_BATCH_BYTES = 256 << 30
 
 
 class Workbench:
@@ -41,6 +42,10 @@ class Workbench:
         """An input table as a stream that brings everything at once."""
         return stream_table(self._spark, self._data_dir, name)
 
+    def backlog_in_batches(self, name: str) -> DataFrame:
+        """An input table as a stream of bounded batches, for jobs in which nothing can be late."""
+        return stream_table(self._spark, self._data_dir, name, _BATCH_BYTES)
+
     def day_by_day(self, name: str) -> tuple[DataFrame, Iterator[date]]:
         """A feed as a stream, and an iterator of which each step delivers one more day to it."""
         rows = self.read(name)

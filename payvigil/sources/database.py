@@ -17,8 +17,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.schemas import TableSpec
 from payvigil.session import empty_table
@@ -233,11 +232,6 @@ class DatabaseTable:
         )
 
     def _translate(self, rows: DataFrame, swaps: Sequence[tuple[float, float]]) -> DataFrame:
-        def translated(name: str, data_type: str) -> Column:
-            original = result = F.col(name).cast(data_type)
-            if data_type == "double" and self.database.kind == "derby":
-                for old, new in swaps:
-                    result = F.when(original == old, new).otherwise(result)
-            return result.alias(name)
-
-        return rows.select(*(translated(*column) for column in self.spec.types.items()))
+        rows = rows.select(self.spec.columns).toDF(*self.spec.columns)
+        doubles = [name for name, data_type in self.spec.types.items() if data_type == "double"]
+        return rows.replace(dict(swaps), subset=doubles) if self.database.kind == "derby" else rows

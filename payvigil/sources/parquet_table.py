@@ -147,7 +147,7 @@ class ParquetTable:
         """Write rows to new folders, which no reader sees until they are published."""
         name = f"data/{uuid4().hex}"
         session, target = rows.sparkSession, self._root / name
-        rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema))
+        rows = rows.select(self.schema.names).to(self.schema.toNullable())
         with conf_set(session, _WRITE_CONF):
             if self._day_of is None:
                 rows.write.parquet(str(target))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payvigil.functions.signals import logistic
-from payvigil.learning.classifier import LABEL, Coefficients, FraudModel, prepare
-from payvigil.operators.activity import usable
+from payvigil.functions.values import sum_or_zero
+from payvigil.learning.classifier import LABEL, Coefficients, FraudModel, count_examples
+from payvigil.learning.features import TRAITS, with_traits
 from payvigil.operators.messages import accepted, decode_for_split, rejected
 from payvigil.session import cached
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch, ParquetTable
-from payvigil.sources.stores import reject_table
 from payvigil.streaming.runner import for_each_batch
 
 SCORED_SCHEMA = (
@@ -22,15 +24,7 @@ SCORED_SCHEMA = (
 )
 
 _FIELDS = ("transaction_id", "user_id", "event_time", "amount", "country", "device", LABEL)
-_EXAMPLE_SCHEMA = (
-    f"amount double, typical_amount double, is_away boolean, is_other_device boolean, "
-    f"{LABEL} boolean, held_out_in bigint"
-)
-_CONTEST_SCHEMA = (
-    "batch_id bigint, model_version int, held_out_rows bigint, "
-    "current_loss double, challenger_loss double, promoted boolean"
-)
-# One transaction in this many is kept from the challenger, to judge it by.
+# One transaction in this many is kept from a challenger, to judge it by.
 _HELD_OUT_ONE_IN = 3
 
 
@@ -43,9 +37,7 @@ def start_model_scoring(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each usable message with the ``fraud_score`` that a saved model gives it."""
-    model = FraudModel.load(messages.sparkSession, model_path)
-    if model.coefficients.sees_minute:
-        raise ValueError("a stream cannot wait for the rest of a minute; use a per-message model")
+    model = _load_for_stream(messages.sparkSession, model_path)
 
     def score_batch(decoded: DataFrame, batch: Batch) -> None:
         rejects.append(rejected(decoded), batch)
@@ -57,80 +49,86 @@ def start_model_scoring(
 class RefreshingScorer:
     """Scores a message stream, and replaces its model whenever a retrained one does better.
 
-    Each batch is scored before anything is learnt from it. Its labelled payments then join the
-    stored examples. Once those have grown by the share ``growth``, a challenger is fitted to all
-    of them except a held-out part of the batch, and is promoted if its log loss on that part is
-    lower. Retraining only on growth keeps the total cost of training linear in the data.
+    Each batch is scored before anything is learnt from it. A challenger is then fitted to all
+    labelled examples so far except a held-out part of the batch, and takes over if its log loss
+    on that part is lower. Examples are kept as counts, so retraining does not get dearer with
+    time. Habits stay those of the saved model, so that all examples remain comparable.
 
-    Habits stay as they were learnt at the start, so that all examples remain comparable.
+    The counts and the serving coefficients are published together under ``path``.
     """
 
-    def __init__(self, spark: SparkSession, path: str | SharedPath, growth: float = 0.15) -> None:
-        self._spark, self._model_path, self._growth = spark, f"{path}/first_model", growth
-        self.scored = ParquetTable(spark, f"{path}/scored", f"{SCORED_SCHEMA}, model_version int")
-        self.rejects = reject_table(spark, f"{path}/rejects")
-        self.examples = ParquetTable(spark, f"{path}/examples", _EXAMPLE_SCHEMA)
-        self.contests = ParquetTable(spark, f"{path}/contests", _CONTEST_SCHEMA)
-
-    def initialise(self, history: DataFrame) -> None:
-        """Train version 1 on a payment history, and keep that history's examples."""
-        model = FraudModel.train(history)
-        examples = prepare(usable(history).where(F.isnotnull(LABEL)), model.habits)
-        self.examples.replace(examples.withColumn("held_out_in", F.lit(None)))
-        model.save(self._model_path)
-        self.contests.publish(
-            self.contests.version(),
-            [],
-            model_version=1,
-            coefficients=model.coefficients.to_json(),
-            examples=self.examples.read().count(),
-        )
+    def __init__(
+        self, spark: SparkSession, model_path: str | SharedPath, path: str | SharedPath
+    ) -> None:
+        self._first = _load_for_stream(spark, model_path)
+        schema = f"{self._first.examples.schema.toDDL()}, is_held_out boolean"
+        self.examples = ParquetTable(spark, path, schema)
+
+    def serving(self) -> tuple[int, Coefficients]:
+        """The version number and coefficients that will score the next batch."""
+        marks = self.examples.version().marks
+        if not marks:
+            return 1, self._first.coefficients
+        return marks["model_version"], Coefficients(**marks["coefficients"])
 
     def start(
-        self, messages: DataFrame, checkpoint: str | SharedPath, interval: str | None = None
+        self,
+        messages: DataFrame,
+        scored: ParquetTable,
+        rejects: ParquetTable,
+        checkpoint: str | SharedPath,
+        interval: str | None = None,
     ) -> StreamingQuery:
-        habits = FraudModel.load(self._spark, self._model_path).habits
+        """Append each usable message with its ``fraud_score`` and ``model_version``."""
 
         def process(decoded: DataFrame, batch: Batch) -> None:
-            self.rejects.append(rejected(decoded), batch)
-            with cached(prepare(accepted(decoded), habits)) as payments:
-                self._score_and_learn(payments, batch)
+            rejects.append(rejected(decoded), batch)
+            version, serving = self.serving()
+            verdict = {"fraud_score": logistic(serving.margin()), "model_version": F.lit(version)}
+            with cached(with_traits(accepted(decoded), self._first.habits)) as payments:
+                scored.append(payments.withColumns(verdict), batch)
+                self._learn(payments, batch)
 
         return for_each_batch(decode_for_split(messages, *_FIELDS), process, checkpoint, interval)
 
-    def _score_and_learn(self, payments: DataFrame, batch: Batch) -> None:
-        standing = self.contests.version()
-        version = standing.marks["model_version"]
-        current = Coefficients.from_json(standing.marks["coefficients"])
-        verdict = {"fraud_score": logistic(current.margin()), "model_version": F.lit(version)}
-        self.scored.append(payments.withColumns(verdict), batch)
-
+    def _learn(self, payments: DataFrame, batch: Batch) -> None:
+        base = self.examples.version()
+        if base.includes(batch):
+            return
         # Splitting by content keeps the copies of a payment on one side.
         is_held_out = F.hash("transaction_id", "event_time") % _HELD_OUT_ONE_IN == 0
-        labelled = payments.where(F.isnotnull(LABEL))
-        self.examples.append(
-            labelled.withColumn("held_out_in", F.when(is_held_out, standing.number)), batch
+        earlier = self.examples.scan(base.folders) if base.folders else self._first.examples
+        staged = self.examples.stage(
+            count_examples(payments, is_held_out.alias("is_held_out"))
+            .unionByName(earlier.withColumn("is_held_out", F.lit(False)))
+            .groupBy(*TRAITS, LABEL, "is_held_out")
+            .agg(F.sum("count").alias("count"))
         )
-        examples = self.examples.read()
-        count = examples.count()
-        if standing.includes(batch) or count <= standing.marks["examples"] * (1 + self._growth):
-            return
-
-        lessons = examples.where(~F.col("held_out_in").eqNullSafe(standing.number))
-        challenger = Coefficients.fit(lessons, sees_minute=False)
-        losses = (F.avg(_log_loss(model)) for model in (current, challenger))
-        rows, before, after = labelled.where(is_held_out).agg(F.count("*"), *losses).first()
-        promoted = rows > 0 and after < before
-        contest = [(batch.number, version, rows, before, after, promoted)]
-        # The outcome and the model that now serves are published in one step.
-        self.contests.append(
-            self._spark.createDataFrame(contest, _CONTEST_SCHEMA).coalesce(1),
+        examples = self.examples.scan(staged)
+
+        version, serving = self.serving()
+        challenger = Coefficients.fit(examples.where("NOT is_held_out"))
+        contest = examples.where("is_held_out").agg(
+            sum_or_zero("count").alias("held_out"),
+            serving.log_loss().alias("serving_loss"),
+            challenger.log_loss().alias("challenger_loss"),
+        )
+        outcome = contest.first()
+        if outcome.held_out and outcome.challenger_loss < outcome.serving_loss:
+            version, serving = version + 1, challenger
+        self.examples.publish(
+            base,
+            staged,
+            base.folders,
             batch,
-            model_version=version + promoted,
-            coefficients=(challenger if promoted else current).to_json(),
-            examples=count,
+            model_version=version,
+            coefficients=asdict(serving),
+            last_contest=outcome.asDict(),
         )
 
 
-def _log_loss(model: Coefficients) -> Column:
-    return F.log1p(F.exp(F.when(F.col(LABEL), -1).otherwise(1) * model.margin()))
+def _load_for_stream(spark: SparkSession, path: str | SharedPath) -> FraudModel:
+    model = FraudModel.load(spark, path)
+    if model.sees_minute:
+        raise ValueError("a stream cannot wait for the rest of a minute; use a per-message model")
+    return model

@@ -26,6 +26,13 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk, Spark's default way of writing checkpoint files starts processes for each file.
+_ONE_MACHINE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 0.5
 
 
@@ -94,6 +101,7 @@ def _start(
 ) -> StreamingQuery:
     defaults = dict(_STREAM_DEFAULTS)
     if runs_on_one_machine(spark):
+        defaults |= _ONE_MACHINE_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
