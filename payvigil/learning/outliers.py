@@ -24,7 +24,7 @@ def window_outliers(payments: DataFrame) -> DataFrame:
     """
     payments = usable(payments)
     windows = activity_windows(
-        with_habits(payments, model_habits(payments)),
+        with_habits(payments, materialize(model_habits(payments))),
         extra=[
             F.max(log_amount_ratio()).alias("largest"),
             F.min(log_amount_ratio()).alias("smallest"),

@@ -10,12 +10,13 @@ from payvigil.functions.clock import MINUTE, day_start, plus_seconds, utc_day
 from payvigil.functions.signals import is_alert
 from payvigil.functions.values import amount_band, clean_code, is_finite
 from payvigil.operators.activity import usable, with_window_start
-from payvigil.operators.joins import lookup
+from payvigil.operators.joins import balanced_lookup
 from payvigil.operators.lookups import first_listings
 from payvigil.operators.ordered import accumulate_before, first_per_group, rows_so_far
 from payvigil.operators.scoring import score_payments
 from payvigil.schemas import SIGNAL_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, RiskRules
+from payvigil.workspace import materialize
 
 
 def explain_alerts(scores: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
@@ -91,48 +92,70 @@ def _join_runs(runs: DataFrame, lane: Column) -> DataFrame:
     )
 
 
-def alerts_across_currencies(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """The alerts whose sum adds up several known currencies, and the one spent most in each."""
-    mixes = (
-        with_window_start(usable(payments))
-        .groupBy(*WINDOW_KEY, clean_code("currency").alias("currency"))
-        .agg(F.sum("amount").alias("spent"))
-        .dropna(subset="currency")
-        .groupBy(WINDOW_KEY)
-        .agg(
-            F.count("*").alias("currencies"),
-            F.min(F.struct(-F.col("spent"), "currency"))["currency"].alias("main_currency"),
-            F.max("spent").alias("main_amount"),
-        )
-        .where(F.col("currencies") > 1)
-    )
+def _alert_windows(payments: DataFrame, rules: RiskRules) -> DataFrame:
     alerts = score_payments(payments, rules).where(is_alert())
-    return alerts.select(*WINDOW_KEY, "tx_count", "sum_amount", "fraud_probability").join(
-        mixes, WINDOW_KEY
-    )
+    return materialize(alerts.select(*WINDOW_KEY, "tx_count", "sum_amount", "fraud_probability"))
+
+
+def _joined_with(payments: DataFrame, alerts: DataFrame, how: str) -> DataFrame:
+    return balanced_lookup(with_window_start(usable(payments)), alerts, WINDOW_KEY, "tx_count", how)
 
 
 def with_alerts(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """The usable payments with ``is_flagged``, and their window's count and score if so."""
-    alerts = (
-        score_payments(payments, rules)
-        .where(is_alert())
-        .select(*WINDOW_KEY, "tx_count", "fraud_probability")
+    """The usable payments with ``is_flagged``: whether their window raises an alert."""
+    matched = _joined_with(payments, _alert_windows(payments, rules), "left")
+    return matched.select(*payments.columns, F.isnotnull("tx_count").alias("is_flagged"))
+
+
+def payments_behind_alerts(
+    payments: DataFrame, rules: RiskRules = DEFAULT_RULES, crowd: int = 20_000
+) -> DataFrame:
+    """The payments of every alert, with its count and score and their ``amount_rank`` in it.
+
+    The largest payment has rank 1, and ties share a rank. A window of more than ``crowd``
+    payments is ranked by many tasks rather than sorted by one.
+    """
+    alerts, is_crowded = _alert_windows(payments, rules), F.col("tx_count") > crowd
+    rank = F.rank().over(Window.partitionBy(WINDOW_KEY).orderBy(F.desc("amount")))
+    ranked = _joined_with(payments, alerts.where(~is_crowded), "inner").withColumn(
+        "amount_rank", rank.cast("bigint")
+    )
+    if not alerts.where(is_crowded).isEmpty():
+        crowded = _joined_with(payments, alerts.where(is_crowded), "inner")
+        ranked = ranked.unionByName(_rank_in_bands(materialize(crowded)))
+    return ranked.select(
+        *payments.columns, "window_start", "tx_count", "fraud_probability", "amount_rank"
     )
-    matched = lookup(with_window_start(usable(payments)), alerts, WINDOW_KEY)
-    return matched.withColumn("is_flagged", F.col("tx_count").isNotNull())
 
 
-def rank_by_amount(payments: DataFrame) -> DataFrame:
-    """Add ``amount_rank`` within each window: 1 for the largest payment, equal for ties."""
+def _rank_in_bands(payments: DataFrame) -> DataFrame:
+    keys = [*WINDOW_KEY, "amount"]
     ranks = accumulate_before(
-        payments.groupBy(*WINDOW_KEY, "amount").count(),
+        payments.groupBy(keys).count(),
         ["count"],
         keys=WINDOW_KEY,
         order=[F.desc("amount")],
         bucket=-amount_band(F.col("amount")),
-    ).select(*WINDOW_KEY, "amount", (F.coalesce("count_before", F.lit(0)) + 1).alias("amount_rank"))
-    return lookup(payments, ranks, [*WINDOW_KEY, "amount"]).select(*payments.columns, "amount_rank")
+    ).select(*keys, "count", (F.coalesce("count_before", F.lit(0)) + 1).alias("amount_rank"))
+    return balanced_lookup(payments, materialize(ranks), keys, "count").drop("count")
+
+
+def alerts_across_currencies(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """The alerts whose sum adds up several known currencies, and the one spent most in each."""
+    alerts = _alert_windows(payments, rules)
+    return (
+        _joined_with(payments, alerts, "inner")
+        .groupBy(*alerts.columns, clean_code("currency").alias("currency"))
+        .agg(F.sum("amount").alias("spent"))
+        .dropna(subset="currency")
+        .groupBy(alerts.columns)
+        .agg(
+            F.count("*").alias("currencies"),
+            F.min(F.struct(-F.col("spent"), "currency"))["currency"].alias("main_currency"),
+            F.max("spent").alias("main_amount"),
+        )
+        .where(F.col("currencies") > 1)
+    )
 
 
 def review_queue(scores: DataFrame, watched: DataFrame, size: int = 20) -> DataFrame:

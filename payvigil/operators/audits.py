@@ -103,18 +103,19 @@ def audit_log(messages: DataFrame) -> DataFrame:
         F.count_if(has_content).alias("with_content"),
     )
 
-    # With two levels of buckets, no group exceeds a few million rows however offsets are spread.
-    buckets = [F.shiftright("log_offset", bits) for bits in (42, 21)]
-    gaps = (
-        neighbours(messages, F.col("log_offset"), keys=["log_partition"], buckets=buckets)
-        .withColumn("skipped", F.col("current") - F.col("previous") - 1)
-        .where(F.col("skipped") > 0)
-        .groupBy("log_partition")
-        .agg(
-            F.count("*").alias("gaps"),
-            F.sum("skipped").alias("missing_offsets"),
-            F.max("skipped").alias("largest_gap"),
-        )
+    # A topic has few partitions, so their offsets are sorted in ranges, and those in wider ranges.
+    skipped = F.col("current") - F.col("previous") - 1
+    jumps = neighbours(
+        messages,
+        F.col("log_offset"),
+        keys=["log_partition"],
+        buckets=[F.shiftright("log_offset", bits) for bits in (32, 14)],
+        where=skipped > 0,
+    )
+    gaps = jumps.groupBy("log_partition").agg(
+        F.count("*").alias("gaps"),
+        F.sum(skipped).alias("missing_offsets"),
+        F.max(skipped).alias("largest_gap"),
     )
 
     # Payloads are compared by their SHA-256, so that only 32 bytes of each are shuffled.

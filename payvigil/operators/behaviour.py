@@ -8,30 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import HOUR, MINUTE, period_start, seconds_between
-from payvigil.functions.values import clean_code
+from payvigil.functions.values import clean_code, sum_where
 from payvigil.operators.activity import trailing_activity, usable
-from payvigil.operators.joins import salted_lookup
+from payvigil.operators.joins import balanced_lookup
 from payvigil.operators.ordered import lower_median, neighbours
 from payvigil.settings import DEFAULT_RULES, RiskRules
+from payvigil.workspace import materialize
 
 
 def quick_country_changes(payments: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     """The times when a user shows up in another country soon after they were last seen."""
     sightings = payments.select("user_id", "event_time", clean_code("country").alias("country"))
+    gap = seconds_between("previous.event_time", "current.event_time")
     moves = neighbours(
         sightings.dropna().distinct(),
         F.struct("event_time", "country"),
         keys=["user_id"],
         buckets=[period_start("event_time", MINUTE)],
-    ).select(
+        where=(F.col("current.country") != F.col("previous.country")) & (gap <= within_seconds),
+    )
+    return moves.select(
         "user_id",
         "current.*",
         F.col("previous.country").alias("previous_country"),
         F.col("previous.event_time").alias("previous_time"),
-        seconds_between("previous.event_time", "current.event_time").alias("gap_seconds"),
-    )
-    return moves.where(
-        (F.col("country") != F.col("previous_country")) & (F.col("gap_seconds") <= within_seconds)
+        gap.alias("gap_seconds"),
     )
 
 
@@ -46,14 +47,14 @@ def rolling_bursts(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Dat
 
 
 def user_habits(payments: DataFrame) -> DataFrame:
-    """Each user's ``home_country``, ``usual_device`` and ``typical_amount`` (the median)."""
+    """Per user: ``payment_count``, ``home_country``, ``usual_device`` and ``typical_amount``."""
     favourites = _most_frequent(payments, {"home_country": "country", "usual_device": "device"})
     medians = lower_median(payments, "user_id", "amount").toDF("user_id", "typical_amount")
     return favourites.join(medians, "user_id")
 
 
 def _most_frequent(payments: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Per user, the commonest known code of each column, the smallest one on a tie."""
+    """Each user's number of payments and commonest known codes, the smallest one on a tie."""
     codes = F.posexplode(F.array(*map(clean_code, columns.values()))).alias("position", "code")
     counts = payments.select("user_id", codes).groupBy("user_id", "position", "code").count()
 
@@ -62,17 +63,18 @@ def _most_frequent(payments: DataFrame, columns: Mapping[str, str]) -> DataFrame
         return F.min(F.when(candidate, F.struct(-F.col("count"), "code")))["code"]
 
     return counts.groupBy("user_id").agg(
-        *(commonest(position).alias(name) for position, name in enumerate(columns))
+        sum_where(F.col("position") == 0, "count").alias("payment_count"),
+        *(commonest(position).alias(name) for position, name in enumerate(columns)),
     )
 
 
 def with_habits(payments: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add each payer's habits, and the flags ``is_away`` and ``is_other_device``."""
+    """Add each payer's stored habits, and the flags ``is_away`` and ``is_other_device``."""
 
     def differs(column: str, habit: str) -> Column:
         return F.coalesce(clean_code(column) != F.col(habit), F.lit(False))
 
-    return salted_lookup(payments, habits, "user_id", F.hash("event_time", "amount")).withColumns(
+    return balanced_lookup(payments, habits, ["user_id"], "payment_count").withColumns(
         {
             "is_away": differs("country", "home_country"),
             "is_other_device": differs("device", "usual_device"),
@@ -84,7 +86,7 @@ def departures_from_habit(payments: DataFrame, large_factor: float = 5) -> DataF
     """The payments that are unusually large, from abroad, or from an unusual device."""
     payments, typical = usable(payments), F.col("typical_amount")
     return (
-        with_habits(payments, user_habits(payments))
+        with_habits(payments, materialize(user_habits(payments)))
         .withColumn("is_large", (typical > 0) & (F.col("amount") >= large_factor * typical))
         .where("is_large OR is_away OR is_other_device")
         .select(

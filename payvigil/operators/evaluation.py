@@ -11,12 +11,13 @@ from payvigil.functions.clock import utc_day
 from payvigil.functions.signals import is_alert, level_counts
 from payvigil.functions.values import all_of, is_finite, is_labelled_fraud, sum_or_zero
 from payvigil.operators.activity import usable, window_totals, with_window_start
-from payvigil.operators.joins import broadcast_if_small, lookup
+from payvigil.operators.joins import fits_broadcast, lookup
 from payvigil.operators.ordered import accumulate_before, rows_so_far
 from payvigil.operators.profiles import spending_totals
 from payvigil.operators.scoring import score, score_payments, with_baselines
 from payvigil.schemas import SIGNAL_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, RiskRules
+from payvigil.workspace import materialize
 
 _POSITIVE_SETTINGS = [
     "window_seconds",
@@ -86,7 +87,7 @@ def roc_areas(rated: DataFrame, key: str) -> DataFrame:
         F.count_if("is_fraud").alias("fraud"), F.count_if(~F.col("is_fraud")).alias("other")
     )
     ranked = accumulate_before(
-        counts, ["other"], keys=[key], order=[value], bucket=F.floor(value * 1_000)
+        materialize(counts), ["other"], keys=[key], order=[value], bucket=F.floor(value * 1_000)
     )
     beaten = F.coalesce("other_before", F.lit(0)) + other / 2
     pairs = F.sum(fraud).cast("double") * F.sum(other)
@@ -131,7 +132,8 @@ def backtest_settings(payments: DataFrame, settings: DataFrame) -> DataFrame:
         .agg(*window_totals(), _window_label())
         .transform(with_baselines, spending_totals(payments))
     )
-    trials = lookup(windows, broadcast_if_small(candidates), ["window_seconds"], "inner")
+    by_length = F.broadcast(candidates) if fits_broadcast(candidates) else candidates
+    trials = lookup(windows, by_length, ["window_seconds"], "inner")
     counts = (
         score(trials, RiskRules.from_columns())
         .groupBy("setting_id")

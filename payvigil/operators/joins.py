@@ -6,8 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# A salted key is cut into lanes of at most this fraction of all rows.
+from payvigil.functions.values import sum_or_zero
+
+# The session setting that limits the measured size of a broadcast, and its default.
+BROADCAST_SETTING, _BROADCAST_BYTES = "spark.payvigil.broadcastBytes", 32 << 20
+_FIELD_BYTES, _ROW_OVERHEAD_BYTES = 8, 32
+
+# A heavy key is cut into lanes of at most one part in so many of all rows.
 _LANES_IN_ALL = 4_096
 _MIN_LANE_ROWS = 1_000
 
@@ -29,29 +36,59 @@ def lookup(
     )
 
 
-def salted_lookup(facts: DataFrame, dimension: DataFrame, key: str, salt: Column) -> DataFrame:
-    """Left join that deals each heavy key's facts over lanes in proportion to their number.
+def balanced_lookup(
+    payments: DataFrame, dimension: DataFrame, keys: Sequence[str], weight: str, how: str = "left"
+) -> DataFrame:
+    """Join payments to a stored table whose column ``weight`` says how many each row will meet.
 
-    ``salt`` is a hash of a fact's content, so a retried task sends each row where it went
-    before. Only the heavy keys' dimension rows are repeated. Facts that are exact copies share a
-    lane, which adaptive execution can still split as in :func:`lookup`.
+    If the table is small enough to broadcast, the payments are not shuffled at all. Otherwise
+    the payments of each heavy key are dealt over lanes in proportion to its weight, and only
+    those keys' rows are repeated. A wrong weight costs balance, never a row.
     """
-    lane_rows = facts.agg(F.greatest(F.count("*") / _LANES_IN_ALL, F.lit(_MIN_LANE_ROWS))).scalar()
-    # Each heavy key holds over 1/_LANES_IN_ALL of the rows, which bounds this broadcast.
-    heavy = F.broadcast(
-        facts.groupBy(key)
-        .count()
-        .select(key, F.ceil(F.col("count") / lane_rows).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = facts.join(heavy, key, "left").withColumn("_lane", F.pmod(salt, lanes))
-    repeated = dimension.join(heavy, key, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+    keys = list(keys)
+    size, total = dimension.agg(_total_bytes(dimension), sum_or_zero(weight)).first()
+    if size <= _broadcast_limit(dimension):
+        return payments.join(F.broadcast(dimension), keys, how)
+
+    lane_rows = max(total / _LANES_IN_ALL, _MIN_LANE_ROWS)
+    lanes = F.greatest(F.ceil(F.col(weight) / lane_rows), F.lit(1))
+    # Each heavy key holds over one part in _LANES_IN_ALL, which bounds this broadcast.
+    heavy = F.broadcast(dimension.where(lanes > 1).select(*keys, lanes.alias("_lanes")))
+    dealt = payments.join(heavy, keys, "left").withColumn(
+        "_lane", payment_lane(F.coalesce("_lanes", F.lit(1)))
     )
-    return dealt.drop("_lanes").join(repeated.drop("_lanes"), [key, "_lane"], "left").drop("_lane")
+    repeated = dimension.withColumn("_lane", every_lane(lanes))
+    return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane", "_lanes")
+
+
+def payment_lane(lanes: int | Column) -> Column:
+    """A salt from 0 up to ``lanes`` that a retried task repeats, unlike a random number.
+
+    The input partition is part of it, so that even exact copies of one payment spread out.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), "event_time"), F.lit(lanes))
+
+
+def every_lane(lanes: int | Column) -> Column:
+    """Repeats a row once for each value that :func:`payment_lane` can take."""
+    return F.explode(F.sequence(F.lit(0), F.lit(lanes) - 1))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows, and say whether they are small enough to send to every executor."""
+    return rows.agg(_total_bytes(rows)).first()[0] <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Mark fixed-width rows for broadcast after counting them; larger inputs are shuffled."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that estimates what the rows take in memory, counting every byte of text."""
+    size = F.count("*") * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += sum_or_zero(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += sum_or_zero(F.octet_length(F.to_json(field.name)))
+    return size

@@ -19,11 +19,12 @@ from payvigil.functions.clock import (
 )
 from payvigil.functions.values import sum_where
 from payvigil.operators.activity import activity_windows, usable, with_window_start
-from payvigil.operators.joins import lookup
+from payvigil.operators.joins import balanced_lookup
 from payvigil.operators.ordered import accumulate_before
 from payvigil.operators.scoring import score_windows
 from payvigil.schemas import SCORES, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
+from payvigil.workspace import materialize
 
 
 def arrived_late(windowing: Windowing = DEFAULT_WINDOWING) -> Column:
@@ -43,19 +44,15 @@ def corrected_scores(
 
     A window is rebuilt from all its payments, not adjusted, so correcting twice does no harm.
     """
-    payments, late = with_window_start(usable(payments), windowing.seconds), arrived_late(windowing)
-    touched = payments.where(late).select(WINDOW_KEY).distinct()
-    windows = activity_windows(
-        lookup(payments, touched, WINDOW_KEY, "left_semi"),
-        windowing.seconds,
-        extra=[F.count_if(late).alias("late_payments")],
-    )
+    late = F.count_if(arrived_late(windowing)).alias("late_payments")
+    windows = activity_windows(usable(payments), windowing.seconds, extra=[late])
+    touched = windows.where(F.col("late_payments") > 0)
     previous = stored.select(
         *WINDOW_KEY,
         F.col("fraud_probability").alias("previous_probability"),
         F.col("risk_level").alias("previous_level"),
     )
-    scores = score_windows(windows, profiles, rules).select(*SCORES.columns, "late_payments")
+    scores = score_windows(touched, profiles, rules).select(*SCORES.columns, "late_payments")
     return scores.join(previous, WINDOW_KEY, "left")
 
 
@@ -66,9 +63,11 @@ def loss_by_delay(payments: DataFrame, delays: Sequence[int], seconds: int = MIN
     a summary per slot of event time, so the payments are never sorted by arrival.
     """
     payments = with_window_start(usable(payments), seconds)
+    arrivals = _first_arrivals(payments, math.gcd(seconds, *delays))
+    closings = materialize(_closing_times(arrivals, delays, seconds))
     missed = F.filter("closings", lambda closing: closing["closed_at"] < F.col("received_at"))
     lost = (
-        lookup(payments, _closing_times(payments, delays, seconds), ["window_start"], "inner")
+        balanced_lookup(payments, closings, ["window_start"], "payments", "inner")
         .where(F.col("first_closed_at") < F.col("received_at"))
         .select(*WINDOW_KEY, "amount", F.inline(missed))
         .groupBy("delay_seconds", *WINDOW_KEY)
@@ -84,7 +83,7 @@ def loss_by_delay(payments: DataFrame, delays: Sequence[int], seconds: int = MIN
             F.count_if(under_delay).alias("affected_windows"),
         )
 
-    share = F.try_divide("lost_payments", payments.agg(F.count("*")).scalar())
+    share = F.try_divide("lost_payments", arrivals.agg(F.sum("payments")).scalar())
     return lost.agg(F.inline(F.array(*map(losses, delays)))).withColumn("lost_share", share)
 
 
@@ -94,25 +93,32 @@ def latency_by_hour(payments: DataFrame, windowing: Windowing = DEFAULT_WINDOWIN
     Only a later payment moves the watermark, so quiet hours wait longer than the set delay, and a
     sender's clock that runs ahead closes periods early.
     """
-    seconds = windowing.seconds
-    closings = _closing_times(usable(payments), [windowing.delay_seconds], seconds)
+    seconds, delay = windowing.seconds, windowing.delay_seconds
+    arrivals = _first_arrivals(usable(payments), math.gcd(seconds, delay))
+    closings = _closing_times(arrivals, [delay], seconds)
     wait = seconds_between(plus_seconds("window_start", seconds), "first_closed_at")
     return closings.groupBy(period_start("window_start", HOUR).alias("hour_start")).agg(
         F.count("*").alias("closed_periods"),
-        F.count_if(wait < windowing.delay_seconds).alias("closed_early"),
+        F.count_if(wait < delay).alias("closed_early"),
         F.avg(wait).alias("mean_wait_seconds"),
         F.max(wait).alias("max_wait_seconds"),
     )
 
 
-def _closing_times(payments: DataFrame, delays: Sequence[int], seconds: int) -> DataFrame:
+def _first_arrivals(payments: DataFrame, slot_seconds: int) -> DataFrame:
+    """Per slot of event time: its number of payments, and when the first of them arrived."""
+    slots = payments.groupBy(period_start("event_time", slot_seconds).alias("event_time"))
+    return materialize(
+        slots.agg(F.count("*").alias("payments"), F.min("received_at").alias("arrival"))
+    )
+
+
+def _closing_times(arrivals: DataFrame, delays: Sequence[int], seconds: int) -> DataFrame:
     """Per window and delay: the first arrival of an event time at least that far past its end."""
-    slot = period_start("event_time", math.gcd(seconds, *delays))
-    arrivals = payments.groupBy(slot.alias("event_time")).agg(F.min("received_at").alias("arrival"))
     deadlines = (
         with_window_start(arrivals, seconds)
-        .select("window_start")
-        .distinct()
+        .groupBy("window_start")
+        .agg(F.sum("payments").alias("payments"))
         .withColumn("delay_seconds", F.explode(F.lit(sorted(set(delays)))))
         .withColumn("event_time", plus_seconds("window_start", F.col("delay_seconds") + seconds))
     )
@@ -126,7 +132,7 @@ def _closing_times(payments: DataFrame, delays: Sequence[int], seconds: int) ->
         aggregate=F.min,
     ).where(F.col("window_start").isNotNull() & closed_at.isNotNull())
     # The list has one entry per delay.
-    return closings.groupBy("window_start").agg(
+    return closings.groupBy("window_start", "payments").agg(
         F.min(closed_at).alias("first_closed_at"),
         F.collect_list(F.struct("delay_seconds", closed_at.alias("closed_at"))).alias("closings"),
     )

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import MINUTE, period_start
-from payvigil.functions.values import clamp, is_labelled_fraud, sum_or_zero
+from payvigil.functions.values import clamp, is_labelled_fraud
 from payvigil.operators.activity import usable
-from payvigil.operators.joins import lookup
+from payvigil.operators.joins import fits_broadcast, lookup
 from payvigil.session import cached
 from payvigil.workspace import LoopState, materialize
 
 # Going a little beyond each step speeds up the slow parts of the error more than it hurts the rest.
 _OVERSHOOT = 1.15
-# What a broadcast merchant takes besides its name.
-_ROW_BYTES = 64
 
 
 def _at_named_merchants(payments: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def find_crowds(payments: DataFrame, least_users: int = 3, factor: float = 2.5)
 
     Accounts that act together give themselves away like this before any label exists.
     """
-    minutes = (
+    minutes = materialize(
         _at_named_merchants(usable(payments))
         .groupBy("merchant", period_start("event_time", MINUTE).alias("minute_start"))
         .agg(
@@ -102,15 +100,12 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def propagate_risk(
-    payments: DataFrame,
-    relative_error: float = 1e-4,
-    absolute_error: float = 1e-9,
-    broadcast_bytes: int = 128 << 20,
+    payments: DataFrame, relative_error: float = 1e-4, absolute_error: float = 1e-9
 ) -> DataFrame:
     """Each user's ``network_risk``: half their own fraud rate, half the risk of their merchants.
 
     A merchant's risk is in turn the mean network risk behind its payments. Only the merchants'
-    risks are carried from step to step. If they fit in ``broadcast_bytes``, the user-merchant
+    risks are carried from step to step. If these fit in a broadcast, the user-merchant
     ties stay partitioned by user and are never shuffled again; no user has more ties than there
     are merchants. Otherwise both joins shuffle, in a form that splits hot keys.
     """
@@ -119,8 +114,7 @@ def propagate_risk(
         .groupBy("user_id", "merchant")
         .agg(F.count("*").alias("payments"), F.count_if(is_labelled_fraud()).alias("fraud"))
     )
-    size = sum_or_zero(F.octet_length("merchant") + _ROW_BYTES)
-    fits = ties.select("merchant").distinct().agg(size).first()[0] <= broadcast_bytes
+    fits = fits_broadcast(ties.select("merchant").distinct())
     if fits:
         ties = ties.repartition("user_id")
     guess, risk, own_rate = F.col("guess"), F.col("risk"), F.sum("fraud") / F.sum("payments")

@@ -8,7 +8,6 @@ buckets in parallel, and connect them through one summary row per bucket.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,25 +56,39 @@ def accumulate_before(
 
 
 def neighbours(
-    rows: DataFrame, position: Column, *, keys: Sequence[str], buckets: Sequence[Column]
+    rows: DataFrame,
+    position: Column,
+    *,
+    keys: Sequence[str],
+    buckets: Sequence[Column],
+    where: Column,
 ) -> DataFrame:
-    """One row of keys, ``previous`` and ``current`` for each two adjacent positions of a key.
+    """A key's adjacent positions, as ``previous`` and ``current``, that meet a condition on both.
 
-    ``buckets`` go from coarse to fine, and none may fall as the position rises. Pairs that span
-    a bucket's border are found one level up, from the first and last position of each bucket.
+    Positions are distinct. ``buckets`` go from coarse to fine, and none may fall as the position
+    rises. Only the first and last position of each bucket meet those of other buckets, one level
+    up; the pairs found in between stay in a lane of their own.
     """
-    levels = {f"_bucket{depth}": bucket for depth, bucket in enumerate(buckets)}
-    spans = rows.withColumns({**levels, "_first": position, "_last": position})
-    pairs = []
-    for depth in range(len(levels), -1, -1):
-        group = [*keys, *list(levels)[:depth]]
-        previous = F.lag("_last").over(Window.partitionBy(*group).orderBy("_first"))
-        current = F.col("_first")
-        pairs.append(spans.select(*keys, previous.alias("previous"), current.alias("current")))
-        spans = spans.groupBy(*group).agg(
-            F.min("_first").alias("_first"), F.max("_last").alias("_last")
-        )
-    return reduce(DataFrame.unionByName, pairs).where(F.col("previous").isNotNull())
+    names = [f"_bucket{depth}" for depth in range(len(buckets))]
+    on_border = F.col("_on_border")
+    pairs = rows.select(
+        *keys,
+        *(bucket.alias(name) for name, bucket in zip(names, buckets, strict=True)),
+        F.lit(None).alias("previous"),
+        position.alias("current"),
+        F.lit(True).alias("_on_border"),
+    )
+    for depth in range(len(names), -1, -1):
+        lanes = (F.when(~on_border, F.col(name)) for name in names[depth:])
+        in_order = Window.partitionBy(*keys, *names[:depth], *lanes).orderBy("current")
+        before, after = F.lag("current").over(in_order), F.lead("current").over(in_order)
+        pairs = pairs.withColumns(
+            {
+                "previous": F.coalesce("previous", before),
+                "_on_border": on_border & (before.isNull() | after.isNull()),
+            }
+        ).where(on_border | where)
+    return pairs.where(F.isnotnull("previous") & where).select(*keys, "previous", "current")
 
 
 def lower_median(rows: DataFrame, key: str, column: str) -> DataFrame:
@@ -84,10 +97,11 @@ def lower_median(rows: DataFrame, key: str, column: str) -> DataFrame:
     Counts per band locate the band that holds the middle, and only that band's distinct values
     are sorted.
     """
-    values = rows.groupBy(key, column).count().withColumn("_band", amount_band(F.col(column)))
+    band = amount_band(F.col(column)).alias("_band")
+    values = rows.groupBy(key, column).count().select("*", band)
     bands = (
-        values.groupBy(key, "_band")
-        .agg(F.sum("count").alias("count"))
+        rows.groupBy(key, band)
+        .count()
         .withColumn("_rank", F.ceil(F.sum("count").over(Window.partitionBy(key)) / 2))
     )
     middle_band = _holder_of_rank(bands, [key], "_band").drop("count")

@@ -36,8 +36,8 @@ def trim_baselines(payments: DataFrame, factor: int = 3, depth: int = 256) -> Da
     passes = [materialize(_trim_largest(amounts, factor, depth))]
     while not (unsettled := passes[-1].where(F.isnull("kept_max"))).isEmpty():
         limited = lookup(amounts, unsettled.select("user_id", "limit"), ["user_id"], "inner")
-        remaining = limited.where(F.col("cents") <= F.col("limit"))
-        passes.append(materialize(_trim_largest(remaining, factor, depth)))
+        amounts = materialize(limited.where(F.col("cents") <= F.col("limit")).drop("limit"))
+        passes.append(materialize(_trim_largest(amounts, factor, depth)))
 
     # Totals only fall, so the greatest are those before trimming and the least those after it.
     return (

@@ -15,7 +15,7 @@ from payvigil.operators.activity import usable
 from payvigil.operators.joins import lookup
 from payvigil.operators.profiles import spending_totals
 from payvigil.plans.workbench import Workbench
-from payvigil.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA, RECEIVED_PAYMENT_SCHEMA
+from payvigil.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA, RECEIVED_PAYMENT_SCHEMA, WINDOW_KEY
 from payvigil.sources.message_log import FolderLog
 from payvigil.streaming import alerts, intake, monitor, windows
 from payvigil.streaming.replay import CrashDrill, Replay, even_deliveries
@@ -109,7 +109,7 @@ def stream_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each user's minute once, when the watermark closes it, with the day that did so."""
     bench = Workbench(spark, data_dir, "velocity")
-    payments, days = bench.day_by_day("payments")
+    payments, days = bench.day_by_day("payments", "user_id", "event_time", "amount")
 
     def closed_after(day: date | None) -> DataFrame:
         return windows.closed_windows(payments).withColumn("emitted_after", F.lit(day).cast("date"))
@@ -122,7 +122,7 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a snapshot of every user's cumulative profile after each day of the stream."""
     bench = Workbench(spark, data_dir, "snapshots")
-    payments, days = bench.day_by_day("payments")
+    payments, days = bench.day_by_day("payments", "user_id", "amount")
 
     def snapshot(day: date | None) -> DataFrame:
         return spending_totals(payments).select(F.lit(day).cast("date").alias("delivery_day"), "*")
@@ -195,7 +195,7 @@ def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a user's sixth payment in a minute arrives, before the window closes."""
     bench = Workbench(spark, data_dir, "early-alerts")
     early = alerts.EarlyAlerts(spark, bench.output)
-    payments, days = bench.day_by_day("payments")
+    payments, days = bench.day_by_day("payments", "user_id", "event_time", "amount")
     for _ in days:
         early.start(payments, bench.checkpoint).awaitTermination()
     return early.alerts.read()
@@ -205,7 +205,7 @@ def stream_new_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a known user pays from a country never seen for them before."""
     bench = Workbench(spark, data_dir, "new-countries")
     watch = alerts.CountryWatch(spark, bench.output)
-    payments, days = bench.day_by_day("payments")
+    payments, days = bench.day_by_day("payments", "user_id", "country")
     for _ in days:
         watch.start(payments, bench.checkpoint).awaitTermination()
     return watch.alerts()
@@ -214,9 +214,8 @@ def stream_new_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Turn the stream of alerts into notifications, at most one per user every five minutes."""
     bench = Workbench(spark, data_dir, "notifications")
-    scores = bench.read("stored_scores")
-    inbox = bench.inbox(scores.schema)
-    notifications = alerts.throttled_alerts(inbox.stream())
+    scores = bench.read("stored_scores").select(*WINDOW_KEY, "fraud_probability", "risk_level")
+    inbox, notifier = bench.inbox(scores.schema), alerts.Notifier(spark, bench.output)
     for _ in even_deliveries(scores, "window_start", inbox, deliveries):
-        bench.drain(notifications)
-    return bench.drained(notifications)
+        notifier.start(inbox.stream(), bench.checkpoint).awaitTermination()
+    return notifier.notifications.read()

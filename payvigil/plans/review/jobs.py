@@ -21,12 +21,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill down from risky windows to the payments behind them, ranked by amount."""
-    flagged = alerts.with_alerts(read_table(spark, data_dir, "payments")).where("is_flagged")
-    details = flagged.select(
-        *("transaction_id", "user_id", "event_time", "amount", "country", "merchant"),
-        *("window_start", "tx_count", "fraud_probability"),
-    )
-    return alerts.rank_by_amount(materialize(details))
+    details = ["transaction_id", "user_id", "event_time", "amount", "country", "merchant"]
+    return alerts.payments_behind_alerts(read_table(spark, data_dir, "payments").select(details))
 
 
 def mixed_currency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,15 @@ class Workbench:
         """An input table as a stream of bounded batches, for jobs in which nothing can be late."""
         return stream_table(self._spark, self._data_dir, name, _BATCH_BYTES)
 
-    def day_by_day(self, name: str) -> tuple[DataFrame, Iterator[date]]:
-        """A feed as a stream, and an iterator of which each step delivers one more day to it."""
-        rows = self.read(name)
+    def day_by_day(self, name: str, *columns: str) -> tuple[DataFrame, Iterator[date]]:
+        """A feed as a stream, and an iterator of which each step delivers one more day to it.
+
+        If ``columns`` are named, the deliveries hold only these and the time of arrival.
+        """
+        rows, arrival = self.read(name), _ARRIVAL_TIMES[name]
+        rows = rows.select(*columns, arrival) if columns else rows
         inbox = self.inbox(rows.schema)
-        return inbox.stream(), daily_deliveries(rows, _ARRIVAL_TIMES[name], inbox)
+        return inbox.stream(), daily_deliveries(rows, arrival, inbox)
 
     def inbox(self, schema: StructType) -> Inbox:
         return Inbox(self._spark, self.folder / "inbox", schema)

@@ -8,15 +8,26 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A stream builds and compiles the same plans for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(
     master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session that shows times in UTC. Results do not depend on its zone or its ANSI mode."""
+    """A session with settings that suit these jobs, except where ``conf`` says otherwise.
+
+    Any other session gives the same results, whatever its time zone or ANSI mode.
+    """
     builder = SparkSession.builder.appName("payvigil")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(conf or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from payvigil.functions.clock import MICROS_PER_SECOND, MINUTE
+from payvigil.functions.clock import MINUTE
 from payvigil.functions.signals import is_alert
 from payvigil.functions.values import clean_code
 from payvigil.operators.activity import usable, window_totals, with_window_start
 from payvigil.operators.lookups import of_users
 from payvigil.operators.ordered import first_per_group, rows_so_far
+from payvigil.operators.throttling import NOTIFICATION_SCHEMA, PAUSE_SCHEMA, Throttle
 from payvigil.schemas import WINDOW_KEY
+from payvigil.session import cached
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch, ParquetTable
@@ -136,43 +133,29 @@ class CountryWatch:
         self.sightings.append(fresh, batch)
 
 
-def throttled_alerts(scores: DataFrame, pause_seconds: int = 5 * MINUTE) -> DataFrame:
-    """The alerts to notify: each user's first, then the next that starts a pause or more later.
+class Notifier:
+    """Turns a stream of scores into notifications, with a pause after each one for that user.
 
-    Batches must come in order of ``window_start``. Every choice rests on the one before, which
-    no built-in operator expresses. A user has one score per window, so their group is bounded by
-    the minutes that a batch spans, not by their payments.
+    Batches must come in order of ``window_start``. Between them only the users are kept who are
+    in a pause or have alerts that no notification has accounted for yet.
     """
-    pause = max(pause_seconds * MICROS_PER_SECOND, 1)
-
-    def notify(
-        user: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        alerts = pd.concat(parts).sort_values("start")
-        starts = alerts["start"].to_numpy()
-        quiet_until, suppressed = state.get if state.exists else (starts[0], 0)
-        chosen = [-1 - suppressed]
-        while (position := starts.searchsorted(quiet_until)) < len(starts):
-            chosen.append(position)
-            quiet_until = starts[position] + pause
-        state.update((int(quiet_until), int(len(starts) - 1 - chosen[-1])))
-        yield alerts.iloc[chosen[1:]].assign(suppressed_before=np.diff(chosen) - 1)
-
-    alerts = scores.where(is_alert()).select(
-        "user_id", F.unix_micros("window_start").alias("start"), "fraud_probability", "risk_level"
-    )
-    notified = alerts.groupBy("user_id").applyInPandasWithState(
-        notify,
-        outputStructType=f"{alerts.schema.toDDL()}, suppressed_before bigint",
-        stateStructType="quiet_until bigint, suppressed bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return notified.select(
-        "user_id",
-        F.timestamp_micros("start").alias("window_start"),
-        # A score is never null, but pandas hands NaN back as null.
-        F.coalesce("fraud_probability", F.lit(np.nan)).alias("fraud_probability"),
-        "risk_level",
-        "suppressed_before",
-    )
+
+    def __init__(
+        self, spark: SparkSession, path: str | SharedPath, pause_seconds: int = 5 * MINUTE
+    ) -> None:
+        self.notifications = ParquetTable(spark, f"{path}/notifications", NOTIFICATION_SCHEMA)
+        self.pauses = ParquetTable(spark, f"{path}/pauses", PAUSE_SCHEMA)
+        self._throttle = Throttle(pause_seconds)
+
+    def start(
+        self, scores: DataFrame, checkpoint: str | SharedPath, interval: str | None = None
+    ) -> StreamingQuery:
+        needed = scores.where(is_alert()).select(*WINDOW_KEY, "fraud_probability", "risk_level")
+        return for_each_batch(needed, self._process, checkpoint, interval)
+
+    def _process(self, alerts: DataFrame, batch: Batch) -> None:
+        throttle, pauses = self._throttle, self.pauses.read()
+        with cached(throttle.user_days(alerts, pauses)) as days:
+            # The pauses move last, so a replayed batch finds them as they were.
+            self.notifications.append(throttle.notifications(days), batch)
+            self.pauses.replace(throttle.pauses_after(days, pauses), batch)

@@ -17,15 +17,20 @@ from payvigil.session import cached, conf_set, empty_table, runs_on_one_machine
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch
 
-# Used where the session says nothing else: state may outgrow the heap, and each task merges its
-# part of a busy user's session before the shuffle.
+# Used where the session says nothing else: state may outgrow the heap, is not looked up again just
+# to be counted, and each task merges its part of a busy user's session before the shuffle.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Saving only the changes suits many small batches. A run that stops at once would have to replay
+# them all on its next start.
+_CONTINUOUS_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # On a local disk, Spark's default way of writing checkpoint files starts processes for each file.
 _ONE_MACHINE_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -99,7 +104,7 @@ def _start(
     checkpoint: str | SharedPath,
     interval: str | None,
 ) -> StreamingQuery:
-    defaults = dict(_STREAM_DEFAULTS)
+    defaults = _STREAM_DEFAULTS | (_CONTINUOUS_DEFAULTS if interval else {})
     if runs_on_one_machine(spark):
         defaults |= _ONE_MACHINE_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payvigil.functions.clock import MINUTE, period_start, plus_seconds
 from payvigil.operators.activity import window_totals, with_window_start
+from payvigil.operators.joins import every_lane, payment_lane
 from payvigil.schemas import WINDOW_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 
@@ -102,7 +103,7 @@ def burst_followups(
             F.window_time("window").alias("last_instant"),
         )
         .withColumn("ahead", F.explode(following))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .withColumn("lane", every_lane(lanes))
     )
     matches = [
         F.col("burst_user") == F.col("user_id"),
@@ -114,7 +115,7 @@ def burst_followups(
     followers = payments.select(
         *("user_id", "transaction_id", "event_time", "amount"),
         period_start("event_time", seconds).alias("paid_in"),
-        F.pmod(F.hash("transaction_id", "event_time"), F.lit(lanes)).alias("payment_lane"),
+        payment_lane(lanes).alias("payment_lane"),
     )
     return bursts.join(followers, matches).select(
         *WINDOW_KEY, "tx_count", "transaction_id", "event_time", "amount"
