@@ -1,24 +1,30 @@
-"""The command line: run the monitor, maintain its tables, or run a ready-made job."""
+"""The command line: run the monitor, query and maintain its tables, or run a ready-made job."""
 
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payvigil.maintenance import backfill
+from payvigil.operators.lookups import at_levels, riskiest
 from payvigil.operators.messages import encode
 from payvigil.plans.registry import all_jobs
 from payvigil.session import create_session
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 from payvigil.sources.database import Database
 from payvigil.sources.database_stores import DatabaseProfiles, DatabaseScores
+from payvigil.sources.datasets import write_table
 from payvigil.sources.message_log import FolderLog, KafkaLog, MessageLog
 from payvigil.sources.stores import ProfileStore, ProfileTable, ScoreStore, ScoreTable, reject_table
-from payvigil.streaming.monitor import run_monitor
+from payvigil.streaming.monitor import Monitor
+
+_EARLIEST, _LATEST = datetime(1, 1, 2, tzinfo=UTC), datetime(9999, 12, 30, tzinfo=UTC)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,20 +34,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        arguments.action(SparkSession.getActiveSession() or create_session(), arguments)
+        spark = SparkSession.getActiveSession() or create_session(conf=dict(arguments.conf))
+        arguments.action(spark, arguments)
 
 
 def _monitor(spark: SparkSession, arguments: Namespace) -> None:
     """Score the message stream and keep the profiles current."""
-    checkpoints = arguments.checkpoints or f"{arguments.tables}/checkpoints"
-    run_monitor(
-        _log(spark, arguments).subscribe(arguments.start, checkpoints),
+    monitor = Monitor(
         *_stores(spark, arguments),
-        reject_table(spark, f"{arguments.tables}/rejects"),
-        checkpoints,
-        *_scoring_settings(arguments),
+        rejects=reject_table(spark, f"{arguments.tables}/rejects"),
+        checkpoints=arguments.checkpoints or f"{arguments.tables}/checkpoints",
+        rules=_rules(arguments),
+        windowing=_windowing(arguments),
         interval=None if arguments.once else arguments.interval,
     )
+    monitor.run(_log(spark, arguments).subscribe(arguments.start, monitor.checkpoints))
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
@@ -49,8 +56,9 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     backfill(
         _log(spark, arguments).read(),
         *_stores(spark, arguments),
-        reject_table(spark, f"{arguments.tables}/rejects"),
-        *_scoring_settings(arguments),
+        rejects=reject_table(spark, f"{arguments.tables}/rejects"),
+        rules=_rules(arguments),
+        windowing=_windowing(arguments),
     )
 
 
@@ -59,6 +67,24 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
     _log(spark, arguments).publish(encode(spark.read.parquet(arguments.payments)))
 
 
+def _scores(spark: SparkSession, arguments: Namespace) -> None:
+    """Look up scored windows by time, level or user."""
+    store, _ = _stores(spark, arguments)
+    scores = store.ended_between(arguments.since, arguments.until)
+    if arguments.level:
+        scores = at_levels(scores, arguments.level)
+    if arguments.user:
+        scores = scores.where(F.col("user_id").isin(arguments.user))
+    _deliver(riskiest(scores, arguments.top) if arguments.top else scores, arguments)
+
+
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy both result tables into a data folder, as plain Parquet for jobs and other tools."""
+    scores, profiles = _stores(spark, arguments)
+    write_table(scores.read(), arguments.data, "stored_scores")
+    write_table(profiles.read(), arguments.data, "stored_profiles")
+
+
 def _reset(spark: SparkSession, arguments: Namespace) -> None:
     """Empty the score and profile tables."""
     for store in _stores(spark, arguments):
@@ -73,7 +99,10 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made job on a data folder."""
-    result = all_jobs()[arguments.job](spark, arguments.data)
+    _deliver(all_jobs()[arguments.job](spark, arguments.data), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -83,8 +112,7 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
 def _log(spark: SparkSession, arguments: Namespace) -> MessageLog:
     if arguments.log_folder:
         return FolderLog(spark, arguments.log_folder)
-    options = dict(option.split("=", 1) for option in arguments.kafka_option)
-    return KafkaLog(spark, arguments.kafka_servers, arguments.topic, options)
+    return KafkaLog(spark, arguments.kafka_servers, arguments.topic, dict(arguments.kafka_option))
 
 
 def _stores(spark: SparkSession, arguments: Namespace) -> tuple[ScoreStore, ProfileStore]:
@@ -94,55 +122,93 @@ def _stores(spark: SparkSession, arguments: Namespace) -> tuple[ScoreStore, Prof
     return ScoreTable(spark, f"{folder}/scores"), ProfileTable(spark, f"{folder}/profiles")
 
 
-def _scoring_settings(arguments: Namespace) -> tuple[RiskRules, Windowing]:
-    rules = RiskRules(**{name: getattr(arguments, name) for name in asdict(DEFAULT_RULES)})
-    return rules, Windowing(arguments.window_seconds, arguments.delay_seconds)
+def _rules(arguments: Namespace) -> RiskRules:
+    return RiskRules(**{name: getattr(arguments, name) for name in asdict(DEFAULT_RULES)})
 
 
-def _parser() -> ArgumentParser:
-    log = ArgumentParser(add_help=False)
-    source = log.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka-servers", metavar="HOST:PORT,...")
-    source.add_argument("--log-folder", metavar="PATH")
-    log.add_argument("--topic", default="payments")
-    log.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
-
-    tables = ArgumentParser(add_help=False)
-    tables.add_argument(
-        "--tables",
-        required=True,
-        metavar="PATH",
-        help="folder for rejects, and for scores and profiles unless spark.payvigil.jdbc.url is set",
-    )
+def _windowing(arguments: Namespace) -> Windowing:
+    return Windowing(arguments.window_seconds, arguments.delay_seconds, arguments.max_lead_seconds)
 
-    scoring = ArgumentParser(add_help=False)
-    scoring.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOWING.seconds)
-    scoring.add_argument("--delay-seconds", type=int, default=DEFAULT_WINDOWING.delay_seconds)
-    for name, default in asdict(DEFAULT_RULES).items():
-        option = "--" + name.replace("_", "-")
-        scoring.add_argument(option, type=float, default=default, help=f"default {default}")
 
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="payvigil", description=__doc__)
+    _add_pairs(parser, "--conf", "a setting for the Spark session")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(action: Callable[..., None], *groups: ArgumentParser) -> ArgumentParser:
-        name = action.__name__.lstrip("_")
-        subparser = commands.add_parser(name, help=action.__doc__, parents=groups)
+    def command(action: Callable[..., None], *add_options: Callable[..., None]) -> ArgumentParser:
+        subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         subparser.set_defaults(action=action)
+        for add in add_options:
+            add(subparser)
         return subparser
 
-    monitor = command(_monitor, log, tables, scoring)
+    monitor = command(_monitor, _add_log, _add_tables, _add_scoring)
     monitor.add_argument("--checkpoints", metavar="PATH", help="default: inside --tables")
     monitor.add_argument("--start", choices=["earliest", "latest"], default="latest")
     monitor.add_argument("--interval", default="10 seconds", help="time between micro-batches")
     monitor.add_argument("--once", action="store_true", help="stop when the log is drained")
-    command(_backfill, log, tables, scoring)
-    command(_publish, log).add_argument("--payments", required=True, metavar="PATH")
-    command(_reset, tables)
-    command(_compact, tables)
-    run = command(_run)
+
+    scores = command(_scores, _add_tables, _add_output)
+    scores.add_argument("--since", type=_utc_time, default=_EARLIEST, help="first window end")
+    scores.add_argument("--until", type=_utc_time, default=_LATEST, help="exclusive window end")
+    scores.add_argument("--level", action="append")
+    scores.add_argument("--user", action="append", type=int)
+    scores.add_argument("--top", type=int, metavar="COUNT", help="only the highest scores, ranked")
+
+    run = command(_run, _add_data, _add_output)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, metavar="PATH")
-    run.add_argument("--output", metavar="PATH", help="new folder for the result; else it is shown")
+    command(_backfill, _add_log, _add_tables, _add_scoring)
+    command(_publish, _add_log).add_argument("--payments", required=True, metavar="PATH")
+    command(_export, _add_tables, _add_data)
+    command(_compact, _add_tables)
+    command(_reset, _add_tables)
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser
+
+
+def _add_log(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka-servers", metavar="HOST:PORT,...")
+    source.add_argument("--log-folder", metavar="PATH")
+    parser.add_argument("--topic", default="transactions")
+    _add_pairs(parser, "--kafka-option", "an option for Spark's Kafka connector")
+
+
+def _add_tables(parser: ArgumentParser) -> None:
+    purpose = "folder for rejects, and for the result tables unless spark.payvigil.jdbc.url is set"
+    parser.add_argument("--tables", required=True, metavar="PATH", help=purpose)
+
+
+def _add_scoring(parser: ArgumentParser) -> None:
+    parser.add_argument("--window-seconds", type=int, default=DEFAULT_WINDOWING.seconds)
+    parser.add_argument("--delay-seconds", type=int, default=DEFAULT_WINDOWING.delay_seconds)
+    parser.add_argument("--max-lead-seconds", type=int, help="reject payments dated further ahead")
+    for name, default in asdict(DEFAULT_RULES).items():
+        option = "--" + name.replace("_", "-")
+        parser.add_argument(option, type=type(default), default=default, help=f"default {default}")
+
+
+def _add_data(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder of <table>.parquet")
+
+
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="PATH", help="write to this new folder, not the screen")
+
+
+def _add_pairs(parser: ArgumentParser, option: str, purpose: str) -> None:
+    parser.add_argument(
+        option, action="append", type=_pair, default=[], metavar="KEY=VALUE", help=purpose
+    )
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)

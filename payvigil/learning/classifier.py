@@ -41,7 +41,7 @@ class Coefficients:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Coefficients:
-        """Learn from a stored table of counted examples. Without both labels, nothing is weighed."""
+        """Learn from stored, counted examples. Without both labels, nothing is weighed."""
         rows, fraud = examples.agg(sum_or_zero("count"), sum_where(F.col(LABEL), "count")).first()
         if fraud in (0, rows):
             return cls(math.log((fraud + 1) / (rows - fraud + 1)), {})
@@ -52,7 +52,8 @@ class Coefficients:
             "count",
         )
         fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20).fit(points)
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(features, weights, strict=True)))
 
     def margin(self) -> Column:
         """The log odds for a row of traits."""

@@ -1,4 +1,4 @@
-"""Turning alerts into work for analysts: causes, cases, the payments behind them, queues."""
+"""Turning alerts into work for analysts: their causes, the payments behind them, and queues."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.functions import signals
-from payvigil.functions.clock import MINUTE, day_start, plus_seconds, utc_day
+from payvigil.functions.clock import day_start, utc_day
 from payvigil.functions.signals import is_alert
 from payvigil.functions.values import amount_band, clean_code, is_finite
 from payvigil.operators.activity import usable, with_window_start
 from payvigil.operators.joins import balanced_lookup
 from payvigil.operators.lookups import first_listings
-from payvigil.operators.ordered import accumulate_before, first_per_group, rows_so_far
+from payvigil.operators.ordered import accumulate_before, first_per_group
 from payvigil.operators.scoring import score_payments
 from payvigil.schemas import SIGNAL_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, RiskRules
@@ -46,52 +46,6 @@ def explain_alerts(scores: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataF
     )
 
 
-def group_into_episodes(scores: DataFrame, gap_seconds: int = 5 * MINUTE) -> DataFrame:
-    """One case per run of a user's alerts that start at most ``gap_seconds`` apart.
-
-    Runs are formed per user and day. Only those near midnight then meet across days.
-    """
-    start = F.col("window_start")
-    alerts = scores.where(is_alert()).select(
-        "user_id",
-        start.alias("episode_start"),
-        F.col("window_end").alias("episode_end"),
-        F.lit(1).alias("alerts"),
-        "tx_count",
-        "sum_amount",
-        F.struct("fraud_probability", (-F.unix_micros(start)).alias("earliness")).alias("peak"),
-        plus_seconds(start, gap_seconds).alias("open_until"),
-    )
-    day = utc_day("episode_start")
-    inside_day = utc_day(plus_seconds("episode_start", -gap_seconds)) == utc_day("open_until")
-    return (
-        _join_runs(_join_runs(alerts, lane=day), lane=F.when(inside_day, day))
-        .withColumn("peak_probability", F.col("peak.fraud_probability"))
-        .withColumn("peak_start", F.timestamp_micros(-F.col("peak.earliness")))
-        .drop("peak", "open_until")
-    )
-
-
-def _join_runs(runs: DataFrame, lane: Column) -> DataFrame:
-    """Within each user and lane, merge every run with those that start while it is open."""
-    in_order = Window.partitionBy("user_id", "lane").orderBy("episode_start")
-    is_new = F.col("episode_start") > F.lag("open_until").over(in_order)
-    return (
-        runs.withColumn("lane", lane)
-        .withColumn("is_new", is_new)
-        .withColumn("run", F.count_if("is_new").over(rows_so_far(in_order)))
-        .groupBy("user_id", "lane", "run")
-        .agg(
-            F.min("episode_start").alias("episode_start"),
-            F.max("episode_end").alias("episode_end"),
-            *(F.sum(name).alias(name) for name in ("alerts", "tx_count", "sum_amount")),
-            F.max("peak").alias("peak"),
-            F.max("open_until").alias("open_until"),
-        )
-        .drop("lane", "run")
-    )
-
-
 def _alert_windows(payments: DataFrame, rules: RiskRules) -> DataFrame:
     alerts = score_payments(payments, rules).where(is_alert())
     return materialize(alerts.select(*WINDOW_KEY, "tx_count", "sum_amount", "fraud_probability"))

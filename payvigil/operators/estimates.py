@@ -86,6 +86,8 @@ def heavy_users(payments: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("payments"),
             F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"),
         )
+        # Ungrouped, a task without rows would hand on a blank sketch, which Spark refuses.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("payments").alias("all_payments"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payvigil.functions.clock import seconds_between
 from payvigil.functions.values import is_finite
 from payvigil.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS, schema_text
 
 REJECT_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
 
+_LOG_POSITION = ("log_partition", "log_offset", "broker_time")
 _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -58,15 +60,21 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_for_split(messages: DataFrame, *fields: str) -> DataFrame:
-    """Decode into lean rows to cache for both :func:`accepted` and :func:`rejected`.
+def reject_future(decoded: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+    """Also reject the payments dated more than so many seconds after the log took them."""
+    if max_lead_seconds is None:
+        return decoded
+    is_future = seconds_between("broker_time", "event_time") > max_lead_seconds
+    return decoded.withColumn("reason", F.coalesce("reason", F.when(is_future, "future_time")))
 
-    Only rejected messages keep their payload. If ``fields`` are named, the others are left out.
+
+def slim(decoded: DataFrame, *fields: str) -> DataFrame:
+    """Lean rows to cache for both :func:`accepted` and :func:`rejected`.
+
+    Only rejected messages keep their payload, and of a payment only ``fields`` remain.
     """
-    decoded = decode(messages).withColumn(
-        "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))
-    )
-    return decoded.select(*messages.columns, *fields, "reason") if fields else decoded
+    payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+    return decoded.select(*_LOG_POSITION, payload, *fields, "reason")
 
 
 def payload_bytes() -> Column:
@@ -81,9 +89,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """All other decoded messages, with their original bytes and the reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "log_partition", "log_offset", "broker_time", "payload", "reason"
-    )
+    return decoded.where(F.col("reason").isNotNull()).select(*_LOG_POSITION, "payload", "reason")
 
 
 def encode(payments: DataFrame) -> DataFrame:

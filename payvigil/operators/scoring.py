@@ -171,7 +171,7 @@ def with_poisson_score(scores: DataFrame, rules: RiskRules = DEFAULT_RULES) -> D
 
 
 def reweigh(scores: DataFrame, rules: RiskRules, chosen: Column) -> DataFrame:
-    """Recompute score and level of the chosen rows from their stored signals, if those are finite."""
+    """Recompute score and level of the chosen rows from their stored signals, if finite."""
     chosen = chosen & is_finite(*SIGNAL_COLUMNS)
     probability, level = F.col("fraud_probability"), F.col("risk_level")
     return scores.withColumn(

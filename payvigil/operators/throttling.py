@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payvigil.functions.clock import MICROS_PER_SECOND, MINUTE, utc_day
+from payvigil.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, utc_day
 from payvigil.operators.ordered import rows_before
 
 PAUSE_SCHEMA = "user_id bigint, quiet_until bigint, suppressed bigint"
@@ -43,14 +43,7 @@ class Throttle:
 
         ``pauses`` is what :meth:`pauses_after` left of all earlier alerts.
         """
-        alert = F.struct(
-            F.unix_micros("window_start").alias("start"), "fraud_probability", "risk_level"
-        )
-        days = (
-            alerts.groupBy("user_id", utc_day("window_start").alias("day"))
-            .agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
-            .withColumn("starts", F.col("alerts.start"))
-        )
+        days = self._alerts_by_day(alerts)
         at_first = _pause(
             F.coalesce("quiet_until", F.lit(_BEGINNING_OF_TIME)), F.coalesce("suppressed", F.lit(0))
         )
@@ -95,38 +88,47 @@ class Throttle:
             .where((F.col("suppressed") > 0) | F.coalesce(F.col("quiet_until") > now, F.lit(True)))
         )
 
-    def _is_due(self, position: Column, last_notified: Column) -> Column:
-        waited = F.get("starts", position) - F.get("starts", last_notified)
-        return waited >= self.pause_seconds * MICROS_PER_SECOND
+    @property
+    def _pause_micros(self) -> int:
+        return self.pause_seconds * MICROS_PER_SECOND
+
+    def _alerts_by_day(self, alerts: DataFrame) -> DataFrame:
+        """Each alert of a day knows ``next``, the position of the first one beyond its pause."""
+        in_order = Window.partitionBy("user_id", "day").orderBy("start")
+        before_pause_ends = in_order.rangeBetween(Window.unboundedPreceding, self._pause_micros - 1)
+        alert = F.struct("start", "next", "fraud_probability", "risk_level")
+        return (
+            alerts.withColumn("day", utc_day("window_start"))
+            .withColumn("start", F.unix_micros("window_start"))
+            .withColumn("next", F.count("*").over(before_pause_ends).cast("int"))
+            .groupBy("user_id", "day")
+            .agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
+            .withColumn("starts", F.col("alerts.start"))
+        )
 
     def _chain_from(self, first: Column) -> Column:
-        """The positions in a day's ``starts`` that are notified if ``first`` is."""
+        """The positions in a day's ``alerts`` that are notified if ``first`` is."""
 
-        def extend(chain: Column, position: Column) -> Column:
-            is_due = self._is_due(position, F.element_at(chain, -1))
-            return F.when(is_due, F.array_append(chain, position)).otherwise(chain)
+        def extend(chain: Column, _: Column) -> Column:
+            due = F.get("alerts", F.element_at(chain, -1))["next"]
+            return F.when(due < F.size("alerts"), F.array_append(chain, due)).otherwise(chain)
 
-        return F.aggregate(F.sequence(first, F.size("starts") - 1), F.array(first), extend)
+        most = F.least(F.size("alerts"), F.lit(DAY // self.pause_seconds + 1))
+        return F.aggregate(F.sequence(F.lit(1), most), F.array(first), extend)
 
     def _summary(self) -> Column:
         """A day's number of alerts, and its last pause for each alert that could open it."""
-        last_position = F.size("starts") - 1
+        last_position = F.size("alerts") - 1
 
         def ending(first: Column) -> Column:
             last = F.element_at(self._chain_from(first), -1)
-            quiet_until = F.get("starts", last) + self.pause_seconds * MICROS_PER_SECOND
-            return F.struct(
-                F.get("starts", first).alias("opened_at"),
-                _pause(quiet_until, last_position - last).alias("pause"),
-            )
+            pause = _pause(F.get("starts", last) + self._pause_micros, last_position - last)
+            return F.struct(F.get("starts", first).alias("opened_at"), pause.alias("pause"))
 
         # A pause from the past ends sooner than one that the day's first alert would begin.
-        openers = F.filter(
-            F.sequence(F.lit(0), last_position),
-            lambda position: (position == 0) | ~self._is_due(position - 1, F.lit(0)),
-        )
+        openers = F.sequence(F.lit(0), F.least(F.get("alerts", 0)["next"], last_position))
         endings = F.transform(openers, ending)
-        return F.struct(F.size("starts").alias("alerts"), endings.alias("endings"))
+        return F.struct(F.size("alerts").alias("alerts"), endings.alias("endings"))
 
 
 def _pause(quiet_until: Column, suppressed: Column) -> Column:

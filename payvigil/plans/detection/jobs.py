@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payvigil.operators import behaviour, network
+from payvigil.operators import behaviour, episodes, network
 from payvigil.sources.datasets import read_table
 
 
@@ -18,6 +18,11 @@ def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.rolling_bursts(read_table(spark, data_dir, "payments"))
 
 
+def split_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find spending that stays under the thresholds only because it is spread over minutes."""
+    return episodes.runs_below_thresholds(read_table(spark, data_dir, "stored_scores"))
+
+
 def habit_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payments that depart from the user's home country, device or typical amount."""
     return behaviour.departures_from_habit(read_table(spark, data_dir, "payments"))

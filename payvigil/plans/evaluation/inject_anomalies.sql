@@ -7,7 +7,8 @@ WITH drawn AS (
     FROM payments
 )
 SELECT transaction_id, user_id, event_time, amount AS original_amount, country AS original_country,
-    CASE WHEN draws[1] < 0.05 THEN ['large_amount', 'geo_jump', 'burst'][1 + floor(3 * draws[2])::INT]
+    CASE WHEN draws[1] < 0.05
+        THEN ['large_amount', 'geo_jump', 'burst'][1 + floor(3 * draws[2])::INT]
         END AS anomaly_kind,
     if(anomaly_kind = 'large_amount', round(inflated, 2), amount) AS amount,
     if(anomaly_kind = 'geo_jump', elsewhere[1 + floor(len(elsewhere) * draws[4])::INT], country)

@@ -25,6 +25,11 @@ def signal_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_power(labelled_scores(read_table(spark, data_dir, "payments")))
 
 
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long fraud runs before its first alert, and how much a block would then stop."""
+    return evaluation.time_to_alert(read_table(spark, data_dir, "payments"))
+
+
 def settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history under each candidate setting, and compare alert volume and quality."""
     return evaluation.backtest_settings(

@@ -8,7 +8,8 @@ WITH days AS (
     GROUP BY window_day
 ),
 bands AS (
-    SELECT *, coalesce(by_band[band], 0) AS in_band FROM (SELECT *, unnest(range(7)) AS band FROM days)
+    SELECT *, coalesce(by_band[band], 0) AS in_band
+    FROM (SELECT *, unnest(range(7)) AS band FROM days)
 ),
 shares AS (
     SELECT *, coalesce(sum(windows) OVER earlier, 0)::BIGINT AS earlier_windows,

@@ -4,7 +4,8 @@ WITH names (signal_name) AS (
 ),
 rated AS (
     SELECT name AS signal_name, is_fraud, round(value::VARCHAR::DECIMAL(38, 20), 6)::DOUBLE AS value
-    FROM (UNPIVOT {{labelled_scores}} ON velocity_prob, amount_prob, deviation_prob, fraud_probability)
+    FROM (UNPIVOT {{labelled_scores}}
+        ON velocity_prob, amount_prob, deviation_prob, fraud_probability)
 ),
 ranked AS (
     SELECT *, (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank

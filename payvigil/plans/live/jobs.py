@@ -17,7 +17,8 @@ from payvigil.operators.profiles import spending_totals
 from payvigil.plans.workbench import Workbench
 from payvigil.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA, RECEIVED_PAYMENT_SCHEMA, WINDOW_KEY
 from payvigil.sources.message_log import FolderLog
-from payvigil.streaming import alerts, intake, monitor, windows
+from payvigil.streaming import alerts, intake, windows
+from payvigil.streaming.monitor import Monitor
 from payvigil.streaming.replay import CrashDrill, Replay, even_deliveries
 from payvigil.streaming.runner import for_each_batch, read_output
 
@@ -30,8 +31,8 @@ def stream_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run scoring and profile upkeep side by side, and return the scores with final totals."""
     bench = Workbench(spark, data_dir, "monitor")
     scores, profiles = bench.empty_scores(), bench.stored_profiles()
-    messages = bench.backlog("payment_messages")
-    monitor.run_monitor(messages, scores, profiles, bench.rejects(), bench.checkpoint)
+    monitor = Monitor(scores, profiles, bench.rejects(), bench.checkpoint)
+    monitor.run(bench.backlog("payment_messages"))
     totals = profiles.read().select("user_id", "total_transactions", "total_amount")
     return lookup(scores.read(), totals, ["user_id"])
 
@@ -39,9 +40,9 @@ def stream_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the message stream into scored one-minute windows, against the stored profiles."""
     bench = Workbench(spark, data_dir, "scoring")
-    scores, profiles = bench.empty_scores(), bench.stored_profiles()
-    messages = bench.backlog("payment_messages")
-    monitor.run_scoring(messages, scores, profiles, bench.rejects(), bench.checkpoint)
+    scores = bench.empty_scores()
+    monitor = Monitor(scores, bench.stored_profiles(), bench.rejects(), bench.checkpoint)
+    monitor.run_scoring(bench.backlog("payment_messages"))
     return scores.read()
 
 
@@ -49,39 +50,33 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored profiles current from the message stream."""
     bench = Workbench(spark, data_dir, "profile-upkeep")
     profiles = bench.stored_profiles()
-    monitor.start_profile_upkeep(
-        bench.backlog_in_batches("payment_messages"), profiles, bench.rejects(), bench.checkpoint
-    ).awaitTermination()
+    monitor = Monitor(bench.empty_scores(), profiles, bench.rejects(), bench.checkpoint)
+    monitor.run_profile_upkeep(bench.backlog_in_batches("payment_messages"))
     return profiles.read()
 
 
 def restart_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream through daily stops and one crash, without losing or doubling a window."""
     bench = Workbench(spark, data_dir, "scoring-restarts")
-    scores, profiles = CrashDrill(bench.empty_scores()), bench.stored_profiles()
-    rejects = bench.rejects()
+    drill = CrashDrill(bench.empty_scores())
+    monitor = Monitor(drill, bench.stored_profiles(), bench.rejects(), bench.checkpoint)
     messages, days = bench.day_by_day("payment_messages")
     for _ in days:
-        scores.run(
-            lambda: monitor.run_scoring(messages, scores, profiles, rejects, bench.checkpoint)
-        )
-    return scores.read()
+        drill.run(lambda: monitor.run_scoring(messages))
+    return monitor.scores.read()
 
 
 def restart_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build profiles from nothing through daily stops and one crash, counting no payment twice."""
     bench = Workbench(spark, data_dir, "profile-restarts")
-    profiles, rejects = CrashDrill(bench.empty_profiles()), bench.rejects()
+    drill = CrashDrill(bench.empty_profiles())
+    monitor = Monitor(bench.empty_scores(), drill, bench.rejects(), bench.checkpoint)
     messages, days = bench.day_by_day("payment_messages")
-
-    def catch_up() -> None:
-        monitor.start_profile_upkeep(
-            messages, profiles, rejects, bench.checkpoint
-        ).awaitTermination()
-
     for _ in days:
-        profiles.run(catch_up)
-    return profiles.read()
+        drill.run(lambda: monitor.run_profile_upkeep(messages))
+    # A last start finds no new messages, and so must leave the table alone.
+    monitor.run_profile_upkeep(messages)
+    return monitor.profiles.read()
 
 
 def stream_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:

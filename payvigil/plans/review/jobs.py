@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payvigil.operators import alerts, summaries
+from payvigil.operators import alerts, episodes, summaries
 from payvigil.sources.datasets import read_table
 from payvigil.workspace import materialize
 
@@ -16,7 +16,7 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group a user's alerts that follow each other within five minutes into one case."""
-    return alerts.group_into_episodes(read_table(spark, data_dir, "stored_scores"))
+    return episodes.alert_cases(read_table(spark, data_dir, "stored_scores"))
 
 
 def alert_payments(spark: SparkSession, data_dir: str) -> DataFrame:

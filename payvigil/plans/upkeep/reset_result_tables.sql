@@ -24,7 +24,9 @@ counts AS (
     UNION ALL BY NAME
     SELECT 'profiles' AS table_name, count(COLUMNS(*)) FROM stored_profiles
 ),
-filled AS (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE filled_rows)
+filled AS (
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE filled_rows
+)
 SELECT declared.*, column_name <> 'amount_deviation_ratio' AS required,
     column_name IN ('user_id', 'window_start') AS in_key, 0::BIGINT AS rows_after_reset, filled_rows
 FROM declared JOIN filled USING (table_name, column_name)

@@ -18,7 +18,7 @@ class RiskRules:
 
     # The standard production values.
     velocity_threshold: int | Column = 5
-    amount_threshold: float | Column = 1000
+    amount_threshold: float | Column = 1000.0
     deviation_threshold: float | Column = 3.0
     high_risk_threshold: float | Column = 0.8
     medium_risk_threshold: float | Column = 0.4
@@ -39,10 +39,16 @@ class RiskRules:
 
 @dataclass(frozen=True)
 class Windowing:
-    """The length of an activity window, and how long a stream waits before closing it."""
+    """The length of an activity window, and how long a stream waits before closing it.
+
+    A stream's clock is the latest event time it has seen, so one payment dated next year would
+    close every window until then. ``max_lead_seconds`` guards against that: it rejects messages
+    dated further ahead of the time when the log took them.
+    """
 
     seconds: int = 60
     delay_seconds: int = 120
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if self.seconds <= 0 or self.delay_seconds < 0:

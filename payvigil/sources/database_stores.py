@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.operators.lookups import of_users
+from payvigil.operators.lookups import ended_between, of_users
 from payvigil.operators.profiles import SKETCH, as_mergeable, merge_profiles
 from payvigil.schemas import PROFILES, SCORES, TableSpec
 from payvigil.session import cached
@@ -30,6 +31,9 @@ class DatabaseScores:
         # Ranges of time stay even when one user holds much of the table.
         return self._table.read(split_by="window_end")
 
+    def ended_between(self, start: datetime, end: datetime) -> DataFrame:
+        return self.read().where(ended_between(start, end))
+
     def append(self, scores: DataFrame) -> bool:
         with self._table.staged(scores) as stage:
             return self._database.execute(*self._table.insert_new_sql(stage)) > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,7 +34,10 @@ class SharedPath:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        # The paths cross from the JVM as one text; a call per entry would slow a stream's batches.
+        entries = self._hadoop("fs.FileUtil").stat2Paths(system.listStatus(path))
+        lines = self.spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\n").splitlines()
+        names = (line.rpartition("/")[2] for line in lines)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
@@ -81,6 +85,9 @@ class SharedPath:
         system, path = self._resolve()
         system.delete(path, True)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = self._hadoop("fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")

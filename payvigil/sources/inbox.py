@@ -29,6 +29,12 @@ class Inbox:
         """Move in a folder of the same file system as the next delivery."""
         files.move_to(self.folder / f"{_PREFIX}{self.last_delivery() + 1}")
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Write rows as the next delivery."""
+        draft = self.folder.draft()
+        rows.write.parquet(str(draft))
+        self.receive(draft)
+
     def read(self) -> DataFrame:
         """All rows delivered so far."""
         reader = self.spark.read.schema(self._schema)

@@ -89,11 +89,10 @@ class FolderLog(Inbox):
         # Each task writes one log partition, and each delivery has its own range of offsets.
         first_offset = self.last_delivery() << _ROW_BITS
         row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        draft = self.folder.draft()
-        messages.select(
+        records = messages.select(
             F.spark_partition_id().cast("bigint").alias("log_partition"),
             (row_in_task + first_offset).alias("log_offset"),
             F.current_timestamp().alias("broker_time"),
             "payload",
-        ).write.parquet(str(draft))
-        self.receive(draft)
+        )
+        self.deliver(records)

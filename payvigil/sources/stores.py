@@ -24,6 +24,9 @@ class ScoreStore(Protocol):
     def read(self) -> DataFrame:
         """All rows; none if the table is absent."""
 
+    def ended_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The windows that ended in a half-open range, without reading all the others."""
+
     def append(self, scores: DataFrame) -> bool:
         """Add those of some distinct windows whose key is new, and say whether there were any."""
 
@@ -65,7 +68,6 @@ class ScoreTable:
         return self.files.read()
 
     def ended_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The windows that ended in a half-open range, read from its days alone."""
         first, last = start.astimezone(UTC).date(), end.astimezone(UTC).date()
         folders = [f for f in self.files.version().folders if first <= folder_day(f) <= last]
         return self.files.scan(folders).where(ended_between(start, end))

@@ -1,4 +1,4 @@
-"""Streams at the front door: landing, deduplicating and watching the feed, and catching latecomers."""
+"""Streams at the front door: landing, deduplication, feed health and late payments."""
 
 from __future__ import annotations
 

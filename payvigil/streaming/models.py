@@ -12,7 +12,7 @@ from payvigil.functions.signals import logistic
 from payvigil.functions.values import sum_or_zero
 from payvigil.learning.classifier import LABEL, Coefficients, FraudModel, count_examples
 from payvigil.learning.features import TRAITS, with_traits
-from payvigil.operators.messages import accepted, decode_for_split, rejected
+from payvigil.operators.messages import accepted, decode, rejected, slim
 from payvigil.session import cached
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch, ParquetTable
@@ -43,7 +43,7 @@ def start_model_scoring(
         rejects.append(rejected(decoded), batch)
         scored.append(model.score(accepted(decoded)), batch)
 
-    return for_each_batch(decode_for_split(messages, *_FIELDS), score_batch, checkpoint, interval)
+    return for_each_batch(slim(decode(messages), *_FIELDS), score_batch, checkpoint, interval)
 
 
 class RefreshingScorer:
@@ -89,7 +89,7 @@ class RefreshingScorer:
                 scored.append(payments.withColumns(verdict), batch)
                 self._learn(payments, batch)
 
-        return for_each_batch(decode_for_split(messages, *_FIELDS), process, checkpoint, interval)
+        return for_each_batch(slim(decode(messages), *_FIELDS), process, checkpoint, interval)
 
     def _learn(self, payments: DataFrame, batch: Batch) -> None:
         base = self.examples.version()

@@ -6,10 +6,12 @@ final, while a profile counts every payment whenever it comes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from payvigil.operators.messages import accepted, decode, decode_for_split, rejected
+from payvigil.operators.messages import accepted, decode, reject_future, rejected, slim
 from payvigil.operators.profiles import build_profiles
 from payvigil.operators.scoring import score_windows
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
@@ -20,86 +22,60 @@ from payvigil.streaming.runner import for_each_batch, run_together
 from payvigil.streaming.windows import closed_windows
 
 
-def run_monitor(
-    messages: DataFrame,
-    scores: ScoreStore,
-    profiles: ProfileStore,
-    rejects: ParquetTable,
-    checkpoints: str | SharedPath,
-    rules: RiskRules = DEFAULT_RULES,
-    windowing: Windowing = DEFAULT_WINDOWING,
-    interval: str | None = None,
-) -> None:
-    """Score a message stream and keep the profiles current, until both end or either fails."""
-    run_together(
-        lambda: start_scoring(
-            messages, scores, profiles, f"{checkpoints}/scoring", rules, windowing, interval
-        ),
-        lambda: start_profile_upkeep(
-            messages, profiles, rejects, f"{checkpoints}/profiles", interval
-        ),
-    )
-
-
-def run_scoring(
-    messages: DataFrame,
-    scores: ScoreStore,
-    profiles: ProfileStore,
-    rejects: ParquetTable,
-    checkpoints: str | SharedPath,
-    rules: RiskRules = DEFAULT_RULES,
-    windowing: Windowing = DEFAULT_WINDOWING,
-    interval: str | None = None,
-) -> None:
-    """Like :func:`run_monitor`, but against profiles that some other job maintains."""
-    run_together(
-        lambda: start_scoring(
-            messages, scores, profiles, f"{checkpoints}/scoring", rules, windowing, interval
-        ),
-        lambda: start_quarantine(messages, rejects, f"{checkpoints}/quarantine", interval),
-    )
-
-
-def start_scoring(
-    messages: DataFrame,
-    scores: ScoreStore,
-    profiles: ProfileStore,
-    checkpoint: str | SharedPath,
-    rules: RiskRules = DEFAULT_RULES,
-    windowing: Windowing = DEFAULT_WINDOWING,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append each window, once closed, with its score against the profiles of that moment."""
-
-    def score_batch(windows: DataFrame, _: Batch) -> None:
-        scores.append(score_windows(windows, profiles.read(users=windows), rules))
-
-    windows = closed_windows(accepted(decode(messages)), windowing)
-    return for_each_batch(windows, score_batch, checkpoint, interval)
-
-
-def start_profile_upkeep(
-    messages: DataFrame,
-    profiles: ProfileStore,
-    rejects: ParquetTable,
-    checkpoint: str | SharedPath,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Merge each batch's own totals into the profiles, and set its unusable messages aside."""
-
-    def merge_batch(decoded: DataFrame, batch: Batch) -> None:
-        rejects.append(rejected(decoded), batch)
-        profiles.merge(build_profiles(accepted(decoded)), batch)
-
-    needed = decode_for_split(messages, "user_id", "amount", "country")
-    return for_each_batch(needed, merge_batch, checkpoint, interval)
-
-
-def start_quarantine(
-    messages: DataFrame,
-    rejects: ParquetTable,
-    checkpoint: str | SharedPath,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Set a stream's unusable messages aside."""
-    return for_each_batch(rejected(decode(messages)), rejects.append, checkpoint, interval)
+@dataclass(frozen=True)
+class Monitor:
+    """Where results and progress are kept, and how payments are scored.
+
+    With a trigger ``interval`` such as ``"10 seconds"`` a run lasts until it fails or is stopped.
+    Without one it ends when the stream is drained. Either way the next run resumes from
+    ``checkpoints``, and every unusable message goes to ``rejects`` once.
+    """
+
+    scores: ScoreStore
+    profiles: ProfileStore
+    rejects: ParquetTable
+    checkpoints: str | SharedPath
+    rules: RiskRules = DEFAULT_RULES
+    windowing: Windowing = DEFAULT_WINDOWING
+    interval: str | None = None
+
+    def run(self, messages: DataFrame) -> None:
+        """Score a message stream and keep the profiles current. Fails if either stream does."""
+        decoded = self._decode(messages)
+        run_together(lambda: self._start_scoring(decoded), lambda: self._start_upkeep(decoded))
+
+    def run_scoring(self, messages: DataFrame) -> None:
+        """Only score the stream, against profiles that some other job maintains."""
+        decoded = self._decode(messages)
+        run_together(lambda: self._start_scoring(decoded), lambda: self._start_quarantine(decoded))
+
+    def run_profile_upkeep(self, messages: DataFrame) -> None:
+        """Only keep the profiles current."""
+        run_together(lambda: self._start_upkeep(self._decode(messages)))
+
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        return reject_future(decode(messages), self.windowing.max_lead_seconds)
+
+    def _start_scoring(self, decoded: DataFrame) -> StreamingQuery:
+        """Append each window, once closed, with its score against the profiles of that moment."""
+
+        def score_batch(windows: DataFrame, _: Batch) -> None:
+            profiles = self.profiles.read(users=windows)
+            self.scores.append(score_windows(windows, profiles, self.rules))
+
+        closed = closed_windows(accepted(decoded), self.windowing)
+        return for_each_batch(closed, score_batch, f"{self.checkpoints}/scoring", self.interval)
+
+    def _start_upkeep(self, decoded: DataFrame) -> StreamingQuery:
+        """Merge each batch's own totals into the profiles, and set its unusable messages aside."""
+
+        def merge_batch(rows: DataFrame, batch: Batch) -> None:
+            self.rejects.append(rejected(rows), batch)
+            self.profiles.merge(build_profiles(accepted(rows)), batch)
+
+        needed = slim(decoded, "user_id", "amount", "country")
+        return for_each_batch(needed, merge_batch, f"{self.checkpoints}/profiles", self.interval)
+
+    def _start_quarantine(self, decoded: DataFrame) -> StreamingQuery:
+        checkpoint = f"{self.checkpoints}/quarantine"
+        return for_each_batch(rejected(decoded), self.rejects.append, checkpoint, self.interval)

@@ -46,8 +46,9 @@ def even_deliveries(rows: DataFrame, time: str, inbox: Inbox, count: int) -> Rep
     """Deliver a table in ``count`` equal spans of a time column."""
     micros = F.unix_micros(time)
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    lot = F.lit(0) if first is None else F.width_bucket(micros, F.lit(first), F.lit(last + 1), count)
-    return Replay(rows, lot, inbox)
+    if first is None:
+        return Replay(rows, F.lit(0), inbox)
+    return Replay(rows, F.width_bucket(micros, F.lit(first), F.lit(last + 1), count), inbox)
 
 
 class PlannedCrash(Exception):

@@ -61,7 +61,8 @@ def _sometimes(random: Random, usual: object, odd: Sequence, share: float = 0.04
 
 def _payments(random: Random) -> Iterator[dict]:
     for number in range(900):
-        second = random.choice([DAY, DAY, 2 * DAY, 40_000, 43_600]) + random.randrange(-420, 240, 15)
+        second = random.choice([DAY, DAY, 2 * DAY, 40_000, 43_600])
+        second += random.randrange(-420, 240, 15)
         second += _sometimes(random, 0, [-1e-6, 1e-6, 0.0005, 7.25], 0.3)
         user = random.choice(USERS)
         amount = round(random.uniform(5, 90), 2) * _sometimes(random, 1, [8, 40, 0.01], 0.12)

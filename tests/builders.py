@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from payvigil.operators.joins import BROADCAST_SETTING
 from payvigil.schemas import MESSAGE_SCHEMA, PROFILES, RECEIVED_PAYMENT_SCHEMA, SCORES
 
 START = datetime(2025, 3, 5, tzinfo=UTC)
 
+# Settings under which small tables are joined the way large ones would be.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "0"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -47,6 +52,10 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns), strict=True))
 
 
+def files_under(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
 def payment(user: int | None, second: float, amount: float | None = 10.0, **changes) -> dict:
     return {
         "transaction_id": f"t-{user}-{second}",
