@@ -53,4 +53,5 @@ def day_start(day: Column | str) -> Column:
 
 def wall_clock_as_utc(time: Column) -> Column:
     """The instant meant by a zone-less timestamp that shows UTC."""
-    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp_ltz")
+    since_1970 = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_1970.cast("decimal(18, 6)"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from payvigil.functions.values import clamp
 from payvigil.operators.activity import activity_windows, with_window_start
 from payvigil.operators.behaviour import user_habits, with_habits
-from payvigil.operators.joins import lookup
+from payvigil.operators.joins import balanced_lookup
 from payvigil.schemas import WINDOW_KEY
+from payvigil.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,11 @@ def with_traits(payments: DataFrame, habits: DataFrame, sees_minute: bool = Fals
     With ``sees_minute``, ``pace`` counts the payer's other payments of the same minute. Without,
     it is constant, and a payment's traits depend on nothing but itself and the habits.
     """
-    rows, pace = with_habits(payments, habits), F.lit(1.0)
+    pace = F.lit(1.0)
     if sees_minute:
-        counts = activity_windows(payments).select(*WINDOW_KEY, "tx_count")
-        rows, pace = lookup(with_window_start(rows), counts, WINDOW_KEY), pace_ratio()
+        payments, pace = _with_minute_count(payments), pace_ratio()
     measures = {"log_ratio": log_amount_ratio(), "log_amount": F.ln("amount"), "pace": pace}
-    return rows.withColumns(
+    return with_habits(payments, habits).withColumns(
         {
             **{name: scale.level(measures[name]) for name, scale in _SCALES.items()},
             "is_refund": F.col("amount") <= 0,
@@ -73,6 +73,13 @@ def with_traits(payments: DataFrame, habits: DataFrame, sees_minute: bool = Fals
     )
 
 
+def _with_minute_count(payments: DataFrame) -> DataFrame:
+    # Most payments are alone in their minute, so only the other minutes are looked up.
+    busy = activity_windows(payments).where(F.col("tx_count") > 1).select(*WINDOW_KEY, "tx_count")
+    rows = balanced_lookup(with_window_start(payments), materialize(busy), WINDOW_KEY, "tx_count")
+    return rows.fillna(1, ["tx_count"])
+
+
 def feature_expressions() -> dict[str, str]:
     """The SQL, by name, of features from 0 to 1 of the traits: flags, and ramps between knots."""
     features = {name: f"double({name})" for name in _FLAGS}

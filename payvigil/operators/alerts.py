@@ -70,18 +70,23 @@ def payments_behind_alerts(
     payments is ranked by many tasks rather than sorted by one.
     """
     alerts, is_crowded = _alert_windows(payments, rules), F.col("tx_count") > crowd
-    rank = F.rank().over(Window.partitionBy(WINDOW_KEY).orderBy(F.desc("amount")))
-    ranked = _joined_with(payments, alerts.where(~is_crowded), "inner").withColumn(
-        "amount_rank", rank.cast("bigint")
-    )
-    if not alerts.where(is_crowded).isEmpty():
-        crowded = _joined_with(payments, alerts.where(is_crowded), "inner")
-        ranked = ranked.unionByName(_rank_in_bands(materialize(crowded)))
+    flagged = _joined_with(payments, alerts, "inner")
+    if alerts.where(is_crowded).isEmpty():
+        ranked = _rank_by_sorting(flagged)
+    else:
+        flagged = materialize(flagged)
+        ordinary, crowded = flagged.where(~is_crowded), flagged.where(is_crowded)
+        ranked = _rank_by_sorting(ordinary).unionByName(_rank_in_bands(crowded))
     return ranked.select(
         *payments.columns, "window_start", "tx_count", "fraud_probability", "amount_rank"
     )
 
 
+def _rank_by_sorting(payments: DataFrame) -> DataFrame:
+    largest_first = Window.partitionBy(WINDOW_KEY).orderBy(F.desc("amount"))
+    return payments.withColumn("amount_rank", F.rank().over(largest_first).cast("bigint"))
+
+
 def _rank_in_bands(payments: DataFrame) -> DataFrame:
     keys = [*WINDOW_KEY, "amount"]
     ranks = accumulate_before(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.functions.signals import is_alert
+from payvigil.operators.joins import lookup
 from payvigil.schemas import WINDOW_KEY
 
 
@@ -35,10 +36,15 @@ def riskiest(scores: DataFrame, count: int) -> DataFrame:
 
 
 def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The scores or profiles of the listed users, once however often a user is listed."""
+    """The listed users' part of a table with few rows per user, such as the profiles."""
     return rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
 
 
+def history_of(scores: DataFrame, users: DataFrame) -> DataFrame:
+    """Every score of the listed users, once however often they are listed or however busy."""
+    return lookup(scores, users.select("user_id").distinct(), ["user_id"], "left_semi")
+
+
 def first_listings(watched: DataFrame) -> DataFrame:
     """Each user of a hand-kept watch list once, with ``first_listed_at``."""
     return (

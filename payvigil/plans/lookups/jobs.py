@@ -43,7 +43,7 @@ def profiles_updated_since(
 
 def user_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every score of the users on the watch list."""
-    return lookups.of_users(
+    return lookups.history_of(
         read_table(spark, data_dir, "stored_scores"), read_table(spark, data_dir, "watched_users")
     )
 

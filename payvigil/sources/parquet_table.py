@@ -16,7 +16,7 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -134,7 +134,7 @@ class ParquetTable:
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The partitions to which some rows belong."""
-        return {day for (day,) in rows.select(utc_day(self._day_of)).distinct().collect()}
+        return {day for (day,) in rows.select(self._day()).distinct().collect()}
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some published or staged folders."""
@@ -153,7 +153,7 @@ class ParquetTable:
                 rows.write.parquet(str(target))
                 folders = [name]
             else:
-                rows = rows.withColumn("day", utc_day(self._day_of))
+                rows = rows.withColumn("day", self._day())
                 if session.conf.get("spark.sql.adaptive.enabled") == "true":
                     # Small days are gathered into one file each, and large ones split.
                     rows = rows.hint("rebalance", "day")
@@ -189,6 +189,11 @@ class ParquetTable:
                 (self._root / name).remove()
                 del self._replaced_at[name]
 
+    def _day(self) -> Column:
+        # A sender can date a payment beyond the years that Python's dates cover.
+        first, last = (F.lit(str(day)).cast("date") for day in (date.min, date.max))
+        return F.least(F.greatest(utc_day(self._day_of), first), last)
+
 
 def _version_file(version: Version) -> str:
     return f"versions/{version.number:012d}.json"

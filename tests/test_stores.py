@@ -140,6 +140,14 @@ def test_compaction_gathers_each_day_and_a_range_reads_only_its_days(spark, tmp_
     assert len(store.ended_between(at(0), at(DAY)).inputFiles()) == 1
 
 
+def test_windows_beyond_the_calendar_do_not_break_look_ups(spark, tmp_path):
+    store, end = ScoreTable(spark, str(tmp_path)), F.col("window_end")
+    extremes = F.explode(F.array(end, *(F.timestamp_seconds(F.lit(s)) for s in (-1e11, 1e12))))
+    store.replace(scores(spark, score(1, 0)).withColumn("window_end", extremes))
+    assert len(store.files.days_of(store.read())) == 3
+    assert store.ended_between(at(0), at(DAY)).count() == 1
+
+
 def test_a_replaced_database_table_keeps_its_key_and_required_columns(spark, database):
     DatabaseProfiles(database).replace(profiles(spark, profile(1, 1, 1.0)))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
