@@ -14,6 +14,8 @@ from payvigil.operators.ordered import neighbours
 from payvigil.schemas import SCORES, WINDOW_KEY, TableSpec
 from payvigil.settings import DEFAULT_RULES, RiskRules
 
+VETTED_SCHEMA = f"stage_id bigint, {SCORES.schema}, outcome string"
+
 
 def count_violations(
     rows: DataFrame, spec: TableSpec, key: Sequence[str] | None = None

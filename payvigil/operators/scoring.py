@@ -170,12 +170,12 @@ def with_poisson_score(scores: DataFrame, rules: RiskRules = DEFAULT_RULES) -> D
     )
 
 
-def reweigh(scores: DataFrame, rules: RiskRules, chosen: Column) -> DataFrame:
-    """Recompute score and level of the chosen rows from their stored signals, if finite."""
-    chosen = chosen & is_finite(*SIGNAL_COLUMNS)
-    probability, level = F.col("fraud_probability"), F.col("risk_level")
-    return scores.withColumn(
-        "fraud_probability", F.when(chosen, signals.fraud_probability(rules)).otherwise(probability)
-    ).withColumn(
-        "risk_level", F.when(chosen, signals.risk_level(probability, rules)).otherwise(level)
-    )
+def reweigh(scores: DataFrame, rules: RiskRules) -> DataFrame:
+    """Recompute score and level from the stored signals, wherever those are finite."""
+
+    def recompute(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        is_sound = is_finite(*SIGNAL_COLUMNS)
+        return rows.withColumn(name, F.when(is_sound, value).otherwise(F.col(name)))
+
+    rescored = recompute(scores, "fraud_probability", signals.fraud_probability(rules))
+    return recompute(rescored, "risk_level", signals.risk_level(F.col("fraud_probability"), rules))

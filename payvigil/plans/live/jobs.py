@@ -22,10 +22,6 @@ from payvigil.streaming.monitor import Monitor
 from payvigil.streaming.replay import CrashDrill, Replay, even_deliveries
 from payvigil.streaming.runner import for_each_batch, read_output
 
-# When the landing job is first started, and when it is stopped for a while.
-FIRST_START = datetime(2025, 3, 8, tzinfo=UTC)
-FIRST_STOP = datetime(2025, 3, 10, tzinfo=UTC)
-
 
 def stream_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run scoring and profile upkeep side by side, and return the scores with final totals."""
@@ -79,21 +75,23 @@ def restart_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.profiles.read()
 
 
-def stream_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_from_latest(
+    spark: SparkSession,
+    data_dir: str,
+    started_at: datetime = datetime(2025, 3, 8, tzinfo=UTC),
+    stopped_at: datetime = datetime(2025, 3, 10, tzinfo=UTC),
+) -> DataFrame:
     """Land messages from the log's end on the first start, and miss none during a later stop."""
     bench = Workbench(spark, data_dir, "landing")
     log, time = FolderLog(spark, bench.folder / "log"), F.col("broker_time")
-    lot = F.when(time < FIRST_START, 0).when(time < FIRST_STOP, 1).otherwise(2)
-    replay = Replay(bench.read("payment_messages"), lot, log)
-
-    def land(run_number: int) -> None:
-        intake.start_landing(
-            log, "latest", bench.output, bench.checkpoint, run_number
-        ).awaitTermination()
-
-    for lot_number, run_number in ((0, 1), (1, 1), (2, 2)):
-        replay.deliver(lot_number)
-        land(run_number)
+    before_start, while_running, while_stopped = range(3)
+    lot = F.when(time < started_at, before_start).when(time < stopped_at, while_running)
+    replay = Replay(bench.read("payment_messages"), lot.otherwise(while_stopped), log)
+
+    for arriving, run_number in ((before_start, 1), (while_running, 1), (while_stopped, 2)):
+        replay.deliver(arriving)
+        landing = intake.start_landing(log, "latest", bench.output, bench.checkpoint, run_number)
+        landing.awaitTermination()
     return (
         read_output(spark, bench.output, f"{MESSAGE_SCHEMA}, run_number int")
         .withColumn("payload", F.length("payload").cast("bigint"))

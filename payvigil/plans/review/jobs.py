@@ -46,13 +46,12 @@ def hourly_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.by_hour(read_table(spark, data_dir, "stored_scores"))
 
 
-def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's 20 riskiest users who were not being watched yet."""
-    return alerts.review_queue(
-        read_table(spark, data_dir, "stored_scores"), read_table(spark, data_dir, "watched_users")
-    )
+def daily_review_queue(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+    """List each day's riskiest users who were not being watched yet."""
+    scores = read_table(spark, data_dir, "stored_scores")
+    return alerts.review_queue(scores, read_table(spark, data_dir, "watched_users"), size)
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 50 windows from each risk level, by a rule that an auditor can repeat."""
-    return alerts.sample_by_level(read_table(spark, data_dir, "stored_scores"))
+def review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 42) -> DataFrame:
+    """Draw equally many windows from each risk level, by a rule that an auditor can repeat."""
+    return alerts.sample_by_level(read_table(spark, data_dir, "stored_scores"), size, seed)

@@ -14,6 +14,7 @@ from payvigil.schemas import PROFILES, SCORES, TableSpec
 from payvigil.session import cached
 from payvigil.sources.database import Database, DatabaseTable
 from payvigil.sources.parquet_table import Batch
+from payvigil.sources.stores import Change
 
 _SKETCHES = TableSpec("sketches", {"user_id": "bigint", SKETCH: "string"}, key=["user_id"])
 _PROGRESS = TableSpec("progress", {"stream_id": "string", "batch_id": "bigint"}, key=["stream_id"])
@@ -38,6 +39,13 @@ class DatabaseScores:
         with self._table.staged(scores) as stage:
             return self._database.execute(*self._table.insert_new_sql(stage)) > 0
 
+    def upsert(self, scores: DataFrame) -> None:
+        with self._table.staged(scores) as stage:
+            self._database.execute(*self._table.upsert_sql(stage))
+
+    def rewrite(self, start: datetime, end: datetime, change: Change) -> None:
+        self.upsert(change(self.ended_between(start, end)))
+
     def replace(self, scores: DataFrame) -> None:
         with self._table.staged(scores) as stage:
             self._database.execute(*self._table.replace_sql(stage))

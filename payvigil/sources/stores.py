@@ -17,6 +17,9 @@ from payvigil.schemas import PROFILES, SCORES
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch, ParquetTable, Version, folder_day
 
+# Gives stored windows other values, and keeps their keys.
+Change = Callable[[DataFrame], DataFrame]
+
 
 class ScoreStore(Protocol):
     """Scored windows, one per user and window start."""
@@ -30,6 +33,12 @@ class ScoreStore(Protocol):
     def append(self, scores: DataFrame) -> bool:
         """Add those of some distinct windows whose key is new, and say whether there were any."""
 
+    def upsert(self, scores: DataFrame) -> None:
+        """Update or insert some distinct windows by key, in one step."""
+
+    def rewrite(self, start: datetime, end: datetime, change: Change) -> None:
+        """Pass the windows that ended in a half-open range through ``change``, in one step."""
+
     def replace(self, scores: DataFrame) -> None:
         """Replace the whole content in one step."""
 
@@ -59,7 +68,10 @@ def reject_table(spark: SparkSession, path: str | SharedPath) -> ParquetTable:
 
 
 class ScoreTable:
-    """A :class:`ScoreStore` in Parquet, partitioned by the day on which a window ends."""
+    """A :class:`ScoreStore` in Parquet, partitioned by the day on which a window ends.
+
+    A look-up reads, and a repair rewrites, only the days that it concerns.
+    """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath) -> None:
         self.files = ParquetTable(spark, path, SCORES.schema, day_of="window_end")
@@ -68,8 +80,7 @@ class ScoreTable:
         return self.files.read()
 
     def ended_between(self, start: datetime, end: datetime) -> DataFrame:
-        first, last = start.astimezone(UTC).date(), end.astimezone(UTC).date()
-        folders = [f for f in self.files.version().folders if first <= folder_day(f) <= last]
+        folders = _folders_between(self.files.version(), start, end)
         return self.files.scan(folders).where(ended_between(start, end))
 
     def append(self, scores: DataFrame) -> bool:
@@ -93,20 +104,18 @@ class ScoreTable:
         self._swap(base, base.folders, scores)
 
     def upsert(self, scores: DataFrame) -> None:
-        """Update or insert distinct windows by key, rewriting only the days that they end on."""
-        self.rewrite_days(
-            scores,
-            lambda stored: stored.join(scores, SCORES.key, "left_anti").unionByName(
-                scores.select(SCORES.columns)
-            ),
-        )
-
-    def rewrite_days(self, windows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows of each day on which one of ``windows`` ends through ``change``."""
-        base, days = self.files.version(), self.files.days_of(windows)
+        base, days = self.files.version(), self.files.days_of(scores)
         if days:
             touched = base.folders_of(days)
-            self._swap(base, touched, change(self.files.scan(touched)))
+            others = self.files.scan(touched).join(scores, SCORES.key, "left_anti")
+            self._swap(base, touched, others.unionByName(scores.select(SCORES.columns)))
+
+    def rewrite(self, start: datetime, end: datetime, change: Change) -> None:
+        base, in_range = self.files.version(), ended_between(start, end)
+        if touched := _folders_between(base, start, end):
+            stored = self.files.scan(touched)
+            changed = change(stored.where(in_range))
+            self._swap(base, touched, stored.where(~in_range).unionByName(changed))
 
     def reset(self) -> None:
         base = self.files.version()
@@ -128,6 +137,11 @@ class ScoreTable:
         return self.files.scan(folders).agg(F.min(start), F.max(start)).first()
 
 
+def _folders_between(version: Version, start: datetime, end: datetime) -> list[str]:
+    first, last = start.astimezone(UTC).date(), (end.astimezone(UTC) - datetime.resolution).date()
+    return [folder for folder in version.folders if first <= folder_day(folder) <= last]
+
+
 class ProfileTable:
     """A :class:`ProfileStore` in Parquet.
 

@@ -7,6 +7,7 @@ Without one, a query processes all that is available and then stops.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ _ONE_MACHINE_DEFAULTS = {
 }
 _POLL_SECONDS = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 def to_parquet(
     rows: DataFrame,
@@ -78,8 +81,9 @@ def for_each_batch(
     def on_batch(batch: DataFrame, number: int) -> None:
         # Stateful queries switch adaptive execution off, but the work on a batch has no state.
         with cached(batch), conf_set(batch.sparkSession, batch_conf):
-            if batch.count():
+            if size := batch.count():
                 handle(batch, Batch(json.loads(metadata.read_text())["id"], number))
+                _log.info("batch %d of %s is done: %d rows", number, checkpoint, size)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
     return _start(rows.sparkSession, writer, checkpoint, interval)

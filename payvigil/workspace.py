@@ -6,6 +6,7 @@ sizes for the next step.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from payvigil.session import runs_on_one_machine
 from payvigil.sources.files import SharedPath
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``; on a single machine, a new one if unset."""
@@ -29,12 +32,14 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 def job_folder(spark: SparkSession, job: str) -> SharedPath:
     """A new folder for the tables and stream checkpoints of one run of a job."""
-    return shared_folder(spark) / "payvigil" / f"{job}-{uuid4().hex}"
+    folder = _new_folder(spark, job)
+    _log.info("the %s tables of this run are in %s", job, folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder that is removed when the application ends."""
-    folder = job_folder(spark, "scratch")
+    folder = _new_folder(spark, "scratch")
     folder.create_temporary()
     return folder
 
@@ -59,6 +64,10 @@ class LoopState:
         return state
 
 
+def _new_folder(spark: SparkSession, prefix: str) -> SharedPath:
+    return shared_folder(spark) / "payvigil" / f"{prefix}-{uuid4().hex}"
+
+
 def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
