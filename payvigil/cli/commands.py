@@ -27,6 +27,7 @@ from payvigil.operators.lookups import at_levels, riskiest
 from payvigil.operators.messages import encode
 from payvigil.plans.registry import all_jobs
 from payvigil.sources.datasets import read_table, write_table
+from payvigil.sources.files import write_parquet
 from payvigil.sources.parquet_table import ParquetTable
 from payvigil.sources.stores import ScoreTable
 from payvigil.streaming.monitor import Monitor
@@ -122,7 +123,7 @@ def jobs(_: Options) -> None:
 
 def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
-        result.write.parquet(options.output)
+        write_parquet(result, options.output)
     else:
         result.show(truncate=40)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payvigil.sources.files import write_parquet
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
@@ -12,7 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add a table to a data folder. One that is there already is never replaced."""
-    rows.write.parquet(f"{data_dir}/{name}.parquet")
+    write_parquet(rows, f"{data_dir}/{name}.parquet")
 
 
 def stream_table(

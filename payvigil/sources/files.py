@@ -5,7 +5,18 @@ from __future__ import annotations
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from payvigil.session import conf_set
+
+# Spark's default encoding of timestamps is larger, and has no statistics to skip files by.
+_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_parquet(rows: DataFrame, path: str | SharedPath, split_by: str | None = None) -> None:
+    """Write rows to a folder that does not exist yet, in sub-folders by a column if given."""
+    with conf_set(rows.sparkSession, _WRITE_CONF):
+        rows.write.parquet(str(path), partitionBy=split_by)
 
 
 class SharedPath:

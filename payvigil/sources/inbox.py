@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payvigil.sources.files import SharedPath
+from payvigil.sources.files import SharedPath, write_parquet
 
 _PREFIX = "delivery-"
 
@@ -32,7 +32,7 @@ class Inbox:
     def deliver(self, rows: DataFrame) -> None:
         """Write rows as the next delivery."""
         draft = self.folder.draft()
-        rows.write.parquet(str(draft))
+        write_parquet(rows, draft)
         self.receive(draft)
 
     def read(self) -> DataFrame:

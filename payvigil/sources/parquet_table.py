@@ -21,11 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payvigil.functions.clock import utc_day
-from payvigil.session import conf_set, empty_table
-from payvigil.sources.files import SharedPath
-
-# Spark's default encoding of timestamps has no statistics by which a scan could skip files.
-_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+from payvigil.session import empty_table
+from payvigil.sources.files import SharedPath, write_parquet
 
 
 @dataclass(frozen=True)
@@ -146,19 +143,18 @@ class ParquetTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no reader sees until they are published."""
         name = f"data/{uuid4().hex}"
-        session, target = rows.sparkSession, self._root / name
+        target = self._root / name
         rows = rows.select(self.schema.names).to(self.schema.toNullable())
-        with conf_set(session, _WRITE_CONF):
-            if self._day_of is None:
-                rows.write.parquet(str(target))
-                folders = [name]
-            else:
-                rows = rows.withColumn("day", self._day())
-                if session.conf.get("spark.sql.adaptive.enabled") == "true":
-                    # Small days are gathered into one file each, and large ones split.
-                    rows = rows.hint("rebalance", "day")
-                rows.write.partitionBy("day").parquet(str(target))
-                folders = [f"{name}/{day}" for day in target.names()]
+        if self._day_of is None:
+            write_parquet(rows, target)
+            folders = [name]
+        else:
+            rows = rows.withColumn("day", self._day())
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+                # Small days are gathered into one file each, and large ones split.
+                rows = rows.hint("rebalance", "day")
+            write_parquet(rows, target, split_by="day")
+            folders = [f"{name}/{day}" for day in target.names()]
         self._written.update(folders)
         return folders
 

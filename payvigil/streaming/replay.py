@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import utc_day
+from payvigil.sources.files import write_parquet
 from payvigil.sources.inbox import Inbox
 from payvigil.sources.parquet_table import Batch
 from payvigil.sources.stores import ProfileStore, ScoreStore
@@ -21,7 +22,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, lot: Column, inbox: Inbox) -> None:
         self._inbox, self._waiting = inbox, inbox.folder.draft()
-        rows.withColumn("lot", lot).write.partitionBy("lot").parquet(str(self._waiting))
+        write_parquet(rows.withColumn("lot", lot), self._waiting, split_by="lot")
         self.lots = sorted(int(name.removeprefix("lot=")) for name in self._waiting.names())
 
     def deliver(self, lot: int) -> None:

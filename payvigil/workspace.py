@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.session import runs_on_one_machine
-from payvigil.sources.files import SharedPath
+from payvigil.sources.files import SharedPath, write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -69,5 +69,5 @@ def _new_folder(spark: SparkSession, prefix: str) -> SharedPath:
 
 
 def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.parquet(str(folder))
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
