@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from payvigil.functions.values import clamp
 from payvigil.operators.activity import activity_windows, with_window_start
-from payvigil.operators.behaviour import user_habits, with_habits
+from payvigil.operators.behaviour import favourites, with_habits
 from payvigil.operators.joins import balanced_lookup
 from payvigil.schemas import WINDOW_KEY
 from payvigil.workspace import materialize
@@ -39,14 +39,30 @@ TRAITS = [*_SCALES, *_FLAGS]
 
 
 def model_habits(payments: DataFrame) -> DataFrame:
-    """Each user's habits and ``usual_pace``: their mean number of payments in an active minute."""
-    pace = activity_windows(payments).groupBy("user_id").agg(F.avg("tx_count").alias("usual_pace"))
-    return user_habits(payments).join(pace, "user_id")
+    """Each user's favourite country and device, ``typical_amount`` and ``usual_pace``.
+
+    The pace is the mean number of payments in an active minute. The typical amount is the
+    geometric mean of the positive ones: a few outliers barely move it, and it needs no sorting.
+    """
+    logs = [F.sum(F.ln("amount")).alias("log_sum"), F.count(F.ln("amount")).alias("log_count")]
+    spending = (
+        activity_windows(payments, extra=logs)
+        .groupBy("user_id")
+        .agg(
+            F.exp(F.try_divide(F.sum("log_sum"), F.sum("log_count"))).alias("typical_amount"),
+            F.avg("tx_count").alias("usual_pace"),
+        )
+    )
+    return favourites(payments).join(spending, "user_id")
 
 
 def log_amount_ratio() -> Column:
-    """The logarithm of an amount over the payer's typical one; 0 unless both are positive."""
-    return F.coalesce(F.ln("amount") - F.ln("typical_amount"), F.lit(0.0))
+    """The logarithm of an amount over the payer's typical one; 0 unless both are positive.
+
+    It is rounded, so that the order in which amounts were added up cannot tip it over a border.
+    """
+    ratio = F.coalesce(F.ln("amount") - F.ln("typical_amount"), F.lit(0.0))
+    return F.rint(ratio * 1e4) / 1e4
 
 
 def pace_ratio() -> Column:
@@ -68,7 +84,7 @@ def with_traits(payments: DataFrame, habits: DataFrame, sees_minute: bool = Fals
         {
             **{name: scale.level(measures[name]) for name, scale in _SCALES.items()},
             "is_refund": F.col("amount") <= 0,
-            "is_stranger": F.isnull("typical_amount"),
+            "is_stranger": F.isnull("usual_pace"),
         }
     )
 

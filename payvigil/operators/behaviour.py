@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +45,17 @@ def rolling_bursts(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Dat
 
 
 def user_habits(payments: DataFrame) -> DataFrame:
-    """Per user: ``payment_count``, ``home_country``, ``usual_device`` and ``typical_amount``."""
-    favourites = _most_frequent(payments, {"home_country": "country", "usual_device": "device"})
+    """Each user's :func:`favourites` and ``typical_amount``, the exact median."""
     medians = lower_median(payments, "user_id", "amount").toDF("user_id", "typical_amount")
-    return favourites.join(medians, "user_id")
+    return favourites(payments).join(medians, "user_id")
+
 
+def favourites(payments: DataFrame) -> DataFrame:
+    """Each user's ``payment_count``, ``home_country`` and ``usual_device``.
 
-def _most_frequent(payments: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Each user's number of payments and commonest known codes, the smallest one on a tie."""
+    These are the commonest known codes, the smallest one on a tie.
+    """
+    columns = {"home_country": "country", "usual_device": "device"}
     codes = F.posexplode(F.array(*map(clean_code, columns.values()))).alias("position", "code")
     counts = payments.select("user_id", codes).groupBy("user_id", "position", "code").count()
 

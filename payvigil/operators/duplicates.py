@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,31 +11,24 @@ from payvigil.functions.signals import is_alert
 from payvigil.operators.scoring import score_payments
 from payvigil.schemas import WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, RiskRules
+from payvigil.workspace import materialize
 
 # What a payment says, in the order in which ties between simultaneous arrivals are broken.
-_CONTENT = [
-    "user_id",
-    "event_time",
-    "amount",
-    "currency",
-    "country",
-    "device",
-    "merchant",
-    "is_fraud_simulated",
-]
+_SCORED = ("user_id", "event_time", "amount")
+_CONTENT = (*_SCORED, "currency", "country", "device", "merchant", "is_fraud_simulated")
 
 
-def first_arrivals(payments: DataFrame) -> DataFrame:
+def first_arrivals(payments: DataFrame, fields: Sequence[str] = _CONTENT) -> DataFrame:
     """The first arrival of each transaction, its number of ``copies``, and if they conflict.
 
     Payments without an id cannot be matched and are all kept. The choice is a minimum, which each
     task takes over its own rows first, so a flood of copies never meets in one place.
     """
     nulls_last = [
-        part for name in _CONTENT for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
+        part for name in fields for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
     ]
-    content, has_id = F.struct(*_CONTENT), F.col("transaction_id").isNotNull()
-    kept = [*_CONTENT, "received_at"]
+    content, has_id = F.struct(*fields), F.col("transaction_id").isNotNull()
+    kept = [*fields, "received_at"]
     identified = (
         payments.where(has_id)
         .groupBy("transaction_id")
@@ -50,10 +45,9 @@ def first_arrivals(payments: DataFrame) -> DataFrame:
     return identified.unionByName(anonymous)
 
 
-def redelivery_impact(
-    payments: DataFrame, deduplicated: DataFrame, rules: RiskRules = DEFAULT_RULES
-) -> DataFrame:
-    """The windows whose count or level changes when only ``deduplicated`` is scored."""
+def redelivery_impact(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """The windows whose count or level changes when only first arrivals are scored."""
+    deduplicated = materialize(first_arrivals(payments, _SCORED).select(*_SCORED))
     outcome = [*WINDOW_KEY, "tx_count", "fraud_probability", "risk_level"]
     delivered = score_payments(payments, rules).select(outcome)
     cleaned = (

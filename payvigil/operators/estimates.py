@@ -14,8 +14,8 @@ from payvigil.functions.sketches import location_sketch, user_sketch
 from payvigil.functions.values import is_finite
 from payvigil.operators.summaries import own_period, spread_forward
 
-# The sketches of all scan tasks are merged in this many groups before one task merges the rest.
-_MERGE_GROUPS = 256
+# Every task sends its sketches to one place, so a very large scan is shared among only so many.
+_SKETCHING_TASKS = 4_096
 
 
 def locations_per_user(payments: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def locations_per_user(payments: DataFrame) -> DataFrame:
 
 def active_users(scores: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Users with any window and with an alert, per day and over the trailing days."""
-    user = F.col("user_id")
+    user, scores = F.col("user_id"), scores.coalesce(_SKETCHING_TASKS)
     days = scores.groupBy(period_start("window_start", DAY).alias("day")).agg(
         F.count("*").alias("windows"),
         user_sketch(user).alias("active_users"),
@@ -64,7 +64,8 @@ def quantiles(rows: DataFrame, measures: Sequence[str], per_mille: Sequence[int]
         )
 
     return (
-        rows.agg(F.inline(F.array(*map(summary, measures))))
+        rows.coalesce(_SKETCHING_TASKS)
+        .agg(F.inline(F.array(*map(summary, measures))))
         .select("*", F.posexplode(F.lit(list(per_mille))).alias("position", "per_mille"))
         .withColumn("estimate", F.get("estimates", "position"))
         .select("measure_name", "per_mille", "value_count", "estimate")
@@ -79,23 +80,11 @@ def heavy_users(payments: DataFrame, share: float = 0.002) -> DataFrame:
     """
     cutoff = 0.75 * share
     counters, most = math.ceil(20 / share), math.ceil(2 / share)
-    merged = (
-        payments.where(F.col("user_id").isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("payments"),
-            F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"),
-        )
-        # Ungrouped, a task without rows would hand on a blank sketch, which Spark refuses.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.sum("payments").alias("all_payments"),
-            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        )
-    )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})"))
+    frequent = F.inline(F.expr(f"approx_top_k(user_id, {most}, {counters})"))
     return (
-        merged.select(frequent.alias("user_id", "estimated_payments"), "all_payments")
+        payments.where(F.col("user_id").isNotNull())
+        .coalesce(_SKETCHING_TASKS)
+        .agg(frequent.alias("user_id", "estimated_payments"), F.count("*").alias("all_payments"))
         .withColumn("estimated_share", F.col("estimated_payments") / F.col("all_payments"))
         .where(F.col("estimated_share") > cutoff)
         .select("user_id", "estimated_payments", "estimated_share", "all_payments")

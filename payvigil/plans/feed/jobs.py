@@ -14,7 +14,7 @@ from payvigil.sources.datasets import read_table
 from payvigil.sources.message_log import FolderLog, MessageLog
 from payvigil.sources.parquet_table import ParquetTable
 from payvigil.sources.stores import reject_table
-from payvigil.workspace import job_folder, materialize
+from payvigil.workspace import job_folder
 
 CANDIDATE_DELAYS = (0, 30, 120, 300, 900, 3_600, 86_400)
 
@@ -51,9 +51,7 @@ def dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the windows whose count or level is distorted by redelivered payments."""
-    payments = read_table(spark, data_dir, "payments")
-    kept = materialize(first_arrivals(payments).select("user_id", "event_time", "amount"))
-    return redelivery_impact(payments, kept)
+    return redelivery_impact(read_table(spark, data_dir, "payments"))
 
 
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
