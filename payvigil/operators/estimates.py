@@ -78,6 +78,7 @@ def heavy_users(payments: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch finds them without shuffling a count for every user. With ``n``
     counters it errs by at most 3.5/n of all payments, whatever their order.
     """
+    # The error stays below a fifth of the share, so a cut-off midway between the bounds is safe.
     cutoff = 0.75 * share
     counters, most = math.ceil(20 / share), math.ceil(2 / share)
     frequent = F.inline(F.expr(f"approx_top_k(user_id, {most}, {counters})"))

@@ -114,7 +114,11 @@ def _first_arrivals(payments: DataFrame, slot_seconds: int) -> DataFrame:
 
 
 def _closing_times(arrivals: DataFrame, delays: Sequence[int], seconds: int) -> DataFrame:
-    """Per window and delay: the first arrival of an event time at least that far past its end."""
+    """Per window and delay: the first arrival of an event time at least that far past its end.
+
+    The windows' deadlines and the slots are laid on one timeline, which is walked backwards with a
+    running minimum of the arrivals. A window that no delay ever closes is left out.
+    """
     deadlines = (
         with_window_start(arrivals, seconds)
         .groupBy("window_start")

@@ -1,22 +1,20 @@
-"""Fraud by association: rings of accounts, and risk that spreads through shared merchants."""
+"""Accounts that are connected through the merchants they pay: crowds, rings and common leaks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import MINUTE, period_start
-from payvigil.functions.values import clamp, is_labelled_fraud
+from payvigil.functions.values import is_labelled_fraud
 from payvigil.operators.activity import usable
-from payvigil.operators.joins import fits_broadcast, lookup
-from payvigil.session import cached
-from payvigil.workspace import LoopState, materialize
+from payvigil.operators.components import connected_components
+from payvigil.operators.joins import lookup
+from payvigil.workspace import materialize
 
-# Going a little beyond each step speeds up the slow parts of the error more than it hurts the rest.
-_OVERSHOOT = 1.15
 
-
-def _at_named_merchants(payments: DataFrame) -> DataFrame:
+def at_named_merchants(payments: DataFrame) -> DataFrame:
+    """The payments that say both who paid and who was paid."""
     return payments.where(F.col("user_id").isNotNull() & (F.col("merchant") != ""))
 
 
@@ -26,7 +24,7 @@ def find_crowds(payments: DataFrame, least_users: int = 3, factor: float = 2.5)
     Accounts that act together give themselves away like this before any label exists.
     """
     minutes = materialize(
-        _at_named_merchants(usable(payments))
+        at_named_merchants(usable(payments))
         .groupBy("merchant", period_start("event_time", MINUTE).alias("minute_start"))
         .agg(
             F.count_distinct("user_id").alias("users"),
@@ -47,7 +45,7 @@ def find_rings(payments: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """
     meeting = ["merchant", "period"]
     visits = (
-        _at_named_merchants(payments)
+        at_named_merchants(payments)
         .where(F.col("is_fraud_simulated") & F.col("event_time").isNotNull())
         .select("user_id", "merchant", period_start("event_time", seconds).alias("period"))
         .distinct()
@@ -66,88 +64,24 @@ def find_rings(payments: DataFrame, seconds: int = MINUTE) -> DataFrame:
     )
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """Each ``node`` that is paired with another, and the smallest node of its ``component``.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). Links never grow in number, and even a long chain takes only
-    logarithmically many steps.
-    """
-    high, low, parent = F.col("high"), F.col("low"), F.col("parent")
-
-    def with_parent_of(end: str, links: DataFrame) -> DataFrame:
-        parents = links.groupBy("high").agg(F.min(low)).toDF(end, "parent")
-        return lookup(links, parents, [end])
-
-    ends = pairs.columns
-    links = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links, state = links.where(high != low), LoopState(pairs.sparkSession)
-    while not _are_stars(links):
-        links = with_parent_of("low", links).select(high, F.coalesce(parent, low).alias("low"))
-        links = with_parent_of("high", links).select(
-            F.when(low == parent, high).otherwise(low).alias("high"), parent.alias("low")
-        )
-        links = state.advance(links.distinct())
-    members = links.toDF("node", "component")
-    return members.union(members.select("component", "component").distinct())
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a smaller one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    roles = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return roles.where("is_high = 1 AND links > 1").isEmpty()
-
+def find_leaks(payments: DataFrame) -> DataFrame:
+    """Per merchant: how many of its customers later met their first fraud, against the norm.
 
-def propagate_risk(
-    payments: DataFrame, relative_error: float = 1e-4, absolute_error: float = 1e-9
-) -> DataFrame:
-    """Each user's ``network_risk``: half their own fraud rate, half the risk of their merchants.
-
-    A merchant's risk is in turn the mean network risk behind its payments. Only the merchants'
-    risks are carried from step to step. If these fit in a broadcast, the user-merchant
-    ties stay partitioned by user and are never shuffled again; no user has more ties than there
-    are merchants. Otherwise both joins shuffle, in a form that splits hot keys.
+    Where account details are stolen, the victims have that merchant in common. ``z_score`` says by
+    how many standard deviations its victims exceed those that the overall rate would give.
     """
-    ties = materialize(
-        _at_named_merchants(payments)
-        .groupBy("user_id", "merchant")
-        .agg(F.count("*").alias("payments"), F.count_if(is_labelled_fraud()).alias("fraud"))
+    payments, first_time = usable(payments), F.min("event_time")
+    frauds = payments.where(is_labelled_fraud()).groupBy("user_id").agg(first_time.alias("hit_at"))
+    visits = (
+        at_named_merchants(payments).groupBy("merchant", "user_id").agg(first_time.alias("paid_at"))
     )
-    fits = fits_broadcast(ties.select("merchant").distinct())
-    if fits:
-        ties = ties.repartition("user_id")
-    guess, risk, own_rate = F.col("guess"), F.col("risk"), F.sum("fraud") / F.sum("payments")
-
-    def user_risks(merchants: DataFrame, value: Column) -> DataFrame:
-        paired = lookup(ties, F.broadcast(merchants) if fits else merchants, ["merchant"])
-        return paired.groupBy("user_id").agg(
-            F.sum("payments").alias("payment_count"),
-            own_rate.alias("own_rate"),
-            ((own_rate + _mean_over_payments(value)) / 2).alias("network_risk"),
-        )
-
-    def merchant_risks(users: DataFrame) -> DataFrame:
-        key = ["user_id"]
-        paired = ties.join(users.hint("shuffle_hash"), key) if fits else lookup(ties, users, key)
-        mean = _mean_over_payments(F.col("network_risk"))
-        return paired.groupBy("merchant").agg(mean.alias("risk"))
-
-    # Further plain steps would never raise the changes relative to the risks, and would halve
-    # them absolutely. So thirty times this relative change, plus a trace, bounds the error.
-    unsettled = F.abs(risk - guess) > risk * (relative_error / 32) + absolute_error / 2
-    state = LoopState(payments.sparkSession)
-    with cached(ties):
-        own_rates = ties.groupBy("user_id").agg(own_rate.alias("network_risk"))
-        guesses = state.advance(merchant_risks(own_rates).toDF("merchant", "guess"))
-        while True:
-            step = merchant_risks(user_risks(guesses, guess))
-            merchants = state.advance(step.join(guesses, "merchant"))
-            if merchants.where(unsettled).isEmpty():
-                return user_risks(merchants, clamp(risk, 0.0, 1.0))
-            better = guess + _OVERSHOOT * (risk - guess)
-            guesses = merchants.select("merchant", better.alias("guess"))
-
-
-def _mean_over_payments(value: Column) -> Column:
-    return F.sum(value * F.col("payments")) / F.sum("payments")
+    merchants = materialize(
+        lookup(visits, frauds, ["user_id"])
+        .where("hit_at IS NULL OR paid_at < hit_at")
+        .groupBy("merchant")
+        .agg(F.count("*").alias("customers"), F.count("hit_at").alias("victims"))
+    )
+    rate = merchants.agg(F.sum("victims") / F.sum("customers")).scalar()
+    expected = F.col("customers") * rate
+    z_score = F.try_divide(F.col("victims") - expected, F.sqrt(expected * (1 - rate)))
+    return merchants.withColumns({"expected_victims": expected, "z_score": z_score})

@@ -57,7 +57,11 @@ def trim_baselines(payments: DataFrame, factor: int = 3, depth: int = 256) -> Da
 
 
 def _trim_largest(amounts: DataFrame, factor: int, depth: int) -> DataFrame:
-    """Walk down each user's largest amounts. ``kept_max`` stays null if all of them fall."""
+    """Walk down each user's largest amounts. ``kept_max`` stays null if all of them fall.
+
+    An amount above the current ``limit`` falls in the same cut as the one before. Otherwise a new
+    limit follows from what is left: an amount above it begins the next cut, and any other stays.
+    """
     spent = F.col("cents").cast("decimal(12, 0)") * F.col("count")
     totals = amounts.groupBy("user_id").agg(
         F.sum("count").alias("initial_count"), F.sum(spent).cast(_EXACT).alias("initial_total")

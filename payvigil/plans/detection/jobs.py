@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payvigil.operators import behaviour, episodes, network
+from payvigil.operators import behaviour, episodes, network, propagation
 from payvigil.sources.datasets import read_table
 
 
@@ -33,6 +33,11 @@ def merchant_crowds(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.find_crowds(read_table(spark, data_dir, "payments"))
 
 
+def leaking_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate merchants by how often their customers go on to suffer fraud, to trace data leaks."""
+    return network.find_leaks(read_table(spark, data_dir, "payments"))
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that are linked by fraud at the same merchant in the same minute."""
     return network.find_rings(read_table(spark, data_dir, "payments"))
@@ -40,4 +45,4 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread known fraud between users and merchants, to rank accounts by their exposure."""
-    return network.propagate_risk(read_table(spark, data_dir, "payments"))
+    return propagation.propagate_risk(read_table(spark, data_dir, "payments"))

@@ -158,18 +158,21 @@ class DatabaseTable:
         if self.exists():
             self.database.execute(f"DROP TABLE {self.name}")
 
+    def value(self, expression: str, condition: str = "1 = 1") -> str | None:
+        """One value that the database selects from this table, as text; None if it is absent."""
+        query = f"SELECT {expression} FROM {self.name} WHERE {condition}"
+        return self.database.value(query) if self.exists() else None
+
     def read(self, split_by: str) -> DataFrame:
         """Scan in parallel over ranges of an indexed column. An absent table has no rows."""
         database = self.database
-        bounds = self.exists() and [
-            database.value(f"SELECT {end}({split_by}) FROM {self.name}") for end in ("MIN", "MAX")
-        ]
-        if not bounds or None in bounds:
+        lowest, highest = (self.value(f"{end}({split_by})") for end in ("MIN", "MAX"))
+        if lowest is None or highest is None:
             return empty_table(database.spark, self.spec.schema)
         rows = database.spark.read.options(
             partitionColumn=split_by,
-            lowerBound=bounds[0],
-            upperBound=bounds[1],
+            lowerBound=lowest,
+            upperBound=highest,
             numPartitions=database.connections,
             fetchsize=10_000,
         ).jdbc(database.url, self.name, properties=database.properties)

@@ -77,9 +77,8 @@ class DatabaseProfiles:
 
     def merge(self, deltas: DataFrame, batch: Batch) -> bool:
         progress, stream = self._progress.name, "'" + batch.stream.replace("'", "''") + "'"
-        this_stream = f"FROM {progress} WHERE stream_id = {stream}"
-        last = self._progress.exists() and self._database.value(f"SELECT batch_id {this_stream}")
-        if (last and int(last) >= batch.number) or deltas.isEmpty():
+        last_merged = self._progress.value("batch_id", f"stream_id = {stream}")
+        if (last_merged is not None and int(last_merged) >= batch.number) or deltas.isEmpty():
             return False
 
         self._progress.create_if_absent()
@@ -88,7 +87,7 @@ class DatabaseProfiles:
         self._write(
             merge_profiles(as_mergeable(deltas).unionByName(stored)),
             DatabaseTable.upsert_sql,
-            f"DELETE {this_stream}",
+            f"DELETE FROM {progress} WHERE stream_id = {stream}",
             f"INSERT INTO {progress} VALUES ({stream}, {batch.number})",
         )
         return True

@@ -42,6 +42,7 @@ class Version:
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
+        """Whether a stream's batch has been written already."""
         return batch is not None and self.marks.get(batch.stream, -1) >= batch.number
 
     def new_batches(self, rows: DataFrame) -> tuple[DataFrame | None, list[int]]:
@@ -51,9 +52,11 @@ class Version:
         """
         included = set(self.marks.get("batch_ids", []))
         new = {number for (number,) in rows.select("batch_id").distinct().collect()} - included
-        return rows.where(F.col("batch_id").isin(new)) if new else None, sorted(included | new)
+        new_rows = rows.where(F.col("batch_id").isin(new)) if new else None
+        return new_rows, sorted(included | new)
 
     def folders_of(self, days: Collection[date] | None) -> list[str]:
+        """The folders of some days, or all of them."""
         return [name for name in self.folders if days is None or folder_day(name) in days]
 
 

@@ -145,8 +145,8 @@ def _folders_between(version: Version, start: datetime, end: datetime) -> list[s
 class ProfileTable:
     """A :class:`ProfileStore` in Parquet.
 
-    A merge writes only the batch's own users, and reading folds these layers together. After
-    ``max_layers`` merges the folded table is written out, so reading stays cheap too.
+    A stream's batch writes only its own users, and reading folds these layers together. After
+    ``max_layers`` batches the folded table is written out, so reading stays cheap too.
     """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath, max_layers: int = 24) -> None:
@@ -166,16 +166,22 @@ class ProfileTable:
         base = self.files.version()
         if base.includes(batch) or deltas.isEmpty():
             return False
-        self._add_layer(base, deltas, batch=batch)
+        layer = merge_profiles(as_mergeable(deltas))
+        if len(base.folders) < self._max_layers:
+            self.files.publish(base, self.files.stage(layer), batch=batch)
+        else:
+            self._write_folded(base, layer, batch=batch)
         return True
 
     def merge_batches(self, deltas: DataFrame) -> bool:
         """Merge whole batches, told apart by ``batch_id``, in any order and each only once."""
         base = self.files.version()
         new, batch_ids = base.new_batches(deltas)
-        if new is not None:
-            self._add_layer(base, new.dropDuplicates(["user_id", "batch_id"]), batch_ids=batch_ids)
-        return new is not None
+        if new is None:
+            return False
+        layer = merge_profiles(as_mergeable(new.dropDuplicates(["user_id", "batch_id"])))
+        self._write_folded(base, layer, batch_ids=batch_ids)
+        return True
 
     def replace(self, profiles: DataFrame) -> None:
         self.files.replace(as_mergeable(profiles))
@@ -184,11 +190,6 @@ class ProfileTable:
         base = self.files.version()
         self.files.publish(base, [], base.folders, batch_ids=[])
 
-    def _add_layer(self, base: Version, deltas: DataFrame, **marks: Any) -> None:
-        stored = self.files.scan(base.folders)
-        layer = merge_profiles(as_mergeable(deltas))
-        if len(base.folders) < self._max_layers:
-            self.files.publish(base, self.files.stage(layer), **marks)
-        else:
-            folded = merge_profiles(stored.unionByName(layer), keep_single=True)
-            self.files.publish(base, self.files.stage(folded), base.folders, **marks)
+    def _write_folded(self, base: Version, layer: DataFrame, **marks: Any) -> None:
+        folded = merge_profiles(self.files.scan(base.folders).unionByName(layer), keep_single=True)
+        self.files.publish(base, self.files.stage(folded), base.folders, **marks)

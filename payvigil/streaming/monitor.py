@@ -28,7 +28,7 @@ class Monitor:
 
     With a trigger ``interval`` such as ``"10 seconds"`` a run lasts until it fails or is stopped.
     Without one it ends when the stream is drained. Either way the next run resumes from
-    ``checkpoints``, and every unusable message goes to ``rejects`` once.
+    ``checkpoints``. Each of the three ways to run writes every unusable message to ``rejects``.
     """
 
     scores: ScoreStore

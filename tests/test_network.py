@@ -1,4 +1,4 @@
-"""Rings and spreading risk, against exact solutions on small graphs."""
+"""Rings, leaks and spreading risk, against exact solutions on small graphs."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from payvigil.operators.network import connected_components, propagate_risk
+from payvigil.operators.components import connected_components
+from payvigil.operators.network import find_leaks
+from payvigil.operators.propagation import propagate_risk
 from payvigil.session import conf_set
 from tests.builders import NO_BROADCASTS, payment, payments, table, values
 
@@ -24,6 +26,15 @@ def test_components_of_a_long_chain_a_hub_and_repeated_links(spark):
     assert values(connected_components(links), "node", "component") == wanted
 
 
+def test_a_leak_is_where_victims_paid_before_their_fraud(spark):
+    rows = [payment(user, 0, merchant="leaky" if user < 4 else "sound") for user in range(20)]
+    for victim in range(4):
+        rows.append(payment(victim, 10, merchant="abused", is_fraud_simulated=True))
+        rows.append(payment(victim, 20, merchant="sound"))
+    leaks = values(find_leaks(payments(spark, rows)), "merchant", "customers", "victims", "z_score")
+    assert leaks == [("leaky", 4, 4, pytest.approx(4)), ("sound", 16, 0, pytest.approx(-2))]
+
+
 def solved_risks(visits):
     """The risk equations as a dense linear system over users."""
     rows = pd.DataFrame(visits, columns=["user", "merchant", "fraud"])
