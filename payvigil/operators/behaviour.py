@@ -73,7 +73,9 @@ def with_habits(payments: DataFrame, habits: DataFrame) -> DataFrame:
     """Add each payer's stored habits, and the flags ``is_away`` and ``is_other_device``."""
 
     def differs(column: str, habit: str) -> Column:
-        return F.coalesce(clean_code(column) != F.col(habit), F.lit(False))
+        # Most codes equal the habit as they stand, which spares cleaning them.
+        is_other = (F.col(column) != F.col(habit)) & (clean_code(column) != F.col(habit))
+        return F.coalesce(is_other, F.lit(False))
 
     return balanced_lookup(payments, habits, ["user_id"], "payment_count").withColumns(
         {

@@ -79,14 +79,16 @@ def score_against_earlier_payments(
     payments: DataFrame, rules: RiskRules = DEFAULT_RULES, seconds: int = MINUTE
 ) -> DataFrame:
     """Score a history without look-ahead: the baseline is the mean of all earlier windows."""
+    # Without their mean, windows and running totals need the same aggregates and share one scan.
     windows = accumulate_before(
-        activity_windows(usable(payments), seconds),
+        activity_windows(usable(payments), seconds).drop("avg_amount"),
         ["tx_count", "sum_amount"],
         keys=["user_id"],
         order=["window_start"],
         bucket=period_start("window_start", DAY),
     ).withColumns(
         {
+            "avg_amount": F.col("sum_amount") / F.col("tx_count"),
             "prior_payments": F.coalesce("tx_count_before", F.lit(0)),
             "baseline_amount": F.try_divide("sum_amount_before", "tx_count_before"),
         }
