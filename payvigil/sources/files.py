@@ -13,10 +13,12 @@ from payvigil.session import conf_set
 _WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def write_parquet(rows: DataFrame, path: str | SharedPath, split_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, path: str | SharedPath, split_by: str | None = None, **options: int | str
+) -> None:
     """Write rows to a folder that does not exist yet, in sub-folders by a column if given."""
     with conf_set(rows.sparkSession, _WRITE_CONF):
-        rows.write.parquet(str(path), partitionBy=split_by)
+        rows.write.options(**options).parquet(str(path), partitionBy=split_by)
 
 
 class SharedPath:

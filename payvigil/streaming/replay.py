@@ -16,13 +16,20 @@ from payvigil.sources.inbox import Inbox
 from payvigil.sources.parquet_table import Batch
 from payvigil.sources.stores import ProfileStore, ScoreStore
 
+# A lot is only a part of the table, and should still have a file for every core to read.
+_FILES_PER_CORE, _MIN_FILE_ROWS = 4, 10_000
+
 
 class Replay:
     """A table cut in one pass into lots, numbered by the integer ``lot``, that await delivery."""
 
     def __init__(self, rows: DataFrame, lot: Column, inbox: Inbox) -> None:
         self._inbox, self._waiting = inbox, inbox.folder.draft()
-        write_parquet(rows.withColumn("lot", lot), self._waiting, split_by="lot")
+        files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        file_rows = max(rows.count() // files, _MIN_FILE_ROWS)
+        write_parquet(
+            rows.withColumn("lot", lot), self._waiting, split_by="lot", maxRecordsPerFile=file_rows
+        )
         self.lots = sorted(int(name.removeprefix("lot=")) for name in self._waiting.names())
 
     def deliver(self, lot: int) -> None:
