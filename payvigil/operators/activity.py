@@ -47,8 +47,8 @@ def activity_windows(
     return windows.select(*WINDOW_COLUMNS, *windows.drop(*WINDOW_COLUMNS).columns)
 
 
-def trailing_activity(payments: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """At each instant when a user pays: their count and sum over the trailing ``seconds``.
+def trailing_activity(payments: DataFrame, seconds: int = MINUTE, above: int = 0) -> DataFrame:
+    """The instants at which a user pays and has over ``above`` payments in the last ``seconds``.
 
     Returns ``user_id``, ``event_time``, ``rolling_count``, ``rolling_amount`` and
     ``window_count``, the count of the whole fixed window that holds the instant.
@@ -65,25 +65,28 @@ def trailing_activity(payments: DataFrame, seconds: int = MINUTE) -> DataFrame:
         .withColumn("event_time", plus_seconds("event_time", expiry.cast("int") * seconds))
         .transform(with_window_start, seconds)
     )
-    window = Window.partitionBy(WINDOW_KEY)
-    head = rows_so_far(window.orderBy("event_time", expiry.desc()))
-    tail = rows_so_far(window.orderBy(F.desc("event_time"), expiry))
+    head = rows_so_far(Window.partitionBy(WINDOW_KEY).orderBy("event_time", expiry.desc()))
+    tail = head.orderBy(F.desc("event_time"), expiry)
+    whole = head.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def total(column: str, of: Column) -> Column:
         return F.sum(F.when(of, F.col(column)).otherwise(0))
 
-    def trailing(column: str) -> Column:
-        return total(column, ~expiry).over(head) + total(column, expiry).over(tail)
-
-    return (
-        entries.select(
-            "user_id",
-            "event_time",
-            "expiry",
-            trailing("tx_count").alias("rolling_count"),
-            trailing("sum_amount").alias("rolling_amount"),
-            total("tx_count", ~expiry).over(window).alias("window_count"),
-        )
-        .where(~expiry)
-        .drop("expiry")
+    heads = entries.withColumns(
+        {
+            "head_count": total("tx_count", ~expiry).over(head),
+            "head_amount": total("sum_amount", ~expiry).over(head),
+            "window_count": total("tx_count", ~expiry).over(whole),
+            "in_both_windows": F.sum("tx_count").over(whole),
+        }
+    )
+    # Most windows are too quiet to matter, and are spared the second sort.
+    spans = heads.where(F.col("in_both_windows") > above).withColumns(
+        {
+            "rolling_count": F.col("head_count") + total("tx_count", expiry).over(tail),
+            "rolling_amount": F.col("head_amount") + total("sum_amount", expiry).over(tail),
+        }
+    )
+    return spans.where(~expiry & (F.col("rolling_count") > above)).select(
+        "user_id", "event_time", "rolling_count", "rolling_amount", "window_count"
     )

@@ -63,8 +63,8 @@ def vet_staged_scores(staged: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("stage_id") > F.col("first_stage_id"), "repeated_key")
         .otherwise("loaded")
     )
-    judged = lookup(sound, new_keys, SCORES.key).select(*staged.columns, outcome.alias("outcome"))
-    return judged.unionByName(staged.withColumn("outcome", fault).dropna(subset="outcome"))
+    vetted = lookup(sound, new_keys, SCORES.key).select(*staged.columns, outcome.alias("outcome"))
+    return vetted.unionByName(staged.withColumn("outcome", fault).dropna(subset="outcome"))
 
 
 def inconsistent_scores(

@@ -37,8 +37,7 @@ def quick_country_changes(payments: DataFrame, within_seconds: int = HOUR) -> Da
 def rolling_bursts(payments: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The instants at which a user's trailing minute exceeds the velocity threshold."""
     return (
-        trailing_activity(usable(payments), MINUTE)
-        .where(F.col("rolling_count") > rules.velocity_threshold)
+        trailing_activity(usable(payments), MINUTE, above=rules.velocity_threshold)
         .withColumnRenamed("window_count", "minute_count")
         .withColumn("missed_by_minute", F.col("minute_count") <= rules.velocity_threshold)
     )

@@ -19,7 +19,7 @@ from payvigil.sources.datasets import read_table
 from payvigil.streaming.models import SCORED_SCHEMA, RefreshingScorer, start_model_scoring
 from payvigil.workspace import job_folder
 
-# Models learn from what happened before this time, and are judged on the rest.
+# Models learn from what happened before this time, and are tested on the rest.
 TEST_START = datetime(2025, 3, 6, tzinfo=UTC)
 
 

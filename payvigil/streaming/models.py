@@ -24,7 +24,7 @@ SCORED_SCHEMA = (
 )
 
 _FIELDS = ("transaction_id", "user_id", "event_time", "amount", "country", "device", LABEL)
-# One transaction in this many is kept from a challenger, to judge it by.
+# One transaction in this many is kept from a challenger, to test it on.
 _HELD_OUT_ONE_IN = 3
 
 

@@ -1,25 +1,29 @@
-"""Event-time aggregates of a payment stream, each emitted once and then forgotten."""
+"""Event-time aggregates of a payment stream, each emitted once and then forgotten.
+
+Spark's first watermark stands at 1970, so it would drop the payments of a sender whose clock was
+reset to just before. Fixed windows avoid that with :func:`with_clock`. Windows that reach from one
+payment to another need true distances, so they work 2,000 years ahead and move their results back;
+Spark's progress reports show those later years.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.functions.clock import MINUTE, period_start, plus_seconds
+from payvigil.functions.clock import DAY, MINUTE, period_start, plus_seconds
 from payvigil.operators.activity import window_totals, with_window_start
 from payvigil.operators.joins import every_lane, payment_lane
 from payvigil.schemas import WINDOW_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 
+_TWO_MILLENNIA = 730_485 * DAY
 
-def with_clock(payments: DataFrame, delay_seconds: int) -> DataFrame:
-    """Add ``clock``, the watermarked event time.
 
-    Spark's first watermark stands at 1970, so earlier times are moved just past it, which lets a
-    first batch keep them.
-    """
+def with_clock(payments: DataFrame, delay_seconds: int) -> DataFrame:
+    """Add ``clock``: the watermarked event time, with times before 1970 moved just past it."""
     clock = F.greatest("event_time", F.timestamp_seconds(F.lit(1)))
     timed = payments.where(F.col("event_time").isNotNull()).withColumn("clock", clock)
     return timed.withWatermark("clock", f"{delay_seconds} seconds")
@@ -43,13 +47,13 @@ def sliding_bursts(
     windowing: Windowing = DEFAULT_WINDOWING,
 ) -> DataFrame:
     """The overlapping windows in which a user exceeds the velocity threshold."""
-    window = F.window("event_time", f"{windowing.seconds} seconds", f"{slide_seconds} seconds")
     return (
-        payments.withWatermark("event_time", f"{windowing.delay_seconds} seconds")
-        .groupBy("user_id", window)
+        _moved_ahead(payments, windowing.delay_seconds)
+        .groupBy("user_id", _moved_window(windowing.seconds, slide_seconds))
         .agg(*window_totals())
         .where(F.col("tx_count") > rules.velocity_threshold)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("window_start", _moved_back("window.start"))
+        .withColumn("window_end", _moved_back("window.end"))
         .select(WINDOW_COLUMNS)
     )
 
@@ -62,13 +66,13 @@ def spending_sessions(
     """Each user's runs of payments without a longer pause, ending one pause after the last."""
     tx_count, sum_amount, _ = window_totals()
     return (
-        payments.withWatermark("event_time", f"{delay_seconds} seconds")
+        _moved_ahead(payments, delay_seconds)
         .groupBy("user_id", F.session_window("event_time", f"{pause_seconds} seconds"))
         .agg(tx_count, sum_amount, F.max("amount").alias("max_amount"))
         .select(
             "user_id",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            _moved_back("session_window.start").alias("session_start"),
+            _moved_back("session_window.end").alias("session_end"),
             "tx_count",
             "sum_amount",
             "max_amount",
@@ -90,15 +94,15 @@ def burst_followups(
     ``lanes``. The time range in the condition lets Spark forget both sides.
     """
     seconds = windowing.seconds
-    payments = payments.withWatermark("event_time", f"{windowing.delay_seconds} seconds")
+    payments = _moved_ahead(payments, windowing.delay_seconds)
     following = F.sequence(F.lit(1), F.lit(math.ceil(within_seconds / seconds)))
     bursts = (
-        payments.groupBy("user_id", F.window("event_time", f"{seconds} seconds"))
+        payments.groupBy("user_id", _moved_window(seconds, seconds))
         .count()
         .where(F.col("count") > rules.velocity_threshold)
         .select(
             F.col("user_id").alias("burst_user"),
-            F.col("window.start").alias("window_start"),
+            _moved_back("window.start").alias("window_start"),
             F.col("count").alias("tx_count"),
             F.window_time("window").alias("last_instant"),
         )
@@ -114,9 +118,26 @@ def burst_followups(
     ]
     followers = payments.select(
         *("user_id", "transaction_id", "event_time", "amount"),
-        period_start("event_time", seconds).alias("paid_in"),
+        period_start(_moved_back("event_time"), seconds).alias("paid_in"),
         payment_lane(lanes).alias("payment_lane"),
     )
-    return bursts.join(followers, matches).select(
-        *WINDOW_KEY, "tx_count", "transaction_id", "event_time", "amount"
+    return (
+        bursts.join(followers, matches)
+        .withColumn("event_time", _moved_back("event_time"))
+        .select(*WINDOW_KEY, "tx_count", "transaction_id", "event_time", "amount")
     )
+
+
+def _moved_ahead(payments: DataFrame, delay_seconds: int) -> DataFrame:
+    moved = payments.withColumn("event_time", plus_seconds("event_time", _TWO_MILLENNIA))
+    return moved.withWatermark("event_time", f"{delay_seconds} seconds")
+
+
+def _moved_back(time: str) -> Column:
+    return plus_seconds(time, -_TWO_MILLENNIA)
+
+
+def _moved_window(seconds: int, slide_seconds: int) -> Column:
+    """Windows over the moved times that are counted from 1970 once they are moved back."""
+    lengths = (seconds, slide_seconds, _TWO_MILLENNIA % slide_seconds)
+    return F.window("event_time", *(f"{length} seconds" for length in lengths))

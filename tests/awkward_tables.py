@@ -87,6 +87,8 @@ def _payments(random: Random) -> Iterator[dict]:
             yield row | random.choice([{}, {"amount": 1.5}, {"received_at": at(2 * DAY + 500)}])
     yield payment(21, 100, 1e300)
     yield payment(22, 100, event_time=EPOCH)
+    for second in [*range(-3_600, -3_590), -3_500, *range(-20, 20, 3)]:
+        yield payment(23, 100, event_time=EPOCH + timedelta(seconds=second))
     yield payment(None, 100, None)
     yield payment(30, 100, None, country=None)
     yield from [payment(31, 200, 25.0, is_fraud_simulated=True)] * 40

@@ -201,3 +201,11 @@ def test_state_is_dropped_behind_the_watermark(spark, feed, checkpoint, tmp_path
     query.awaitTermination()
     assert query.lastProgress.stateOperators
     assert all(state.numRowsRemoved > 0 for state in query.lastProgress.stateOperators)
+
+
+def test_sliding_windows_of_any_step_are_counted_from_1970(spark, feed, checkpoint, tmp_path):
+    feed.deliver(payments(spark, [*[payment(1, 0)] * 6, payment(2, DAY)]))
+    bursts = windows.sliding_bursts(feed.stream(), slide_seconds=11)
+    to_parquet(bursts, f"{tmp_path}/output", checkpoint).awaitTermination()
+    starts = [(at(second),) for second in range(-59, 1) if at(second).timestamp() % 11 == 0]
+    assert values(spark.read.parquet(f"{tmp_path}/output"), "window_start") == starts
