@@ -26,7 +26,10 @@ def peer_groups(profiles: DataFrame, groups: int = 5, seed: int = 42) -> DataFra
             for name, (mean, deviation) in zip(_TRAITS, spreads, strict=True)
         )
         points = spenders.withColumn("features", array_to_vector(F.array(*standardised)))
-        kmeans = KMeans(k=groups, seed=seed, maxIter=60, tol=0.005, predictionCol="segment")
+        # The block solver fails when there are fewer distinct users than groups.
+        kmeans = KMeans(
+            k=groups, seed=seed, maxIter=60, tol=0.005, solver="row", predictionCol="segment"
+        )
         assigned = kmeans.fit(points).transform(points)
     else:
         assigned = spenders.withColumn("segment", F.lit(0))

@@ -132,3 +132,9 @@ def test_peer_groups_are_compact_and_each_user_is_nearest_to_their_own(spark, me
 def test_identical_users_form_one_peer_group(spark):
     alike = profiles(spark, *(profile(user, 3, 30.0) for user in range(4)), profile(9, 0, 0.0))
     assert values(peer_groups(alike), "segment_users", "segment_baseline") == [(4, 10.0)] * 4
+
+
+@pytest.mark.parametrize("users", [1, 3])
+def test_fewer_users_than_groups_get_one_each(spark, users):
+    few = profiles(spark, *(profile(user, 1, 10.0**user) for user in range(users)))
+    assert values(peer_groups(few), "segment_users") == [(1,)] * users
