@@ -176,10 +176,10 @@ def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bench.drained(sessions)
 
 
-def stream_alert_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_followups(spark: SparkSession, data_dir: str, lanes: int = 4) -> DataFrame:
     """Match each burst with the payments that the same user makes in the next five minutes."""
     bench = Workbench(spark, data_dir, "followups")
-    followups = windows.burst_followups(usable(bench.backlog("payments")))
+    followups = windows.burst_followups(usable(bench.backlog("payments")), lanes=lanes)
     bench.drain(followups)
     return bench.drained(followups)
 

@@ -91,7 +91,8 @@ def burst_followups(
 
     Joining on the user alone would compare all bursts and payments of a busy account in one task.
     Instead a burst is sent to each of the following windows, whose payments are dealt over
-    ``lanes``. The time range in the condition lets Spark forget both sides.
+    ``lanes``. More lanes spread a flooded minute further, at the price of more copies of each
+    burst. The time range in the condition lets Spark forget both sides.
     """
     seconds = windowing.seconds
     payments = _moved_ahead(payments, windowing.delay_seconds)
