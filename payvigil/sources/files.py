@@ -62,12 +62,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make a new file appear with its whole content at once."""
         draft = SharedPath(self.spark, self._resolve()[1].getParent().toString()).draft()
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -12,11 +12,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payvigil.session import runs_on_one_machine
+from payvigil.session import conf_set, runs_on_one_machine
 from payvigil.sources.files import SharedPath, write_parquet
 
 _log = logging.getLogger(__name__)
 
+# Once rows are stored, the shuffles that led to them need not wait for a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``; on a single machine, a new one if unset."""
@@ -69,5 +72,6 @@ def _new_folder(spark: SparkSession, prefix: str) -> SharedPath:
 
 
 def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    write_parquet(rows, folder)
+    with conf_set(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
