@@ -39,7 +39,9 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Alternate posteriors and accuracies over patterns of votes, until they stop changing."""
-        for_good, for_bad, good = votes == GOOD, votes == BAD, sigmoid(votes.sum(axis=1))
+        for_good, for_bad = votes == GOOD, votes == BAD
+        # Each kind of junk offends only a few labellers, so a majority vote would be a poor start.
+        good = 0.5 ** for_bad.sum(axis=1)
 
         def accuracy(texts: np.ndarray, right: np.ndarray, wrong: np.ndarray) -> np.ndarray:
             hits = texts @ right + _PRIOR_RIGHT
