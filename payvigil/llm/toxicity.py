@@ -25,8 +25,8 @@ from payvigil.workspace import materialize
 _STEM_BYTES = (4, 5, 6, 7)
 # Added to the number of words before counts are scaled by it, to steady very short texts.
 _PRIOR_WORDS = 20
-# A term is used if its likelihood-ratio statistic reaches this; by chance, 1 in 4,000 does.
-_MIN_EVIDENCE = 12.0
+# A term is used if its likelihood-ratio statistic reaches this; by chance, 1 in 100 does.
+_MIN_EVIDENCE = 6.6
 # A term is offensive in itself if at least this share of the texts that hold it are toxic.
 _OFFENSIVE_SHARE = 0.9
 
@@ -150,7 +150,7 @@ def _features(texts: list[bytes], known: KeyIndex) -> SparseRows:
     return counts.divided(np.sqrt(words.counts + _PRIOR_WORDS))
 
 
-def _telling_terms(examples: DataFrame, min_share: float = 0.5, limit: int = 16_384) -> KeyIndex:
+def _telling_terms(examples: DataFrame, min_share: float = 0.4, limit: int = 16_384) -> KeyIndex:
     """The terms that most clearly occur in toxic texts more than in others, by a G-test."""
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     counted = map_partitions(
