@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from payvigil.llm.arrays import offsets_of, owners, run_starts
 from payvigil.llm.edit_distance import are_similar
 from payvigil.llm.fingerprints import hamming_stars, majority_bits
-from payvigil.llm.frames import document_key, spare_name, tiles
+from payvigil.llm.frames import document_key, tiles
 from payvigil.llm.tasks import Columns, annotate, map_groups, map_partitions, text_portions
 from payvigil.llm.words import Words, fold_case
 from payvigil.operators.components import connected_components
@@ -202,11 +202,7 @@ def _without(documents: DataFrame, places: DataFrame) -> DataFrame:
     split = F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
     shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
-    text, removed = spare_name(documents, "text"), spare_name(documents, "removed")
-    return (
-        lookup(keyed, gone, ["document"])
-        .withColumn("lines", split)
-        .select("row.*", shortened.alias(text), F.zeroifnull(F.array_size("gone")).alias(removed))
-        .withColumns({"text": F.coalesce(text, "text"), "lines_removed": F.col(removed)})
-        .drop(text, removed)
-    )
+    row = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
+    row = row.withField("lines_removed", F.zeroifnull(F.array_size("gone")))
+    joined = lookup(keyed, gone, ["document"]).withColumn("lines", split)
+    return joined.select(row.alias("row")).select("row.*")
