@@ -38,7 +38,7 @@ def scan_licenses(
     the template's words and the half-open span of characters from ``start`` to ``end``. Case,
     punctuation and line breaks do not matter. A short notice must have the name and version that
     its identifier has. Of overlapping matches the best aligned is reported, and of equals the
-    earlier template. Null and empty texts get an empty list, and repeated rows the same one.
+    most complete. Null and empty texts get an empty list, and repeated rows the same one.
     """
     index = documents.sparkSession.sparkContext.broadcast(_TemplateIndex(templates, min_coverage))
     return annotate(documents, lambda texts: index.value.scan(texts), _LICENSES)
@@ -92,6 +92,13 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return grams
 
 
+class _Match(NamedTuple):
+    template: int
+    score: int
+    coverage: float
+    span: tuple[int, int]
+
+
 class _TemplateIndex:
     """An inverted index from winnowed fingerprints to their templates and places."""
 
@@ -116,11 +123,10 @@ class _TemplateIndex:
         words, licenses = Words(texts), [[] for _ in texts]
         for row, seeds in self._seeds(words).items():
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]].tolist()
-            matches = self._best_apart(list(self._matches(text, seeds)), len(text))
-            spans = matches and words.character_spans(row, [found.span for _, found in matches])
-            for (number, found), span in zip(matches, spans):
-                coverage = len(found.pairs) / len(self._words[number])
-                licenses[row].append((*self._templates[number][:2], coverage, *span))
+            matches = _best_apart(self._matches(text, seeds), len(text))
+            spans = matches and words.character_spans(row, [match.span for match in matches])
+            for match, span in zip(matches, spans):
+                licenses[row].append((*self._templates[match.template][:2], match.coverage, *span))
         return [licenses]
 
     def _seeds(self, words: Words) -> dict[int, Counter[tuple[int, int]]]:
@@ -134,9 +140,7 @@ class _TemplateIndex:
                     seeds[row][number, place - int(words.offsets[row]) - at] += 1
         return seeds
 
-    def _matches(
-        self, text: list[int], seeds: Counter[tuple[int, int]]
-    ) -> Iterator[tuple[int, Alignment]]:
+    def _matches(self, text: list[int], seeds: Counter[tuple[int, int]]) -> Iterator[_Match]:
         tried = set()
         for (number, diagonal), _ in seeds.most_common():
             template = self._words[number]
@@ -147,14 +151,14 @@ class _TemplateIndex:
             found = align(template, text, diagonal, band)
             tried.update((number, j - i) for i, j in found.pairs)
             named = self._names[number] <= {template[i] for i, _ in found.pairs}
-            if named and len(found.pairs) / len(template) >= self._min_coverage:
-                yield number, found
-
-    @staticmethod
-    def _best_apart(matches: list[tuple[int, Alignment]], words: int) -> list[tuple[int, Alignment]]:
-        taken, chosen = np.zeros(words, bool), []
-        for number, found in sorted(matches, key=lambda match: (-match[1].score, match[0])):
-            if not taken[slice(*found.span)].any():
-                taken[slice(*found.span)] = True
-                chosen.append((number, found))
-        return sorted(chosen, key=lambda match: match[1].span)
+            if named and (coverage := len(found.pairs) / len(template)) >= self._min_coverage:
+                yield _Match(number, found.score, coverage, found.span)
+
+
+def _best_apart(matches: Iterator[_Match], words: int) -> list[_Match]:
+    taken, chosen = np.zeros(words, bool), []
+    for match in sorted(matches, key=lambda m: (-m.score, -m.coverage, m.template)):
+        if not taken[slice(*match.span)].any():
+            taken[slice(*match.span)] = True
+            chosen.append(match)
+    return sorted(chosen, key=lambda match: match.span)
