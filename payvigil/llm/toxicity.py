@@ -25,10 +25,11 @@ from payvigil.workspace import materialize
 _STEM_BYTES = (4, 5, 6, 7)
 # Added to the number of words before counts are scaled by it, to steady very short texts.
 _PRIOR_WORDS = 20
-# A term is used if its likelihood-ratio statistic reaches this; by chance, 1 in 100 does.
-_MIN_EVIDENCE = 6.6
-# A term is offensive in itself if at least this share of the texts that hold it are toxic.
-_OFFENSIVE_SHARE = 0.9
+# The least share of toxic texts among those that hold a term, and the least likelihood-ratio
+# statistic, for the term to be weighed and for it to count as offensive in itself. By chance, 1 term
+# in 100 reaches the first statistic, and 1 in 10,000 the second.
+_SUSPECT, _OFFENSIVE = (0.4, 6.6), (0.9, 15.1)
+_MOST_TERMS = 16_384
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def grade_by_offences(examples: DataFrame, steps: Sequence[int] = (5, 15)) -> Da
     A toxic text rises by a grade at each of the ``steps`` that its number of offensive words
     reaches. Which words those are is learnt from the examples.
     """
-    offensive = _telling_terms(examples, min_share=_OFFENSIVE_SHARE)
+    offensive = _telling_terms(examples, *_OFFENSIVE)
 
     def regrade(texts: list[bytes], flags: pa.Array) -> Columns:
         words, sources, terms = _terms(texts)
@@ -107,7 +108,7 @@ def train_toxicity(examples: DataFrame, penalty: float = 0.003) -> ToxicityModel
     ``penalty`` is the precision of a normal prior on the weights. With examples of only one grade
     the model predicts that grade, and with none it finds nothing toxic.
     """
-    terms = _telling_terms(examples)
+    terms = _telling_terms(examples, *_SUSPECT)
     features, given = collect_features(examples, lambda texts: _features(texts, terms), "grade")
     grades, ranks = np.unique(given, return_inverse=True)
     width = len(terms.keys)
@@ -150,7 +151,7 @@ def _features(texts: list[bytes], known: KeyIndex) -> SparseRows:
     return counts.divided(np.sqrt(words.counts + _PRIOR_WORDS))
 
 
-def _telling_terms(examples: DataFrame, min_share: float = 0.4, limit: int = 16_384) -> KeyIndex:
+def _telling_terms(examples: DataFrame, min_share: float, min_evidence: float) -> KeyIndex:
     """The terms that most clearly occur in toxic texts more than in others, by a G-test."""
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     counted = map_partitions(
@@ -165,8 +166,8 @@ def _telling_terms(examples: DataFrame, min_share: float = 0.4, limit: int = 16_
         seen * F.zeroifnull(F.log(seen / (holders * share)))
         for seen, share in [(toxic, usual), (holders - toxic, 1 - usual)]
     )
-    telling = totals.where((toxic >= holders * max(min_share, usual)) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(limit)
+    telling = totals.where((toxic >= holders * max(min_share, usual)) & (evidence >= min_evidence))
+    best = telling.orderBy(evidence.desc(), "term").limit(_MOST_TERMS)
     return KeyIndex(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
 
 
