@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from payvigil.functions.clock import plus_seconds, seconds_between, utc_day
 from payvigil.functions.signals import is_alert, level_counts
 from payvigil.functions.values import all_of, is_finite, is_labelled_fraud, sum_or_zero, sum_where
-from payvigil.operators.activity import usable, window_totals, with_window_start
+from payvigil.operators.activity import activity_windows, usable, window_totals, with_window_start
 from payvigil.operators.joins import fits_broadcast, lookup
+from payvigil.operators.lateness import arrived_late
 from payvigil.operators.ordered import accumulate_before, rows_so_far
 from payvigil.operators.profiles import spending_totals
-from payvigil.operators.scoring import score, score_payments, with_baselines
+from payvigil.operators.scoring import (
+    score,
+    score_against_earlier_payments,
+    score_payments,
+    with_baselines,
+)
 from payvigil.schemas import SIGNAL_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 from payvigil.workspace import materialize
@@ -118,22 +124,25 @@ def time_to_alert(
 ) -> DataFrame:
     """Per user and day with labelled fraud: when a stream would first have alerted on it, if ever.
 
-    ``stoppable_amount`` is that day's fraud in the windows that begin once the alert is out.
+    A stream sees only the payments that arrive before their window closes, and knows only the
+    user's earlier windows. ``stoppable_amount`` is that day's fraud in the windows that begin once
+    the alert is out.
     """
-    is_fraud = is_labelled_fraud()
-    fraud_totals = [
-        F.min(F.when(is_fraud, F.col("event_time"))).alias("first_fraud_at"),
-        F.count_if(is_fraud).alias("fraud_payments"),
-        sum_where(is_fraud, "amount").alias("fraud_amount"),
-    ]
+    on_time = ~arrived_late(windowing)
+    scored = score_against_earlier_payments(payments.where(on_time), rules, windowing.seconds)
+    fraud = activity_windows(
+        usable(payments).where(is_labelled_fraud()),
+        windowing.seconds,
+        [F.min("event_time").alias("first_fraud_at"), F.bool_or(on_time).alias("is_seen")],
+    )
     # However busy a user is, a day holds only so many windows.
     case = ["user_id", "fraud_day"]
-    raised_at = F.when(is_alert(), plus_seconds("window_end", windowing.delay_seconds))
+    closed_at = plus_seconds("window_end", windowing.delay_seconds)
+    raised_at = F.when(is_alert() & F.col("is_seen"), closed_at)
     first_fraud, first_alert = F.min("first_fraud_at"), F.min("alerted_at")
     after_alert = F.col("window_start") >= F.col("alerted_at")
     return (
-        score_payments(payments, rules, windowing.seconds, fraud_totals)
-        .where(F.col("fraud_payments") > 0)
+        fraud.join(scored.where(is_alert()).select(*WINDOW_KEY, "risk_level"), WINDOW_KEY, "left")
         .withColumn("fraud_day", utc_day("window_start"))
         .withColumn("alerted_at", F.min(raised_at).over(Window.partitionBy(case)))
         .groupBy(case)
@@ -141,9 +150,9 @@ def time_to_alert(
             first_fraud.alias("first_fraud_at"),
             first_alert.alias("alerted_at"),
             seconds_between(first_fraud, first_alert).alias("delay_seconds"),
-            F.sum("fraud_payments").alias("fraud_payments"),
-            F.sum("fraud_amount").alias("fraud_amount"),
-            sum_where(after_alert, "fraud_amount").alias("stoppable_amount"),
+            F.sum("tx_count").alias("fraud_payments"),
+            F.sum("sum_amount").alias("fraud_amount"),
+            sum_where(after_alert, "sum_amount").alias("stoppable_amount"),
         )
     )
 

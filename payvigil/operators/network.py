@@ -18,10 +18,13 @@ def at_named_merchants(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("user_id").isNotNull() & (F.col("merchant") != ""))
 
 
-def find_crowds(payments: DataFrame, least_users: int = 3, factor: float = 2.5) -> DataFrame:
-    """The minutes in which a merchant has ``factor`` times the payers of its mean active minute.
+def find_crowds(payments: DataFrame, least_users: int = 3, least_z: float = 4.0) -> DataFrame:
+    """The minutes in which a merchant has far more payers than chance would bring.
 
     Accounts that act together give themselves away like this before any label exists.
+    ``expected_users`` is the merchant's rate in all other minutes, idle ones included, scaled by
+    how busy the other merchants are in this one. ``z_score`` is the Poisson deviance from that, in
+    standard deviations.
     """
     minutes = materialize(
         at_named_merchants(usable(payments))
@@ -32,9 +35,21 @@ def find_crowds(payments: DataFrame, least_users: int = 3, factor: float = 2.5)
             F.sum("amount").alias("total_amount"),
         )
     )
-    usual = minutes.groupBy("merchant").agg(F.avg("users").alias("usual_users"))
-    busy = minutes.where(F.col("users") >= least_users)
-    return lookup(busy, usual, ["merchant"]).where(F.col("users") >= factor * F.col("usual_users"))
+    users, expected = F.col("users"), F.col("expected_users")
+    busy = minutes.where(users >= least_users)
+    for key, total in (("merchant", "of_merchant"), ("minute_start", "of_minute")):
+        busy = lookup(busy, minutes.groupBy(key).agg(F.sum(users).alias(total)), [key])
+    # Each minute counts as one more payer elsewhere, so that time passes even in a thin feed.
+    traffic = minutes.agg(F.sum(users) + F.count_distinct("minute_start")).scalar()
+    traffic_now = F.col("of_minute") - users + 1
+    other_traffic = F.greatest(traffic - F.col("of_merchant") - traffic_now, F.lit(1))
+    rate = (F.col("of_merchant") - users + 0.5) / other_traffic
+    deviance = 2 * (users * F.ln(users / expected) - users + expected)
+    return (
+        busy.select(*minutes.columns, (rate * traffic_now).alias("expected_users"))
+        .where((users > expected) & (deviance >= least_z**2))
+        .withColumn("z_score", F.sqrt(deviance))
+    )
 
 
 def find_rings(payments: DataFrame, seconds: int = MINUTE) -> DataFrame:
