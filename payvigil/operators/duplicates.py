@@ -27,7 +27,7 @@ def first_arrivals(payments: DataFrame, fields: Sequence[str] = _CONTENT) -> Dat
     nulls_last = [
         part for name in fields for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
     ]
-    content, has_id = F.struct(*fields), F.col("transaction_id").isNotNull()
+    content, has_id = F.xxhash64(*nulls_last), F.col("transaction_id").isNotNull()
     kept = [*fields, "received_at"]
     identified = (
         payments.where(has_id)

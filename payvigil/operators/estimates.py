@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 
 from payvigil.functions.clock import DAY, period_start, utc_day
 from payvigil.functions.signals import is_alert
-from payvigil.functions.sketches import location_sketch, user_sketch
+from payvigil.functions.sketches import user_sketch
 from payvigil.functions.values import is_finite
 from payvigil.operators.summaries import own_period, spread_forward
 
 # Every task sends its sketches to one place, so a very large scan is shared among only so many.
 _SKETCHING_TASKS = 4_096
+_LOCATION_ERROR = 0.035
 
 
 def locations_per_user(payments: DataFrame) -> DataFrame:
-    """Each user's exact number of payments and estimated number of countries."""
+    """Each user's exact number of payments and estimated number of countries.
+
+    Nothing is stored here, so the sketch can be one whose estimate ignores the order of the rows.
+    """
     return payments.groupBy("user_id").agg(
         F.count("*").alias("total_transactions"),
-        F.hll_sketch_estimate(location_sketch()).alias("distinct_locations"),
+        F.approx_count_distinct("country", _LOCATION_ERROR).alias("distinct_locations"),
     )
 
 
