@@ -148,4 +148,4 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-_READERS = {int: int, float: float, datetime: _utc_time}
+_READERS = {int: int, float: float, str: str, datetime: _utc_time}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from payvigil.functions.signals import logistic
 from payvigil.functions.values import sum_or_zero, sum_where
+from payvigil.learning import convergence
 from payvigil.learning.features import TRAITS, feature_expressions, model_habits, with_traits
 from payvigil.operators.activity import usable
 from payvigil.sources.files import SharedPath
@@ -51,7 +52,9 @@ class Coefficients:
             F.col(LABEL).cast("double").alias("label"),
             "count",
         )
-        fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20).fit(points)
+        limit = convergence.SAFETY_ITERATIONS
+        fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=limit).fit(points)
+        convergence.require_convergence(fitted.summary.totalIterations, "fraud model")
         weights = fitted.coefficients.toArray().tolist()
         return cls(fitted.intercept, dict(zip(features, weights, strict=True)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.values import all_of, is_positive_finite
+from payvigil.learning import convergence
 
 _TRAITS = ["total_transactions", "avg_transaction_amount", "max_transaction_amount"]
 
@@ -27,10 +28,10 @@ def peer_groups(profiles: DataFrame, groups: int = 5, seed: int = 42) -> DataFra
         )
         points = spenders.withColumn("features", array_to_vector(F.array(*standardised)))
         # The block solver fails when there are fewer distinct users than groups.
-        kmeans = KMeans(
-            k=groups, seed=seed, maxIter=60, tol=0.005, solver="row", predictionCol="segment"
-        )
-        assigned = kmeans.fit(points).transform(points)
+        kmeans = KMeans(k=groups, seed=seed, tol=0.005, solver="row", predictionCol="segment")
+        fitted = kmeans.setMaxIter(convergence.SAFETY_ITERATIONS).fit(points)
+        convergence.require_convergence(fitted.summary.numIter, "clustering")
+        assigned = fitted.transform(points)
     else:
         assigned = spenders.withColumn("segment", F.lit(0))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payvigil.operators import anomalies, drift, evaluation
 from payvigil.operators.evaluation import labelled_scores
 from payvigil.sources.datasets import read_table
+from payvigil.sources.files import write_parquet
 from payvigil.workspace import job_folder, materialize
 
 
@@ -48,12 +49,13 @@ def inject_anomalies(
 
 
 def injected_anomaly_backtest(
-    spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 42
+    spark: SparkSession, data_dir: str, rate: float = 0.05, seed: int = 42, rates_path: str = ""
 ) -> DataFrame:
     """Score each window without and with planted anomalies, and write each kind's catch rate."""
     planted = anomalies.plant_anomalies(read_table(spark, data_dir, "payments"), rate, seed)
     compared = materialize(anomalies.scores_before_and_after(planted))
-    anomalies.detection_rates(compared).write.parquet(str(job_folder(spark, "detection-rates")))
+    rates = anomalies.detection_rates(compared)
+    write_parquet(rates, rates_path or job_folder(spark, "detection-rates"))
     return compared
 
 

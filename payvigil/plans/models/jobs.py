@@ -37,10 +37,11 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, test_start: datetime = TEST_START
+    spark: SparkSession, data_dir: str, test_start: datetime = TEST_START, model_path: str = ""
 ) -> DataFrame:
     """Train a per-payment fraud model, save it, and score the later payments with it."""
-    payments, path = usable(read_table(spark, data_dir, "payments")), job_folder(spark, "model")
+    payments = usable(read_table(spark, data_dir, "payments"))
+    path = model_path or job_folder(spark, "model")
     is_past = F.col("event_time") < test_start
     FraudModel.train(payments.where(is_past), sees_minute=True).save(path)
     scored = FraudModel.load(spark, path).score(payments.where(~is_past))

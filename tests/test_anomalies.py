@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 
 from payvigil.operators import anomalies
+from payvigil.plans.evaluation.jobs import injected_anomaly_backtest
 from tests.builders import payment, payments, values
+from tests.comparison import assert_same_rows
 
 COUNT = 12_000
 
@@ -46,3 +48,8 @@ def test_the_scorer_notices_large_amounts_and_nothing_else(honest):
 def test_an_impossible_rate_is_refused(honest):
     with pytest.raises(ValueError, match="rate"):
         anomalies.plant_anomalies(honest, rate=5)
+
+
+def test_the_catch_rates_are_written_where_the_caller_says(spark, small_dir, tmp_path):
+    compared = injected_anomaly_backtest(spark, small_dir, rates_path=f"{tmp_path}/rates")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rates"), anomalies.detection_rates(compared))

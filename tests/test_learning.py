@@ -138,3 +138,15 @@ def test_identical_users_form_one_peer_group(spark):
 def test_fewer_users_than_groups_get_one_each(spark, users):
     few = profiles(spark, *(profile(user, 1, 10.0**user) for user in range(users)))
     assert values(peer_groups(few), "segment_users") == [(1,)] * users
+
+
+@pytest.mark.parametrize("job", [jobs.fraud_classifier, jobs.user_segments])
+def test_a_fit_that_is_cut_short_is_an_error(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr("payvigil.learning.convergence.SAFETY_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        job(spark, small_dir)
+
+
+def test_the_classifier_is_saved_where_the_caller_says(spark, small_dir, tmp_path):
+    jobs.fraud_classifier(spark, small_dir, model_path=f"{tmp_path}/model")
+    assert FraudModel.load(spark, f"{tmp_path}/model").coefficients.weights
