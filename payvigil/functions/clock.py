@@ -9,6 +9,7 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_TICK = 50_000
 
 
 def _micros(seconds: int | Column) -> Column:
@@ -31,6 +32,11 @@ def period_end(time: Column | str, seconds: int | Column) -> Column:
     return plus_seconds(period_start(time, seconds), seconds)
 
 
+def tick(time: Column | str) -> Column:
+    """The twentieth of a second that holds a time: a minute has few ticks, and a tick few times."""
+    return F.floor(F.unix_micros(time) / _MICROS_PER_TICK)
+
+
 def plus_seconds(time: Column | str, seconds: int | Column) -> Column:
     """A time moved by a whole number of seconds."""
     return F.timestamp_micros(F.unix_micros(time) + _micros(seconds))

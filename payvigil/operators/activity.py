@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payvigil.functions.clock import MINUTE, period_start, plus_seconds
+from payvigil.functions.clock import MINUTE, period_start, plus_seconds, tick
 from payvigil.functions.values import is_finite
-from payvigil.operators.ordered import rows_so_far
+from payvigil.operators.ordered import rows_before, rows_so_far
 from payvigil.schemas import WINDOW_COLUMNS, WINDOW_KEY
 
 
@@ -55,36 +55,48 @@ def trailing_activity(payments: DataFrame, seconds: int = MINUTE, above: int = 0
 
     A trailing span is the head of one fixed window plus the tail of the one before. Each instant
     therefore enters its own window, and the next one at the time when it expires. Both parts are
-    running sums inside one user's window: the work is linear, a busy user spreads over tasks,
-    and no huge amount is ever subtracted from a sum that it has swamped.
+    running sums, first over the ticks of a window and then inside each tick. The work is linear,
+    even one flooded window spreads over tasks, and no huge amount is ever subtracted from a sum
+    that it has swamped.
     """
-    instants = payments.groupBy("user_id", "event_time").agg(*window_totals())
-    expiry = F.col("expiry")
+    expiry, bucket = F.col("expiry"), [*WINDOW_KEY, "tick"]
+    heads, tails = ["head_count", "head_amount"], ["tail_count", "tail_amount"]
+    parts = {
+        name: F.when(expiry == (name in tails), F.col(total)).otherwise(0)
+        for name, total in zip(heads + tails, ["tx_count", "sum_amount"] * 2, strict=True)
+    }
     entries = (
-        instants.withColumn("expiry", F.explode(F.lit([False, True])))
+        payments.groupBy("user_id", "event_time")
+        .agg(*window_totals())
+        .withColumn("expiry", F.explode(F.lit([False, True])))
         .withColumn("event_time", plus_seconds("event_time", expiry.cast("int") * seconds))
         .transform(with_window_start, seconds)
+        .withColumns({"tick": tick("event_time"), **parts})
     )
-    head = rows_so_far(Window.partitionBy(WINDOW_KEY).orderBy("event_time", expiry.desc()))
-    tail = head.orderBy(F.desc("event_time"), expiry)
-    whole = head.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def total(column: str, of: Column) -> Column:
-        return F.sum(F.when(of, F.col(column)).otherwise(0))
-
-    heads = entries.withColumns(
-        {
-            "head_count": total("tx_count", ~expiry).over(head),
-            "head_amount": total("sum_amount", ~expiry).over(head),
-            "window_count": total("tx_count", ~expiry).over(whole),
-            "in_both_windows": F.sum("tx_count").over(whole),
-        }
+    window, in_tick = Window.partitionBy(WINDOW_KEY), Window.partitionBy(bucket)
+    earlier, later = (rows_before(window.orderBy(order)) for order in ("tick", F.desc("tick")))
+    carried = (
+        entries.groupBy(bucket)
+        .agg(*(F.sum(name).alias(name) for name in parts))
+        .select(
+            *bucket,
+            *(F.sum(n).over(later if n in tails else earlier).alias(f"other_{n}") for n in parts),
+            F.sum("head_count").over(window).alias("window_count"),
+            F.sum("tail_count").over(window).alias("expiring_count"),
+        )
+        # Most windows are too quiet to matter.
+        .where(F.col("window_count") + F.col("expiring_count") > above)
     )
-    # Most windows are too quiet to matter, and are spared the second sort.
-    spans = heads.where(F.col("in_both_windows") > above).withColumns(
+    head = rows_so_far(in_tick.orderBy("event_time", expiry.desc()))
+    tail = rows_so_far(in_tick.orderBy(F.desc("event_time"), expiry))
+    sums = {
+        name: F.zeroifnull(f"other_{name}") + F.sum(name).over(tail if name in tails else head)
+        for name in parts
+    }
+    spans = entries.join(carried, bucket).withColumns(
         {
-            "rolling_count": F.col("head_count") + total("tx_count", expiry).over(tail),
-            "rolling_amount": F.col("head_amount") + total("sum_amount", expiry).over(tail),
+            "rolling_count": sums["head_count"] + sums["tail_count"],
+            "rolling_amount": sums["head_amount"] + sums["tail_amount"],
         }
     )
     return spans.where(~expiry & (F.col("rolling_count") > above)).select(

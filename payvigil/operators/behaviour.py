@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.functions.clock import HOUR, MINUTE, period_start, seconds_between
+from payvigil.functions.clock import DAY, HOUR, MINUTE, period_start, seconds_between, tick
 from payvigil.functions.values import clean_code, sum_where
 from payvigil.operators.activity import trailing_activity, usable
 from payvigil.operators.joins import balanced_lookup
@@ -22,7 +22,7 @@ def quick_country_changes(payments: DataFrame, within_seconds: int = HOUR) -> Da
         sightings.dropna().distinct(),
         F.struct("event_time", "country"),
         keys=["user_id"],
-        buckets=[period_start("event_time", MINUTE)],
+        buckets=[*(period_start("event_time", span) for span in (DAY, MINUTE)), tick("event_time")],
         where=(F.col("current.country") != F.col("previous.country")) & (gap <= within_seconds),
     )
     return moves.select(

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, utc_day
-from payvigil.operators.ordered import rows_before
 
 PAUSE_SCHEMA = "user_id bigint, quiet_until bigint, suppressed bigint"
 NOTIFICATION_SCHEMA = (
@@ -47,15 +46,20 @@ class Throttle:
         at_first = _pause(
             F.coalesce("quiet_until", F.lit(_BEGINNING_OF_TIME)), F.coalesce("suppressed", F.lit(0))
         )
-        earlier_days = rows_before(Window.partitionBy("user_id").orderBy("day"))
+
+        def extend(chain: Column, summary: Column) -> Column:
+            return F.array_append(chain, _pause_after_day(F.element_at(chain, -1), summary))
+
         chained = (
-            days.select("user_id", "day", self._summary().alias("summary"))
+            days.select("user_id", F.struct("day", self._summary().alias("summary")).alias("entry"))
+            .groupBy("user_id")
+            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
             .join(pauses, "user_id", "left")
-            .withColumn("earlier", F.collect_list("summary").over(earlier_days))
-            .withColumn("before", F.aggregate("earlier", at_first, _pause_after_day))
-            .withColumn("after", _pause_after_day(F.col("before"), F.col("summary")))
+            .withColumn("chain", F.aggregate("entries.summary", F.array(at_first), extend))
+            .select("user_id", "chain", F.posexplode("entries.day").alias("turn", "day"))
+            .selectExpr("user_id", "day", "chain[turn] AS before", "chain[turn + 1] AS after")
         )
-        return days.join(chained.select("user_id", "day", "before", "after"), ["user_id", "day"])
+        return days.join(chained, ["user_id", "day"])
 
     def notifications(self, user_days: DataFrame) -> DataFrame:
         """The notified alerts, each with the number suppressed since the one before."""

@@ -15,7 +15,7 @@ from payvigil.sources.message_log import MessageLog, Position
 from payvigil.sources.parquet_table import Batch, ParquetTable
 from payvigil.streaming.runner import for_each_batch, run_together, to_parquet
 from payvigil.streaming.watermark import Watermark
-from payvigil.streaming.windows import with_clock
+from payvigil.streaming.windows import moved_ahead, moved_back
 
 COPY_KEY = ["transaction_id", "user_id", "event_time", "amount"]
 
@@ -46,15 +46,16 @@ def first_copies(payments: DataFrame, delay_seconds: int) -> DataFrame:
     details = [name for name in payments.columns if name not in COPY_KEY]
     batch_time = F.col("batch_time")
     return (
-        with_clock(payments, delay_seconds)
+        moved_ahead(payments, delay_seconds)
         # Adding zero turns -0.0 into 0.0, which the state store would tell apart.
         .withColumns({"amount": F.col("amount") + 0.0, "batch_time": F.current_timestamp()})
-        .groupBy(*COPY_KEY, "clock")
+        .groupBy(COPY_KEY)
         .agg(
             (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
             F.min(F.struct(*details)).alias("details"),
         )
         .where("is_new")
+        .withColumn("event_time", moved_back("event_time"))
         .select(*COPY_KEY, "details.*")
     )
 

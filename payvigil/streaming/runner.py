@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from payvigil.session import cached, conf_set, empty_table, runs_on_one_machine
+from payvigil.session import cached, conf_set, empty_table
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch
 
@@ -32,13 +32,7 @@ _STREAM_DEFAULTS = {
 _CONTINUOUS_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a local disk, Spark's default way of writing checkpoint files starts processes for each file.
-_ONE_MACHINE_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.5
 
 _log = logging.getLogger(__name__)
@@ -102,6 +96,11 @@ def run_together(*starters: Callable[[], StreamingQuery]) -> None:
             query.stop()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions a new stream's state has: as configured, or else one for each core."""
+    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def _start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -109,9 +108,7 @@ def _start(
     interval: str | None,
 ) -> StreamingQuery:
     defaults = _STREAM_DEFAULTS | (_CONTINUOUS_DEFAULTS if interval else {})
-    if runs_on_one_machine(spark):
-        defaults |= _ONE_MACHINE_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults[_PARTITIONS] = str(state_partitions(spark))
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query takes its own copy of the session's settings when it starts.

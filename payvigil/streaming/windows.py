@@ -1,8 +1,7 @@
 """Event-time aggregates of a payment stream, each emitted once and then forgotten.
 
 Spark's first watermark stands at 1970, so it would drop the payments of a sender whose clock was
-reset to just before. Fixed windows avoid that with :func:`with_clock`. Windows that reach from one
-payment to another need true distances, so they work 2,000 years ahead and move their results back;
+reset to just before. The streams therefore work 2,000 years ahead and move their results back;
 Spark's progress reports show those later years.
 """
 
@@ -14,30 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import DAY, MINUTE, period_start, plus_seconds
-from payvigil.operators.activity import window_totals, with_window_start
+from payvigil.operators.activity import window_totals
 from payvigil.operators.joins import every_lane, payment_lane
 from payvigil.schemas import WINDOW_COLUMNS, WINDOW_KEY
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
+from payvigil.streaming.runner import state_partitions
 
 _TWO_MILLENNIA = 730_485 * DAY
 
 
-def with_clock(payments: DataFrame, delay_seconds: int) -> DataFrame:
-    """Add ``clock``: the watermarked event time, with times before 1970 moved just past it."""
-    clock = F.greatest("event_time", F.timestamp_seconds(F.lit(1)))
-    timed = payments.where(F.col("event_time").isNotNull()).withColumn("clock", clock)
-    return timed.withWatermark("clock", f"{delay_seconds} seconds")
-
-
 def closed_windows(payments: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
     """Each user's activity window when the watermark reaches its end; later rows are dropped."""
-    return (
-        with_clock(with_window_start(payments, windowing.seconds), windowing.delay_seconds)
-        .groupBy(*WINDOW_KEY, F.window("clock", f"{windowing.seconds} seconds"))
-        .agg(*window_totals())
-        .withColumn("window_end", plus_seconds("window_start", windowing.seconds))
-        .select(WINDOW_COLUMNS)
-    )
+    return _totals_per_window(payments, windowing, windowing.seconds)
 
 
 def sliding_bursts(
@@ -47,15 +34,8 @@ def sliding_bursts(
     windowing: Windowing = DEFAULT_WINDOWING,
 ) -> DataFrame:
     """The overlapping windows in which a user exceeds the velocity threshold."""
-    return (
-        _moved_ahead(payments, windowing.delay_seconds)
-        .groupBy("user_id", _moved_window(windowing.seconds, slide_seconds))
-        .agg(*window_totals())
-        .where(F.col("tx_count") > rules.velocity_threshold)
-        .withColumn("window_start", _moved_back("window.start"))
-        .withColumn("window_end", _moved_back("window.end"))
-        .select(WINDOW_COLUMNS)
-    )
+    totals = _totals_per_window(payments, windowing, slide_seconds)
+    return totals.where(F.col("tx_count") > rules.velocity_threshold)
 
 
 def spending_sessions(
@@ -66,13 +46,13 @@ def spending_sessions(
     """Each user's runs of payments without a longer pause, ending one pause after the last."""
     tx_count, sum_amount, _ = window_totals()
     return (
-        _moved_ahead(payments, delay_seconds)
+        moved_ahead(payments, delay_seconds)
         .groupBy("user_id", F.session_window("event_time", f"{pause_seconds} seconds"))
         .agg(tx_count, sum_amount, F.max("amount").alias("max_amount"))
         .select(
             "user_id",
-            _moved_back("session_window.start").alias("session_start"),
-            _moved_back("session_window.end").alias("session_end"),
+            moved_back("session_window.start").alias("session_start"),
+            moved_back("session_window.end").alias("session_end"),
             "tx_count",
             "sum_amount",
             "max_amount",
@@ -85,17 +65,18 @@ def burst_followups(
     within_seconds: int = 5 * MINUTE,
     rules: RiskRules = DEFAULT_RULES,
     windowing: Windowing = DEFAULT_WINDOWING,
-    lanes: int = 4,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Each closed window over the velocity threshold, with the user's payments right after it.
 
     Joining on the user alone would compare all bursts and payments of a busy account in one task.
     Instead a burst is sent to each of the following windows, whose payments are dealt over
-    ``lanes``. More lanes spread a flooded minute further, at the price of more copies of each
-    burst. The time range in the condition lets Spark forget both sides.
+    ``lanes``: by default one for each state partition, so that a flooded minute loads them all.
+    Fewer lanes mean fewer copies of each burst; a resumed stream must keep its number.
+    The time range in the condition lets Spark forget both sides.
     """
-    seconds = windowing.seconds
-    payments = _moved_ahead(payments, windowing.delay_seconds)
+    seconds, lanes = windowing.seconds, lanes or state_partitions(payments.sparkSession)
+    payments = moved_ahead(payments, windowing.delay_seconds)
     following = F.sequence(F.lit(1), F.lit(math.ceil(within_seconds / seconds)))
     bursts = (
         payments.groupBy("user_id", _moved_window(seconds, seconds))
@@ -103,7 +84,7 @@ def burst_followups(
         .where(F.col("count") > rules.velocity_threshold)
         .select(
             F.col("user_id").alias("burst_user"),
-            _moved_back("window.start").alias("window_start"),
+            moved_back("window.start").alias("window_start"),
             F.col("count").alias("tx_count"),
             F.window_time("window").alias("last_instant"),
         )
@@ -119,25 +100,38 @@ def burst_followups(
     ]
     followers = payments.select(
         *("user_id", "transaction_id", "event_time", "amount"),
-        period_start(_moved_back("event_time"), seconds).alias("paid_in"),
+        period_start(moved_back("event_time"), seconds).alias("paid_in"),
         payment_lane(lanes).alias("payment_lane"),
     )
     return (
         bursts.join(followers, matches)
-        .withColumn("event_time", _moved_back("event_time"))
+        .withColumn("event_time", moved_back("event_time"))
         .select(*WINDOW_KEY, "tx_count", "transaction_id", "event_time", "amount")
     )
 
 
-def _moved_ahead(payments: DataFrame, delay_seconds: int) -> DataFrame:
+def moved_ahead(payments: DataFrame, delay_seconds: int) -> DataFrame:
+    """Payments with a watermark on an ``event_time`` that lies after 1970 for any real date."""
     moved = payments.withColumn("event_time", plus_seconds("event_time", _TWO_MILLENNIA))
     return moved.withWatermark("event_time", f"{delay_seconds} seconds")
 
 
-def _moved_back(time: str) -> Column:
+def moved_back(time: str) -> Column:
+    """The true time for one that :func:`moved_ahead` has led to."""
     return plus_seconds(time, -_TWO_MILLENNIA)
 
 
+def _totals_per_window(payments: DataFrame, windowing: Windowing, slide_seconds: int) -> DataFrame:
+    return (
+        moved_ahead(payments.where(F.isnotnull("event_time")), windowing.delay_seconds)
+        .groupBy("user_id", _moved_window(windowing.seconds, slide_seconds))
+        .agg(*window_totals())
+        .withColumn("window_start", moved_back("window.start"))
+        .withColumn("window_end", moved_back("window.end"))
+        .select(WINDOW_COLUMNS)
+    )
+
+
 def _moved_window(seconds: int, slide_seconds: int) -> Column:
     """Windows over the moved times that are counted from 1970 once they are moved back."""
     lengths = (seconds, slide_seconds, _TWO_MILLENNIA % slide_seconds)
