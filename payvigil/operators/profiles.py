@@ -53,6 +53,13 @@ def mean_amount(total: Column, count: Column) -> Column:
     return F.coalesce(F.try_divide(total, count), F.lit(0.0))
 
 
+def merged_mean(keep_single: bool) -> Column:
+    """An aggregate for the mean of :func:`merge_profiles`."""
+    mean = mean_amount(F.sum("total_amount"), F.sum("total_transactions"))
+    untouched = F.when(F.count("*") == 1, F.max("avg_transaction_amount"))
+    return untouched.otherwise(mean) if keep_single else mean
+
+
 def merge_profiles(parts: DataFrame, *, keep_single: bool = False) -> DataFrame:
     """Fold any number of mergeable rows per user into one, in any order or grouping.
 
@@ -60,16 +67,12 @@ def merge_profiles(parts: DataFrame, *, keep_single: bool = False) -> DataFrame:
     only one row untouched. Countries are counted through the sketches. A row without a sketch
     does not say which countries it counted, so its count serves as a lower bound.
     """
-    count, total = F.sum("total_transactions"), F.sum("total_amount")
-    mean = mean_amount(total, count)
-    if keep_single:
-        mean = F.when(F.count("*") == 1, F.max("avg_transaction_amount")).otherwise(mean)
     sketch = F.when(F.count(SKETCH) > 0, F.hll_union_agg(SKETCH))
     locations = F.greatest(F.max("distinct_locations"), F.hll_sketch_estimate(sketch))
     return parts.groupBy("user_id").agg(
-        count.alias("total_transactions"),
-        total.alias("total_amount"),
-        mean.alias("avg_transaction_amount"),
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("total_amount").alias("total_amount"),
+        merged_mean(keep_single).alias("avg_transaction_amount"),
         F.max("max_transaction_amount").alias("max_transaction_amount"),
         locations.alias("distinct_locations"),
         F.max("last_updated").alias("last_updated"),

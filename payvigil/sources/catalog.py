@@ -26,12 +26,13 @@ class CatalogTable:
         """Drop the table if present, and create it empty. The old files stay where they are."""
         spec, location = self.spec, self._root / f"{self.spec.name}-{uuid4().hex}"
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._namespace} LOCATION {_literal(self._root)}"
+            f"CREATE DATABASE IF NOT EXISTS {self._namespace} LOCATION {self._root.sql_literal()}"
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         location.create_folder()
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({spec.schema}) USING parquet LOCATION {_literal(location)} "
+            f"CREATE TABLE {self.name} ({spec.schema}) USING parquet "
+            f"LOCATION {location.sql_literal()} "
             f"TBLPROPERTIES ('payvigil.key' = '{','.join(spec.key)}', "
             f"'payvigil.required' = '{','.join(spec.required)}')"
         )
@@ -62,7 +63,3 @@ class CatalogTable:
             for ordinal, column in enumerate(table.schema, start=1)
         ]
         return table.agg(F.inline(F.array(*columns)))
-
-
-def _literal(path: SharedPath) -> str:
-    return "'" + str(path).replace("\\", "\\\\").replace("'", "\\'") + "'"

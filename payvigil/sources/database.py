@@ -11,14 +11,16 @@ import math
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from payvigil.functions.values import clamp
 from payvigil.schemas import TableSpec
 from payvigil.session import empty_table
 
@@ -30,12 +32,10 @@ _SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TI
 _LONGEST_TEXT = 32_672
 _DERBY_DROPPED = "08006"
 
-# Derby refuses NaN and infinity, so the outermost doubles stand in for them, in Spark's order.
-_DERBY_STAND_INS = [
-    (-math.inf, -sys.float_info.max),
-    (math.inf, math.nextafter(sys.float_info.max, 0)),
-    (math.nan, sys.float_info.max),
-]
+# Derby refuses these doubles. It stores the nearest finite ones, and in one more column two bits
+# for each double of a row, which say what is meant.
+_NON_FINITE, _NON_FINITE_CODES = "non_finite", {1: math.nan, 2: math.inf, 3: -math.inf}
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,9 @@ class Database:
             rows = connection.createStatement().executeQuery(query)
             return rows.getString(1) if rows.next() else None
 
+    def count(self, table: str) -> int:
+        return int(self.value(f"SELECT COUNT(*) FROM {table}"))
+
     def has_table(self, name: str) -> bool:
         with self._connection() as connection:
             catalog = connection.getMetaData()
@@ -139,15 +142,18 @@ class DatabaseTable:
             raise ValueError(f"not a plain table name: {name!r}")
         self.database, self.spec, self.name = database, spec, name
         self._indexes = indexes
+        doubles = [name for name, data_type in spec.types.items() if data_type == "double"]
+        self._coded = doubles if database.kind == "derby" else []
+        self._stored_columns = [*spec.columns, _NON_FINITE] if self._coded else spec.columns
 
     def exists(self) -> bool:
         return self.database.has_table(self.name)
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            key = ", ".join(self.spec.key)
+            key, columns = ", ".join(self.spec.key), self._column_list(self._stored_columns)
             self.database.execute(
-                f"CREATE TABLE {self.name} ({self._column_list()}, PRIMARY KEY ({key}))",
+                f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({key}))",
                 *(
                     f"CREATE INDEX {self.name}_ix{number} ON {self.name} ({index})"
                     for number, index in enumerate(self._indexes)
@@ -158,47 +164,49 @@ class DatabaseTable:
         if self.exists():
             self.database.execute(f"DROP TABLE {self.name}")
 
-    def value(self, expression: str, condition: str = "1 = 1") -> str | None:
+    def value(self, expression: str, condition: str = _ALL_ROWS) -> str | None:
         """One value that the database selects from this table, as text; None if it is absent."""
         query = f"SELECT {expression} FROM {self.name} WHERE {condition}"
         return self.database.value(query) if self.exists() else None
 
     def read(self, split_by: str) -> DataFrame:
-        """Scan in parallel over ranges of an indexed column. An absent table has no rows."""
-        database = self.database
-        lowest, highest = (self.value(f"{end}({split_by})") for end in ("MIN", "MAX"))
-        if lowest is None or highest is None:
-            return empty_table(database.spark, self.spec.schema)
-        rows = database.spark.read.options(
-            partitionColumn=split_by,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=database.connections,
-            fetchsize=10_000,
-        ).jdbc(database.url, self.name, properties=database.properties)
-        return self._translate(rows, [(stored, real) for real, stored in _DERBY_STAND_INS])
+        """Scan in parallel over equally full ranges of an indexed column; no rows if absent."""
+        if not self.exists():
+            return empty_table(self.database.spark, self.spec.schema)
+        return self._scan(self.name, self._ranges(self.name, split_by, self.database.connections))
 
     @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[str]:
+    def matching(self, keys: DataFrame) -> Iterator[DataFrame]:
+        """The rows with some keys, readable inside the block. The database does the join."""
+        if not self.exists():
+            yield empty_table(self.database.spark, self.spec.schema)
+            return
+        key = self.spec.key
+        with self._stage(keys.select(key).dropna().distinct(), self._column_list(key)) as stage:
+            wanted = f"(SELECT DISTINCT {', '.join(key)} FROM {stage}) wanted"
+            join = f"{wanted} JOIN {self.name} ON {self._same_key('wanted')}"
+            ranges = self._ranges(stage, key[0], self.database.connections)
+            yield self._scan(f"(SELECT {self.name}.* FROM {join}) matching", ranges)
+
+    def staged(self, rows: DataFrame) -> AbstractContextManager[str]:
         """Write rows to a new table, yield its name, and drop it afterwards."""
-        database, stage = self.database, f"stage_{uuid4().hex}"
         self.create_if_absent()
-        database.execute(f"CREATE TABLE {stage} ({self._column_list()})")
-        try:
-            (
-                self._translate(rows, _DERBY_STAND_INS)
-                .repartition(database.connections, *self.spec.key)
-                .write.option("batchsize", 10_000)
-                .jdbc(database.url, stage, mode="append", properties=database.properties)
-            )
-            yield stage
-        finally:
-            database.execute(f"DROP TABLE {stage}")
-
-    def insert_new_sql(self, stage: str) -> list[str]:
-        """Statements that add the staged rows whose key the table lacks."""
-        absent = f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key(stage)})"
-        return [self._lock_sql(), self._insert_sql(stage, absent)]
+        return self._stage(self._encoded(rows), self._column_list(self._stored_columns))
+
+    def insert_new(self, stage: str, split_by: str, transaction_rows: int = 250_000) -> int:
+        """Add the staged rows whose key the table lacks, and count them.
+
+        Each range of the key column ``split_by`` has a transaction of its own, so the table is
+        never locked for long. After a failure the same rows can be inserted again.
+        """
+        parts = 1 + self.database.count(stage) // transaction_rows
+        if parts > 1:
+            self.database.execute(f"CREATE INDEX {stage}_ix ON {stage} ({split_by})")
+        absent = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key(stage)})"
+        return sum(
+            self.database.execute(self._lock_sql(), self._insert_sql(stage, f"{part} AND {absent}"))
+            for part in self._ranges(stage, split_by, parts)
+        )
 
     def upsert_sql(self, stage: str) -> list[str]:
         """Statements that update or insert the staged rows by key."""
@@ -210,31 +218,80 @@ class DatabaseTable:
         """Statements that leave only the staged rows, and keep the table's key and indexes."""
         return [self._lock_sql(), f"DELETE FROM {self.name}", self._insert_sql(stage)]
 
+    def _ranges(self, table: str, column: str, parts: int) -> list[str]:
+        """Conditions that cut a table at the quantiles of a column, found by one walk along it."""
+        conditions, rest = [], _ALL_ROWS
+        skipped = max(self.database.count(table) // parts - 1, 0) if parts > 1 else 0
+        last_of_part = f"ORDER BY {column} OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY"
+        for _ in range(parts - 1):
+            cut = self.database.value(f"SELECT {column} FROM {table} WHERE {rest} {last_of_part}")
+            if cut is None:
+                break
+            literal = cut if self.spec.types[column] == "bigint" else f"'{cut}'"
+            conditions.append(f"{rest} AND {column} <= {literal}")
+            rest = f"{column} > {literal}"
+        return [*conditions, rest]
+
+    def _scan(self, source: str, conditions: list[str]) -> DataFrame:
+        database = self.database
+        properties = database.properties | {"fetchsize": "10000"}
+        reader = database.spark.read
+        rows = reader.jdbc(database.url, source, predicates=conditions, properties=properties)
+        return self._decoded(rows)
+
+    @contextmanager
+    def _stage(self, rows: DataFrame, columns: str) -> Iterator[str]:
+        database, stage = self.database, f"stage_{uuid4().hex}"
+        database.execute(f"CREATE TABLE {stage} ({columns})")
+        try:
+            (
+                rows.repartition(database.connections, *self.spec.key)
+                .write.option("batchsize", 10_000)
+                .jdbc(database.url, stage, mode="append", properties=database.properties)
+            )
+            yield stage
+        finally:
+            database.execute(f"DROP TABLE {stage}")
+
     def _lock_sql(self) -> str:
         return f"LOCK TABLE {self.name} IN EXCLUSIVE MODE"
 
-    def _insert_sql(self, stage: str, condition: str = "") -> str:
+    def _insert_sql(self, stage: str, condition: str = _ALL_ROWS) -> str:
         # A task that is retried after its commit stages its rows twice; grouping takes one copy.
-        key, columns = self.spec.key, self.spec.columns
+        key, columns = self.spec.key, self._stored_columns
         values = ", ".join(name if name in key else f"MAX({name})" for name in columns)
         return (
             f"INSERT INTO {self.name} ({', '.join(columns)}) "
-            f"SELECT {values} FROM {stage} {condition} GROUP BY {', '.join(key)}"
+            f"SELECT {values} FROM {stage} WHERE {condition} GROUP BY {', '.join(key)}"
         )
 
     def _same_key(self, stage: str) -> str:
         return " AND ".join(f"{self.name}.{name} = {stage}.{name}" for name in self.spec.key)
 
-    def _column_list(self) -> str:
+    def _column_list(self, names: Sequence[str]) -> str:
+        return ", ".join(f"{name} {self._column_type(name)}" for name in names)
+
+    def _column_type(self, name: str) -> str:
+        if name == _NON_FINITE:
+            return "INTEGER DEFAULT 0"
         # Derby measures text in UTF-16 units and cuts off padding, so it gets no length limits.
         lengths = {} if self.database.kind == "derby" else self.spec.max_lengths
-        return ", ".join(
-            f"{name} {_SQL_TYPES.get(data_type) or f'VARCHAR({lengths.get(name, _LONGEST_TEXT)})'}"
-            + (" NOT NULL" if name in self.spec.required else "")
-            for name, data_type in self.spec.types.items()
-        )
-
-    def _translate(self, rows: DataFrame, swaps: Sequence[tuple[float, float]]) -> DataFrame:
-        rows = rows.select(self.spec.columns).toDF(*self.spec.columns)
-        doubles = [name for name, data_type in self.spec.types.items() if data_type == "double"]
-        return rows.replace(dict(swaps), subset=doubles) if self.database.kind == "derby" else rows
+        text = f"VARCHAR({lengths.get(name, _LONGEST_TEXT)})"
+        required = " NOT NULL" if name in self.spec.required else ""
+        return _SQL_TYPES.get(self.spec.types[name], text) + required
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        largest, stored = sys.float_info.max, {_NON_FINITE: F.lit(0)}
+        for place, name in enumerate(self._coded):
+            stored[name] = F.when(F.isnotnull(name), clamp(F.col(name), -largest, largest))
+            for code, value in _NON_FINITE_CODES.items():
+                stored[_NON_FINITE] += F.when(F.col(name) == value, code << 2 * place).otherwise(0)
+        return rows.withColumns(stored).select(self._stored_columns)
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        real = {name: F.col(name) for name in self.spec.columns}
+        for place, name in enumerate(self._coded):
+            found = F.shiftright(_NON_FINITE, 2 * place).bitwiseAND(3)
+            meant = (F.when(found == code, value) for code, value in _NON_FINITE_CODES.items())
+            real[name] = F.coalesce(*meant, name)
+        return rows.select(*(value.alias(name) for name, value in real.items()))

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.operators.lookups import ended_between, of_users
+from payvigil.operators.lookups import ended_between
 from payvigil.operators.profiles import SKETCH, as_mergeable, merge_profiles
+from payvigil.operators.scoring import with_baselines
 from payvigil.schemas import PROFILES, SCORES, TableSpec
 from payvigil.session import cached
 from payvigil.sources.database import Database, DatabaseTable
-from payvigil.sources.parquet_table import Batch
-from payvigil.sources.stores import Change
+from payvigil.sources.handover import Handover
+from payvigil.sources.parquet_table import Batch, Change
 
 _SKETCHES = TableSpec("sketches", {"user_id": "bigint", SKETCH: "string"}, key=["user_id"])
 _PROGRESS = TableSpec("progress", {"stream_id": "string", "batch_id": "bigint"}, key=["stream_id"])
+_HANDOVER = TableSpec(
+    "handover",
+    {"log_partition": "bigint", "log_offset": "bigint", "latest_event": "bigint"},
+    key=["log_partition"],
+    optional=("latest_event",),
+)
 
 
 class DatabaseScores:
@@ -37,7 +45,7 @@ class DatabaseScores:
 
     def append(self, scores: DataFrame) -> bool:
         with self._table.staged(scores) as stage:
-            return self._database.execute(*self._table.insert_new_sql(stage)) > 0
+            return self._table.insert_new(stage, split_by="window_start") > 0
 
     def upsert(self, scores: DataFrame) -> None:
         with self._table.staged(scores) as stage:
@@ -59,10 +67,11 @@ class DatabaseScores:
 
 
 class DatabaseProfiles:
-    """A :class:`~payvigil.sources.stores.ProfileStore` with exactly the seven profile columns.
+    """A :class:`~payvigil.sources.stores.ProfileStore` whose own table holds no bookkeeping.
 
-    Two side tables change in the same transaction as the profiles: ``<name>_sketches`` holds the
-    country sketches, and ``<name>_progress`` the last batch merged from each stream.
+    Side tables change in the same transaction as the profiles: ``<name>_sketches`` holds the
+    country sketches, ``<name>_progress`` the last batch merged from each stream, and
+    ``<name>_handover`` how far a backfill has read.
     """
 
     def __init__(self, database: Database, name: str = PROFILES.name) -> None:
@@ -70,10 +79,18 @@ class DatabaseProfiles:
         self._profiles = DatabaseTable(database, PROFILES, name, indexes=["last_updated"])
         self._sketches = DatabaseTable(database, _SKETCHES, f"{name}_{_SKETCHES.name}")
         self._progress = DatabaseTable(database, _PROGRESS, f"{name}_{_PROGRESS.name}")
+        self._handover = DatabaseTable(database, _HANDOVER, f"{name}_{_HANDOVER.name}")
 
-    def read(self, users: DataFrame | None = None) -> DataFrame:
-        profiles = self._profiles.read(split_by="user_id")
-        return profiles if users is None else of_users(profiles, users)
+    def read(self) -> DataFrame:
+        return self._profiles.read(split_by="user_id")
+
+    @contextmanager
+    def baselines_for(self, windows: DataFrame) -> Iterator[DataFrame]:
+        with self._profiles.matching(windows) as profiles:
+            yield with_baselines(windows, profiles)
+
+    def handover(self) -> Handover:
+        return Handover(self._handover.read(split_by="log_partition").collect())
 
     def merge(self, deltas: DataFrame, batch: Batch) -> bool:
         progress, stream = self._progress.name, "'" + batch.stream.replace("'", "''") + "'"
@@ -82,21 +99,28 @@ class DatabaseProfiles:
             return False
 
         self._progress.create_if_absent()
-        sketches = self._sketches.read(split_by="user_id").withColumn(SKETCH, F.unhex(SKETCH))
-        stored = self.read(deltas).join(sketches, "user_id", "left")
-        self._write(
-            merge_profiles(as_mergeable(deltas).unionByName(stored)),
-            DatabaseTable.upsert_sql,
-            f"DELETE FROM {progress} WHERE stream_id = {stream}",
-            f"INSERT INTO {progress} VALUES ({stream}, {batch.number})",
-        )
+        with self._profiles.matching(deltas) as known, self._sketches.matching(deltas) as sketches:
+            stored = known.join(sketches.withColumn(SKETCH, F.unhex(SKETCH)), "user_id", "left")
+            self._write(
+                merge_profiles(as_mergeable(deltas).unionByName(stored)),
+                DatabaseTable.upsert_sql,
+                f"DELETE FROM {progress} WHERE stream_id = {stream}",
+                f"INSERT INTO {progress} VALUES ({stream}, {batch.number})",
+            )
         return True
 
-    def replace(self, profiles: DataFrame) -> None:
-        self._write(as_mergeable(profiles), DatabaseTable.replace_sql)
+    def replace(self, profiles: DataFrame, handover: Handover = Handover()) -> None:
+        self._handover.create_if_absent()
+        positions = (str(tuple(row)).replace("None", "NULL") for row in handover.positions)
+        self._write(
+            as_mergeable(profiles),
+            DatabaseTable.replace_sql,
+            f"DELETE FROM {self._handover.name}",
+            *(f"INSERT INTO {self._handover.name} VALUES {row}" for row in positions),
+        )
 
     def drop(self) -> None:
-        for table in (self._profiles, self._sketches, self._progress):
+        for table in (self._profiles, self._sketches, self._progress, self._handover):
             table.drop_if_present()
 
     def reset(self) -> None:

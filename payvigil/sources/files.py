@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from payvigil.session import conf_set
 
 # Spark's default encoding of timestamps is larger, and has no statistics to skip files by.
-_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def write_parquet(
     rows: DataFrame, path: str | SharedPath, split_by: str | None = None, **options: int | str
 ) -> None:
     """Write rows to a folder that does not exist yet, in sub-folders by a column if given."""
-    with conf_set(rows.sparkSession, _WRITE_CONF):
+    with conf_set(rows.sparkSession, WRITE_CONF):
         rows.write.options(**options).parquet(str(path), partitionBy=split_by)
 
 
@@ -34,6 +34,15 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}")
 
+    def sql_literal(self) -> str:
+        """This path as a quoted string for a SQL statement."""
+        return "'" + self._text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def qualified(self) -> SharedPath:
+        """This path in full. Spark's catalog would look for a relative one in its warehouse."""
+        system, path = self._resolve()
+        return SharedPath(self.spark, system.makeQualified(path).toString())
+
     def draft(self) -> SharedPath:
         """A new name in this folder that readers ignore, for something still being written."""
         return self / f"_draft-{uuid4().hex}"

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payvigil.functions.clock import utc_day
+from payvigil.functions.values import any_of
 from payvigil.session import empty_table
 from payvigil.sources.files import SharedPath, write_parquet
 
+Change = Callable[[DataFrame], DataFrame]
+
+# A folder is merged with smaller ones once it has at most this many times their rows.
+_MERGE_RATIO = 2
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,15 +51,19 @@ class Version:
         """Whether a stream's batch has been written already."""
         return batch is not None and self.marks.get(batch.stream, -1) >= batch.number
 
-    def new_batches(self, rows: DataFrame) -> tuple[DataFrame | None, list[int]]:
-        """The rows whose ``batch_id`` is not included yet, if any, and all ids once they are.
+    def new_batches(self, rows: DataFrame) -> tuple[DataFrame | None, list[list[int]]]:
+        """The rows whose ``batch_id`` is not included yet, if any, and the id ranges once they are.
 
         Unlike a stream's batches, these may come in any order.
         """
-        included = set(self.marks.get("batch_ids", []))
-        new = {number for (number,) in rows.select("batch_id").distinct().collect()} - included
-        new_rows = rows.where(F.col("batch_id").isin(new)) if new else None
-        return new_rows, sorted(included | new)
+        included, ranges = self.marks.get("batch_ranges", []), []
+        rows = rows.where(~any_of(F.col("batch_id").between(*ends) for ends in included))
+        new = [[number, number] for (number,) in rows.select("batch_id").distinct().collect()]
+        for first, last in sorted([*included, *new]):
+            if ranges and ranges[-1][1] == first - 1:
+                first = ranges.pop()[0]
+            ranges.append([first, last])
+        return rows if new else None, ranges
 
     def folders_of(self, days: Collection[date] | None) -> list[str]:
         """The folders of some days, or all of them."""
@@ -65,9 +75,16 @@ def folder_day(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class ParquetTable:
     """A table with one writer at a time, partitioned by the UTC day of ``day_of`` if given.
 
+    Appends merge folders as they go, so that a day has at most ``max_pieces``; ``fold`` may
+    combine the rows that meet then.
+
     Files that this object wrote and later replaced are removed once readers have had
     ``keep_seconds`` to finish with them. Files of earlier runs are never removed.
     """
@@ -79,15 +96,24 @@ class ParquetTable:
         schema: str | StructType,
         day_of: str | None = None,
         keep_seconds: float = 6 * 3_600,
+        max_pieces: int = 16,
+        fold: Change = _unchanged,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = SharedPath(spark, path)
         self._day_of = day_of
         self._keep_seconds = keep_seconds
+        self._max_pieces = max_pieces
+        self._fold = fold
+        self._row_counts: dict[str, int] = {}
         self._written: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
+    def companion(self, name: str, schema: str | StructType) -> ParquetTable:
+        """Another table that is kept in this one's folder."""
+        return ParquetTable(self.spark, self._root / name, schema)
+
     def version(self) -> Version:
         """The newest version; number 0 if the table is absent. An unreadable one is an error."""
         names = (self._root / "versions").names()
@@ -104,14 +130,28 @@ class ParquetTable:
         """Add rows, unless the table already includes their batch."""
         base = self.version()
         if not base.includes(batch):
-            self.publish(base, self.stage(rows), batch=batch, **marks)
+            self.extend(base, self.stage(rows), batch, **marks)
 
     def append_batches(self, rows: DataFrame) -> None:
         """Add whole batches, told apart by ``batch_id``, each only the first time it comes."""
         base = self.version()
-        new, batch_ids = base.new_batches(rows)
+        new, ranges = base.new_batches(rows)
         if new is not None:
-            self.publish(base, self.stage(new), batch_ids=batch_ids)
+            self.extend(base, self.stage(new), batch_ranges=ranges)
+
+    def extend(
+        self, base: Version, staged: Sequence[str], batch: Batch | None = None, **marks: Any
+    ) -> None:
+        """Publish staged folders, then merge finished days and the small folders of growing ones."""
+        self.publish(base, staged, batch=batch, **marks)
+        growing, due = _by_day(staged), []
+        for day, pieces in _by_day([*base.folders, *staged]).items():
+            if growing and day not in growing and len(pieces) > 1:
+                due += pieces
+            elif len(pieces) > self._max_pieces:
+                due += self._smallest(pieces)
+        if due:
+            self.rewrite(self.version(), due)
 
     def replace(
         self,
@@ -125,12 +165,24 @@ class ParquetTable:
         if not base.includes(batch):
             self.publish(base, self.stage(rows), base.folders_of(days), batch, **marks)
 
+    def rewrite(
+        self, base: Version, folders: Sequence[str], change: Change = _unchanged, **marks: Any
+    ) -> None:
+        """Pass the rows of some folders through ``change``, into one new folder for each day."""
+        self.publish(base, self.stage(self._fold(change(self.scan(folders)))), folders, **marks)
+
     def compact(self) -> None:
         """Rewrite each day that several appends have scattered into few large files."""
-        pieces = Counter(folder_day(name) for name in self.version().folders)
-        days = {day for day, count in pieces.items() if count > 1}
-        if days:
-            self.replace(self.read(days), days=days)
+        base = self.version()
+        scattered = [pieces for pieces in _by_day(base.folders).values() if len(pieces) > 1]
+        if scattered:
+            self.rewrite(base, [name for pieces in scattered for name in pieces])
+
+    def folders_with(self, base: Version, rows: DataFrame) -> list[str]:
+        """The folders that can hold some rows."""
+        if self._day_of is None:
+            return [] if rows.isEmpty() else list(base.folders)
+        return base.folders_of(self.days_of(rows))
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The partitions to which some rows belong."""
@@ -145,19 +197,8 @@ class ParquetTable:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no reader sees until they are published."""
-        name = f"data/{uuid4().hex}"
-        target = self._root / name
-        rows = rows.select(self.schema.names).to(self.schema.toNullable())
-        if self._day_of is None:
-            write_parquet(rows, target)
-            folders = [name]
-        else:
-            rows = rows.withColumn("day", self._day())
-            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-                # Small days are gathered into one file each, and large ones split.
-                rows = rows.hint("rebalance", "day")
-            write_parquet(rows, target, split_by="day")
-            folders = [f"{name}/{day}" for day in target.names()]
+        typed = rows.select(self.schema.names).to(self.schema.toNullable())
+        folders = self._write(typed, f"data/{uuid4().hex}")
         self._written.update(folders)
         return folders
 
@@ -180,19 +221,59 @@ class ParquetTable:
 
     def retire(self, names: Sequence[str]) -> None:
         """Note that files are out of use, and remove this object's own once they are old enough."""
-        now = time.monotonic()
-        self._replaced_at.update(dict.fromkeys(self._written.intersection(names), now))
+        self._replaced_at.update(dict.fromkeys(self._written.intersection(names), time.monotonic()))
         self._written.difference_update(names)
+        self._remove_replaced(self._keep_seconds)
+
+    def purge(self) -> list[SharedPath]:
+        """Remove this object's replaced files now, and list the unused folders of other runs."""
+        self._remove_replaced(0)
+        present = [f"data/{name}" for name in (self._root / "data").names()]
+        if self._day_of is not None:
+            present = [f"{name}/{day}" for name in present for day in (self._root / name).names()]
+        return [self._root / name for name in sorted({*present} - {*self.version().folders})]
+
+    def _remove_replaced(self, least_age: float) -> None:
         for name, since in list(self._replaced_at.items()):
-            if now - since >= self._keep_seconds:
+            if time.monotonic() - since >= least_age:
                 (self._root / name).remove()
                 del self._replaced_at[name]
 
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        target = self._root / name
+        if self._day_of is None:
+            write_parquet(rows, target)
+            return [name]
+        rows = rows.withColumn("day", self._day())
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # Small days are gathered into one file each, and large ones split.
+            rows = rows.hint("rebalance", "day")
+        write_parquet(rows, target, split_by="day")
+        return [f"{name}/{day}" for day in target.names()]
+
+    def _smallest(self, pieces: Sequence[str]) -> list[str]:
+        """The folders worth merging. A large one is left alone until the others have caught up."""
+        known = self._row_counts
+        self._row_counts = rows = {p: known.get(p) or self.scan([p]).count() for p in pieces}
+        chosen: list[str] = []
+        for piece in sorted(pieces, key=rows.get):
+            if len(chosen) < 2 or rows[piece] <= _MERGE_RATIO * sum(map(rows.get, chosen)):
+                chosen.append(piece)
+        return chosen
+
     def _day(self) -> Column:
         # A sender can date a payment beyond the years that Python's dates cover.
         first, last = (F.lit(str(day)).cast("date") for day in (date.min, date.max))
         return F.least(F.greatest(utc_day(self._day_of), first), last)
 
 
+def _by_day(folders: Sequence[str]) -> dict[str, list[str]]:
+    """Folders by the day in their names. Those of an unpartitioned table form one group."""
+    groups = defaultdict(list)
+    for name in folders:
+        groups[name.partition("=")[2]].append(name)
+    return groups
+
+
 def _version_file(version: Version) -> str:
     return f"versions/{version.number:012d}.json"

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
-from typing import Any, Protocol
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import instant
-from payvigil.operators.lookups import ended_between, of_users
+from payvigil.operators.lookups import ended_between
 from payvigil.operators.messages import REJECT_SCHEMA
-from payvigil.operators.profiles import MERGEABLE_SCHEMA, as_mergeable, merge_profiles
+from payvigil.operators.profiles import MERGEABLE_SCHEMA, as_mergeable, merge_profiles, merged_mean
 from payvigil.schemas import PROFILES, SCORES
 from payvigil.sources.files import SharedPath
-from payvigil.sources.parquet_table import Batch, ParquetTable, Version, folder_day
+from payvigil.sources.handover import Handover
+from payvigil.sources.parquet_table import Batch, Change, ParquetTable, Version, folder_day
+from payvigil.sources.user_table import UserTable
 
-# Gives stored windows other values, and keeps their keys.
-Change = Callable[[DataFrame], DataFrame]
+_fold_layers = partial(merge_profiles, keep_single=True)
 
 
 class ScoreStore(Protocol):
@@ -37,7 +40,7 @@ class ScoreStore(Protocol):
         """Update or insert some distinct windows by key, in one step."""
 
     def rewrite(self, start: datetime, end: datetime, change: Change) -> None:
-        """Pass the windows that ended in a half-open range through ``change``, in one step."""
+        """Give the windows that ended in a half-open range other values, in one step."""
 
     def replace(self, scores: DataFrame) -> None:
         """Replace the whole content in one step."""
@@ -49,14 +52,20 @@ class ScoreStore(Protocol):
 class ProfileStore(Protocol):
     """Lifetime spending profiles, one per user."""
 
-    def read(self, users: DataFrame | None = None) -> DataFrame:
-        """The profiles of all users or of some; none if the table is absent."""
+    def read(self) -> DataFrame:
+        """All profiles; none if the table is absent."""
+
+    def baselines_for(self, windows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Distinct windows with their ``baseline_amount``, without moving any other profiles."""
+
+    def handover(self) -> Handover:
+        """How much of the message log the last replacement included."""
 
     def merge(self, deltas: DataFrame, batch: Batch) -> bool:
         """Add one batch's totals unless it is empty or already included, and say if it was new."""
 
-    def replace(self, profiles: DataFrame) -> None:
-        """Replace the whole content in one step."""
+    def replace(self, profiles: DataFrame, handover: Handover = Handover()) -> None:
+        """Replace the whole content, and the record of what it includes, in one step."""
 
     def reset(self) -> None:
         """Start again with an empty table."""
@@ -91,12 +100,12 @@ class ScoreTable:
         # A stream's windows are later than all stored ones unless replayed, so it rarely joins.
         if base.folders and first <= base.marks["last_start"]:
             overlap = F.col("window_start").between(instant(first), instant(last))
-            stored = self.files.scan(base.folders).where(overlap)
+            stored = self.files.scan(base.folders_of({*map(folder_day, staged)})).where(overlap)
             fresh = self.files.stage(self.files.scan(staged).join(stored, SCORES.key, "left_anti"))
             self.files.retire(staged)
             staged = fresh
         if staged:
-            self._publish(base, staged, last)
+            self.files.extend(base, staged, last_start=_later_start(base, last))
         return bool(staged)
 
     def replace(self, scores: DataFrame) -> None:
@@ -124,72 +133,71 @@ class ScoreTable:
     def _swap(self, base: Version, old: Sequence[str], scores: DataFrame) -> None:
         staged = self.files.stage(scores)
         if staged:
-            self._publish(base, staged, self._start_range(staged)[1], old)
+            last_start = _later_start(base, self._start_range(staged)[1])
+            self.files.publish(base, staged, old, last_start=last_start)
         else:
             self.files.publish(base, [], old)
 
-    def _publish(self, base: Version, add: list[str], last: int, drop: Sequence[str] = ()) -> None:
-        last_start = max(last, base.marks.get("last_start", last))
-        self.files.publish(base, add, drop, last_start=last_start)
-
     def _start_range(self, folders: Sequence[str]) -> tuple[int, int]:
         start = F.unix_micros("window_start")
         return self.files.scan(folders).agg(F.min(start), F.max(start)).first()
 
 
+def _later_start(base: Version, start: int) -> int:
+    return max(start, base.marks.get("last_start", start))
+
+
 def _folders_between(version: Version, start: datetime, end: datetime) -> list[str]:
     first, last = start.astimezone(UTC).date(), (end.astimezone(UTC) - datetime.resolution).date()
     return [folder for folder in version.folders if first <= folder_day(folder) <= last]
 
 
 class ProfileTable:
-    """A :class:`ProfileStore` in Parquet.
+    """A :class:`ProfileStore` in Parquet, bucketed by user.
 
-    A stream's batch writes only its own users, and reading folds these layers together. After
-    ``max_layers`` batches the folded table is written out, so reading stays cheap too.
+    A stream's batch writes only its own users, and reading folds these layers together without a
+    shuffle. Beyond ``max_layers`` the small layers are merged with each other. The large one is
+    rewritten only when they have grown to half its size.
     """
 
-    def __init__(self, spark: SparkSession, path: str | SharedPath, max_layers: int = 24) -> None:
-        self.files = ParquetTable(spark, path, MERGEABLE_SCHEMA)
-        self._max_layers = max_layers
+    def __init__(self, spark: SparkSession, path: str | SharedPath, max_layers: int = 16) -> None:
+        self.files = UserTable(
+            spark, path, MERGEABLE_SCHEMA, max_pieces=max_layers, fold=_fold_layers
+        )
 
-    def read(self, users: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         layers = self.files.version().folders
         rows = self.files.scan(layers)
-        if users is not None:
-            rows = of_users(rows, users)
-        if len(layers) > 1:
-            rows = merge_profiles(rows, keep_single=True)
-        return rows.select(PROFILES.columns)
+        return (_fold_layers(rows) if len(layers) > 1 else rows).select(PROFILES.columns)
+
+    @contextmanager
+    def baselines_for(self, windows: DataFrame) -> Iterator[DataFrame]:
+        # Folding after the join spares the users who are not in the batch.
+        layers = windows.join(self.files.covering(windows), "user_id", "left")
+        baseline = merged_mean(keep_single=True).alias("baseline_amount")
+        yield layers.groupBy(windows.columns).agg(baseline)
+
+    def handover(self) -> Handover:
+        return Handover(self.files.version().marks.get("handover", ()))
 
     def merge(self, deltas: DataFrame, batch: Batch) -> bool:
-        base = self.files.version()
-        if base.includes(batch) or deltas.isEmpty():
+        if self.files.version().includes(batch) or deltas.isEmpty():
             return False
-        layer = merge_profiles(as_mergeable(deltas))
-        if len(base.folders) < self._max_layers:
-            self.files.publish(base, self.files.stage(layer), batch=batch)
-        else:
-            self._write_folded(base, layer, batch=batch)
+        self.files.append(merge_profiles(as_mergeable(deltas)), batch)
         return True
 
     def merge_batches(self, deltas: DataFrame) -> bool:
         """Merge whole batches, told apart by ``batch_id``, in any order and each only once."""
-        base = self.files.version()
-        new, batch_ids = base.new_batches(deltas)
+        new, ranges = self.files.version().new_batches(deltas)
         if new is None:
             return False
         layer = merge_profiles(as_mergeable(new.dropDuplicates(["user_id", "batch_id"])))
-        self._write_folded(base, layer, batch_ids=batch_ids)
+        self.files.append(layer, batch_ranges=ranges)
         return True
 
-    def replace(self, profiles: DataFrame) -> None:
-        self.files.replace(as_mergeable(profiles))
+    def replace(self, profiles: DataFrame, handover: Handover = Handover()) -> None:
+        self.files.replace(as_mergeable(profiles), handover=handover.positions)
 
     def reset(self) -> None:
         base = self.files.version()
-        self.files.publish(base, [], base.folders, batch_ids=[])
-
-    def _write_folded(self, base: Version, layer: DataFrame, **marks: Any) -> None:
-        folded = merge_profiles(self.files.scan(base.folders).unionByName(layer), keep_single=True)
-        self.files.publish(base, self.files.stage(folded), base.folders, **marks)
+        self.files.publish(base, [], base.folders, batch_ranges=[], handover=[])

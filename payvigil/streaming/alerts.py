@@ -18,6 +18,7 @@ from payvigil.session import cached
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch, ParquetTable
+from payvigil.sources.user_table import UserTable
 from payvigil.streaming.runner import for_each_batch
 from payvigil.streaming.watermark import Watermark
 
@@ -94,15 +95,15 @@ class CountryWatch:
     """Alerts for known users who pay from a country never seen for them before.
 
     Batches must come in order of ``received_at``. One append-only table is both the memory and
-    the output, so the two cannot disagree after a crash.
+    the output, so the two cannot disagree after a crash. It is bucketed by user like the profiles,
+    so a batch never shuffles it, and it merges its own small folders.
     """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath) -> None:
-        self.sightings = ParquetTable(
+        self.sightings = UserTable(
             spark,
             path,
             "user_id bigint, country string, first_received_at timestamp, known_countries bigint",
-            day_of="first_received_at",
         )
 
     def start(
@@ -116,7 +117,7 @@ class CountryWatch:
         return self.sightings.read().where(F.col("known_countries") > 0)
 
     def _process(self, payments: DataFrame, batch: Batch) -> None:
-        known = of_users(self.sightings.read(), payments)
+        known = of_users(self.sightings.covering(payments), payments)
         # The ranking sees one row per country of a user, however many payments they made.
         by_arrival = Window.partitionBy("user_id").orderBy("first_received_at")
         fresh = (

@@ -2,6 +2,9 @@
 
 The two run as separate queries because they treat late payments differently: a closed window is
 final, while a profile counts every payment whenever it comes.
+
+After a backfill both resume from their checkpoints. Upkeep skips the messages that the backfill
+has counted. Scoring counts them again, but writes only the windows that were still open then.
 """
 
 from __future__ import annotations
@@ -9,16 +12,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payvigil.functions.clock import instant
 from payvigil.operators.messages import accepted, decode, reject_future, rejected, slim
 from payvigil.operators.profiles import build_profiles
-from payvigil.operators.scoring import score_windows
+from payvigil.operators.scoring import score
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 from payvigil.sources.files import SharedPath
 from payvigil.sources.parquet_table import Batch, ParquetTable
 from payvigil.sources.stores import ProfileStore, ScoreStore
 from payvigil.streaming.runner import for_each_batch, run_together
+from payvigil.streaming.watermark import Watermark
 from payvigil.streaming.windows import closed_windows
 
 
@@ -58,18 +64,24 @@ class Monitor:
 
     def _start_scoring(self, decoded: DataFrame) -> StreamingQuery:
         """Append each window, once closed, with its score against the profiles of that moment."""
-
-        def score_batch(windows: DataFrame, _: Batch) -> None:
-            profiles = self.profiles.read(users=windows)
-            self.scores.append(score_windows(windows, profiles, self.rules))
-
         closed = closed_windows(accepted(decoded), self.windowing)
-        return for_each_batch(closed, score_batch, f"{self.checkpoints}/scoring", self.interval)
+        return for_each_batch(closed, self._score, f"{self.checkpoints}/scoring", self.interval)
+
+    def _score(self, windows: DataFrame, _: Batch) -> None:
+        write, backfilled_to = self.scores.append, self.profiles.handover().latest_event
+        if backfilled_to is not None:
+            is_final = Watermark(backfilled_to, self.windowing).has_closed("window_start")
+            windows = windows.where(~is_final)
+            if not windows.where(F.col("window_start") <= instant(backfilled_to)).isEmpty():
+                write = self.scores.upsert
+        with self.profiles.baselines_for(windows) as based:
+            write(score(based, self.rules))
 
     def _start_upkeep(self, decoded: DataFrame) -> StreamingQuery:
         """Merge each batch's own totals into the profiles, and set its unusable messages aside."""
 
         def merge_batch(rows: DataFrame, batch: Batch) -> None:
+            rows = self.profiles.handover().unread(rows)
             self.rejects.append(rejected(rows), batch)
             self.profiles.merge(build_profiles(accepted(rows)), batch)
 
@@ -77,5 +89,8 @@ class Monitor:
         return for_each_batch(needed, merge_batch, f"{self.checkpoints}/profiles", self.interval)
 
     def _start_quarantine(self, decoded: DataFrame) -> StreamingQuery:
+        def set_aside(rows: DataFrame, batch: Batch) -> None:
+            self.rejects.append(self.profiles.handover().unread(rows), batch)
+
         checkpoint = f"{self.checkpoints}/quarantine"
-        return for_each_batch(rejected(decoded), self.rejects.append, checkpoint, self.interval)
+        return for_each_batch(rejected(decoded), set_aside, checkpoint, self.interval)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import sys
+from dataclasses import replace
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -158,12 +161,30 @@ def test_a_replaced_database_table_keeps_its_key_and_required_columns(spark, dat
 
 def test_rows_that_a_retried_task_staged_twice_arrive_once(spark, database):
     table = DatabaseTable(database, SCORES, "scores")
-    with table.staged(scores(spark, score(1, 0))) as stage:
+    with table.staged(scores(spark, *(score(1, 60 * minute) for minute in range(7)))) as stage:
         database.execute(f"INSERT INTO {stage} SELECT * FROM {stage}")
-        assert database.execute(*table.insert_new_sql(stage)) == 1
+        assert table.insert_new(stage, "window_start", transaction_rows=5) == 7
     assert not database.has_table(stage)
 
 
+def test_the_outermost_doubles_and_the_non_finite_ones_stay_apart(spark, profile_store):
+    largest = sys.float_info.max
+    extremes = [largest, -largest, math.nextafter(largest, 0), math.inf, -math.inf, math.nan, 5e-324]
+    pairs = enumerate(product(extremes, repeat=2))
+    rows = profiles(spark, *(profile(n, 1, a, max_transaction_amount=b) for n, (a, b) in pairs))
+    profile_store.replace(rows)
+    assert repr(values(profile_store.read(), *rows.columns)) == repr(values(rows, *rows.columns))
+
+
+def test_a_scan_over_sparse_keys_is_even_and_a_match_fetches_only_its_rows(spark, database):
+    users = [-(2**63), *range(400), 2**62, 2**63 - 1]
+    DatabaseProfiles(database).replace(profiles(spark, *(profile(user, 1, 1.0) for user in users)))
+    table = DatabaseTable(replace(database, connections=8), PROFILES, "profiles")
+    loads = dict(table.read(split_by="user_id").groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == len(users)
+    assert max(loads.values()) <= 1.2 * len(users) / 8
+    with table.matching(spark.range(-2, 10).toDF("user_id")) as matched:
+        assert values(matched, "user_id") == [(user,) for user in range(10)]
 def test_a_database_hides_its_password_and_refuses_odd_names(spark):
     # The address and login are made up for the test.
     database = Database(spark, "jdbc:postgresql://db.invalid/risk", "someone", "not-a-secret")
