@@ -11,15 +11,20 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvigil import maintenance
+from payvigil.functions.clock import HOUR, plus_seconds
 from payvigil.operators.activity import usable
 from payvigil.operators.joins import lookup
+from payvigil.operators.messages import accepted, decode
 from payvigil.operators.profiles import spending_totals
 from payvigil.plans.workbench import Workbench
 from payvigil.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA, RECEIVED_PAYMENT_SCHEMA, WINDOW_KEY
+from payvigil.settings import Windowing
 from payvigil.sources.message_log import FolderLog
 from payvigil.streaming import alerts, intake, windows
 from payvigil.streaming.monitor import Monitor
-from payvigil.streaming.replay import CrashDrill, Replay, even_deliveries
+from payvigil.streaming.replay import CrashDrill, Replay, even_deliveries, log_sections
+from payvigil.streaming.retention import ScoreArchive
 from payvigil.streaming.runner import for_each_batch, read_output
 
 
@@ -29,8 +34,44 @@ def stream_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, profiles = bench.empty_scores(), bench.stored_profiles()
     monitor = Monitor(scores, profiles, bench.rejects(), bench.checkpoint)
     monitor.run(bench.backlog("payment_messages"))
-    totals = profiles.read().select("user_id", "total_transactions", "total_amount")
-    return lookup(scores.read(), totals, ["user_id"])
+    return _scores_with_totals(monitor)
+
+
+def backfill_handover(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = datetime(2025, 3, 8, tzinfo=UTC),
+    backfilled_at: datetime = datetime(2025, 3, 10, tzinfo=UTC),
+) -> DataFrame:
+    """Recover from an outage: rebuild both tables from the log, then resume the monitor.
+
+    Returns the closed windows with their users' final totals. No payment counts twice, and the
+    windows that were open at the backfill are completed.
+    """
+    bench = Workbench(spark, data_dir, "handover")
+    log = FolderLog(spark, bench.folder / "log")
+    tables = bench.empty_scores(), bench.empty_profiles(), bench.rejects()
+    replay = log_sections(bench.read("payment_messages"), [stopped_at, backfilled_at], log)
+    monitor = Monitor(*tables, bench.checkpoint)
+    before_outage, during_outage, after_backfill = range(3)
+
+    replay.deliver(before_outage)
+    monitor.run(log.stream())
+    replay.deliver(during_outage)
+    maintenance.backfill(log.read(), *tables)
+    replay.deliver(after_backfill)
+    # The second start finds no new messages, and so must leave the tables alone.
+    for _ in range(2):
+        monitor.run(log.stream())
+
+    latest = accepted(decode(log.read())).agg(F.max("event_time")).scalar()
+    closed_at = plus_seconds("window_end", monitor.windowing.delay_seconds)
+    return _scores_with_totals(monitor).where(closed_at <= latest)
+
+
+def _scores_with_totals(monitor: Monitor) -> DataFrame:
+    totals = monitor.profiles.read().select("user_id", "total_transactions", "total_amount")
+    return lookup(monitor.scores.read(), totals, ["user_id"])
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +83,43 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read()
 
 
+def stream_guarded_scores(
+    spark: SparkSession, data_dir: str, max_lead_seconds: int = 120
+) -> DataFrame:
+    """Score a stream day by day, rejecting payments dated so far ahead that they would stall it."""
+    bench, guard = Workbench(spark, data_dir, "guarded"), Windowing(max_lead_seconds=max_lead_seconds)
+    tables = bench.empty_scores(), bench.stored_profiles(), bench.rejects()
+    monitor = Monitor(*tables, bench.checkpoint, windowing=guard)
+    messages, days = bench.day_by_day("misdated_messages")
+    for _ in days:
+        monitor.run_scoring(messages)
+    return monitor.scores.read()
+
+
+def stream_score_retention(
+    spark: SparkSession, data_dir: str, retention_days: int = 7, deliveries_at_once: int = 3
+) -> DataFrame:
+    """Archive a stream of scores, folding old low-risk windows into daily summaries on the way.
+
+    The scores come in six-hour deliveries, which one running stream takes as they arrive. The job
+    lets it catch up after every ``deliveries_at_once``.
+    """
+    bench = Workbench(spark, data_dir, "retention")
+    scores, archive = bench.read("stored_scores"), ScoreArchive(spark, bench.output, retention_days)
+    inbox = bench.inbox(scores.schema)
+    blocks = Replay(scores, F.floor(F.unix_seconds("window_end") / (6 * HOUR)), inbox)
+    query = archive.start(inbox.stream(), bench.checkpoint, interval="200 milliseconds")
+    try:
+        for delivered, _ in enumerate(blocks, start=1):
+            if delivered % deliveries_at_once == 0 or delivered == len(blocks.lots):
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    # A stream can report that it is idle from a listing made just before the last delivery.
+    archive.start(inbox.stream(), bench.checkpoint).awaitTermination()
+    return archive.history()
+
+
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored profiles current from the message stream."""
     bench = Workbench(spark, data_dir, "profile-upkeep")
@@ -176,7 +254,7 @@ def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bench.drained(sessions)
 
 
-def stream_alert_followups(spark: SparkSession, data_dir: str, lanes: int = 4) -> DataFrame:
+def stream_alert_followups(spark: SparkSession, data_dir: str, lanes: int = 0) -> DataFrame:
     """Match each burst with the payments that the same user makes in the next five minutes."""
     bench = Workbench(spark, data_dir, "followups")
     followups = windows.burst_followups(usable(bench.backlog("payments")), lanes=lanes)

@@ -1,10 +1,2 @@
-WITH used AS {{accepted_messages}},
-counted AS (
-    FROM {{daily_deliveries of used}}
-    WHERE front IS NULL OR window_start + INTERVAL 3 MINUTE > front
-),
-closed AS (
-    FROM {{minute_windows of counted}}
-    WHERE window_end <= (SELECT max(event_time) FROM used) - INTERVAL 2 MINUTE
-)
-SELECT * FROM {{scores_against_stored_profiles of closed}}
+WITH used AS {{accepted_messages}}
+SELECT * FROM {{scores_of_daily_stream of used}}

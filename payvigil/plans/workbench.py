@@ -21,7 +21,11 @@ from payvigil.streaming.runner import read_output, to_parquet
 from payvigil.workspace import job_folder
 
 # The column by which the rows of each feed arrive.
-_ARRIVAL_TIMES = {"payments": "received_at", "payment_messages": "broker_time"}
+_ARRIVAL_TIMES = {
+    "payments": "received_at",
+    "payment_messages": "broker_time",
+    "misdated_messages": "broker_time",
+}
 _BATCH_BYTES = 256 << 30
 
 
@@ -67,8 +71,8 @@ class Workbench:
         """The rows that a stream has appended to the run's output."""
         return read_output(self._spark, self.output, stream.schema)
 
-    def table(self, name: str, schema: str | StructType) -> ParquetTable:
-        return ParquetTable(self._spark, self.folder / name, schema)
+    def table(self, name: str, schema: str | StructType, day_of: str | None = None) -> ParquetTable:
+        return ParquetTable(self._spark, self.folder / name, schema, day_of)
 
     def rejects(self) -> ParquetTable:
         return reject_table(self._spark, self.folder / "rejects")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from datetime import date, timedelta
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
@@ -59,6 +59,16 @@ def even_deliveries(rows: DataFrame, time: str, inbox: Inbox, count: int) -> Rep
     return Replay(rows, F.width_bucket(micros, F.lit(first), F.lit(last + 1), count), inbox)
 
 
+def log_sections(messages: DataFrame, times: Sequence[datetime], inbox: Inbox) -> Replay:
+    """Deliver a log in lots that begin, in each partition, at the first offset to reach a time."""
+    time, offset = F.col("broker_time"), F.col("log_offset")
+    firsts = F.array(*(F.min(F.when(time >= start, offset)) for start in times)).alias("firsts")
+    # The broadcast has one row per log partition.
+    marked = messages.join(F.broadcast(messages.groupBy("log_partition").agg(firsts)), "log_partition")
+    lots = marked.withColumn("lot", F.size(F.filter("firsts", lambda first: first <= offset)))
+    return Replay(lots.drop("firsts"), F.col("lot"), inbox)
+
+
 class PlannedCrash(Exception):
     """Ends a stream on purpose."""
 

@@ -109,6 +109,12 @@ def _messages(random: Random) -> Iterator[tuple]:
         yield partition, offsets[partition], time, content
 
 
+def _misdated_messages(random: Random) -> Iterator[tuple]:
+    yield from _messages(random)
+    for offset, lead in enumerate([119.999_999, 120, 120.000_001, 3_600, 75 * 365 * DAY]):
+        yield 9, offset, at(600), payload(payment(23, 600 + lead))
+
+
 def _window_keys(random: Random, days: Sequence[int], count: int) -> list[tuple[int, int]]:
     keys = (
         (random.choice(USERS), random.choice(days) * DAY // 2 + 60 * random.randrange(-12, 12))
@@ -207,6 +213,7 @@ _WINDOW_SCHEMA = schema_text({name: SCORES.types[name] for name in WINDOW_COLUMN
 _TABLES = {
     "payments": (RECEIVED_PAYMENT_SCHEMA, _payments),
     "payment_messages": (MESSAGE_SCHEMA, _messages),
+    "misdated_messages": (MESSAGE_SCHEMA, _misdated_messages),
     "stored_scores": (SCORES.schema, _stored_scores),
     "staged_scores": (f"stage_id bigint, {SCORES.schema}", _staged_scores),
     "closed_windows": (f"{_WINDOW_SCHEMA}, batch_id bigint", _closed_windows),

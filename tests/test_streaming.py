@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from payvigil import Windowing
+from payvigil import Windowing, maintenance
 from payvigil.functions.clock import DAY
 from payvigil.schemas import PAYMENT_SCHEMA, RECEIVED_PAYMENT_SCHEMA, SCORES
 from payvigil.sources.database import embedded_database
@@ -19,6 +20,7 @@ from payvigil.sources.stores import ProfileTable, ScoreTable, reject_table
 from payvigil.streaming import alerts, intake, windows
 from payvigil.streaming.monitor import Monitor
 from payvigil.streaming.replay import CrashDrill
+from payvigil.streaming.retention import ScoreArchive
 from payvigil.streaming.runner import to_parquet
 from tests.builders import at, files_under, messages, payment, payments, score, scores, values
 
@@ -120,13 +122,43 @@ def test_a_continuous_monitor_fails_with_either_stream_and_recovers(spark, log,
     assert monitor.rejects.read().count() == 1
 
 
-def test_the_monitor_can_keep_its_tables_in_a_database(spark, log, monitor):
-    log.deliver(messages(spark, [*(payment(1, second) for second in range(6)), payment(2, 180)]))
+@pytest.mark.parametrize("kept_in", ["parquet", "database"])
+def test_a_backfill_between_two_runs_changes_no_total_and_loses_no_alert(spark, log, monitor, kept_in):
+    burst = [payment(1, second) for second in range(8)]
+    sent = messages(spark, [*burst[:3], None, *burst[3:], b"", payment(2, 600)])
     with embedded_database(spark) as database:
         stores = {"scores": DatabaseScores(database), "profiles": DatabaseProfiles(database)}
-        replace(monitor, **stores).run(log.stream())
-        assert values(stores["scores"].read(), "user_id", "risk_level") == [(1, "MEDIUM")]
-        assert values(stores["profiles"].read(), "total_transactions") == [(1,), (6,)]
+        monitor = replace(monitor, **stores) if kept_in == "database" else monitor
+        log.deliver(sent.where("log_offset < 1"))
+        monitor.run(log.stream())
+        log.deliver(sent.where("log_offset BETWEEN 1 AND 3"))
+        maintenance.backfill(log.read(), monitor.scores, monitor.profiles, monitor.rejects)
+        log.deliver(sent.where("log_offset > 3"))
+        monitor.run(log.stream())
+        assert values(monitor.scores.read(), "tx_count", "risk_level") == [(8, "MEDIUM")]
+        assert values(monitor.profiles.read(), "total_transactions") == [(1,), (8,)]
+        assert values(monitor.rejects.read(), "log_offset") == [(3,), (9,)]
+
+
+def test_a_window_closes_although_all_payments_are_dated_before_1970(spark, log, monitor):
+    times = [datetime(1969, 6, 1, 0, minute, tzinfo=UTC) for minute in (0, 10)]
+    log.deliver(messages(spark, [payment(1, 0, event_time=time) for time in times]))
+    monitor.run_scoring(log.stream())
+    assert values(monitor.scores.read(), "window_start") == [(times[0],)]
+
+
+def test_an_interrupted_expiry_neither_loses_nor_doubles_a_window(
+    spark, checkpoint, tmp_path, crash_and_resume
+):
+    inbox = Inbox(spark, f"{tmp_path}/scores", SCORES.schema)
+    archive = ScoreArchive(spark, f"{tmp_path}/archive", retention_days=2)
+    low = [score(1, second, risk_level="LOW") for second in (0, 60, DAY)]
+    for rows in ([low[0], score(1, 120), low[2], score(1, 2 * DAY)], [low[1]]):
+        inbox.deliver(scores(spark, *rows))
+        crash_and_resume(archive.summaries, lambda: archive.start(inbox.stream(), checkpoint))
+    kept = [("window", at(second), 1) for second in (120, DAY, 2 * DAY)]
+    assert values(archive.history(), "kind", "period_start", "windows") == [("day", at(0), 2), *kept]
+    assert archive.scores.read().count() == 3
 
 
 def test_copies_are_recognised_after_a_restart(spark, log, monitor, checkpoint, tmp_path):
