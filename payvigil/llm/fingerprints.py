@@ -36,7 +36,7 @@ def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def hamming_stars(nodes: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Connect nodes, each with a ``fingerprint`` of its own, that differ in at most ``radius`` bits.
+    """Connect nodes whose distinct ``fingerprint`` values differ in at most ``radius`` bits.
 
     Returns rows of ``hub`` and ``node``. Any two close nodes share a hub, or one is the other's,
     and a chain of close nodes leads from each node to its hub. A cluster therefore costs rows in

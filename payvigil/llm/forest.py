@@ -18,7 +18,7 @@ _NODES = "array<struct<feature int, threshold double, left int, right int, share
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees in one list. A leaf is its own child, so every walk is equally long."""
+    """The nodes of all trees in one list. A leaf is its own child, so a walk may overrun it."""
 
     nodes: list[dict[str, float]]
     roots: list[int]
@@ -43,7 +43,7 @@ class Forest:
     @classmethod
     def constant(cls, share: float) -> Forest:
         """A single leaf."""
-        return cls([{"feature": 0, "threshold": 0.0, "left": 0, "right": 0, "share": share}], [0], 1)
+        return cls([_leaf(0, share)], [0], 1)
 
     def probability(self, features: Column) -> Column:
         """The mean of the leaves that an array of features reaches."""
@@ -65,14 +65,15 @@ class Forest:
         return F.transform(F.array(features), mean_leaf)[0]
 
 
+def _leaf(place: int, share: float) -> dict[str, float]:
+    return {"feature": 0, "threshold": 0.0, "left": place, "right": place, "share": share}
+
+
 def _read_tree(lines: Iterator[re.Match[str]], nodes: list[dict[str, float]]) -> int:
     """Append a tree that is listed parent first, and return the place of its root."""
     (feature, threshold, share), place = next(lines).groups(), len(nodes)
-    node = {"feature": 0, "threshold": 0.0, "left": place, "right": place}
-    nodes.append(node)
-    if share:
-        node["share"] = float(share)
-    else:
+    nodes.append(node := _leaf(place, float(share or 0)))
+    if not share:
         node.update(feature=int(feature), threshold=float(threshold))
         node.update(left=_read_tree(lines, nodes), right=_read_tree(lines, nodes))
     return place

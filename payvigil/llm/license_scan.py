@@ -26,7 +26,7 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _MIN_SEED_SHARE = 0.1
 # In a template up to this long, one word can be all that tells two licenses apart.
 _NOTICE_WORDS = 16
-_LICENSES = "licenses array<struct<license string, form string, coverage double, start long, end long>>"
+_ENTRY = "struct<license string, form string, coverage double, start long, end long>"
 
 
 def scan_licenses(
@@ -41,7 +41,7 @@ def scan_licenses(
     most complete. Null and empty texts get an empty list, and repeated rows the same one.
     """
     index = documents.sparkSession.sparkContext.broadcast(_TemplateIndex(templates, min_coverage))
-    return annotate(documents, lambda texts: index.value.scan(texts), _LICENSES)
+    return annotate(documents, lambda texts: index.value.scan(texts), f"licenses array<{_ENTRY}>")
 
 
 class Alignment(NamedTuple):
@@ -64,7 +64,8 @@ def align(template: Sequence[int], text: Sequence[int], diagonal: int, band: int
         row = {}
         for j in range(max(0, diagonal + i - band), min(len(text), diagonal + i + band + 1)):
             score, chain = above.get(j - 1, nothing)
-            cell = (score + _MATCH, (i, j, chain)) if word == text[j] else (score + _MISMATCH, chain)
+            is_equal = word == text[j]
+            cell = (score + _MATCH, (i, j, chain)) if is_equal else (score + _MISMATCH, chain)
             for score, chain in (above.get(j, nothing), row.get(j - 1, nothing)):
                 if score + _GAP > cell[0]:
                     cell = score + _GAP, chain
@@ -145,8 +146,8 @@ class _TemplateIndex:
         for (number, diagonal), _ in seeds.most_common():
             template = self._words[number]
             band = min(max(len(template) // 4, _MIN_BAND), _MAX_BAND)
-            nearby = [(number, diagonal + shift) for shift in range(-band, band + 1)]
-            if (number, diagonal) in tried or sum(seeds[d] for d in nearby) < self._min_seeds[number]:
+            support = sum(seeds[number, diagonal + shift] for shift in range(-band, band + 1))
+            if (number, diagonal) in tried or support < self._min_seeds[number]:
                 continue
             found = align(template, text, diagonal, band)
             tried.update((number, j - i) for i, j in found.pairs)

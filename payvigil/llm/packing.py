@@ -76,8 +76,8 @@ def pack_documents(
     ``token_ids`` as little-endian 32-bit numbers, and its ``sequence_id`` and ``offset``.
 
     Each input partition is a lane with a packer of its own, so nothing is shuffled. Small ones are
-    merged up to about ``min_lane_documents``, because a lane ends with some windows unfilled. Of every
-    ``lookahead`` pieces the packer is handed the longest first, which halves the padding.
+    merged up to about ``min_lane_documents``, because a lane ends with some windows unfilled. Of
+    every ``lookahead`` pieces the packer is handed the longest first, which saves padding.
 
     Null and empty texts are the end token alone. Repeated rows and rows without an id are packed
     like any other. Other columns are ignored, and an empty table gives no rows.

@@ -85,8 +85,8 @@ def train_quality(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all documents, and fit the scorer to their verdicts.
 
-    The scorer sees at most ``max_examples`` distinct texts. ``penalty`` is the precision of a normal
-    prior on its weights. Without any text, the model scores every text as one half.
+    The scorer sees at most ``max_examples`` distinct texts. ``penalty`` is the precision of a
+    normal prior on its weights. Without any text, the model scores every text as one half.
     """
 
     def votes(texts: list[bytes]) -> np.ndarray:

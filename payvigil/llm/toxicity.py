@@ -26,8 +26,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Added to the number of words before counts are scaled by it, to steady very short texts.
 _PRIOR_WORDS = 20
 # The least share of toxic texts among those that hold a term, and the least likelihood-ratio
-# statistic, for the term to be weighed and for it to count as offensive in itself. By chance, 1 term
-# in 100 reaches the first statistic, and 1 in 10,000 the second.
+# statistic, for the term to be weighed and for it to count as offensive in itself. By chance,
+# 1 term in 100 reaches the first statistic, and 1 in 10,000 the second.
 _SUSPECT, _OFFENSIVE = (0.4, 6.6), (0.9, 15.1)
 _MOST_TERMS = 16_384
 
@@ -73,10 +73,10 @@ def labelled_examples(
     Null ids, texts and grades are left out, and of conflicting grades the highest holds.
     """
     given = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
-    chosen = bounded_sample(given.groupBy("doc_id").agg(F.max("grade").alias("grade")), max_examples)
+    highest = given.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     return materialize(
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(bounded_sample(highest, max_examples)), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
         .groupBy("text")
@@ -176,7 +176,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for rows, texts in text_portions(batch["text"]):
             words, sources, terms = _terms(texts)
-            coded, is_toxic = pa.array(terms).dictionary_encode(), batch["grade"][rows].to_numpy() > 0
+            coded = pa.array(terms).dictionary_encode()
+            is_toxic = batch["grade"][rows].to_numpy() > 0
             held = SparseRows.counting(words.rows[sources], coded.indices.to_numpy(), len(texts))
             holders = np.bincount(held.columns)
             toxic = np.bincount(held.columns[is_toxic[held.rows]], minlength=len(holders))

@@ -52,7 +52,8 @@ def test_every_occurrence_of_every_window_is_hit(spark, window, automaton_bytes)
         return "".join(rng.choice(["a ", "A, ", "ab\n", "ab_"]) for _ in range(length))
 
     items = [(n, babble(rng.randint(9, 45))) for n in range(24)]
-    items += [(3, items[4][1]), (None, "two words"), (50, None), (51, "?"), (52, "one"), (52, "ONE")]
+    items += [(3, items[4][1]), (None, "two words"), (50, None), (51, "?")]
+    items += [(52, "one"), (52, "ONE")]
     rows = [(n, babble(rng.randint(0, 120))) for n in range(200)] + ODD_ROWS
     found = find_contamination(
         documents(spark, rows),
@@ -68,10 +69,10 @@ def test_passages_point_into_the_original_text(spark):
     question, answer = prose("question", 15), "the Ölberg"
     quoted = question.replace(" ", " ,\n")
     text = f"🙂 Größe: {quoted} 日本語 -- THE   Ölberg!"
-    items = table(spark, "item_id string, question string, answer string", [("q", question, answer)])
+    items = table(spark, "item_id int, question string, answer string", [(7, question, answer)])
     found = find_contamination(documents(spark, [(1, text)]), items, ["question", "answer"]).first()
     assert [text[p.start : p.end] for p in found.passages] == [quoted, "THE   Ölberg"]
-    assert found.item_ids == ["q"]
+    assert found.item_ids == ["7"]
 
 
 def test_the_job_digests_the_items_of_each_document(spark, medium_dir):

@@ -58,13 +58,14 @@ def test_edited_wording_is_found_with_less_coverage(spark):
 def test_each_of_several_notices_is_reported_and_look_alikes_are_not(spark):
     several = "All rights reserved. All rights reserved. Released under the MIT License."
     others = ["Released under the Beer License.", "Licensed under the Apache License, Version 1.1"]
-    found = scanned(spark, [several, *others, WORDING["MIT", "text"][:200], "All rights", "reserved"])
+    fragments = [WORDING["MIT", "text"][:200], "All rights", "reserved"]
+    found = scanned(spark, [several, *others, *fragments])
     assert [(match.start, match.end) for match in found[0]] == [(0, 19), (21, 40), (42, 72)]
     assert not any(found[1:])
 
 
 def test_the_job_finds_the_notices_of_the_corpus(spark, medium_dir):
-    mentions = read_table(spark, medium_dir, "documents").where("text RLIKE 'icense|rights reserved'")
+    mentions = read_table(spark, medium_dir, "documents").where("text RLIKE 'icense|reserved'")
     assert tuples(jobs.license_findings(spark, medium_dir), "doc_id") == tuples(mentions, "doc_id")
 
 

@@ -56,7 +56,7 @@ def brute_force(rows) -> list[tuple]:
 
 
 def shuffled(line: str, start: int, end: int) -> str:
-    """A line with the same words, and so the same fingerprint, of which some have changed places."""
+    """A line with the same words, and so the same fingerprint, some of them in other places."""
     words = line.split()
     words[start:end] = random.Random(start).sample(words[start:end], end - start)
     return " ".join(words)

@@ -1,4 +1,4 @@
-"""The label model recovers known accuracies, and the scorer agrees with labels that it never saw."""
+"""The label model recovers known accuracies, and the scorer agrees with unseen labels."""
 
 from __future__ import annotations
 
