@@ -27,5 +27,5 @@ def erase_users(table: ParquetTable, users: DataFrame) -> list[SharedPath]:
 
 
 def with_owner(rows: DataFrame) -> DataFrame:
-    """Rows with their ``user_id``. A raw message has the one in its payload, if that is readable."""
+    """Rows with their ``user_id``. A raw message has the one in its payload, if any."""
     return rows if "user_id" in rows.columns else decode(rows).select(*rows.columns, "user_id")

@@ -87,7 +87,8 @@ def stream_guarded_scores(
     spark: SparkSession, data_dir: str, max_lead_seconds: int = 120
 ) -> DataFrame:
     """Score a stream day by day, rejecting payments dated so far ahead that they would stall it."""
-    bench, guard = Workbench(spark, data_dir, "guarded"), Windowing(max_lead_seconds=max_lead_seconds)
+    bench = Workbench(spark, data_dir, "guarded-scoring")
+    guard = Windowing(max_lead_seconds=max_lead_seconds)
     tables = bench.empty_scores(), bench.stored_profiles(), bench.rejects()
     monitor = Monitor(*tables, bench.checkpoint, windowing=guard)
     messages, days = bench.day_by_day("misdated_messages")

@@ -142,7 +142,7 @@ class ParquetTable:
     def extend(
         self, base: Version, staged: Sequence[str], batch: Batch | None = None, **marks: Any
     ) -> None:
-        """Publish staged folders, then merge finished days and the small folders of growing ones."""
+        """Publish staged folders, then merge finished days and the small folders of others."""
         self.publish(base, staged, batch=batch, **marks)
         growing, due = _by_day(staged), []
         for day, pieces in _by_day([*base.folders, *staged]).items():

@@ -24,7 +24,7 @@ class UserTable(ParquetTable):
     """
 
     def covering(self, users: DataFrame) -> DataFrame:
-        """At least the rows of some users. If they are few, the scan skips other files and pages."""
+        """At least the rows of some users. If they are few, the scan skips most others."""
         named = users.select("user_id").dropna().limit(_MOST_NAMED_USERS + 1).collect()
         if len(named) > _MOST_NAMED_USERS:
             return self.read()
@@ -61,7 +61,7 @@ def _buckets(folder: str) -> int:
 
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    """A passing name for external files, because Spark knows buckets only from its catalog."""
     name = f"payvigil_buckets_{uuid4().hex}"
     try:
         yield name

@@ -64,8 +64,9 @@ def log_sections(messages: DataFrame, times: Sequence[datetime], inbox: Inbox) -
     time, offset = F.col("broker_time"), F.col("log_offset")
     firsts = F.array(*(F.min(F.when(time >= start, offset)) for start in times)).alias("firsts")
     # The broadcast has one row per log partition.
-    marked = messages.join(F.broadcast(messages.groupBy("log_partition").agg(firsts)), "log_partition")
-    lots = marked.withColumn("lot", F.size(F.filter("firsts", lambda first: first <= offset)))
+    borders = F.broadcast(messages.groupBy("log_partition").agg(firsts))
+    passed = F.size(F.filter("firsts", lambda first: first <= offset))
+    lots = messages.join(borders, "log_partition").withColumn("lot", passed)
     return Replay(lots.drop("firsts"), F.col("lot"), inbox)
 
 

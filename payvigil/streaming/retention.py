@@ -28,7 +28,9 @@ class ScoreArchive:
     or replayed neither loses nor doubles a window.
     """
 
-    def __init__(self, spark: SparkSession, path: str | SharedPath, retention_days: int = 7) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | SharedPath, retention_days: int = 7
+    ) -> None:
         self.scores = ScoreTable(spark, f"{path}/scores")
         self.summaries = ParquetTable(spark, f"{path}/summaries", _SUMMARY_SCHEMA, "period_start")
         self._retention_days = retention_days
@@ -42,8 +44,8 @@ class ScoreArchive:
         """Both tables in one, with ``kind`` telling a ``window`` from a summarised ``day``."""
         scores, summarised = self.scores.read(), self.summaries.version()
         windows = _as_periods(scores.where(~_has_expired(summarised.marks.get("expired", 0))))
-        days = self.summaries.scan(summarised.folders)
-        return windows.select(F.lit("window").alias("kind"), "*").union(days.select(F.lit("day"), "*"))
+        days = self.summaries.scan(summarised.folders).selectExpr("'day' AS kind", "*")
+        return windows.selectExpr("'window' AS kind", "*").union(days)
 
     def _process(self, scores: DataFrame, batch: Batch) -> None:
         self.scores.append(scores)

@@ -28,7 +28,7 @@ def store(spark, tmp_path):
     return table
 
 
-@pytest.mark.parametrize(("users", "pruning"), [(1, "SelectedBucketsCount: 1 out of 5"), (6_000, "")])
+@pytest.mark.parametrize(("users", "pruning"), [(1, "BucketsCount: 1 out of 5"), (6_000, "")])
 def test_baselines_take_one_join_that_shuffles_only_the_batch(spark, store, capsys, users, pruning):
     store.merge(profiles(spark, profile(1, 1, 30.0)), Batch("stream", 0))
     windows = for_users(spark, users, scores(spark, score(0, 0))).select(WINDOW_COLUMNS)

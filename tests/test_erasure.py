@@ -47,7 +47,7 @@ def test_no_version_keeps_an_erased_profile_and_a_second_erasure_is_idle(spark,
     assert files_under(tmp_path) == files
 
 
-def test_only_the_user_s_days_are_rewritten_and_earlier_runs_files_are_named(spark, tmp_path, listed):
+def test_only_touched_days_are_rewritten_and_files_of_old_runs_are_named(spark, tmp_path, listed):
     ScoreTable(spark, str(tmp_path)).replace(scores(spark, score(1, 0), score(2, 0), score(2, DAY)))
     store = ScoreTable(spark, str(tmp_path))
     with_user, without_user = store.files.version().folders

@@ -88,5 +88,5 @@ def test_a_country_count_ignores_order_partitions_and_repeats(spark):
     rows = spark.range(5_000).selectExpr("1 AS user_id", "string(id) AS country")
     orders = [rows.orderBy(order) for order in ("country", F.desc("country"), F.hash("country"))]
     variants = [*(each.coalesce(1) for each in orders), rows.repartition(7), rows.union(rows)]
-    [estimate] = {estimates.locations_per_user(each).first().distinct_locations for each in variants}
+    [estimate] = {estimates.locations_per_user(v).first().distinct_locations for v in variants}
     assert estimate == pytest.approx(5_000, rel=0.15)

@@ -22,11 +22,11 @@ SPREAD_OUT = NO_BROADCASTS | {
 
 def flooded(spark, rows: int):
     """User 0 has a burst in the first minute, and a third of all payments in the second."""
+    gap = f"IF(id % 3 = 0, 1, 9) * {60_000_000 // rows}"
     return spark.range(rows).selectExpr(
         "string(id) AS transaction_id",
         "IF(id < 6 OR id % 3 = 0, 0, id) AS user_id",
-        f"timestamp_micros(IF(id < 6, id, 60000000 + id * IF(id % 3 = 0, 1, 9) * {6e7 // rows:.0f}))"
-        " AS event_time",
+        f"timestamp_micros(IF(id < 6, id, 60000000 + id * {gap})) AS event_time",
         "1D AS amount",
         "string(id % 2) AS country",
     )

@@ -169,7 +169,8 @@ def test_rows_that_a_retried_task_staged_twice_arrive_once(spark, database):
 
 def test_the_outermost_doubles_and_the_non_finite_ones_stay_apart(spark, profile_store):
     largest = sys.float_info.max
-    extremes = [largest, -largest, math.nextafter(largest, 0), math.inf, -math.inf, math.nan, 5e-324]
+    extremes = [largest, -largest, math.nextafter(largest, 0), 5e-324]
+    extremes += [math.inf, -math.inf, math.nan]
     pairs = enumerate(product(extremes, repeat=2))
     rows = profiles(spark, *(profile(n, 1, a, max_transaction_amount=b) for n, (a, b) in pairs))
     profile_store.replace(rows)

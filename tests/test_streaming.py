@@ -123,7 +123,7 @@ def test_a_continuous_monitor_fails_with_either_stream_and_recovers(spark, log,
 
 
 @pytest.mark.parametrize("kept_in", ["parquet", "database"])
-def test_a_backfill_between_two_runs_changes_no_total_and_loses_no_alert(spark, log, monitor, kept_in):
+def test_a_backfill_between_two_runs_keeps_totals_and_alerts(spark, log, monitor, kept_in):
     burst = [payment(1, second) for second in range(8)]
     sent = messages(spark, [*burst[:3], None, *burst[3:], b"", payment(2, 600)])
     with embedded_database(spark) as database:
@@ -157,7 +157,8 @@ def test_an_interrupted_expiry_neither_loses_nor_doubles_a_window(
         inbox.deliver(scores(spark, *rows))
         crash_and_resume(archive.summaries, lambda: archive.start(inbox.stream(), checkpoint))
     kept = [("window", at(second), 1) for second in (120, DAY, 2 * DAY)]
-    assert values(archive.history(), "kind", "period_start", "windows") == [("day", at(0), 2), *kept]
+    history = values(archive.history(), "kind", "period_start", "windows")
+    assert history == [("day", at(0), 2), *kept]
     assert archive.scores.read().count() == 3
 
 
