@@ -28,6 +28,7 @@ from payvigil.workspace import materialize
 # A line counts towards the size of a tile once for every so many bytes.
 _LINE_BYTES = 4_096
 _LINES_AT_ONCE = 1 << 14
+_BYTES_PER_IGNORED_BYTE = 5
 
 
 def dedup_lines(
@@ -36,7 +37,7 @@ def dedup_lines(
     """Keep the first occurrence of each connected group of alike lines, and delete the others.
 
     A line is normalised to its lower-cased words, without ASCII punctuation. Two lines are alike if
-    the SimHashes of their sets of words differ in at most ``radius`` bits and their edit similarity
+    their :func:`line_fingerprints` differ in at most ``radius`` bits and their edit similarity
     reaches ``min_similarity``. Occurrences are ordered by ``doc_id`` and then by line number.
 
     Returns every row with all its columns, the shortened ``text`` and ``lines_removed``, which
@@ -84,9 +85,18 @@ def _describe_lines(texts: list[bytes]) -> Iterator[Columns]:
 
 
 def line_fingerprints(words: Words) -> np.ndarray:
-    """The SimHash of each line's distinct words. With repeats, "the" would outvote the rest."""
+    """The SimHash of each line's distinct words. With repeats, "the" would outvote the rest.
+
+    Words with digits are left out where they are a small part of the line, so that even short
+    boilerplate with a changing date or counter keeps its fingerprint.
+    """
+    digits = np.flatnonzero((words.data >= ord("0")) & (words.data <= ord("9")))
+    numbers = np.unique(words.starts.searchsorted(digits, "right") - 1)
+    number_bytes = np.bincount(words.rows[numbers], words.lengths[numbers], len(words.counts))
+    all_bytes = np.diff(offsets_of(words.lengths)[words.offsets])
+    ignored = numbers[(number_bytes * _BYTES_PER_IGNORED_BYTE <= all_bytes)[words.rows[numbers]]]
     vocabulary = pa.array(words.hashes).dictionary_encode()
-    uses = np.sort(words.rows << 32 | vocabulary.indices.to_numpy())
+    uses = np.sort(np.delete(words.rows << 32 | vocabulary.indices.to_numpy(), ignored))
     uses = uses[run_starts(uses)]
     offsets = np.searchsorted(uses, np.arange(len(words.offsets)) << 32)
     return majority_bits(vocabulary.dictionary.to_numpy()[uses & 0xFFFFFFFF], offsets)

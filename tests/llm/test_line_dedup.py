@@ -29,7 +29,9 @@ def normalised(line: str) -> str:
 
 
 def fingerprint(line: str) -> int:
-    words = set(line.encode().split(b" "))
+    words = line.encode().split(b" ")
+    numbers = [word for word in words if re.search(rb"\d", word)]
+    words = set(words) - set(numbers if 5 * len(b"".join(numbers)) <= len(b"".join(words)) else [])
     hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
@@ -70,6 +72,7 @@ def test_the_first_line_of_each_connected_group_stays(spark, tile_rows):
         *(prose(seed, 12) for seed in range(30)),
         *["Accept cookies!", "accept,  COOKIES", "", "---"] * 15,
         shuffled(notice, 0, 121),
+        *(f"{prose('page', n % 4)} {n * 7} p{n}" for n in range(30)),
     ]
     rows = [(n, "\n".join(rng.sample(pool, 5))) for n in range(120)] + ODD_ROWS
     result = dedup_lines(documents(spark, rows), tile_rows=tile_rows)
@@ -87,6 +90,12 @@ def test_a_chain_connects_lines_that_are_unlike_but_equal_words_alone_do_not(spa
     assert tuples(result, "doc_id", "text") == [(0, first), (1, ""), (2, ""), (3, scrambled)]
 
 
+def test_a_flood_of_dated_notices_is_one_group_but_rows_of_figures_are_not(spark):
+    rows = [(n, f"Copyright {n} Example. All rights reserved.\n{n} {n**3}") for n in range(3_000)]
+    result = dedup_lines(documents(spark, rows))
+    assert tuples(result.where("lines_removed != 1"), "doc_id", "text") == rows[:1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_tables_without_a_line_come_back_unchanged(spark, rows):
     assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
