@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -25,7 +26,7 @@ Columns = Sequence[ArrayLike]
 
 # The word arrays of this much text stay in the processor's cache.
 _PORTION_BYTES, _ROW_BYTES = 1 << 18, 64
-_ARCHIVE = "payvigil-modules.zip"
+_ARCHIVE, _SHIPPING = "payvigil-modules.zip", threading.Lock()
 
 
 def annotate(
@@ -102,16 +103,19 @@ def map_groups(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors where it is not installed."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            path = scratch_folder(spark) / _ARCHIVE
+            path.create_bytes(_zipped_modules())
+            spark.sparkContext.addPyFile(str(path))
+
+
+def _zipped_modules() -> bytes:
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = scratch_folder(spark) / _ARCHIVE
-    path.create_bytes(content.getvalue())
-    context.addPyFile(str(path))
+    return content.getvalue()
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
