@@ -22,6 +22,7 @@ from payvigil.cli.options import (
     add_windowing,
     job_defaults,
 )
+from payvigil.erasure import erase_users
 from payvigil.operators.audits import VETTED_SCHEMA
 from payvigil.operators.lookups import at_levels, riskiest
 from payvigil.operators.messages import encode
@@ -77,8 +78,8 @@ def backfill(options: Options) -> None:
 def load(options: Options) -> None:
     """Append the sound rows of a data folder's staged_scores, and count the outcomes."""
     staged = read_table(options.spark, options.data, "staged_scores")
-    quarantine = ParquetTable(options.spark, f"{options.tables}/refused_scores", VETTED_SCHEMA)
-    maintenance.load_staged(staged, options.scores, quarantine).groupBy("outcome").count().show()
+    vetted = maintenance.load_staged(staged, options.scores, _refused(options))
+    vetted.groupBy("outcome").count().show()
 
 
 def correct(options: Options) -> None:
@@ -95,8 +96,18 @@ def reweigh(options: Options) -> None:
     maintenance.roll_out_weights(options.scores, options.rules, options.since, options.until)
 
 
+def erase(options: Options) -> None:
+    """Erase a data folder's watched_users from the Parquet tables, and list the files to delete."""
+    if not isinstance(options.scores, ScoreTable):
+        raise SystemExit("erase works on Parquet tables only")
+    users = read_table(options.spark, options.data, "watched_users")
+    for table in (options.scores.files, options.profiles.files, options.rejects, _refused(options)):
+        for path in erase_users(table, users):
+            print(path)
+
+
 def compact(options: Options) -> None:
-    """Gather the small Parquet files that a stream leaves."""
+    """Gather the Parquet files of every day, also of the one that a stream was still writing."""
     options.rejects.compact()
     if isinstance(store := options.scores, ScoreTable):
         store.files.compact()
@@ -121,6 +132,10 @@ def jobs(_: Options) -> None:
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}{parameters}")
 
 
+def _refused(options: Options) -> ParquetTable:
+    return ParquetTable(options.spark, f"{options.tables}/refused_scores", VETTED_SCHEMA)
+
+
 def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         write_parquet(result, options.output)
@@ -137,6 +152,7 @@ COMMANDS = {
     load: [add_tables, add_data],
     correct: [add_tables, add_data, add_rules, add_windowing, add_output],
     reweigh: [add_tables, add_time_range, add_rules],
+    erase: [add_tables, add_data],
     compact: [add_tables],
     reset: [add_tables],
     run: [add_job, add_data, add_output],
