@@ -55,13 +55,13 @@ def balanced_lookup(
     # Each heavy key holds over one part in _LANES_IN_ALL, which bounds this broadcast.
     heavy = F.broadcast(dimension.where(lanes > 1).select(*keys, lanes.alias("_lanes")))
     dealt = payments.join(heavy, keys, "left").withColumn(
-        "_lane", payment_lane(F.coalesce("_lanes", F.lit(1)))
+        "_lane", _payment_lane(F.coalesce("_lanes", F.lit(1)))
     )
-    repeated = dimension.withColumn("_lane", every_lane(lanes))
+    repeated = dimension.withColumn("_lane", _every_lane(lanes))
     return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane", "_lanes")
 
 
-def payment_lane(lanes: int | Column) -> Column:
+def _payment_lane(lanes: int | Column) -> Column:
     """A salt from 0 up to ``lanes`` that a retried task repeats, unlike a random number.
 
     The input partition is part of it, so that even exact copies of one payment spread out.
@@ -69,8 +69,8 @@ def payment_lane(lanes: int | Column) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), "event_time"), F.lit(lanes))
 
 
-def every_lane(lanes: int | Column) -> Column:
-    """Repeats a row once for each value that :func:`payment_lane` can take."""
+def _every_lane(lanes: int | Column) -> Column:
+    """Repeats a row once for each value that :func:`_payment_lane` can take."""
     return F.explode(F.sequence(F.lit(0), F.lit(lanes) - 1))
 
 

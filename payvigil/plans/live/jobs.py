@@ -22,6 +22,7 @@ from payvigil.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA, RECEIVED_PAYMENT_SC
 from payvigil.settings import Windowing
 from payvigil.sources.message_log import FolderLog
 from payvigil.streaming import alerts, intake, windows
+from payvigil.streaming.followups import FollowUps
 from payvigil.streaming.monitor import Monitor
 from payvigil.streaming.replay import CrashDrill, Replay, even_deliveries, log_sections
 from payvigil.streaming.retention import ScoreArchive
@@ -255,12 +256,12 @@ def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bench.drained(sessions)
 
 
-def stream_alert_followups(spark: SparkSession, data_dir: str, lanes: int = 0) -> DataFrame:
+def stream_alert_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each burst with the payments that the same user makes in the next five minutes."""
     bench = Workbench(spark, data_dir, "followups")
-    followups = windows.burst_followups(usable(bench.backlog("payments")), lanes=lanes)
-    bench.drain(followups)
-    return bench.drained(followups)
+    followups = FollowUps(spark, bench.output)
+    followups.start(bench.backlog("payments"), bench.checkpoint).awaitTermination()
+    return followups.matches.read()
 
 
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

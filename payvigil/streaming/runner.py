@@ -32,7 +32,6 @@ _STREAM_DEFAULTS = {
 _CONTINUOUS_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.5
 
 _log = logging.getLogger(__name__)
@@ -96,11 +95,6 @@ def run_together(*starters: Callable[[], StreamingQuery]) -> None:
             query.stop()
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """How many partitions a new stream's state has: as configured, or else one for each core."""
-    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
-
-
 def _start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -108,7 +102,8 @@ def _start(
     interval: str | None,
 ) -> StreamingQuery:
     defaults = _STREAM_DEFAULTS | (_CONTINUOUS_DEFAULTS if interval else {})
-    defaults[_PARTITIONS] = str(state_partitions(spark))
+    # Every state partition is committed in every batch, so more of them than cores only add delay.
+    defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query takes its own copy of the session's settings when it starts.

@@ -7,17 +7,13 @@ Spark's progress reports show those later years.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.functions.clock import DAY, MINUTE, period_start, plus_seconds
+from payvigil.functions.clock import DAY, MINUTE, plus_seconds
 from payvigil.operators.activity import window_totals
-from payvigil.operators.joins import every_lane, payment_lane
-from payvigil.schemas import WINDOW_COLUMNS, WINDOW_KEY
+from payvigil.schemas import WINDOW_COLUMNS
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
-from payvigil.streaming.runner import state_partitions
 
 _TWO_MILLENNIA = 730_485 * DAY
 
@@ -60,56 +56,6 @@ def spending_sessions(
     )
 
 
-def burst_followups(
-    payments: DataFrame,
-    within_seconds: int = 5 * MINUTE,
-    rules: RiskRules = DEFAULT_RULES,
-    windowing: Windowing = DEFAULT_WINDOWING,
-    lanes: int | None = None,
-) -> DataFrame:
-    """Each closed window over the velocity threshold, with the user's payments right after it.
-
-    Joining on the user alone would compare all bursts and payments of a busy account in one task.
-    Instead a burst is sent to each of the following windows, whose payments are dealt over
-    ``lanes``: by default one for each state partition, so that a flooded minute loads them all.
-    Fewer lanes mean fewer copies of each burst; a resumed stream must keep its number.
-    The time range in the condition lets Spark forget both sides.
-    """
-    seconds, lanes = windowing.seconds, lanes or state_partitions(payments.sparkSession)
-    payments = moved_ahead(payments, windowing.delay_seconds)
-    following = F.sequence(F.lit(1), F.lit(math.ceil(within_seconds / seconds)))
-    bursts = (
-        payments.groupBy("user_id", _moved_window(seconds, seconds))
-        .count()
-        .where(F.col("count") > rules.velocity_threshold)
-        .select(
-            F.col("user_id").alias("burst_user"),
-            moved_back("window.start").alias("window_start"),
-            F.col("count").alias("tx_count"),
-            F.window_time("window").alias("last_instant"),
-        )
-        .withColumn("ahead", F.explode(following))
-        .withColumn("lane", every_lane(lanes))
-    )
-    matches = [
-        F.col("burst_user") == F.col("user_id"),
-        plus_seconds("window_start", F.col("ahead") * seconds) == F.col("paid_in"),
-        F.col("lane") == F.col("payment_lane"),
-        F.expr("event_time > last_instant"),
-        F.expr(f"event_time <= last_instant + INTERVAL {within_seconds} SECONDS"),
-    ]
-    followers = payments.select(
-        *("user_id", "transaction_id", "event_time", "amount"),
-        period_start(moved_back("event_time"), seconds).alias("paid_in"),
-        payment_lane(lanes).alias("payment_lane"),
-    )
-    return (
-        bursts.join(followers, matches)
-        .withColumn("event_time", moved_back("event_time"))
-        .select(*WINDOW_KEY, "tx_count", "transaction_id", "event_time", "amount")
-    )
-
-
 def moved_ahead(payments: DataFrame, delay_seconds: int) -> DataFrame:
     """Payments with a watermark on an ``event_time`` that lies after 1970 for any real date."""
     moved = payments.withColumn("event_time", plus_seconds("event_time", _TWO_MILLENNIA))

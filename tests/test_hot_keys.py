@@ -9,8 +9,7 @@ from payvigil.operators.behaviour import quick_country_changes, rolling_bursts
 from payvigil.schemas import PAYMENT_SCHEMA
 from payvigil.session import conf_set
 from payvigil.sources.inbox import Inbox
-from payvigil.streaming.runner import to_parquet
-from payvigil.streaming.windows import burst_followups
+from payvigil.streaming.followups import FollowUps
 from tests.builders import NO_BROADCASTS
 
 TASKS = 16
@@ -49,12 +48,16 @@ def test_every_shuffle_spreads_a_flooded_minute(spark, operator):
     assert loads
 
 
-def test_the_followers_of_a_burst_spread_over_the_state_partitions(spark, tmp_path):
-    feed = Inbox(spark, f"{tmp_path}/feed", PAYMENT_SCHEMA)
-    feed.deliver(flooded(spark, 3_000))
+def test_the_followers_of_a_burst_are_spread_by_their_number(spark, tmp_path, monkeypatch):
+    feed, loads = Inbox(spark, f"{tmp_path}/feed", PAYMENT_SCHEMA), {}
+    feed.deliver(flooded(spark, 60_000))
+
+    def measure(matches, _):
+        loads.update(matches.groupBy(F.spark_partition_id()).count().collect())
+
+    followups = FollowUps(spark, f"{tmp_path}/followups")
+    monkeypatch.setattr(followups.matches, "append", measure)
     with conf_set(spark, SPREAD_OUT):
-        followers = burst_followups(feed.stream()).select(F.spark_partition_id().alias("task"))
-        to_parquet(followers, f"{tmp_path}/output", f"{tmp_path}/checkpoint").awaitTermination()
-    loads = dict(spark.read.parquet(f"{tmp_path}/output").groupBy("task").count().collect())
-    assert sum(loads.values()) == 998
-    assert max(loads.values()) + 2_000 / TASKS <= 3 * 3_000 / TASKS
+        followups.start(feed.stream(), f"{tmp_path}/checkpoint").awaitTermination()
+    assert sum(loads.values()) == 19_998
+    assert max(loads.values()) + 40_000 / TASKS <= 3 * 60_000 / TASKS

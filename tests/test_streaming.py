@@ -18,6 +18,7 @@ from payvigil.sources.message_log import FolderLog
 from payvigil.sources.parquet_table import ParquetTable
 from payvigil.sources.stores import ProfileTable, ScoreTable, reject_table
 from payvigil.streaming import alerts, intake, windows
+from payvigil.streaming.followups import FollowUps
 from payvigil.streaming.monitor import Monitor
 from payvigil.streaming.replay import CrashDrill
 from payvigil.streaming.retention import ScoreArchive
@@ -219,14 +220,21 @@ def test_a_pause_outlasts_a_crash(spark, checkpoint, tmp_path, crash_and_resume)
     assert sent == [(at(0), 0), (at(300), 2)]
 
 
+def test_a_follower_is_matched_once_in_whichever_batch_it_comes(
+    spark, feed, checkpoint, tmp_path, crash_and_resume
+):
+    followups = FollowUps(spark, f"{tmp_path}/followups")
+    # Second 70 comes before the burst closes, 359 after that, and 61 after its own window has.
+    for seconds in ([*range(6), 70], [300], [61, 359, 360, DAY]):
+        feed.deliver(payments(spark, [payment(1, second) for second in seconds]))
+        crash_and_resume(followups.matches, lambda: followups.start(feed.stream(), checkpoint))
+    matched = values(followups.matches.read(), "window_start", "event_time")
+    assert matched == [(at(0), at(second)) for second in (70, 300, 359)]
+    assert values(followups.waiting.read(), "event_time") == [(at(DAY),)]
+
+
 @pytest.mark.parametrize(
-    "operator",
-    [
-        windows.closed_windows,
-        windows.sliding_bursts,
-        windows.spending_sessions,
-        windows.burst_followups,
-    ],
+    "operator", [windows.closed_windows, windows.sliding_bursts, windows.spending_sessions]
 )
 def test_state_is_dropped_behind_the_watermark(spark, feed, checkpoint, tmp_path, operator):
     feed.deliver(payments(spark, [payment(1, second) for second in [*range(6), 70, DAY]]))
