@@ -13,19 +13,23 @@ def are_similar(one: str, other: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
     if one == other or abs(len(one) - len(other)) > allowed:
         return one == other
-    # Editing piece by piece takes linear time, and is enough to accept most very long pairs.
-    if (pieces := len(one) // _PIECE_LENGTH) > 1:
+    one, other = _differing_parts(one, other)
+    if max(len(one), len(other)) <= allowed:
+        return True
+    # Two cheaper bounds settle most very long pairs: editing piece by piece cannot take fewer
+    # steps than the distance, and editing what precedes equally long endings cannot take more.
+    if (pieces := min(len(one), len(other)) // _PIECE_LENGTH) > 1:
         if sum(map(edit_distance, _cut(one, pieces), _cut(other, pieces))) <= allowed:
             return True
+        ending = 2 * pieces * _PIECE_LENGTH // 3
+        if edit_distance(one[:-ending], other[:-ending]) > allowed:
+            return False
     return edit_distance(one, other) <= allowed
 
 
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions, deletions and substitutions, by Myers's bit-vector method (1999)."""
-    for _ in range(2):
-        shared = len(commonprefix([one, other]))
-        one, other = one[shared:][::-1], other[shared:][::-1]
-    shorter, longer = sorted([one, other], key=len)
+    shorter, longer = sorted(_differing_parts(one, other), key=len)
     places = defaultdict(int)
     for place, character in enumerate(longer):
         places[character] |= 1 << place
@@ -40,5 +44,13 @@ def edit_distance(one: str, other: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _differing_parts(one: str, other: str) -> tuple[str, str]:
+    """Both texts without the beginning and the ending that they share."""
+    for _ in range(2):
+        shared = len(commonprefix([one, other]))
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    return one, other
+
+
 def _cut(text: str, pieces: int) -> list[str]:
     return [text[i * len(text) // pieces : (i + 1) * len(text) // pieces] for i in range(pieces)]

@@ -82,6 +82,15 @@ def test_similarity_includes_its_threshold_and_reads_long_lines_whole():
     assert not are_similar(line, line[:9_000] + prose("other tail", 1_500), 0.9)
 
 
+@unhurried
+@given(st.text("ab", max_size=40), st.text("ab", max_size=40))
+def test_the_bounds_for_long_lines_never_change_an_answer(one, other):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("payvigil.llm.edit_distance._PIECE_LENGTH", 3)
+        is_near = 2 * edit_distance(one, other) <= max(len(one), len(other))
+        assert are_similar(one, other, 0.5) == is_near
+
+
 @unhurried
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))
 def test_united_rows_point_to_the_first_of_their_group(links):
