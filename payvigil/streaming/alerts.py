@@ -10,7 +10,6 @@ from payvigil.functions.clock import MINUTE
 from payvigil.functions.signals import is_alert
 from payvigil.functions.values import clean_code
 from payvigil.operators.activity import usable, window_totals, with_window_start
-from payvigil.operators.lookups import of_users
 from payvigil.operators.ordered import first_per_group, rows_so_far
 from payvigil.operators.throttling import NOTIFICATION_SCHEMA, PAUSE_SCHEMA, Throttle
 from payvigil.schemas import WINDOW_KEY
@@ -117,7 +116,9 @@ class CountryWatch:
         return self.sightings.read().where(F.col("known_countries") > 0)
 
     def _process(self, payments: DataFrame, batch: Batch) -> None:
-        known = of_users(self.sightings.covering(payments), payments)
+        # Were the batch grouped by user alone, Spark might shuffle the table to match it.
+        pairs = payments.select("user_id", "country").distinct()
+        known = self.sightings.covering(payments).join(pairs, "user_id", "left_semi")
         # The ranking sees one row per country of a user, however many payments they made.
         by_arrival = Window.partitionBy("user_id").orderBy("first_received_at")
         fresh = (

@@ -8,15 +8,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import DAY
-from payvigil.schemas import WINDOW_COLUMNS
+from payvigil.schemas import RECEIVED_PAYMENT_SCHEMA, WINDOW_COLUMNS
 from payvigil.session import conf_set
+from payvigil.sources.inbox import Inbox
 from payvigil.sources.parquet_table import Batch, ParquetTable
 from payvigil.sources.stores import ProfileTable, ScoreTable
 from payvigil.sources.user_table import BUCKETS_SETTING
-from tests.builders import NO_BROADCASTS, at, profile, profiles, score, scores, values
-
-
-def for_users(spark, count, row):
+from payvigil.streaming.alerts import CountryWatch
+from tests.builders import (
+    NO_BROADCASTS,
+    at,
+    payment,
+    payments,
+    profile,
+    profiles,
+    score,
+    scores,
+    values,
+)
+
+# More partitions than buckets tempt Spark to shuffle a table to suit the batch.
+AS_IF_LARGE = NO_BROADCASTS | {"spark.sql.shuffle.partitions": "9"}
+
+
+def for_users(count, row):
     return row.withColumn("user_id", F.explode(F.sequence(F.lit(1), F.lit(count).cast("long"))))
 
 
@@ -24,15 +39,15 @@ def for_users(spark, count, row):
 def store(spark, tmp_path):
     table = ProfileTable(spark, f"{tmp_path}/the user's profiles", max_layers=4)
     with conf_set(spark, {BUCKETS_SETTING: "5"}):
-        table.replace(for_users(spark, 5_000, profiles(spark, profile(0, 1, 10.0))))
+        table.replace(for_users(5_000, profiles(spark, profile(0, 1, 10.0))))
     return table
 
 
 @pytest.mark.parametrize(("users", "pruning"), [(1, "BucketsCount: 1 out of 5"), (6_000, "")])
 def test_baselines_take_one_join_that_shuffles_only_the_batch(spark, store, capsys, users, pruning):
     store.merge(profiles(spark, profile(1, 1, 30.0)), Batch("stream", 0))
-    windows = for_users(spark, users, scores(spark, score(0, 0))).select(WINDOW_COLUMNS)
-    with conf_set(spark, NO_BROADCASTS), store.baselines_for(windows) as based:
+    windows = for_users(users, scores(spark, score(0, 0))).select(WINDOW_COLUMNS)
+    with conf_set(spark, AS_IF_LARGE), store.baselines_for(windows) as based:
         based.explain()
         found = values(based, "user_id", "baseline_amount")
     plan = capsys.readouterr().out
@@ -44,6 +59,18 @@ def test_baselines_take_one_join_that_shuffles_only_the_batch(spark, store, caps
     assert not spark.catalog.listTables()
 
 
+def test_known_countries_are_not_shuffled_to_meet_a_batch(spark, tmp_path, capsys, monkeypatch):
+    feed = Inbox(spark, f"{tmp_path}/feed", RECEIVED_PAYMENT_SCHEMA)
+    watch = CountryWatch(spark, f"{tmp_path}/countries")
+    for country in ("GB", "FR"):
+        feed.deliver(payments(spark, [payment(1, 0, country=country)]))
+        with conf_set(spark, AS_IF_LARGE):
+            watch.start(feed.stream(), f"{tmp_path}/checkpoint").awaitTermination()
+        monkeypatch.setattr(watch.sightings, "append", lambda rows, _: rows.explain())
+    after_join = capsys.readouterr().out.partition("LeftSemi")[2]
+    assert re.search("Exchange|Bucketed: true", after_join)[0] == "Bucketed: true"
+
+
 def test_fifty_small_batches_keep_few_layers_and_never_rewrite_the_large_one(spark, store):
     [base] = store.files.version().folders
     for number in range(50):
