@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import zip_longest
 from os.path import commonprefix
 
 _PIECE_LENGTH = 4_096
@@ -13,6 +14,8 @@ def are_similar(one: str, other: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
     if one == other or abs(len(one) - len(other)) > allowed:
         return one == other
+    if _word_by_word(one, other) <= allowed:
+        return True
     one, other = _differing_parts(one, other)
     if max(len(one), len(other)) <= allowed:
         return True
@@ -44,6 +47,12 @@ def edit_distance(one: str, other: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _word_by_word(one: str, other: str) -> int:
+    """An upper bound on the distance: the cost of retyping each word that differs in its place."""
+    pairs = zip_longest(one.split(" "), other.split(" "))
+    return sum(1 + max(len(a or ""), len(b or "")) for a, b in pairs if a != b)
+
+
 def _differing_parts(one: str, other: str) -> tuple[str, str]:
     """Both texts without the beginning and the ending that they share."""
     for _ in range(2):

@@ -83,8 +83,8 @@ def test_similarity_includes_its_threshold_and_reads_long_lines_whole():
 
 
 @unhurried
-@given(st.text("ab", max_size=40), st.text("ab", max_size=40))
-def test_the_bounds_for_long_lines_never_change_an_answer(one, other):
+@given(st.text("ab ", max_size=40), st.text("ab ", max_size=40))
+def test_the_cheap_bounds_never_change_an_answer(one, other):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("payvigil.llm.edit_distance._PIECE_LENGTH", 3)
         is_near = 2 * edit_distance(one, other) <= max(len(one), len(other))
