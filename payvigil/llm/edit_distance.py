@@ -11,23 +11,40 @@ _PIECE_LENGTH = 4_096
 
 def are_similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether one minus the distance over the longer length reaches ``min_similarity``."""
-    allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
-    if one == other or abs(len(one) - len(other)) > allowed:
-        return one == other
-    if _word_by_word(one, other) <= allowed:
-        return True
+    return edits_if_similar(one, other, min_similarity) is not None
+
+
+def edits_if_similar(one: str, other: str, min_similarity: float) -> int | None:
+    """An upper bound on the distance of two similar texts, or None if they are not similar."""
+    return edits_within(one, other, allowed_edits(max(len(one), len(other)), min_similarity))
+
+
+def allowed_edits(length: int, min_similarity: float) -> int:
+    """The greatest distance at which two texts, the longer of this length, are still similar."""
+    return int((1 - min_similarity) * length + 1e-9)
+
+
+def edits_within(one: str, other: str, allowed: int) -> int | None:
+    """A number from the distance up to ``allowed``, or None if the distance is greater."""
+    if one == other:
+        return 0
+    if abs(len(one) - len(other)) > allowed:
+        return None
+    if (edits := _word_by_word(one, other)) <= allowed:
+        return edits
     one, other = _differing_parts(one, other)
-    if max(len(one), len(other)) <= allowed:
-        return True
+    if (edits := max(len(one), len(other))) <= allowed:
+        return edits
     # Two cheaper bounds settle most very long pairs: editing piece by piece cannot take fewer
     # steps than the distance, and editing what precedes equally long endings cannot take more.
     if (pieces := min(len(one), len(other)) // _PIECE_LENGTH) > 1:
-        if sum(map(edit_distance, _cut(one, pieces), _cut(other, pieces))) <= allowed:
-            return True
+        if (edits := sum(map(edit_distance, _cut(one, pieces), _cut(other, pieces)))) <= allowed:
+            return edits
         ending = 2 * pieces * _PIECE_LENGTH // 3
         if edit_distance(one[:-ending], other[:-ending]) > allowed:
-            return False
-    return edit_distance(one, other) <= allowed
+            return None
+    edits = edit_distance(one, other)
+    return edits if edits <= allowed else None
 
 
 def edit_distance(one: str, other: str) -> int:

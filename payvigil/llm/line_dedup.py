@@ -7,26 +7,22 @@ line is named throughout by the place of its first occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.llm.arrays import offsets_of, owners, run_starts
-from payvigil.llm.edit_distance import are_similar
 from payvigil.llm.fingerprints import hamming_stars, majority_bits
-from payvigil.llm.frames import document_key, tiles
+from payvigil.llm.frames import document_key
+from payvigil.llm.line_groups import later_lines
 from payvigil.llm.tasks import Columns, annotate, map_groups, map_partitions, text_portions
 from payvigil.llm.words import Words, fold_case
-from payvigil.operators.components import connected_components
 from payvigil.operators.joins import lookup
 from payvigil.workspace import materialize
 
-# A line counts towards the size of a tile once for every so many bytes.
-_LINE_BYTES = 4_096
 _LINES_AT_ONCE = 1 << 14
 _BYTES_PER_IGNORED_BYTE = 5
 
@@ -52,7 +48,10 @@ def dedup_lines(
         )
     )
     repeats = lookup(occurrences, lines.where("copies > 1"), ["fingerprint", "digest"], "inner")
-    variants = _later_variants(documents, lines, radius, min_similarity, tile_rows)
+    circles = materialize(_candidate_circles(lines, radius))
+    suspects = lookup(lines, circles.select("fingerprint"), ["fingerprint"], "left_semi")
+    suspects = _with_text(suspects, documents)
+    variants = later_lines(suspects, circles, radius, min_similarity, tile_rows)
     return _without(documents, repeats.where("place != first").select("place").union(variants))
 
 
@@ -102,35 +101,6 @@ def line_fingerprints(words: Words) -> np.ndarray:
     return majority_bits(vocabulary.dictionary.to_numpy()[uses & 0xFFFFFFFF], offsets)
 
 
-def _later_variants(
-    documents: DataFrame, lines: DataFrame, radius: int, min_similarity: float, tile_rows: int
-) -> DataFrame:
-    """The distinct lines that are connected to an earlier one.
-
-    Any number of lines can share a fingerprint. Those that are like its first line *follow* that
-    line, their ``head``, so that a flood of variants costs one comparison each. Only heads are
-    compared in pairs, and followers only where their heads could not be connected.
-    """
-    circles = materialize(_candidate_circles(lines, radius))
-    suspects = lookup(lines, circles.select("fingerprint"), ["fingerprint"], "left_semi")
-    suspects = materialize(_with_heads(_with_text(suspects, documents), min_similarity))
-    heads = suspects.groupBy("fingerprint", F.col("head").alias("node")).agg(
-        F.min_by("text", "first").alias("text"), (F.count("*") > 1).alias("is_followed")
-    )
-    heads = lookup(heads, circles, ["fingerprint"], "inner").withColumn("is_member", F.lit(True))
-    verdicts = materialize(_compare_heads(materialize(heads), radius, min_similarity, tile_rows))
-
-    links, doubts = verdicts.where("linked").drop("linked"), verdicts.where("NOT linked")
-    if not doubts.isEmpty():
-        for side in links.columns:
-            texts = suspects.select(F.col("head").alias(side), F.col("text").alias(f"{side}_text"))
-            doubts = lookup(texts, doubts, [side], "inner")
-        bridged = doubts.where(_similar("one_text", "other_text", min_similarity))
-        links = links.union(materialize(bridged.select(*links.columns).distinct()))
-    later_heads = connected_components(links).where("node != component").select("node")
-    return suspects.where("first != head").select("first").union(later_heads)
-
-
 def _candidate_circles(lines: DataFrame, radius: int) -> DataFrame:
     """Sets of fingerprints, named by a ``hub``, such that each candidate pair lies within one."""
     prints = materialize(lines.groupBy("fingerprint").count())
@@ -160,51 +130,6 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return materialize(normalised)
 
 
-def _with_heads(lines: DataFrame, min_similarity: float) -> DataFrame:
-    earliest = lines.groupBy("fingerprint").agg(F.min(F.struct("first", "text")).alias("earliest"))
-    follows = _similar("text", "earliest.text", min_similarity)
-    head = F.when(follows, F.col("earliest.first")).otherwise(F.col("first"))
-    return lookup(lines, earliest, ["fingerprint"]).withColumn("head", head).drop("earliest")
-
-
-def _similar(one: str, other: str, min_similarity: float) -> Column:
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist())
-        return pa.array([are_similar(*pair, min_similarity) for pair in pairs], pa.bool_())
-
-    return F.arrow_udf(compare, "boolean")(one, other)
-
-
-def _compare_heads(
-    heads: DataFrame, radius: int, min_similarity: float, tile_rows: int
-) -> DataFrame:
-    """Pairs of heads that are ``linked``, or else that only their followers could still link."""
-
-    def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
-        names = "fingerprint", "text", "is_probe", "is_member", "is_followed"
-        prints, texts, is_probe, is_member, is_followed = (np.asarray(batch[n]) for n in names)
-        roots, unlike = np.arange(len(batch)), []
-        for start, end in pairwise(offsets):
-            tile = roots[start:end]
-            for one in np.flatnonzero(is_probe[start : end - 1]) + start:
-                near = np.bitwise_count((prints[one:end] ^ prints[one]).view(np.uint64)) <= radius
-                apart = roots[one:end] != roots[one]
-                for other in np.flatnonzero(near & apart & is_member[one:end]) + one:
-                    low, high = sorted([roots[one], roots[other]])
-                    if low != high and are_similar(texts[one], texts[other], min_similarity):
-                        tile[tile == high] = low
-                    elif low != high and (is_followed[one] or is_followed[other]):
-                        unlike.append((one, other))
-        links = [(root, row) for row, root in enumerate(roots) if root != row]
-        doubts = [(one, other) for one, other in unlike if roots[one] != roots[other]]
-        ones, others = np.array(links + doubts, np.int64).reshape(-1, 2).T
-        yield batch["node"].take(ones), batch["node"].take(others), roots[ones] == roots[others]
-
-    node = heads.schema["node"].dataType.simpleString()
-    tiled = tiles(heads, ["hub"], tile_rows, F.ceil(F.octet_length("text") / _LINE_BYTES))
-    return map_groups(tiled, ["hub", "tile"], compare, f"one {node}, other {node}, linked boolean")
-
-
 def _without(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Delete the lines at the given places."""
     gone = places.groupBy("place.document").agg(F.collect_list("place.number").alias("gone"))

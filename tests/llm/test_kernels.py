@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payvigil.llm.arrays import KeyIndex, offsets_of, unite
-from payvigil.llm.edit_distance import are_similar, edit_distance
+from payvigil.llm.edit_distance import are_similar, edit_distance, edits_within
 from payvigil.llm.fingerprints import close_pairs, majority_bits
 from payvigil.llm.linear import minimise
 from payvigil.llm.packing import SumOfSquaresPacker
@@ -91,6 +91,13 @@ def test_the_cheap_bounds_never_change_an_answer(one, other):
         assert are_similar(one, other, 0.5) == is_near
 
 
+@unhurried
+@given(st.text("ab ", max_size=30), st.text("ab ", max_size=30), st.integers(0, 30))
+def test_a_reported_number_of_edits_always_suffices(one, other, allowed):
+    distance, edits = edit_distance(one, other), edits_within(one, other, allowed)
+    assert distance > allowed if edits is None else distance <= edits <= allowed
+
+
 @unhurried
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))
 def test_united_rows_point_to_the_first_of_their_group(links):

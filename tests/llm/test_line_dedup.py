@@ -96,6 +96,17 @@ def test_a_flood_of_dated_notices_is_one_group_but_rows_of_figures_are_not(spark
     assert tuples(result.where("lines_removed != 1"), "doc_id", "text") == rows[:1]
 
 
+def test_two_floods_of_the_same_words_in_another_order_stay_two_groups(spark):
+    # Made up for the test. Comparing each line of one kind with each of the other would take hours.
+    notices = (
+        "Copyright {} by the Example Company, all rights are reserved",
+        "All rights are reserved by the Example Company, copyright {}",
+    )
+    rows = [(n, notices[n % 2].format(n)) for n in range(40_000)]
+    result = dedup_lines(documents(spark, rows))
+    assert tuples(result.where("lines_removed = 0"), "doc_id", "text") == rows[:2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_tables_without_a_line_come_back_unchanged(spark, rows):
     assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
