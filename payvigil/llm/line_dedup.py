@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payvigil.llm.arrays import offsets_of, owners, run_starts
@@ -134,10 +134,15 @@ def _without(documents: DataFrame, places: DataFrame) -> DataFrame:
     """Delete the lines at the given places."""
     gone = places.groupBy("place.document").agg(F.collect_list("place.number").alias("gone"))
     keyed = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
-    split = F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
-    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
-    row = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
+
+    def joined_again(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "gone")
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    # The lines are bound to a lambda variable. As a column, a later filter on the text would inline
+    # them, and split the whole text again for each of its lines.
+    shortened = F.transform(F.array(F.split("row.text", "\n")), joined_again)[0]
+    text = F.when(F.col("gone").isNotNull(), shortened).otherwise(F.col("row.text"))
+    row = F.col("row").withField("text", text)
     row = row.withField("lines_removed", F.zeroifnull(F.array_size("gone")))
-    joined = lookup(keyed, gone, ["document"]).withColumn("lines", split)
-    return joined.select(row.alias("row")).select("row.*")
+    return lookup(keyed, gone, ["document"]).select(row.alias("row")).select("row.*")

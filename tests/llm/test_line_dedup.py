@@ -107,6 +107,13 @@ def test_two_floods_of_the_same_words_in_another_order_stay_two_groups(spark):
     assert tuples(result.where("lines_removed = 0"), "doc_id", "text") == rows[:2]
 
 
+def test_a_text_of_very_many_lines_can_be_shortened_and_then_filtered(spark):
+    # Splitting this text anew for each of the lines that stay would take minutes.
+    rules = "---\n" * 200_000
+    result = dedup_lines(documents(spark, [(1, f"Title\n{rules}title")])).where("text RLIKE 'T'")
+    assert tuples(result, "text", "lines_removed") == [(f"Title\n{rules[:-1]}", 1)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_tables_without_a_line_come_back_unchanged(spark, rows):
     assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
