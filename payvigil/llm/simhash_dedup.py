@@ -61,11 +61,19 @@ def simhash_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
-    """Keep one row of each of the :func:`simhash_groups`, the first, with all its columns."""
+    """Keep one row of each of the :func:`simhash_groups`, the first, with all its columns.
+
+    Which rows go is decided on keys alone, so that the texts pass through a single join. Only
+    leaders that are themselves repeated, with the same id and text, are read a second time.
+    """
     key, groups = spare_name(documents, "key"), simhash_groups(documents, shingle_words, radius)
-    followers = groups.where("NOT leads").select(F.col("document").alias(key)).distinct()
-    once = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(followers, key, "left_anti").drop(key)
+    counted = groups.groupBy(F.col("document").alias(key), "leads").count()
+    surplus = materialize(counted.where("NOT leads OR count > 1"))
+    keyed, repeated = documents.withColumn(key, document_key()), surplus.where("leads").select(key)
+    kept = keyed.join(surplus.select(key), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.dropDuplicates([key]).join(repeated, key, "left_semi"))
+    return kept.drop(key)
 
 
 def shingle_fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
