@@ -117,7 +117,8 @@ def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
     )
     holders = documents.select(document_key().alias("document"), "text")
     originals = (
-        lookup(holders, wanted, ["document"], "inner")
+        # Once stored, a short list is known to be short before any text is shuffled to meet it.
+        lookup(holders, materialize(wanted), ["document"], "inner")
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .select("first", "fingerprint", F.col("lines")[F.col("first.number")].alias("text"))
