@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import zip_longest
 from os.path import commonprefix
 
+import numpy as np
+
+from payvigil.llm.arrays import offsets_of
+
 _PIECE_LENGTH = 4_096
+# Fewer texts than these are compared sooner one by one than side by side.
+_FEW_TEXTS = 4
 
 
 def are_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -14,6 +21,19 @@ def are_similar(one: str, other: str, min_similarity: float) -> bool:
     return edits_if_similar(one, other, min_similarity) is not None
 
 
+def may_be_similar(one: str, others: Sequence[str], min_similarity: float) -> np.ndarray:
+    """Rule out most unlike texts at once, and never a similar one.
+
+    Each character of the longer text that is not in a common subsequence takes an edit.
+    """
+    lengths = np.fromiter(map(len, others), np.int64, len(others))
+    needed = np.maximum(lengths, len(one)) * min_similarity - 1e-6
+    possible = np.minimum(lengths, len(one)) >= needed
+    if len(rows := np.flatnonzero(possible)) >= _FEW_TEXTS:
+        possible[rows] = _common_lengths(one, [others[row] for row in rows]) >= needed[rows]
+    return possible
+
+
 def edits_if_similar(one: str, other: str, min_similarity: float) -> int | None:
     """An upper bound on the distance of two similar texts, or None if they are not similar."""
     return edits_within(one, other, allowed_edits(max(len(one), len(other)), min_similarity))
@@ -64,6 +84,25 @@ def edit_distance(one: str, other: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _common_lengths(one: str, others: list[str]) -> np.ndarray:
+    """The longest common subsequence with each text, by the bit-vector method of Hyyrö (2004)."""
+
+    def number(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    # The texts lie side by side in one integer, where a clear bit after each stops the carry.
+    codes = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), "<i4").copy()
+    offsets = offsets_of([len(other) + 1 for other in others])
+    codes[offsets[1:] - 1] = -1
+    places = {character: number(codes == ord(character)) for character in set(one)}
+    inside = unmatched = number(codes >= 0)
+    for character in one:
+        matches = unmatched & places[character]
+        unmatched = (unmatched + matches | unmatched ^ matches) & inside
+    matched = np.frombuffer((inside ^ unmatched).to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+    return np.add.reduceat(np.unpackbits(matched, bitorder="little"), offsets[:-1], dtype=np.int64)
+
+
 def _word_by_word(one: str, other: str) -> int:
     """An upper bound on the distance: the cost of retyping each word that differs in its place."""
     pairs = zip_longest(one.split(" "), other.split(" "))

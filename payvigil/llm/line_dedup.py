@@ -1,6 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or with small edits.
 
-The search runs on fingerprints alone. Text is fetched only for lines that have a candidate, and a
+The search runs on hashes alone. Text is fetched only for lines that have a candidate, and a
 line is named throughout by the place of its first occurrence.
 """
 
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from payvigil.llm.arrays import offsets_of, owners, run_starts
 from payvigil.llm.fingerprints import hamming_stars, majority_bits
 from payvigil.llm.frames import document_key
+from payvigil.llm.line_candidates import exact_keys, key_groups, sketch_groups, sketches
 from payvigil.llm.line_groups import later_lines
 from payvigil.llm.tasks import Columns, annotate, map_groups, map_partitions, text_portions
 from payvigil.llm.words import Words, fold_case
 from payvigil.operators.joins import lookup
-from payvigil.workspace import materialize
+from payvigil.workspace import LoopState, materialize
 
 _LINES_AT_ONCE = 1 << 14
 _BYTES_PER_IGNORED_BYTE = 5
@@ -33,15 +34,22 @@ def dedup_lines(
     """Keep the first occurrence of each connected group of alike lines, and delete the others.
 
     A line is normalised to its lower-cased words, without ASCII punctuation. Two lines are alike if
-    their :func:`line_fingerprints` differ in at most ``radius`` bits and their edit similarity
-    reaches ``min_similarity``. Occurrences are ordered by ``doc_id`` and then by line number.
+    their edit similarity reaches ``min_similarity``. That is checked for the pairs that
+    :mod:`~payvigil.llm.line_candidates` proposes, and for those whose :func:`line_fingerprints`
+    differ in at most ``radius`` bits. Lines of figures alone are data, where another digit is
+    another fact, so only their fingerprints propose them. Occurrences are ordered by ``doc_id`` and
+    then by line number.
 
     Returns every row with all its columns, the shortened ``text`` and ``lines_removed``, which
     replaces a column of that name. Null texts stay null, and lines without a word always stay. Null
     ids come last, and equal ids are ordered by a hash of the text. Rows with the same id and text
     are one document, and are shortened alike. An empty table gives no rows.
     """
-    occurrences = materialize(_occurrences(documents))
+    stored = LoopState(documents.sparkSession)
+    occurrences = stored.advance(_occurrences(documents, min_similarity))
+    groups = key_groups(occurrences).union(sketch_groups(occurrences, tile_rows))
+    groups = materialize(groups.distinct())
+    occurrences = stored.advance(occurrences.drop("keys", "sketches"))
     lines = materialize(
         occurrences.groupBy("fingerprint", "digest").agg(
             F.min("place").alias("first"), F.count("*").alias("copies")
@@ -50,37 +58,47 @@ def dedup_lines(
     repeats = lookup(occurrences, lines.where("copies > 1"), ["fingerprint", "digest"], "inner")
     circles = materialize(_candidate_circles(lines, radius))
     suspects = lookup(lines, circles.select("fingerprint"), ["fingerprint"], "left_semi")
-    suspects = _with_text(suspects, documents)
+    # The hub of a group serves its lines as a further fingerprint, in a circle of its own.
+    grouped = lookup(lines, groups, ["digest"], "inner").select("first", "hub")
+    suspects = _with_text(suspects.select("first", "fingerprint").union(grouped), documents)
+    circles = circles.union(groups.select("hub", "hub").distinct())
     variants = later_lines(suspects, circles, radius, min_similarity, tile_rows)
     return _without(documents, repeats.where("place != first").select("place").union(variants))
 
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """The ``place``, ``fingerprint`` and ``digest`` of every line that has a word."""
+def _occurrences(documents: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``place`` and ``digest`` of every line that has a word, and its hashes for the search."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows, texts in text_portions(batch["text"]):
-                for owner, *described in _describe_lines(texts):
+                for owner, *described in _describe_lines(texts, min_similarity):
                     yield batch["document"][rows].take(owner), *described
 
     keyed = documents.select(document_key().alias("document"), F.col("text").cast("binary"))
     key_type = keyed.schema["document"].dataType.simpleString()
-    schema = f"document {key_type}, number int, fingerprint long, digest long"
-    place = F.struct("document", "number").alias("place")
-    return map_partitions(keyed, scan, schema).select(place, "fingerprint", "digest")
+    hashes = "fingerprint long, digest long, keys array<long>, sketches array<binary>"
+    described = map_partitions(keyed, scan, f"document {key_type}, number int, {hashes}")
+    return described.withColumn("place", F.struct("document", "number")).drop("document", "number")
 
 
-def _describe_lines(texts: list[bytes]) -> Iterator[Columns]:
+def _describe_lines(texts: list[bytes], min_similarity: float) -> Iterator[Columns]:
     counts = np.array([text.count(b"\n") + 1 for text in texts])
     lines, owner = b"\n".join(map(fold_case, texts)).split(b"\n"), owners(counts)
     numbers = np.arange(len(lines)) - offsets_of(counts)[owner]
     for start in range(0, len(lines), _LINES_AT_ONCE):
         words = Words(lines[start : start + _LINES_AT_ONCE])
         worded = np.flatnonzero(words.counts)
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, words.normalised()), np.uint64)
-        places = owner[start + worded], numbers[start + worded]
-        yield *places, line_fingerprints(words)[worded], digests.view(np.int64)[worded]
+        normalised = [line for line in words.normalised() if line]
+        lettered = [line.decode() if line.strip(b"0123456789 ") else "" for line in normalised]
+        yield (
+            owner[start + worded],
+            numbers[start + worded],
+            line_fingerprints(words)[worded],
+            np.fromiter(map(xxhash.xxh3_64_intdigest, normalised), np.uint64).view(np.int64),
+            [exact_keys(line, min_similarity) if line else [] for line in lettered],
+            sketches(lettered, min_similarity),
+        )
 
 
 def line_fingerprints(words: Words) -> np.ndarray:

@@ -10,14 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvigil.llm.edit_distance import allowed_edits, are_similar, edits_if_similar, edits_within
+from payvigil.llm.edit_distance import (
+    allowed_edits,
+    are_similar,
+    edits_if_similar,
+    edits_within,
+    may_be_similar,
+)
 from payvigil.llm.frames import tiles
 from payvigil.llm.tasks import Columns, map_groups, ship_package
 from payvigil.operators.components import connected_components
@@ -36,15 +42,17 @@ def later_lines(
     """The place of each distinct line that a chain of alike lines connects to an earlier one.
 
     ``lines`` have their ``first`` place, a ``fingerprint`` and a normalised ``text``. ``circles``
-    gives any two fingerprints that are at most ``radius`` bits apart a common ``hub``.
+    gives any two fingerprints that are at most ``radius`` bits apart a common ``hub``. A line may
+    come with several fingerprints, in a row for each.
     """
     lines = with_heads(lines, min_similarity, tile_rows)
     verdicts = materialize(compare_heads(lines, circles, radius, min_similarity, tile_rows))
     links, doubts = (verdicts.where(test).drop("linked") for test in ("linked", "NOT linked"))
     if not doubts.isEmpty():
         links = links.union(materialize(_bridged(doubts, lines, min_similarity, tile_rows)))
-    later_heads = connected_components(links).where("node != component").select("node")
-    return lines.where("first != head").select("first").union(later_heads)
+    followers = lines.where("first != head").select("head", "first")
+    groups = connected_components(materialize(links.union(followers).distinct()))
+    return groups.where("node != component").select(F.col("node").alias("first"))
 
 
 def with_heads(lines: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
@@ -96,12 +104,12 @@ def compare_heads(
             for one in np.flatnonzero(is_probe[start : end - 1]) + start:
                 near = np.bitwise_count((prints[one:end] ^ prints[one]).view(np.uint64)) <= radius
                 apart = roots[one:end] != roots[one]
-                for other in np.flatnonzero(near & apart & is_member[one:end]) + one:
+                others = np.flatnonzero(near & apart & is_member[one:end]) + one
+                for other in others[may_be_similar(texts[one], texts[others], min_similarity)]:
                     low, high = sorted([roots[one], roots[other]])
                     if low != high and are_similar(texts[one], texts[other], min_similarity):
                         tile[tile == high] = low
-                    elif low != high and (spreads[one] or spreads[other]):
-                        unlike.append((one, other))
+                unlike += [(one, other) for other in others[spreads[others] + spreads[one] > 0]]
         links = [(root, row) for row, root in enumerate(roots) if root != row]
         doubts = [(a, b) for a, b in unlike if roots[a] != roots[b] and followers_may_meet(a, b)]
         ones, others = np.array(links + doubts, np.int64).reshape(-1, 2).T
@@ -123,28 +131,37 @@ def _bridged(
 ) -> DataFrame:
     """The pairs of heads where a line of one is like a line of the other.
 
-    One such link is enough, so the search of a tile ends with the first.
+    The lines of the larger group are laid out once for all the groups that it is in doubt with.
+    One link is enough, so within a tile the search for a pair ends with the first.
     """
 
     def search(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
-        texts, is_probe, is_member = (np.asarray(batch[n]) for n in ("text", "asks", "is_member"))
-
-        def holds_link(tile: slice) -> bool:
-            pairs = product(texts[tile][is_probe[tile]], texts[tile][is_member[tile]])
-            return any(are_similar(*pair, min_similarity) for pair in pairs)
-
-        found = offsets[:-1][[holds_link(slice(*tile)) for tile in pairwise(offsets)]]
-        yield batch["one"].take(found), batch["other"].take(found)
-
+        names = "text", "doubt", "asks", "is_member"
+        texts, numbers, asks, is_member = (np.asarray(batch[name]) for name in names)
+        found = {}
+        for start, end in pairwise(offsets):
+            members = texts[start:end][is_member[start:end]]
+            for row in np.flatnonzero(asks[start:end]) + start:
+                if numbers[row] not in found:
+                    near = members[may_be_similar(texts[row], members, min_similarity)]
+                    if any(are_similar(texts[row], text, min_similarity) for text in near):
+                        found[numbers[row]] = row
+        rows = np.array([*found.values()], np.int64)
+        yield batch["one"].take(rows), batch["head"].take(rows)
+
+    lines = materialize(lines.selectExpr("head", "first AS node", "text").distinct())
+    sizes = lines.groupBy("head").count()
+    for end in ("one", "other"):
+        doubts = lookup(doubts, sizes.toDF(end, "size"), [end], "inner")
+        doubts = doubts.withColumn(end, F.struct("size", F.col(end).alias("head"))).drop("size")
+    doubts = doubts.selectExpr("greatest(one, other).head AS one", "least(one, other).head AS head")
     numbered = materialize(doubts.distinct().withColumn("doubt", F.monotonically_increasing_id()))
-    sides = numbered.withColumn("head", F.explode(F.array("one", "other")))
-    involved = lookup(lines, sides, ["head"], "inner").selectExpr(
-        "doubt", "one", "other", "head", "first AS node", "text", "head = other AS is_member"
-    )
-    tiled = _tiled(involved, "doubt", tile_rows)
-    tiled = tiled.withColumn("asks", F.expr("is_probe AND head = one"))
+    sides = numbered.union(numbered.selectExpr("one", "one AS head", "-1L AS doubt").distinct())
+    involved = lookup(lines, sides, ["head"], "inner").withColumn("is_member", F.expr("head = one"))
+    tiled = _tiled(involved.withColumn("larger", F.col("one").cast("string")), "larger", tile_rows)
+    tiled = tiled.withColumn("asks", F.expr("is_probe AND head != one")).where("asks OR is_member")
     node = lines.schema["head"].dataType.simpleString()
-    return map_groups(tiled, ["doubt", "tile"], search, f"one {node}, other {node}").distinct()
+    return map_groups(tiled, ["larger", "tile"], search, f"one {node}, other {node}").distinct()
 
 
 def _tiled(lines: DataFrame, bucket: str, tile_rows: int) -> DataFrame:

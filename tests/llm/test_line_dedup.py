@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from functools import cache
 from itertools import combinations
 
-import numpy as np
 import pytest
-import xxhash
 
 from payvigil.llm.edit_distance import edit_distance
 from payvigil.llm.line_dedup import dedup_lines
@@ -28,24 +27,22 @@ def normalised(line: str) -> str:
     return " ".join(re.findall("[0-9a-z\x80-\U0010ffff]+", line.lower()))
 
 
-def fingerprint(line: str) -> int:
-    words = line.encode().split(b" ")
-    numbers = [word for word in words if re.search(rb"\d", word)]
-    words = set(words) - set(numbers if 5 * len(b"".join(numbers)) <= len(b"".join(words)) else [])
-    hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+@cache
+def alike(one: str, other: str) -> bool:
+    allowed = max(len(one), len(other)) // 5
+    if abs(len(one) - len(other)) > allowed:
+        return False
+    # Dropping equally long endings never raises the distance, and settles most pairs sooner.
+    ending = 3 * allowed
+    if edit_distance(one[: len(one) - ending], other[: len(other) - ending]) > allowed:
+        return False
+    return edit_distance(one, other) <= allowed
 
 
 def brute_force(rows) -> list[tuple]:
     in_order = sorted({row for row in rows if row[1]}, key=lambda row: (row[0] is None, row[0]))
     lines = sorted({normalised(line) for _, text in in_order for line in text.split("\n")} - {""})
-    prints = [fingerprint(line) for line in lines]
-    links = (
-        (i, j)
-        for i, j in combinations(range(len(lines)), 2)
-        if (prints[i] ^ prints[j]).bit_count() <= 3
-        and 5 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
-    )
+    links = ((i, j) for i, j in combinations(range(len(lines)), 2) if alike(lines[i], lines[j]))
     group, seen, results = dict(zip(lines, groups_of(len(lines), links))), set(), {}
     for row in in_order:
         kept = []
@@ -80,6 +77,19 @@ def test_the_first_line_of_each_connected_group_stays(spark, tile_rows):
     assert_extras_survive(result)
 
 
+def test_edited_lines_of_any_length_go_as_edit_similarity_alone_decides(spark):
+    # The edits and misspellings are made up for the test.
+    lines = ["Login", "Logon", "Next page", "Text pages", "Read the rest", "Reed the rust", "Menu"]
+    for words in (3, 5, 8, 12, 20, 50, 130):
+        for seed in range(6):
+            line = prose((words, seed), words)
+            misspelt = "".join("x" if at % 25 == 7 else c for at, c in enumerate(line))
+            lines += [line, edited(line, seed, 1 + words // 15), misspelt, f"So {line}"]
+    rows = list(enumerate(lines))
+    result = dedup_lines(documents(spark, rows))
+    assert tuples(result, "doc_id", "text", "lines_removed") == brute_force(rows)
+
+
 def test_a_chain_connects_lines_that_are_unlike_but_equal_words_alone_do_not(spark):
     first = prose("first", 100)
     middle = shuffled(first, 0, 20)

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from payvigil.llm.edit_distance import edit_distance
+from payvigil.llm.edit_distance import edit_distance, may_be_similar
 from payvigil.llm.line_groups import compare_heads, later_lines, with_heads
 from tests.llm.corpora import groups_of, ordered, tuples
 
@@ -44,6 +44,14 @@ def test_heads_and_bridges_lose_no_link(spark, tile_rows):
     assert tuples(later_lines(*one_circle(spark, texts), 3, 0.8, tile_rows), "first") == expected
 
 
+def test_ruling_out_many_lines_at_once_keeps_every_similar_one():
+    texts = [*drifting_lines(150), "", "é日本語🙂", "é日本語x"]
+    for one in texts:
+        kept = {text for text, may in zip(texts, may_be_similar(one, texts, 0.8)) if may}
+        similar = {t for t in texts if 5 * edit_distance(one, t) <= max(len(one), len(t))}
+        assert similar <= kept and len(kept) < len(texts) / 2
+
+
 def test_floods_that_are_far_apart_are_settled_by_their_heads_alone(spark):
     texts = [f"{letter * 40} {n}" for n in range(100) for letter in "abc"]
     lines, circles = one_circle(spark, texts)
