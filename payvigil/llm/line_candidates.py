@@ -7,6 +7,7 @@ bands of MinHash values over their character grams, which misses a pair only by
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, pairwise
@@ -22,9 +23,10 @@ from payvigil.llm.edit_distance import allowed_edits
 from payvigil.llm.frames import tiles
 from payvigil.llm.tasks import Columns, map_groups, map_partitions
 from payvigil.operators.joins import lookup
-from payvigil.workspace import materialize
+from payvigil.workspace import LoopState, materialize
 
 _SHORT_LINE = 14
+_NUMBER = re.compile("[0-9]+")
 # The bytes in a gram, by the least and greatest length of a pair's longer line. Long lines would
 # share short grams by chance.
 _GRAMS = {3: (_SHORT_LINE + 1, 32), 5: (33, 96), 8: (97, np.inf)}
@@ -39,9 +41,14 @@ _CHARACTERS_AT_ONCE = 1 << 16
 
 
 def exact_keys(line: str, min_similarity: float) -> list[int]:
-    """Hashes of which any two similar lines of up to ``_SHORT_LINE`` characters share one."""
+    """Hashes of which any two similar lines of up to ``_SHORT_LINE`` characters share one.
+
+    So do lines of any length that differ in their numbers alone, such as dated footers.
+    """
     sizes = {n - allowed_edits(n, min_similarity) for n in range(len(line), _SHORT_LINE + 1)}
     forms = {"".join(kept).encode() for size in sizes for kept in combinations(line, size)}
+    if _NUMBER.search(line):
+        forms.add(_NUMBER.sub("#", line).encode())
     return [xxhash.xxh3_64_intdigest(form) >> 1 for form in forms]
 
 
@@ -59,6 +66,7 @@ def sketches(lines: Sequence[str], min_similarity: float) -> list[list[bytes]]:
 
 
 def _min_hashes(lines: list[str], gram: int) -> np.ndarray:
+    """For each line, the low bytes of its 16-bit values, followed by their high bytes."""
     padded = [f"  {line}  ".encode() for line in lines]
     sizes, data = np.array([*map(len, padded)]), b"".join([*padded, bytes(8)])
     counts = np.maximum(sizes - gram + 1, 1)
@@ -66,7 +74,8 @@ def _min_hashes(lines: list[str], gram: int) -> np.ndarray:
     grams = (loads[ranges(offsets_of(sizes)[:-1], counts)] & (1 << 8 * gram) - 1) * SPREAD
     hashes, starts = ((grams ^ grams >> 32) * SPREAD >> 32).astype("u4"), offsets_of(counts)[:-1]
     least = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in _MULTIPLIERS]
-    return np.stack(least, axis=1).astype("<u2")
+    values = np.stack(least, axis=1)
+    return np.hstack([values, values >> 8]).astype(np.uint8)
 
 
 def key_groups(lines: DataFrame) -> DataFrame:
@@ -99,11 +108,14 @@ def sketch_groups(lines: DataFrame, tile_rows: int) -> DataFrame:
     nodes = lines.select("digest", F.explode("sketches").alias("sketch"))
     nodes = nodes.withColumn("node", F.xxhash64("digest", "sketch"))
     buckets = _band_buckets(nodes.select("node", "sketch"))
-    members = materialize(lookup(nodes, buckets, ["node"], "inner").distinct())
+    # The low bytes agree wherever the whole values do, and take half the room.
+    nodes = nodes.withColumn("sketch", F.substring("sketch", 1, _VALUES))
+    stored = LoopState(lines.sparkSession)
+    members = stored.advance(lookup(nodes, buckets, ["node"], "inner").distinct())
     # Those that agree with their hub are one group already. Only the others are compared with the
     # whole bucket, so a flood of variants costs one comparison each.
     hubs = members.where("node = hub").selectExpr("hub", "digest AS leader", "sketch AS theirs")
-    members = materialize(
+    members = stored.advance(
         lookup(members, hubs, ["hub"], "inner")
         .withColumn("is_member", F.arrow_udf(differ, "boolean")("sketch", "theirs"))
         .drop("theirs")
@@ -111,7 +123,8 @@ def sketch_groups(lines: DataFrame, tile_rows: int) -> DataFrame:
     led = members.where("NOT is_member AND node != hub")
     led = led.select("leader", F.explode(F.array("leader", "digest")))
     tiled = tiles(members, ["hub"], tile_rows)
-    return map_groups(tiled, ["hub", "tile"], sift, "hub long, digest long").union(led)
+    sifted = map_groups(tiled, ["hub", "tile"], sift, "hub long, digest long")
+    return stored.advance(sifted.union(led))
 
 
 def _band_buckets(nodes: DataFrame) -> DataFrame:
@@ -121,8 +134,9 @@ def _band_buckets(nodes: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            bands = _values(batch["sketch"], _BAND_VALUES)
-            keys = np.pad(bands, [(0, 0), (0, 4 - _BAND_VALUES)]).view("<i8").ravel()
+            halves = _values(batch["sketch"], 2 * _VALUES // _TURNS).reshape(len(batch), 2, -1)
+            bands = halves.transpose(0, 2, 1).reshape(-1, 2 * _BAND_VALUES)
+            keys = np.pad(bands, [(0, 0), (0, 8 - 2 * _BAND_VALUES)]).view("<i8").ravel()
             owners = np.repeat(batch["node"].to_numpy(), _BANDS // _TURNS)
             order = np.argsort(lane := keys % lanes)
             starts = run_starts(lane := lane[order])
@@ -139,8 +153,9 @@ def _band_buckets(nodes: DataFrame) -> DataFrame:
             yield hubs[hubs != owners], owners[hubs != owners]
 
     def spokes(turn: int) -> DataFrame:
-        size = 2 * _VALUES // _TURNS
-        part = nodes.withColumn("sketch", F.substring("sketch", 1 + turn * size, size))
+        size = _VALUES // _TURNS
+        halves = (F.substring("sketch", start + turn * size, size) for start in (1, 1 + _VALUES))
+        part = nodes.withColumn("sketch", F.concat(*halves))
         schema = "lane long, node long, keys array<long>, owners array<long>"
         dealt = map_partitions(part, deal, schema)
         return materialize(map_groups(dealt, ["lane"], match, "hub long, node long"))
@@ -150,7 +165,7 @@ def _band_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _values(packed: pa.Array, width: int = _VALUES) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), "<u2").reshape(-1, width)
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), "u1").reshape(-1, width)
 
 
 def _agree(ones: np.ndarray, others: np.ndarray) -> np.ndarray:

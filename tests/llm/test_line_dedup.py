@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from payvigil.llm.edit_distance import edit_distance
+from payvigil.llm.line_candidates import exact_keys
 from payvigil.llm.line_dedup import dedup_lines
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -106,6 +107,22 @@ def test_a_flood_of_dated_notices_is_one_group_but_rows_of_figures_are_not(spark
     assert tuples(result.where("lines_removed != 1"), "doc_id", "text") == rows[:1]
 
 
+def test_lines_that_differ_in_numbers_alone_go_whenever_they_are_similar(spark):
+    # The footers and readings are made up for the test.
+    similar = [
+        ("Copyright 2023 Acme", "Copyright 2024 Acme"),
+        ("Last updated 2024-05-01", "Last updated 2024-05-02"),
+        ("Posted by admin on 2024-05-01 12:30", "Posted by admin on 2024-05-02 12:30"),
+        ("Page 12 of 30", "Page 13 of 30"),
+        [" ".join(f"{letter}407{digit}" for letter in "abcdefghijklmnopqrst") for digit in "12"],
+    ]
+    unlike = ("Order 1111111111", "Order 2345678902")
+    rows = list(enumerate(line for pair in [*similar, unlike] for line in pair))
+    kept = dedup_lines(documents(spark, rows)).where("lines_removed = 0")
+    assert {row.text for row in kept.collect()} == {first for first, _ in similar} | {*unlike}
+    assert all(set(exact_keys(one, 0.8)) & set(exact_keys(other, 0.8)) for one, other in similar)
+
+
 def test_two_floods_of_the_same_words_in_another_order_stay_two_groups(spark):
     # Made up for the test. Comparing each line of one kind with each of the other would take hours.
     notices = (
