@@ -68,6 +68,7 @@ def pack_documents(
     end_id: int = 0,
     min_lane_documents: int = 8_192,
     lookahead: int = 4_096,
+    min_lane_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Tokenise documents, close each with ``end_id``, and pack them into windows.
 
@@ -75,9 +76,10 @@ def pack_documents(
     a row for each piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, its
     ``token_ids`` as little-endian 32-bit numbers, and its ``sequence_id`` and ``offset``.
 
-    Each input partition is a lane with a packer of its own, so nothing is shuffled. Small ones are
-    merged up to about ``min_lane_documents``, because a lane ends with some windows unfilled. Of
-    every ``lookahead`` pieces the packer is handed the longest first, which saves padding.
+    Each input partition is a lane with a packer of its own. Small ones are merged until they reach
+    about ``min_lane_documents`` or ``min_lane_bytes``, because a lane ends with some windows
+    unfilled. Texts are shuffled only if they lie in so few partitions that most cores would idle.
+    Of every ``lookahead`` pieces the packer is handed the longest first, which saves padding.
 
     Null and empty texts are the end token alone. Repeated rows and rows without an id are packed
     like any other. Other columns are ignored, and an empty table gives no rows.
@@ -102,16 +104,27 @@ def pack_documents(
             *columns, lanes = zip(*pieces)
             yield *columns, np.array(lanes) << _WINDOW_NUMBER_BITS | numbers, offsets
 
+    texts = documents.select("doc_id", F.col("text").cast("binary"))
     # Sorted by content, so that a retried task makes the same windows whatever order it reads in.
     lanes = (
-        documents.select("doc_id", F.col("text").cast("binary"))
-        .coalesce(max(1, documents.count() // min_lane_documents))
+        _in_lanes(texts, min_lane_documents, min_lane_bytes)
         .sortWithinPartitions(F.xxhash64("doc_id", "text"), "doc_id")
         .withColumn("lane", F.spark_partition_id())
     )
     return map_partitions(lanes, pack, f"{lanes.select('doc_id').schema.toDDL()}, {_PIECE}")
 
 
+def _in_lanes(texts: DataFrame, min_documents: int, min_bytes: int) -> DataFrame:
+    """Partition the texts by their number or their bytes, whichever gives more lanes."""
+    measured = texts.select(F.length("text").alias("size"), F.spark_partition_id().alias("part"))
+    totals = F.count("*"), F.zeroifnull(F.sum("size")), F.count_distinct("part")
+    rows, size, filled = measured.agg(*totals).first()
+    lanes = max(1, rows // min_documents, min(rows, size // min_bytes))
+    if 0 < 2 * filled <= min(size // min_bytes, texts.sparkSession.sparkContext.defaultParallelism):
+        return texts.repartition(lanes, F.xxhash64("doc_id", "text"))
+    return texts.coalesce(lanes)
+
+
 def training_windows(pieces: DataFrame, window: int = 1_024, pad_id: int = 0) -> DataFrame:
     """Assemble pieces into padded ``token_ids``, with the ``lengths`` that attention masks need."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "token_ids")))

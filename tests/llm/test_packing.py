@@ -71,6 +71,15 @@ def test_the_order_within_a_partition_does_not_change_the_windows(spark, tokeniz
     assert tuples(one, "*") == tuples(other, "*")
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_few_long_documents_are_spread_over_lanes(spark, partitions):
+    text = "repeat(rpad('7', 500), 2000) AS text"
+    books = spark.range(0, 40, 1, partitions).selectExpr("id AS doc_id", text)
+    pieces = pack_documents(books, str.split).collect()
+    assert len({piece.sequence_id >> 36 for piece in pieces}) == 2
+    assert sum(piece.length for piece in pieces) == 40 * 2_001
+
+
 def test_the_job_pads_little_and_checksums_the_right_ids(spark, medium_dir, true_ids):
     texts = dict(tuples(read_table(spark, medium_dir, "documents"), "doc_id", "text"))
     ids = {doc_id: np.array([*true_ids(text), 0], "<u4") for doc_id, text in texts.items()}
