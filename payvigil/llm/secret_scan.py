@@ -7,7 +7,7 @@ the hashes, identifiers, long words and placeholders among them.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -22,6 +22,8 @@ from payvigil.workspace import materialize
 _ASSIGNED = r"""(?<=[=:][ "']|[=:]|[=:] ["'])(?!//)[!#-&*-+\--:=?-~]{8,}+"""
 _CANDIDATE = rf"(?<![\w+/-])(?:{_ASSIGNED}|[\w+/-]{{16,}}+(?:={{1,2}}(?![\w\"']))?)"
 _CONTEXT_CHARACTERS = 40
+# A candidate has at least eight characters, so this many neighbours fill the context.
+_NEIGHBOURS = _CONTEXT_CHARACTERS // 8
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
 
 # Words and prefixes that hint at what a candidate is. The forest learns what each is worth.
@@ -59,10 +61,21 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """Everything that could be a secret, in the form in which findings are reviewed.
 
     A row has ``doc_id``, ``path``, the ``value``, its half-open span of characters from ``start``
-    to ``end``, and the text ``before`` and ``after`` it, up to the next candidate. Whole texts are
-    searched, and null or empty ones give no rows. Null ids and paths stay null. Repeated rows are
-    reported once, and other columns are ignored.
+    to ``end``, and the 40 characters ``before`` and ``after`` it, other candidates included. Whole
+    texts are searched, and null or empty ones give no rows. Null ids and paths stay null. Repeated
+    rows are reported once, and other columns are ignored.
     """
+
+    def piece(step: int) -> Column:
+        """Gaps and values alternate: step 0 is the gap before the candidate, 2 the one after."""
+        return F.get("values" if step % 2 else "gaps", F.col("number") + step // 2)
+
+    def context(cut: Callable[..., Column], steps: range) -> Column:
+        # Joined from the neighbours, because a substring would walk the text from its start.
+        size = F.lit(_CONTEXT_CHARACTERS)
+        parts = (cut(piece(step), size) for step in steps)
+        return cut(F.concat_ws("", *parts), size)
+
     values = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)
     gaps = F.when(F.size("values") > 0, F.split("text", _CANDIDATE))
     gap, value = F.col("gaps")[F.col("number")], F.col("value")
@@ -71,12 +84,12 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
         .toDF("document", "path", "text", "values")
         .withColumn("gaps", gaps)
         # The plain form of explode would be pushed down as a filter that searches the text again.
-        .select("document", "path", "gaps", F.posexplode_outer("values").alias("number", "value"))
+        .select("*", F.posexplode_outer("values").alias("number", "value"))
         .where(value.isNotNull())
         .select(
             *("document", "path", "number", "value"),
-            F.right(gap, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-            F.left(F.col("gaps")[F.col("number") + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+            context(F.right, range(1 - 2 * _NEIGHBOURS, 1)).alias("before"),
+            context(F.left, range(2, 2 + 2 * _NEIGHBOURS)).alias("after"),
             (F.length(gap) + F.length(value)).alias("advance"),
         )
         .distinct()

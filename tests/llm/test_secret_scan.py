@@ -41,6 +41,10 @@ def made_up_file(number: int) -> tuple:
     return number, path, f"{prose(number)} {lead}{value}\" {prose(-number)}", value, is_secret
 
 
+def around(text: str, row) -> tuple[str, str]:
+    return text[: row.start][-40:], text[row.end :][:40]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     files = table(spark, FILES, map(made_up_file, range(300)))
@@ -62,7 +66,25 @@ def test_candidates_carry_their_spans_and_neighbours(spark):
     assert [row.value for row in found] == [key, "hunter22", key, "12345678"]
     assert all(text[row.start : row.end] == row.value for row in found)
     assert len({row.start for row in found}) == 4
-    assert (found[1].before, found[1].after) == (" é password=", "; again ")
+    assert found[1].before == f"🙂 {key} é password="
+    assert all((row.before, row.after) == around(text, row) for row in found)
+
+
+def test_the_context_reaches_across_many_short_candidates(spark):
+    text = ":12345678" * 3 + "".join(f' ="{n:08}' for n in range(14))
+    found = find_candidates(documents(spark, [(1, text)])).collect()
+    assert len(found) == 15
+    assert all((row.before, row.after) == around(text, row) for row in found)
+
+
+def test_credentials_assigned_to_long_names_keep_those_names(spark, model):
+    # Both credentials are made up for the test.
+    token = random.Random(5).randbytes(20).hex()
+    leads = {"Summer123!": "DATABASE_PASSWORD=", token: 'GITHUB_ACCESS_TOKEN = "'}
+    rows = [(1, "src/app.py", lead + value, value, True) for value, lead in leads.items()]
+    files = table(spark, FILES, rows)
+    assert set(leads.items()) <= set(tuples(find_candidates(files), "value", "before"))
+    assert (token,) in tuples(scan_secrets(files, model), "value")
 
 
 def test_odd_rows_are_scanned_without_python(spark, model, capsys):
