@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from payvigil.llm import tasks
 from payvigil.llm.edit_distance import edit_distance, may_be_similar
 from payvigil.llm.line_groups import compare_heads, later_lines, with_heads
+from payvigil.llm.text_pairs import TextPairs
 from tests.llm.corpora import groups_of, ordered, tuples
 
 
@@ -58,3 +62,53 @@ def test_floods_that_are_far_apart_are_settled_by_their_heads_alone(spark):
     headed = with_heads(lines, 0.8, 16)
     assert tuples(headed.groupBy("head").count(), "head", "count") == [(n, 100) for n in range(3)]
     assert compare_heads(headed, circles, 3, 0.8, 16).isEmpty()
+
+
+def test_a_flood_that_is_proposed_many_times_is_settled_once(spark):
+    lines, circles = one_circle(spark, [f"{'a' * 40} {n}" for n in range(200)])
+    lines = lines.withColumns(
+        {"fingerprint": F.xxhash64("first"), "hubs": F.expr("sequence(0, first % 30)")}
+    )
+    headed = with_heads(lines, 0.8, 16)
+    assert tuples(headed, "first", "head") == ordered((n, 0) for n in range(200))
+    assert compare_heads(headed, circles, 3, 0.8, 16).isEmpty()
+
+
+def test_followers_link_their_groups_where_the_heads_are_never_proposed(spark):
+    texts = ["a" * (20 - changed) + "b" * changed for changed in (0, 12, 4, 8, 20)]
+    rows = zip(range(5), range(5), texts, [[1], [2], [1, 3], [2, 3], [3]])
+    schema = "first long, fingerprint long, text string, hubs array<long>"
+    lines = spark.createDataFrame(rows, schema)
+    circles = spark.createDataFrame([], "hub long, fingerprint long")
+    assert tuples(later_lines(lines, circles, 3, 0.8, 16), "first") == [(1,), (2,), (3,)]
+
+
+def test_groups_taken_in_turns_are_each_seen_whole_and_once(spark, monkeypatch):
+    def sizes(batch, offsets):
+        yield batch["hub"].take(offsets[:-1]), np.diff(offsets)
+
+    monkeypatch.setattr(tasks, "_LEAST_TURN_ROWS", 1)
+    rows = spark.range(600).selectExpr("id AS node", "id % 20 AS hub")
+    found = tasks.map_groups_in_turns(rows, ["hub"], sizes, "hub long, size long", 200)
+    assert tuples(found, "hub", "size") == ordered((hub, 30) for hub in range(20))
+    assert len({path.rsplit("/", 1)[0] for path in found.inputFiles()}) == 3
+
+
+@pytest.mark.parametrize(("letters", "length"), [(2, 30), (4, 400), (5_000, 300)])
+def test_distances_side_by_side_equal_those_taken_one_by_one(letters, length):
+    # The texts and their edits are made up for the test.
+    rng, alphabet, texts = random.Random(1), [chr(0x4E00 + n) for n in range(letters)], []
+    for _ in range(400):
+        text = rng.choices(alphabet, k=rng.randint(0, length))
+        texts.append("".join(text))
+        for _ in range(rng.randint(0, 12)):
+            at, (cut, added) = rng.randint(0, len(text)), rng.choices(range(length // 10), k=2)
+            text[at : at + cut] = rng.choices(alphabet, k=added)
+        texts.append("".join(text))
+    ones = np.arange(0, len(texts), 2)
+    distances = np.array([edit_distance(texts[n], texts[n + 1]) for n in ones])
+    for slack in (-1, 0, 1, 70):
+        allowed = (distances + slack).clip(0)
+        edits = TextPairs(texts, 0.8).edits_within(ones, ones + 1, allowed)
+        suffice = (distances <= edits) & (edits <= allowed)
+        assert np.where(distances > allowed, edits == -1, suffice).all()

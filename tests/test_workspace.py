@@ -8,7 +8,7 @@ from pyspark.sql.conf import RuntimeConfig
 
 from payvigil.session import conf_set
 from payvigil.sources.database import embedded_database
-from payvigil.workspace import LoopState, materialize, shared_folder
+from payvigil.workspace import LoopState, materialize, shared_folder, working_tables
 
 
 def name_shared_folder(monkeypatch, folder):
@@ -52,3 +52,11 @@ def test_settings_are_put_back_after_an_error(spark):
     with pytest.raises(KeyError), conf_set(spark, changes):
         raise KeyError
     assert [spark.conf.get(key, None) for key in changes] == [zone, None]
+
+
+def test_working_tables_last_only_as_long_as_their_block(spark, tmp_path, monkeypatch):
+    name_shared_folder(monkeypatch, str(tmp_path))
+    with working_tables(spark) as store:
+        assert store(spark.range(3)).union(store(spark.range(4))).count() == 7
+        assert list(tmp_path.rglob("*.parquet"))
+    assert not list(tmp_path.rglob("*.parquet"))
