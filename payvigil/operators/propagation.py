@@ -36,7 +36,7 @@ def propagate_risk(
         guesses = state.advance(ties.merchant_risks(ties.own_rates()).toDF("merchant", "guess"))
         while True:
             step = ties.merchant_risks(ties.user_risks(guesses, guess))
-            merchants = state.advance(step.join(guesses, "merchant"))
+            merchants = state.advance(step.join(guesses.hint("shuffle_hash"), "merchant"))
             if merchants.where(F.abs(risk - guess) > allowed_change).isEmpty():
                 return ties.user_risks(merchants, clamp(risk, 0.0, 1.0))
             better = guess + _OVERSHOOT * (risk - guess)
@@ -47,9 +47,9 @@ def propagate_risk(
 class _Ties:
     """The number of ``payments`` and of ``fraud`` for each user and merchant.
 
-    If the merchants fit in a broadcast, the ties stay partitioned by user and are never shuffled
-    again; no user has more ties than there are merchants. Otherwise both joins shuffle, in a form
-    that splits hot keys.
+    Merchants are numbered once, so that no step moves their names. If they fit in a broadcast, the
+    ties stay partitioned by user and are never shuffled again; no user has more ties than there
+    are merchants. Otherwise both joins shuffle, in a form that splits hot keys.
     """
 
     rows: DataFrame
@@ -57,12 +57,16 @@ class _Ties:
 
     @classmethod
     def of(cls, payments: DataFrame) -> _Ties:
-        rows = materialize(
+        stored = LoopState(payments.sparkSession)
+        named = stored.advance(
             at_named_merchants(payments)
-            .groupBy("user_id", "merchant")
+            .groupBy("user_id", F.col("merchant").alias("name"))
             .agg(F.count("*").alias("payments"), F.count_if(is_labelled_fraud()).alias("fraud"))
         )
-        if fits_broadcast(rows.select("merchant").distinct()):
+        names = named.select("name").distinct()
+        numbers = materialize(names.withColumn("merchant", F.monotonically_increasing_id()))
+        rows = stored.advance(lookup(named, numbers.hint("merge"), ["name"]).drop("name"))
+        if fits_broadcast(numbers.select("merchant")):
             return cls(rows.repartition("user_id"), has_few_merchants=True)
         return cls(rows, has_few_merchants=False)
 
@@ -70,8 +74,7 @@ class _Ties:
         return self.rows.groupBy("user_id").agg(_own_rate().alias("network_risk"))
 
     def user_risks(self, merchants: DataFrame, risk: Column) -> DataFrame:
-        if self.has_few_merchants:
-            merchants = F.broadcast(merchants)
+        merchants = merchants.hint("broadcast" if self.has_few_merchants else "merge")
         paired = lookup(self.rows, merchants, ["merchant"])
         return paired.groupBy("user_id").agg(
             F.sum("payments").alias("payment_count"),
@@ -83,7 +86,7 @@ class _Ties:
         if self.has_few_merchants:
             paired = self.rows.join(users.hint("shuffle_hash"), "user_id")
         else:
-            paired = lookup(self.rows, users, ["user_id"])
+            paired = lookup(self.rows, users.hint("merge"), ["user_id"])
         risk = _mean_over_payments(F.col("network_risk"))
         return paired.groupBy("merchant").agg(risk.alias("risk"))
 

@@ -13,6 +13,7 @@ from payvigil.operators.components import connected_components
 from payvigil.operators.network import find_leaks
 from payvigil.operators.propagation import propagate_risk
 from payvigil.session import conf_set
+from payvigil.workspace import LoopState
 from tests.builders import NO_BROADCASTS, payment, payments, table, values
 
 
@@ -60,3 +61,20 @@ def test_spread_risk_is_the_solution_of_its_equations(spark, conf):
     with conf_set(spark, conf):
         risks = dict(values(propagate_risk(payments(spark, rows)), "user_id", "network_risk"))
     assert risks == pytest.approx(solved_risks(visits), rel=1e-4, abs=1e-9)
+
+
+def test_a_step_of_spreading_risk_broadcasts_once_and_no_names(spark, monkeypatch, capsys):
+    steps, advance = [], LoopState.advance
+
+    def watched(state, rows):
+        if "risk" in rows.columns:
+            rows.explain()
+            steps.append((capsys.readouterr().out, dict(rows.dtypes)["merchant"]))
+        return advance(state, rows)
+
+    monkeypatch.setattr(LoopState, "advance", watched)
+    visits = [(1, "shop", True), (2, "shop", False), (2, "kiosk", False)]
+    rows = [payment(u, 0, merchant=m, is_fraud_simulated=f) for u, m, f in visits]
+    risks = dict(values(propagate_risk(payments(spark, rows)), "user_id", "network_risk"))
+    assert risks == pytest.approx(solved_risks(visits), rel=1e-4, abs=1e-9)
+    assert {(plan.count("BroadcastExchange"), key) for plan, key in steps} == {(1, "bigint")}
