@@ -19,7 +19,7 @@ from payvigil.operators.messages import accepted, decode
 from payvigil.operators.profiles import spending_totals
 from payvigil.plans.workbench import Workbench
 from payvigil.schemas import MESSAGE_SCHEMA, PAYMENT_SCHEMA, RECEIVED_PAYMENT_SCHEMA, WINDOW_KEY
-from payvigil.settings import Windowing
+from payvigil.settings import DEFAULT_WINDOWING, Windowing
 from payvigil.sources.message_log import FolderLog
 from payvigil.streaming import alerts, intake, windows
 from payvigil.streaming.followups import FollowUps
@@ -34,7 +34,8 @@ def stream_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "monitor")
     scores, profiles = bench.empty_scores(), bench.stored_profiles()
     monitor = Monitor(scores, profiles, bench.rejects(), bench.checkpoint)
-    monitor.run(bench.backlog("payment_messages"))
+    with bench.sized_for("payment_messages"):
+        monitor.run(bench.backlog("payment_messages"))
     return _scores_with_totals(monitor)
 
 
@@ -57,7 +58,8 @@ def backfill_handover(
     before_outage, during_outage, after_backfill = range(3)
 
     replay.deliver(before_outage)
-    monitor.run(log.stream())
+    with bench.sized_for("payment_messages"):
+        monitor.run(log.stream())
     replay.deliver(during_outage)
     maintenance.backfill(log.read(), *tables)
     replay.deliver(after_backfill)
@@ -80,7 +82,8 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir, "scoring")
     scores = bench.empty_scores()
     monitor = Monitor(scores, bench.stored_profiles(), bench.rejects(), bench.checkpoint)
-    monitor.run_scoring(bench.backlog("payment_messages"))
+    with bench.sized_for("payment_messages"):
+        monitor.run_scoring(bench.backlog("payment_messages"))
     return scores.read()
 
 
@@ -93,8 +96,9 @@ def stream_guarded_scores(
     tables = bench.empty_scores(), bench.stored_profiles(), bench.rejects()
     monitor = Monitor(*tables, bench.checkpoint, windowing=guard)
     messages, days = bench.day_by_day("misdated_messages")
-    for _ in days:
-        monitor.run_scoring(messages)
+    with bench.sized_for("misdated_messages"):
+        for _ in days:
+            monitor.run_scoring(messages)
     return monitor.scores.read()
 
 
@@ -137,8 +141,9 @@ def restart_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     drill = CrashDrill(bench.empty_scores())
     monitor = Monitor(drill, bench.stored_profiles(), bench.rejects(), bench.checkpoint)
     messages, days = bench.day_by_day("payment_messages")
-    for _ in days:
-        drill.run(lambda: monitor.run_scoring(messages))
+    with bench.sized_for("payment_messages"):
+        for _ in days:
+            drill.run(lambda: monitor.run_scoring(messages))
     return monitor.scores.read()
 
 
@@ -187,8 +192,9 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     def closed_after(day: date | None) -> DataFrame:
         return windows.closed_windows(payments).withColumn("emitted_after", F.lit(day).cast("date"))
 
-    for day in days:
-        bench.drain(closed_after(day))
+    with bench.sized_for("payments"):
+        for day in days:
+            bench.drain(closed_after(day))
     return bench.drained(closed_after(None))
 
 
@@ -244,7 +250,8 @@ def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts in overlapping windows, so that one across a minute's border is still seen."""
     bench = Workbench(spark, data_dir, "sliding-bursts")
     bursts = windows.sliding_bursts(usable(bench.backlog("payments")))
-    bench.drain(bursts)
+    with bench.sized_for("payments", DEFAULT_WINDOWING.seconds // windows.SLIDE_SECONDS):
+        bench.drain(bursts)
     return bench.drained(bursts)
 
 
@@ -252,7 +259,8 @@ def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed payments into sessions that end after a two-minute pause."""
     bench = Workbench(spark, data_dir, "sessions")
     sessions = windows.spending_sessions(usable(bench.backlog("payments")))
-    bench.drain(sessions)
+    with bench.sized_for("payments"):
+        bench.drain(sessions)
     return bench.drained(sessions)
 
 

@@ -15,6 +15,8 @@ from payvigil.operators.activity import window_totals
 from payvigil.schemas import WINDOW_COLUMNS
 from payvigil.settings import DEFAULT_RULES, DEFAULT_WINDOWING, RiskRules, Windowing
 
+SLIDE_SECONDS = 15
+
 _TWO_MILLENNIA = 730_485 * DAY
 
 
@@ -25,7 +27,7 @@ def closed_windows(payments: DataFrame, windowing: Windowing = DEFAULT_WINDOWING
 
 def sliding_bursts(
     payments: DataFrame,
-    slide_seconds: int = 15,
+    slide_seconds: int = SLIDE_SECONDS,
     rules: RiskRules = DEFAULT_RULES,
     windowing: Windowing = DEFAULT_WINDOWING,
 ) -> DataFrame:

@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import DAY
+from payvigil.plans import workbench
+from payvigil.plans.live import jobs as live
 from payvigil.schemas import RECEIVED_PAYMENT_SCHEMA, WINDOW_COLUMNS
 from payvigil.session import conf_set
+from payvigil.sources.datasets import write_table
 from payvigil.sources.inbox import Inbox
 from payvigil.sources.parquet_table import Batch, ParquetTable
 from payvigil.sources.stores import ProfileTable, ScoreTable
 from payvigil.sources.user_table import BUCKETS_SETTING
 from payvigil.streaming.alerts import CountryWatch
+from payvigil.streaming.runner import to_parquet
 from tests.builders import (
     NO_BROADCASTS,
     at,
@@ -104,3 +108,22 @@ def test_included_batches_are_remembered_as_ranges(spark, tmp_path):
         table.append_batches(spark.range(first, end).toDF("batch_id"))
     assert table.version().marks["batch_ranges"] == [[0, 698], [700, 700]]
     assert table.read().count() == 700
+
+
+@pytest.mark.parametrize(("users", "tasks"), [(10, 5), (20, 9)])
+def test_a_longer_backlog_of_windows_gets_more_tasks(spark, tmp_path, monkeypatch, users, tasks):
+    rows = [payment(user, 0) for user in range(users) for _ in range(6)] + [payment(0, DAY)]
+    write_table(payments(spark, rows), str(tmp_path), "payments")
+    queries, partitions = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def watched(*arguments):
+        queries.append(to_parquet(*arguments))
+        return queries[-1]
+
+    monkeypatch.setattr(workbench, "to_parquet", watched)
+    with conf_set(spark, {"spark.payvigil.streamTaskEntries": "60"}):
+        bursts = live.stream_sliding_velocity(spark, str(tmp_path))
+    expected = [(user, at(start), 6) for user in range(users) for start in (-45, -30, -15, 0)]
+    assert values(bursts, "user_id", "window_start", "tx_count") == expected
+    assert queries[0].lastProgress.stateOperators[0].numShufflePartitions == tasks
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
