@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from payvigil import workspace
+from payvigil.llm.arrays import tile_pairs
 from payvigil.llm.line_candidates import sketch_groups, sketches
+from payvigil.llm.tasks import map_partitions, small_batches
 from tests.llm.corpora import edited, groups_of, prose
 
 
@@ -33,3 +36,19 @@ def test_the_sketches_of_small_buckets_are_stored_once(spark, monkeypatch):
     monkeypatch.setattr(workspace, "write_parquet", watched)
     assert sketch_groups(families(spark), 512).select("digest").distinct().count() == 60
     assert sum("sketch" in columns for columns in stored) == 1
+
+
+def test_all_pairs_of_a_tile_come_in_portions_of_the_given_size():
+    everyone = np.ones(20, bool)
+    parts = [[*zip(*part)] for part in tile_pairs(np.array([0, 20]), everyone, everyone, 40)]
+    assert max(map(len, parts)) == 40
+    assert sorted(pair for part in parts for pair in part) == [divmod(n, 20) for n in range(400)]
+
+
+def test_wide_rows_reach_python_a_few_megabytes_at_a_time(spark):
+    megabytes = spark.range(0, 24, 1, 1).select(F.lpad(F.col("id").cast("string"), 1 << 20, "0"))
+    sizes = map_partitions(megabytes, lambda batches: ([[len(b)]] for b in batches), "rows long")
+    with small_batches(spark):
+        found = [row.rows for row in sizes.collect()]
+    assert sum(found) == 24
+    assert max(found) <= 5
