@@ -35,7 +35,7 @@ def stream_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, profiles = bench.empty_scores(), bench.stored_profiles()
     monitor = Monitor(scores, profiles, bench.rejects(), bench.checkpoint)
     with bench.sized_for("payment_messages"):
-        monitor.run(bench.backlog("payment_messages"))
+        monitor.run(bench.even_backlog("payment_messages"))
     return _scores_with_totals(monitor)
 
 
@@ -83,7 +83,7 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = bench.empty_scores()
     monitor = Monitor(scores, bench.stored_profiles(), bench.rejects(), bench.checkpoint)
     with bench.sized_for("payment_messages"):
-        monitor.run_scoring(bench.backlog("payment_messages"))
+        monitor.run_scoring(bench.even_backlog("payment_messages"))
     return scores.read()
 
 
@@ -249,8 +249,9 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts in overlapping windows, so that one across a minute's border is still seen."""
     bench = Workbench(spark, data_dir, "sliding-bursts")
-    bursts = windows.sliding_bursts(usable(bench.backlog("payments")))
-    with bench.sized_for("payments", DEFAULT_WINDOWING.seconds // windows.SLIDE_SECONDS):
+    overlap = DEFAULT_WINDOWING.seconds // windows.SLIDE_SECONDS
+    bursts = windows.sliding_bursts(usable(bench.even_backlog("payments", overlap)))
+    with bench.sized_for("payments", overlap):
         bench.drain(bursts)
     return bench.drained(bursts)
 
@@ -258,7 +259,7 @@ def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed payments into sessions that end after a two-minute pause."""
     bench = Workbench(spark, data_dir, "sessions")
-    sessions = windows.spending_sessions(usable(bench.backlog("payments")))
+    sessions = windows.spending_sessions(usable(bench.even_backlog("payments")))
     with bench.sized_for("payments"):
         bench.drain(sessions)
     return bench.drained(sessions)

@@ -8,6 +8,7 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payvigil.sources.database import Database, embedded_database
@@ -17,7 +18,7 @@ from payvigil.sources.inbox import Inbox
 from payvigil.sources.parquet_table import ParquetTable
 from payvigil.sources.stores import ProfileTable, ScoreTable, reject_table
 from payvigil.streaming.replay import daily_deliveries
-from payvigil.streaming.runner import read_output, sized_for, to_parquet
+from payvigil.streaming.runner import read_output, sized_for, task_entries, to_parquet
 from payvigil.workspace import job_folder
 
 # The column by which the rows of each feed arrive.
@@ -26,6 +27,11 @@ _ARRIVAL_TIMES = {
     "payment_messages": "broker_time",
     "misdated_messages": "broker_time",
 }
+# The columns by which the rows of a feed spread evenly, even those of one busy user.
+_DEALT_BY = {
+    "payments": ["user_id", "event_time"],
+    "payment_messages": ["log_partition", "log_offset"],
+}
 _BATCH_BYTES = 256 << 30
 
 
@@ -46,6 +52,19 @@ class Workbench:
         """An input table as a stream that brings everything at once."""
         return stream_table(self._spark, self._data_dir, name)
 
+    def even_backlog(self, name: str, windows_per_row: int = 1) -> DataFrame:
+        """A :meth:`backlog` that is dealt anew if a task would read over twice its share.
+
+        A Parquet row group goes to one task however large it is, and that task would hold all its
+        windows. Start the stream inside :meth:`sized_for`, which provides the tasks.
+        """
+        with self.sized_for(name, windows_per_row):
+            loads = self.read(name).groupBy(F.spark_partition_id()).count()
+            largest = loads.agg(F.max("count")).first()[0] or 0
+        if largest * windows_per_row <= 2 * task_entries(self._spark):
+            return self.backlog(name)
+        return self.backlog(name).repartition(*_DEALT_BY[name])
+
     def backlog_in_batches(self, name: str) -> DataFrame:
         """An input table as a stream of bounded batches, for jobs in which nothing can be late."""
         return stream_table(self._spark, self._data_dir, name, _BATCH_BYTES)

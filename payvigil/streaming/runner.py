@@ -42,6 +42,11 @@ TASK_ENTRIES_SETTING, _TASK_ENTRIES = "spark.payvigil.streamTaskEntries", 1 << 2
 _log = logging.getLogger(__name__)
 
 
+def task_entries(spark: SparkSession) -> int:
+    """The entries of a backlog that one task should aggregate."""
+    return int(spark.conf.get(TASK_ENTRIES_SETTING, str(_TASK_ENTRIES)))
+
+
 def sized_for(spark: SparkSession, entries: int) -> AbstractContextManager[None]:
     """Give the streams started inside the block enough tasks for a backlog of so many entries.
 
@@ -49,7 +54,7 @@ def sized_for(spark: SparkSession, entries: int) -> AbstractContextManager[None]
     and those that keep state must grow in number with the backlog. Spark fixes the number of the
     latter when a checkpoint is first written.
     """
-    tasks = math.ceil(entries / int(spark.conf.get(TASK_ENTRIES_SETTING, str(_TASK_ENTRIES))))
+    tasks = math.ceil(entries / task_entries(spark))
     cores = spark.sparkContext.defaultParallelism
     settings = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
     too_low = [key for key in settings if int(spark.conf.get(key, None) or cores) < tasks]
