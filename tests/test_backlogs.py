@@ -24,9 +24,9 @@ def test_overlapping_windows_are_made_and_kept_by_more_tasks_as_the_backlog_grow
     steps = []
 
     def drain(bench, stream):
-        # The empty batch that closes the windows comes in a second run, or it would hide the plan.
+        # The plan is taken from a run of its own, without the empty last batch that would hide it.
         with conf_set(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            query = to_parquet(stream, bench.output, bench.checkpoint)
+            query = to_parquet(stream, bench.folder / "trial", bench.folder / "trial-checkpoint")
             query.awaitTermination()
         to_parquet(stream, bench.output, bench.checkpoint).awaitTermination()
         for node in nodes(query._jsq.streamingQuery().lastExecution().executedPlan()):
