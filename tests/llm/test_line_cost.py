@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from payvigil import workspace
-from payvigil.llm import edit_distance, line_dedup, text_pairs
+from payvigil.llm import edit_distance, line_dedup, line_groups, tasks, text_pairs
 from payvigil.llm.text_pairs import TextPairs
 from tests.llm.corpora import documents, edited, prose, tuples
 
@@ -58,3 +58,60 @@ def test_a_distance_is_exact_up_to_the_allowed_edits_and_given_up_soon_after():
     distance = edit_distance.edit_distance(one, other)
     assert edit_distance.edit_distance(one, other, distance) == distance
     assert distance // 2 < edit_distance.edit_distance(one, other, distance // 2) < distance
+
+
+def test_lines_of_too_many_other_characters_need_no_distance_table(monkeypatch):
+    # The texts are made up for the test.
+    texts = [f"{chr(0x4E00 + n) * 99}{prose('middle', 30)}{chr(0x5E00 + n)}" for n in range(100)]
+    columns, others = counted(monkeypatch, text_pairs, "_next_column"), np.arange(1, 100)
+    tables = counted(monkeypatch, edit_distance, "edit_distance")
+    assert TextPairs(texts, 0.8).edits_if_similar(others - 1, others).tolist() == [-1] * 99
+    assert not columns and not tables
+
+
+def test_a_path_along_the_edge_of_the_allowed_band_is_found():
+    # The texts are made up for the test.
+    middle = "".join(chr(0x4E00 + n) for n in range(2_000))
+    one, other = "a" * 300 + middle, middle + "b" * 310
+    for pair in (one, other), (one[::-1], other[::-1]):
+        assert edit_distance.edit_distance(*pair, 610) == 610
+        assert edit_distance.edit_distance(*pair, 609) > 609
+
+
+def test_two_heads_that_are_proposed_many_times_are_compared_once(spark):
+    # The lines are made up for the test.
+    rows = [(n, n, f"{'a' * 40} {n}", [9, 7, 8], n, 42, 0) for n in range(2)]
+    schema = "first long, fingerprint long, text string, hubs array<long>, head long"
+    lines = spark.createDataFrame(rows, f"{schema}, longest long, spread long")
+    circles = spark.createDataFrame([], "hub long, fingerprint long")
+    verdicts = line_groups.compare_heads(lines, circles, 3, 0.8, 16)
+    assert tuples(verdicts, "one", "other", "linked") == [(0, 1, True)]
+
+
+def test_few_texts_without_a_wanted_line_are_shuffled(spark):
+    rows = documents(spark, [(None, "Title"), *((n, "Title") for n in range(2_000))])
+    keyed = rows.select(line_dedup.document_key().alias("document"))
+    wanted = keyed.where("document.id IS NULL OR document.id % 100 = 0")
+    kept = line_dedup._likely_holders(keyed, wanted.select(F.struct("document").alias("place")))
+    assert wanted.subtract(kept).isEmpty()
+    assert kept.count() < 500
+
+
+def test_lanes_grow_with_the_records_and_each_key_is_seen_whole_and_once(spark, monkeypatch):
+    def deal(batch):
+        return batch["key"].to_numpy(), batch["key"].to_numpy()
+
+    def sizes(keys):
+        yield np.unique(keys, return_counts=True)
+
+    monkeypatch.setattr(tasks, "_LANE_BYTES", 4_800)
+    rows = spark.range(6_000).selectExpr("id % 200 - 100 AS key")
+    found = tasks.map_lanes(rows, deal, np.dtype("<i8"), 6_000, sizes, "key long, size long")
+    assert sorted(map(tuple, found.collect())) == [(key, 30) for key in range(-100, 100)]
+    assert found.rdd.getNumPartitions() == 10
+
+
+def test_words_whose_hashes_differ_in_their_low_bits_alone_vote_once_each():
+    rows, hashes = np.array([0, 0, 0, 1, 1]), np.array([8, 9, 8, 8, 8], np.uint64)
+    uses = line_dedup._distinct_uses(rows, hashes)
+    assert [*zip(rows[uses], hashes[uses])] == [(0, 8), (0, 9), (1, 8)]
