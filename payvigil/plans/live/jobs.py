backfill_handover: skip the work that a backfill has covered

Symptom: After a backfill, its messages were decoded three more times, and its finished windows were built again only to be discarded.
Evidence: On 600,000 messages, resumed profile upkeep decoded 453,868 and the final cut-off all 600,000, though only 153,680 were new.
Fix: Apply the backfill's record early: upkeep and the cut-off decode only newer messages, and scoring drops payments of finished windows before its shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 858 -> 683 s, shuffle 0.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2689 -> 2026 s, shuffle 5.23 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 21.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 792 -> 665 s, shuffle 0.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvigil import maintenance
-from payvigil.functions.clock import HOUR, plus_seconds
+from payvigil.functions.clock import HOUR, instant, plus_seconds
 from payvigil.operators.activity import usable
 from payvigil.operators.joins import lookup
 from payvigil.operators.messages import accepted, decode
@@ -67,7 +67,9 @@ def backfill_handover(
     for _ in range(2):
         monitor.run(log.stream())
 
-    latest = accepted(decode(log.read())).agg(F.max("event_time")).scalar()
+    handover = monitor.profiles.handover()
+    latest_since = accepted(decode(handover.unread(log.read()))).agg(F.max("event_time")).scalar()
+    latest = F.greatest(instant(handover.latest_event), latest_since)
     closed_at = plus_seconds("window_end", monitor.windowing.delay_seconds)
     return _scores_with_totals(monitor).where(closed_at <= latest)
 

@@ -4,7 +4,7 @@ The two run as separate queries because they treat late payments differently: a
 final, while a profile counts every payment whenever it comes.
 
 After a backfill both resume from their checkpoints. Upkeep skips the messages that the backfill
-has counted. Scoring counts them again, but writes only the windows that were still open then.
+has counted. Scoring reads them again, but counts only those whose window was still open then.
 """
 
 from __future__ import annotations
@@ -64,7 +64,9 @@ class Monitor:
 
     def _start_scoring(self, decoded: DataFrame) -> StreamingQuery:
         """Append each window, once closed, with its score against the profiles of that moment."""
-        closed = closed_windows(accepted(decoded), self.windowing)
+        backfilled = Watermark(self.profiles.handover().latest_event, self.windowing)
+        payments = accepted(decoded).where(~backfilled.has_closed("event_time"))
+        closed = closed_windows(payments, self.windowing)
         return for_each_batch(closed, self._score, f"{self.checkpoints}/scoring", self.interval)
 
     def _score(self, windows: DataFrame, _: Batch) -> None:
@@ -85,7 +87,8 @@ class Monitor:
             self.rejects.append(rejected(rows), batch)
             self.profiles.merge(build_profiles(accepted(rows)), batch)
 
-        needed = slim(decoded, "user_id", "amount", "country")
+        # What a backfill has counted by now is dropped at the source, undecoded and uncached.
+        needed = slim(self.profiles.handover().unread(decoded), "user_id", "amount", "country")
         return for_each_batch(needed, merge_batch, f"{self.checkpoints}/profiles", self.interval)
 
     def _start_quarantine(self, decoded: DataFrame) -> StreamingQuery:
