stream_sliding_velocity: shuffle narrower rows for overlapping windows

Symptom: The stream shuffled more than it read, and kept the same wide rows as state.
Evidence: 1.5 million payments (57 MB) became 3.7 million window rows in one 88 MB shuffle. Each row held both ends of its window, and its sum twice, once for the mean.
Fix: Key overlapping windows by one timestamp, and work out the mean after the aggregate. Fixed windows keep their plan and their checkpoints.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 783 -> 692 s, shuffle 0.96 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3620 -> 3672 s, shuffle 6.89 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 655 -> 693 s, shuffle 0.85 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -70,9 +70,13 @@ def moved_back(time: str) -> Column:
 
 
 def _totals_per_window(payments: DataFrame, windowing: Windowing, slide_seconds: int) -> DataFrame:
+    moved = moved_ahead(payments.where(F.isnotnull("event_time")), windowing.delay_seconds)
+    window = _moved_window(windowing.seconds, slide_seconds)
+    if slide_seconds < windowing.seconds:
+        return _overlapping_totals(moved, window, windowing.seconds)
+    # Monitors resume from checkpoints whose state has this key and these aggregates.
     return (
-        moved_ahead(payments.where(F.isnotnull("event_time")), windowing.delay_seconds)
-        .groupBy("user_id", _moved_window(windowing.seconds, slide_seconds))
+        moved.groupBy("user_id", window)
         .agg(*window_totals())
         .withColumn("window_start", moved_back("window.start"))
         .withColumn("window_end", moved_back("window.end"))
@@ -80,6 +84,24 @@ def _totals_per_window(payments: DataFrame, windowing: Windowing, slide_seconds:
     )
 
 
+def _overlapping_totals(moved: DataFrame, window: Column, seconds: int) -> DataFrame:
+    """Window totals by way of narrow rows, as a payment is shuffled once for each of its windows.
+
+    One time names a window, and the mean is worked out last because ``avg`` carries a second sum.
+    """
+    tx_count, sum_amount, _ = window_totals()
+    return (
+        moved.select("user_id", "amount", window)
+        .groupBy("user_id", F.window_time("window").alias("last_instant"))
+        .agg(sum_amount, tx_count, F.count("amount").alias("amounts"))
+        .withColumn("avg_amount", F.try_divide("sum_amount", "amounts"))
+        .withColumn("end", F.timestamp_micros(F.unix_micros("last_instant") + 1))
+        .withColumn("window_end", moved_back("end"))
+        .withColumn("window_start", plus_seconds("window_end", -seconds))
+        .select(WINDOW_COLUMNS)
+    )
+
+
 def _moved_window(seconds: int, slide_seconds: int) -> Column:
     """Windows over the moved times that are counted from 1970 once they are moved back."""
     lengths = (seconds, slide_seconds, _TWO_MILLENNIA % slide_seconds)
