backfill_handover: start the monitor's two streams back to back again

Symptom: Resumed windows were more often scored against the profile from before their batch.
Evidence: Upkeep read the backfill's record only after scoring had started, and on small tables it leads scoring by just 0.04 to 0.17 s.
Fix: Read the record and filter upkeep's input before either stream starts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 858 -> 683 s, shuffle 0.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2689 -> 2026 s, shuffle 5.23 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 21.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 792 -> 665 s, shuffle 0.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -48,7 +48,8 @@ class Monitor:
     def run(self, messages: DataFrame) -> None:
         """Score a message stream and keep the profiles current. Fails if either stream does."""
         decoded = self._decode(messages)
-        run_together(lambda: self._start_scoring(decoded), lambda: self._start_upkeep(decoded))
+        uncounted = self._uncounted(decoded)
+        run_together(lambda: self._start_scoring(decoded), lambda: self._start_upkeep(uncounted))
 
     def run_scoring(self, messages: DataFrame) -> None:
         """Only score the stream, against profiles that some other job maintains."""
@@ -57,11 +58,15 @@ class Monitor:
 
     def run_profile_upkeep(self, messages: DataFrame) -> None:
         """Only keep the profiles current."""
-        run_together(lambda: self._start_upkeep(self._decode(messages)))
+        run_together(lambda: self._start_upkeep(self._uncounted(self._decode(messages))))
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         return reject_future(decode(messages), self.windowing.max_lead_seconds)
 
+    def _uncounted(self, decoded: DataFrame) -> DataFrame:
+        """Leave out what a backfill has counted by now. Spark does so before it decodes."""
+        return self.profiles.handover().unread(decoded)
+
     def _start_scoring(self, decoded: DataFrame) -> StreamingQuery:
         """Append each window, once closed, with its score against the profiles of that moment."""
         backfilled = Watermark(self.profiles.handover().latest_event, self.windowing)
@@ -87,8 +92,7 @@ class Monitor:
             self.rejects.append(rejected(rows), batch)
             self.profiles.merge(build_profiles(accepted(rows)), batch)
 
-        # What a backfill has counted by now is dropped at the source, undecoded and uncached.
-        needed = slim(self.profiles.handover().unread(decoded), "user_id", "amount", "country")
+        needed = slim(decoded, "user_id", "amount", "country")
         return for_each_batch(needed, merge_batch, f"{self.checkpoints}/profiles", self.interval)
 
     def _start_quarantine(self, decoded: DataFrame) -> StreamingQuery:
