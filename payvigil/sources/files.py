stream_late_payments: route each batch in one pass

Symptom: Each batch was cached whole and scanned up to four times: for its size, its late rows, its latest event and its on-time rows.
Evidence: On 1.5 million payments, four batches took 15 cache scans, and filling the cache cost more CPU than writing both tables.
Fix: Write late and on-time rows in one unsorted, uncached pass that also notes the latest event, then hand each folder to its table. The late table is still published first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 368 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 1.45 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1139 -> 888 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 37.32 -> 8.76 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 350 -> 295 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 1.44 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -97,6 +97,9 @@ class SharedPath:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def shares_file_system(self, other: SharedPath) -> bool:
+        return self._resolve()[0].getUri().equals(other._resolve()[0].getUri())
+
     def move_to(self, target: SharedPath) -> None:
         """Rename this file or folder. An existing target is never replaced."""
         system, path = target._resolve()

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import time
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -22,13 +23,15 @@ from pyspark.sql.types import StructType
 
 from payvigil.functions.clock import utc_day
 from payvigil.functions.values import any_of
-from payvigil.session import empty_table
+from payvigil.session import conf_set, empty_table
 from payvigil.sources.files import SharedPath, write_parquet
 
 Change = Callable[[DataFrame], DataFrame]
 
 # A folder is merged with smaller ones once it has at most this many times their rows.
 _MERGE_RATIO = 2
+# A task sorts its rows by folder unless it may keep more files open than there are folders.
+_TWO_FOLDERS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,14 @@ class Batch:
     number: int
 
 
+@dataclass(frozen=True)
+class WrittenRows:
+    """One side of :meth:`ParquetTable.split_off`. Its folder is absent if it has no rows."""
+
+    folder: SharedPath
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``marks`` hold whatever a writer must remember along with the rows."""
@@ -126,11 +137,34 @@ class ParquetTable:
         """The rows as they stand now, of all days or some. An absent table has none."""
         return self.scan(self.version().folders_of(days))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **marks: Any) -> None:
+    def append(
+        self, rows: DataFrame | WrittenRows, batch: Batch | None = None, **marks: Any
+    ) -> None:
         """Add rows, unless the table already includes their batch."""
         base = self.version()
         if not base.includes(batch):
-            self.extend(base, self.stage(rows), batch, **marks)
+            staged = self._take(rows) if isinstance(rows, WrittenRows) else self.stage(rows)
+            self.extend(base, staged, batch, **marks)
+
+    @contextmanager
+    def split_off(
+        self, rows: DataFrame, condition: Column, other: ParquetTable
+    ) -> Iterator[list[WrittenRows]]:
+        """In one pass, write the rows that meet a condition for ``other``, and the rest for here.
+
+        Append each side to its table inside the block. A side holds no values but its table's.
+        """
+        leaves, ours, theirs = condition.eqNullSafe(True), self.schema.names, other.schema.names
+        one_sided = {n: F.when(leaves == (n in theirs), F.col(n)) for n in {*ours} ^ {*theirs}}
+        names, draft = list(dict.fromkeys(ours + theirs)), self._root.draft()
+        sides = rows.withColumns({"leaves": leaves, **one_sided}).select(*names, "leaves")
+        schema = sides.drop("leaves").schema
+        try:
+            with conf_set(rows.sparkSession, _TWO_FOLDERS_UNSORTED):
+                write_parquet(sides, draft, split_by="leaves")
+            yield [WrittenRows(draft / f"leaves={side}", schema) for side in ("true", "false")]
+        finally:
+            draft.remove()
 
     def append_batches(self, rows: DataFrame) -> None:
         """Add whole batches, told apart by ``batch_id``, each only the first time it comes."""
@@ -239,6 +273,22 @@ class ParquetTable:
                 (self._root / name).remove()
                 del self._replaced_at[name]
 
+    def _take(self, rows: WrittenRows) -> list[str]:
+        """Stage written rows by moving their folder in, or else by writing them again."""
+        if not rows.folder.exists():
+            return []
+        if not self._can_move_in(rows):
+            return self.stage(self.spark.read.schema(rows.schema).parquet(str(rows.folder)))
+        name = f"data/{uuid4().hex}"
+        (self._root / "data").create_folder()
+        rows.folder.move_to(self._root / name)
+        self._written.add(name)
+        return [name]
+
+    def _can_move_in(self, rows: WrittenRows) -> bool:
+        typed = all(rows.schema[column.name].dataType == column.dataType for column in self.schema)
+        return typed and self._day_of is None and rows.folder.shares_file_system(self._root)
+
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         target = self._root / name
         if self._day_of is None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payvigil.session import conf_set
 from payvigil.sources.files import WRITE_CONF
-from payvigil.sources.parquet_table import ParquetTable
+from payvigil.sources.parquet_table import ParquetTable, WrittenRows
 
 # The session setting for the number of buckets in a new table. It defaults to the number of cores.
 BUCKETS_SETTING = "spark.payvigil.userBuckets"
@@ -43,6 +43,9 @@ class UserTable(ParquetTable):
             )
             return self.spark.table(name)
 
+    def _can_move_in(self, rows: WrittenRows) -> bool:
+        return False
+
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         session, stored = rows.sparkSession, self.version().folders
         wanted = session.conf.get(BUCKETS_SETTING, str(session.sparkContext.defaultParallelism))

@@ -95,6 +95,7 @@ def start_late_capture(
 
     def route(rows: DataFrame, batch: Batch) -> None:
         watermark = Watermark.of(on_time.version(), windowing)
+        rows, seen = watermark.observe(rows)
         rows = rows.withColumns(
             {
                 "window_end": period_end("event_time", windowing.seconds),
@@ -102,11 +103,12 @@ def start_late_capture(
             }
         )
         is_late = watermark.has_closed("event_time")
-        # The watermark moves with the last write, so a replayed batch is split as before.
-        late.append(rows.where(is_late), batch)
-        on_time.append(rows.where(~is_late), batch, **watermark.advanced_by(rows).marks)
+        with on_time.split_off(rows, is_late, late) as (late_rows, on_time_rows):
+            # The watermark moves with the last write, so a replayed batch is split as before.
+            late.append(late_rows, batch)
+            on_time.append(on_time_rows, batch, **watermark.advanced_by(seen).marks)
 
-    return for_each_batch(usable(payments), route, checkpoint, interval)
+    return for_each_batch(usable(payments), route, checkpoint, interval, single_pass=True)
 
 
 def health_table(spark: SparkSession, path: str | SharedPath) -> ParquetTable:

@@ -85,21 +85,31 @@ def for_each_batch(
     checkpoint: str | SharedPath,
     interval: str | None = None,
     mode: str = "append",
+    *,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Hand each non-empty micro-batch to ``handle``, which must tolerate getting one twice.
 
     The batch is cached and counted first. That commits all of the query's state whatever
-    ``handle`` reads, and tells the optimizer the batch's true size.
+    ``handle`` reads, and tells the optimizer the batch's true size. A handler that reads all rows
+    exactly once needs neither: with ``single_pass`` it gets each batch as it is, even if empty.
     """
     metadata = SharedPath(rows.sparkSession, checkpoint) / "metadata"
     adaptive = "spark.sql.adaptive.enabled"
     batch_conf = {adaptive: rows.sparkSession.conf.get(adaptive)}
 
+    def hand_over(batch: DataFrame, number: int) -> None:
+        handle(batch, Batch(json.loads(metadata.read_text())["id"], number))
+
     def on_batch(batch: DataFrame, number: int) -> None:
+        if single_pass:
+            hand_over(batch, number)
+            _log.info("batch %d of %s is done", number, checkpoint)
+            return
         # Stateful queries switch adaptive execution off, but the work on a batch has no state.
         with cached(batch), conf_set(batch.sparkSession, batch_conf):
             if size := batch.count():
-                handle(batch, Batch(json.loads(metadata.read_text())["id"], number))
+                hand_over(batch, number)
                 _log.info("batch %d of %s is done: %d rows", number, checkpoint, size)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)

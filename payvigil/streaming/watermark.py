@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import instant, period_start, plus_seconds
@@ -29,10 +29,16 @@ class Watermark:
         """What to publish along with a batch's rows."""
         return {"latest_event": self.latest_event}
 
-    def advanced_by(self, payments: DataFrame) -> Watermark:
-        """The watermark after a batch."""
-        latest = F.unix_micros(F.greatest(F.max("event_time"), instant(self.latest_event)))
-        return replace(self, latest_event=payments.agg(latest).first()[0])
+    def observe(self, payments: DataFrame) -> tuple[DataFrame, Observation]:
+        """The same payments, and an observation that notes the latest event as they are written."""
+        seen = Observation()
+        return payments.observe(seen, self._latest().alias("latest_event")), seen
+
+    def advanced_by(self, payments: DataFrame | Observation) -> Watermark:
+        """The watermark after a batch. One written through :meth:`observe` is not read again."""
+        if isinstance(payments, Observation):
+            return replace(self, latest_event=payments.get["latest_event"])
+        return replace(self, latest_event=payments.agg(self._latest()).first()[0])
 
     def closed_through(self) -> Column:
         """The end of the last closed window; null if there is none yet."""
@@ -42,3 +48,6 @@ class Watermark:
     def has_closed(self, time: str) -> Column:
         """Whether the window that holds the time in a column has closed."""
         return F.coalesce(F.col(time) < self.closed_through(), F.lit(False))
+
+    def _latest(self) -> Column:
+        return F.unix_micros(F.greatest(F.max("event_time"), instant(self.latest_event)))
