backfill_handover: stop reading scores back after writing them

Symptom: Every write to the score table was followed by a scan of the files just written.
Evidence: On 600,000 messages, three such scans read 547,069 rows only to find the first and last window start.
Fix: Note that range while the scores are written.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 858 -> 683 s, shuffle 0.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2689 -> 2026 s, shuffle 5.23 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 21.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 792 -> 665 s, shuffle 0.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.66 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payvigil.functions.clock import instant
@@ -93,10 +93,11 @@ class ScoreTable:
         return self.files.scan(folders).where(ended_between(start, end))
 
     def append(self, scores: DataFrame) -> bool:
-        base, staged = self.files.version(), self.files.stage(scores)
+        base = self.files.version()
+        staged, starts = self._stage(scores)
         if not staged:
             return False
-        first, last = self._start_range(staged)
+        first, last = self._start_range(starts)
         # A stream's windows are later than all stored ones unless replayed, so it rarely joins.
         if base.folders and first <= base.marks["last_start"]:
             overlap = F.col("window_start").between(instant(first), instant(last))
@@ -131,16 +132,23 @@ class ScoreTable:
         self.files.publish(base, [], base.folders)
 
     def _swap(self, base: Version, old: Sequence[str], scores: DataFrame) -> None:
-        staged = self.files.stage(scores)
+        staged, starts = self._stage(scores)
         if staged:
-            last_start = _later_start(base, self._start_range(staged)[1])
+            last_start = _later_start(base, self._start_range(starts)[1])
             self.files.publish(base, staged, old, last_start=last_start)
         else:
             self.files.publish(base, [], old)
 
-    def _start_range(self, folders: Sequence[str]) -> tuple[int, int]:
-        start = F.unix_micros("window_start")
-        return self.files.scan(folders).agg(F.min(start), F.max(start)).first()
+    def _stage(self, scores: DataFrame) -> tuple[list[str], Observation]:
+        """Write scores, and note the range of their starts on the way."""
+        start, starts = F.unix_micros(F.col("window_start").cast("timestamp")), Observation()
+        ends = F.min(start).alias("first"), F.max(start).alias("last")
+        return self.files.stage(scores.select(SCORES.columns).observe(starts, *ends)), starts
+
+    def _start_range(self, starts: Observation) -> tuple[int, int]:
+        """The first and last start of staged scores. Spark may report none for an empty write."""
+        noted = starts.get
+        return noted["first"], noted["last"]
 
 
 def _later_start(base: Version, start: int) -> int:

@@ -102,6 +102,19 @@ def test_a_replayed_batch_opens_only_its_own_days(spark, tmp_path, monkeypatch):
     assert {name.rpartition("=")[2] for name in opened} == {str(at(DAY).date())}
 
 
+def test_scores_are_not_read_back_to_find_how_far_they_reach(spark, tmp_path, monkeypatch):
+    store = ScoreTable(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(store.files, "scan", lambda names: pytest.fail(f"{names} was read back"))
+        store.replace(scores(spark))
+        store.replace(scores(spark, score(None, 0), score(1, 60), score(1, 60)))
+        assert not store.append(scores(spark, score(1, DAY)).where("user_id = 2"))
+        assert store.append(scores(spark, score(1, 120), score(1, 180)))
+    assert store.files.version().marks["last_start"] == at(180).timestamp() * 1_000_000
+    assert not store.append(scores(spark, score(1, 60), score(1, 180)))
+    assert store.read().count() == 5
+
+
 def test_included_batches_are_remembered_as_ranges(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), "batch_id bigint")
     for first, end in [(0, 500), (700, 701), (400, 699)]:
